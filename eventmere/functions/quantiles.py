@@ -1,0 +1,21 @@
+"""Quantiles from mergeable KLL sketches (Karnin, Lang and Liberty, 2016).
+
+The sketches hold 64-bit integers, so an estimate is always a value that occurred; a detour through
+doubles would not guarantee that for large amounts.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# About 200 KB per sketch, for a rank error of about 0.04%.
+SKETCH_SIZE = 8_192
+
+
+def sketch(values: Column) -> Column:
+    """An aggregate that summarises integer ``values`` in bounded space."""
+    return F.kll_sketch_agg_bigint(values, SKETCH_SIZE)
+
+
+def quantile(summary: Column | str, fraction: float) -> Column:
+    """The value at about ``fraction`` of the way through a sketch's sorted values."""
+    return F.kll_sketch_get_quantile_bigint(summary, F.lit(fraction))
