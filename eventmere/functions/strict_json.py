@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from eventmere.schemas import MONEY
 
+# The most that one variant can hold.
+MAX_VALUE_BYTES = 128 * 2**20
+
 _SEAL = secrets.randbits(62)
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING_OR_NUMBER = rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*+)'

@@ -6,6 +6,7 @@ number of steps, each cheaper than the last. No step gathers a node's neighbours
 """
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,21 @@ from eventmere.operators.joins import lookup
 from eventmere.results import tally
 from eventmere.sources.scratch import Scratch
 
+_BYTES_PER_LABEL = 32
+
+
+class _Labels(NamedTuple):
+    """Rows of ``node`` and ``component``, and a bound on their number."""
+
+    rows: DataFrame
+    most_rows: int
+
+    def apply(self, facts: DataFrame, column: str, spread_by: str) -> DataFrame:
+        """Replace the nodes in ``column`` with their labels; a node without one stays."""
+        table, size = self.rows.toDF(column, "label"), self.most_rows * _BYTES_PER_LABEL
+        joined = lookup(facts, table, [column], spread_by, how="left", table_bytes=size)
+        return joined.withColumn(column, F.coalesce("label", column)).select(facts.columns)
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Label the ends of the integer edges ``(a, b)``: one row of ``node`` and ``component`` each.
@@ -21,19 +37,22 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     A label is one of the component's nodes. Nodes that only link to themselves are left out.
     Every step is stored in ``scratch``, which the result needs until it has been consumed.
     """
-    merges = []
+    merges: list[_Labels] = []
     for step in count():
         edges, size = tally(_simplify(edges), edges=F.count("*"))
         edges = scratch.keep(edges)
         if not size.get["edges"]:
             break
-        merges.append(scratch.keep(_choose_targets(edges, step)))
-        edges = _relabel(_relabel(edges, "a", "b", merges[-1]), "b", "a", merges[-1])
+        merge = _Labels(scratch.keep(_choose_targets(edges, step)), 2 * size.get["edges"])
+        edges = merge.apply(merge.apply(edges, "a", spread_by="b"), "b", spread_by="a")
+        merges.append(merge)
+    if not merges:
+        return edges.toDF("node", "component")
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    while merges:
-        labels = scratch.keep(_relabel(merges.pop(), "component", "node", labels))
-    return labels
+    labels = merges.pop()
+    for earlier in reversed(merges):
+        labels = _Labels(labels.apply(earlier.rows, "component", spread_by="node"), earlier.most_rows)
+    return labels.rows
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -55,9 +74,3 @@ def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("target", place("target")).alias("component"))
     )
-
-
-def _relabel(rows: DataFrame, column: str, other: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` with their labels; a node without one stays."""
-    joined = lookup(rows, labels.toDF(column, "label"), [column], spread_by=other, how="left")
-    return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)

@@ -43,11 +43,10 @@ def salted_join(
     return salted_facts.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether ``table`` is small enough to send to every executor."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+def measure_bytes(table: DataFrame) -> int:
+    """About how many bytes the rows of ``table`` take, uncompressed."""
+    overhead = _BYTES_PER_FIELD * len(table.columns)
+    return table.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + overhead)).first()[0] or 0
 
 
 def lookup(
@@ -56,12 +55,15 @@ def lookup(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
+    table_bytes: int | None = None,
     scratch: Scratch | None = None,
 ) -> DataFrame:
     """Join with a table that may be small: by broadcast if it proves so, otherwise salted.
 
-    Salting samples ``facts`` first. Give ``scratch`` if they are costly to compute again.
+    The table is measured unless the caller knows a bound, ``table_bytes``. Salting samples
+    ``facts`` first, so give ``scratch`` if they are costly to compute again.
     """
-    if fits_broadcast(table):
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
+    if (measure_bytes(table) if table_bytes is None else table_bytes) <= limit:
         return facts.join(F.broadcast(table), list(keys), how)
     return salted_join(scratch.keep(facts) if scratch else facts, table, keys, spread_by, how)

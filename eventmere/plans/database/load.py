@@ -12,7 +12,7 @@ from eventmere.results import JobResult, finish, log
 from eventmere.sources import files
 from eventmere.sources.catalog import temporary_views
 from eventmere.sources.locations import dataset_path, read_dataset
-from eventmere.sources.scratch import new_folder
+from eventmere.sources.scratch import materialize, new_folder
 
 STEPS = f"file:{Path(__file__).parent / 'steps'}"
 
@@ -72,9 +72,9 @@ def load_database(
     totals = _control_totals(spark, "signups", F.lit(None).cast("double")).union(
         _control_totals(spark, "purchases", money_total("amount"))
     )
-    two_rows = totals.toArrow()
-    counts = {row["table_name"]: row["row_count"] for row in two_rows.to_pylist()}
-    return finish("load_database", spark.createDataFrame(two_rows), steps=done, **counts)
+    rows = materialize(totals)
+    counts = dict(rows.select("table_name", "row_count").collect())
+    return finish("load_database", rows, steps=done, **counts)
 
 
 def _control_totals(spark: SparkSession, table: str, total_amount: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from eventmere.functions import strict_json, utc
 from eventmere.functions.values import once, present
 from eventmere.operators.decoding import with_json
 from eventmere.results import tally
-from eventmere.sources.locations import load
+from eventmere.sources.lines import load_lines
 from eventmere.sources.scratch import materialize
 
 MAX_COLUMNS = 2_000
@@ -102,9 +102,9 @@ def _free_name(key: str, taken: Collection[str]) -> str:
 
 def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types of the raw log."""
-    return discover_fields(load(spark, data_dir, "event_lines"))
+    return discover_fields(load_lines(spark, data_dir))
 
 
 def json_inferred_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log as a table with no declared schema."""
-    return infer_table(load(spark, data_dir, "event_lines"))
+    return infer_table(load_lines(spark, data_dir))

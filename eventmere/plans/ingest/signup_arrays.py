@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmere.functions import utc
+from eventmere.functions.strict_json import MAX_VALUE_BYTES
 from eventmere.functions.values import present
 from eventmere.operators.decoding import event_field, object_type, with_json
 from eventmere.results import JobResult, finish, tally
@@ -39,11 +40,13 @@ def parse_array_files(array_files: DataFrame) -> DataFrame:
     """One row per element, and one per unreadable file; all but the objects have a ``reason``."""
     content, element = F.col("file_bytes"), F.col("element")
     parsed = with_json(array_files, "elements", content, f"array<{object_type(_FIELDS)}>")
-    elements = parsed.withColumn("is_array", present("elements")).select(
-        "file_path", "is_array", F.posexplode_outer("elements").alias("index", "element")
+    too_large = F.length(content) > MAX_VALUE_BYTES
+    problem = F.when(too_large, "too_large_or_broken").otherwise("not_one_json_array")
+    elements = parsed.withColumn("problem", F.when(~present("elements"), problem)).select(
+        "file_path", "problem", F.posexplode_outer("elements").alias("index", "element")
     )
-    reason = F.when(~F.col("is_array"), "not_one_json_array").when(element.isNull(), "not_an_object")
-    typed = elements.where(present("index") | ~F.col("is_array")).select(
+    reason = F.coalesce("problem", F.when(element.isNull(), "not_an_object"))
+    typed = elements.where(present("index") | present("problem")).select(
         "file_path",
         (F.col("index").cast("bigint") + 1).alias("element_no"),
         *(event_field(element, field, content).alias(field) for field in _FIELDS),

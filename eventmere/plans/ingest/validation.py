@@ -7,6 +7,7 @@ from eventmere.functions.values import filled, is_event, present
 from eventmere.operators.decoding import screen_lines
 from eventmere.operators.joins import lookup
 from eventmere.schemas import EVENT_FIELDS, EVENT_TYPES
+from eventmere.sources.lines import load_lines
 from eventmere.sources.locations import load
 from eventmere.sources.scratch import materialize
 
@@ -67,7 +68,7 @@ def measure_quality(events: DataFrame) -> DataFrame:
 
 def jsonl_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and the first bad line of every raw log file."""
-    return validate_files(load(spark, data_dir, "event_lines"))
+    return validate_files(load_lines(spark, data_dir))
 
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,8 @@ LEFT JOIN logged USING (country)
 WHERE country IS NOT NULL
 """
 
+COUNT_BY_EVENT = "SELECT event, count(*) AS n FROM raw_events GROUP BY 1"
+
 
 def read_events(spark: SparkSession, location: str) -> DataFrame:
     """The valid lines of a log under the event schema, with ``ts`` as an instant."""
@@ -105,3 +107,9 @@ def adhoc_lake_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         "shop_purchases": f"table:{dataset_path(data_dir, 'purchases')}",
     }
     return run_sql(spark, COUNTRY_OVERVIEW, views).rows
+
+
+def count_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log's events per type, by one line of SQL over the log in place."""
+    views = {"raw_events": f"events:{dataset_path(data_dir, 'event_lines')}"}
+    return run_sql(spark, COUNT_BY_EVENT, views).rows

@@ -100,6 +100,20 @@ def plan_lifecycle(
     )
 
 
+def find_duplicate_objects(objects: DataFrame) -> DataFrame:
+    """Contents that are stored more than once, by hash and size, with the oldest copy's key."""
+    return (
+        objects.where(F.col("size_bytes") > 0)
+        .groupBy("etag", "size_bytes")
+        .agg(
+            F.min(F.struct("modified_at", "object_key"))["object_key"].alias("oldest_key"),
+            F.count("*").alias("copies"),
+        )
+        .where(F.col("copies") > 1)
+        .withColumn("wasted_bytes", (F.col("copies") - 1) * F.col("size_bytes"))
+    )
+
+
 def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake by zone and file format."""
     return summarise_listing(load(spark, data_dir, "lake_objects"))
@@ -113,3 +127,8 @@ def lake_prefix_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_lifecycle_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects due for archiving or deletion at the end of the reporting period."""
     return plan_lifecycle(load(spark, data_dir, "lake_objects"), LIFECYCLE_RULES, periods.END)
+
+
+def lake_duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storage that the lake spends on repeated uploads."""
+    return find_duplicate_objects(load(spark, data_dir, "lake_objects"))

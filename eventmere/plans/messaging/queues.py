@@ -4,11 +4,13 @@ Both inputs are reduced to one row per message before they meet, so neither a me
 delivered many times nor one that keeps failing can overload a join.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmere.functions import quantiles, utc
+from eventmere.functions.messages import declared_type
 from eventmere.functions.values import present
+from eventmere.operators.decoding import decode_events
 from eventmere.operators.ranking import top_k
 from eventmere.operators.timeline import Timeline, total_before
 from eventmere.policies import MAX_RECEIVES
@@ -84,10 +86,9 @@ def break_down_failures(receives: DataFrame) -> DataFrame:
 
     Many recovered messages point to a sick worker; few point to bad messages.
     """
-    error_class = F.substring_index("error_text", ":", 1).alias("error_class")
     failures = (
         receives.where(~present("deleted_at"))
-        .groupBy("message_id", "worker", error_class)
+        .groupBy("message_id", "worker", _error_class())
         .agg(F.count("*").alias("failures"))
     )
     recovered = (
@@ -132,6 +133,21 @@ def estimate_latency(messages: DataFrame, receives: DataFrame) -> DataFrame:
     )
 
 
+def triage_dead_letters(dead_letters: DataFrame) -> DataFrame:
+    """Dead letters by error class and declared type, and how many a redrive could even read."""
+    letters = decode_events(dead_letters.dropDuplicates(["message_id"]), "body", ["event"])
+    return letters.groupBy(_error_class(), declared_type(F.col("attributes")).alias("event_type")).agg(
+        F.count("*").alias("messages"),
+        F.count_if("is_valid").alias("readable_messages"),
+        F.min("dead_at").alias("first_dead_at"),
+        F.max("dead_at").alias("last_dead_at"),
+    )
+
+
+def _error_class() -> Column:
+    return F.substring_index("error_text", ":", 1).alias("error_class")
+
+
 def _send_times(messages: DataFrame) -> DataFrame:
     return messages.groupBy("message_id").agg(F.min("sent_at").alias("sent_at"))
 
@@ -158,3 +174,8 @@ def queue_worker_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_queue_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long messages take from being sent to being acknowledged, per day."""
     return estimate_latency(*_queue_history(spark, data_dir))
+
+
+def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why messages died, to decide what to fix before a redrive."""
+    return triage_dead_letters(load(spark, data_dir, "dead_letters"))

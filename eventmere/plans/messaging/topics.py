@@ -11,6 +11,7 @@ from eventmere.operators.joins import lookup
 from eventmere.operators.ranking import top_k
 from eventmere.operators.timeline import Timeline, greatest_before, last_before
 from eventmere.schemas import PARTITION_KEY, RECORD_KEY
+from eventmere.session import use_all_cores
 from eventmere.sources.locations import load
 from eventmere.sources.scratch import materialize
 
@@ -113,8 +114,9 @@ def reconcile_with_log(lines: DataFrame, records: DataFrame) -> DataFrame:
         .when(topic_count > log_count, "extra_copies")
         .otherwise("fewer_copies")
     )
+    payloads = use_all_cores(logged.union(published).toDF("payload", "in_log"))
     return (
-        valid_events(logged.union(published).toDF("payload", "in_log"), "payload", _IDENTITY)
+        valid_events(payloads, "payload", _IDENTITY)
         .groupBy(*_IDENTITY)
         .agg(F.count_if("in_log").alias("log_count"), F.count_if(~F.col("in_log")).alias("topic_count"))
         .where(log_count != topic_count)

@@ -26,6 +26,8 @@ FEATURES = (
     "known_days",
 )
 REGULARISATION = 0.001
+# Beyond these, the digits of a weight only reflect the order in which floats were added.
+WEIGHT_DECIMALS = 5
 SCORE_DECIMALS = 4
 
 
@@ -95,7 +97,8 @@ def _fit(histories: DataFrame) -> dict[str, float]:
             return {"intercept": math.log(odds), **dict.fromkeys(FEATURES, 0.0)}
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
         fitted = LogisticRegression(regParam=REGULARISATION, tol=1e-5).fit(vectors)
-    return {"intercept": fitted.intercept, **dict(zip(FEATURES, map(float, fitted.coefficients)))}
+    weights = zip(("intercept", *FEATURES), (fitted.intercept, *fitted.coefficients))
+    return {name: round(float(weight), WEIGHT_DECIMALS) for name, weight in weights}
 
 
 def _probability(weights: Row) -> Column:

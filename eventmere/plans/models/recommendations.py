@@ -25,6 +25,9 @@ from eventmere.sources.table import Table
 # How many buyers' worth of overall popularity each taste starts from.
 PRIOR_WEIGHT = 10.0
 
+# Weights and log-chances are added up as whole millionths, so row order can't decide a tie.
+_UNIT = 1_000_000
+
 
 def recommend_items(
     spark: SparkSession,
@@ -32,7 +35,7 @@ def recommend_items(
     curated: str,
     cutoff: str | datetime,
     count: int = 5,
-    tastes: int = 20,
+    tastes: int = 16,
     passes: int = 2,
 ) -> JobResult:
     """Store ``count`` new items for everyone who bought before ``cutoff``.
@@ -62,13 +65,13 @@ def _first_members(owned: DataFrame, tastes: int) -> DataFrame:
     best_sellers = owned.groupBy("item_id").count().orderBy(F.desc("count"), "item_id").take(tastes)
     seeds = F.lit([row.item_id for row in best_sellers]).cast("array<string>")
     seed_no = F.nullif(F.array_position(seeds, F.col("item_id")), F.lit(0)) - 1
-    return owned.groupBy("user_id").agg(F.max(seed_no).alias("taste"), F.count("*").alias("items"))
+    return owned.groupBy("user_id").agg(F.min(seed_no).alias("taste"), F.count("*").alias("items"))
 
 
 def _fit_items(owned: DataFrame, members: DataFrame, tastes: int, scratch: Scratch) -> DataFrame:
     """Each item's ``chances``: its probability in every taste, and last among all buyers."""
     # A buyer of very many items, such as a shop counter, says less about each of them.
-    weight = 1 / F.sqrt("items")
+    weight = F.floor(_UNIT / F.sqrt("items"))
     names = [f"taste_{taste}" for taste in range(tastes)]
     weights = (
         owned.join(members, "user_id")
@@ -84,15 +87,15 @@ def _fit_items(owned: DataFrame, members: DataFrame, tastes: int, scratch: Scrat
     weights, sums = tally(weights, **{name: F.sum(name) for name in ("buyers", *names)})
     weights, totals = scratch.keep(weights), sums.get
     popularity = F.col("buyers") / totals["buyers"]
-    chances = [
-        (F.col(name) + PRIOR_WEIGHT * popularity) / (totals[name] + PRIOR_WEIGHT) for name in names
-    ]
+    prior = PRIOR_WEIGHT * _UNIT
+    chances = [(F.col(name) + prior * popularity) / (totals[name] + prior) for name in names]
     return weights.select("item_id", F.array(*chances, popularity).alias("chances"))
 
 
 def _assign(owned: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
     """Move each buyer to the taste under which their items are likeliest."""
-    fits = F.array(*(F.sum(F.log(F.col("chances")[taste])) for taste in range(tastes)))
+    log_chances = (F.floor(_UNIT * F.log(F.col("chances")[taste])) for taste in range(tastes))
+    fits = F.array(*map(F.sum, log_chances))
     best = F.array_position("fits", F.array_max("fits")) - 1
     return (
         lookup(owned, items, ["item_id"], spread_by="user_id")

@@ -18,7 +18,7 @@ from eventmere.sources.table import Table
 
 MEASURES = ("recency_days", "purchase_count", "total_amount")
 CELLS_PER_DEVIATION = 32
-RESTARTS = 6
+RESTARTS = 4
 
 _LEAST_DEVIATION = 1e-12
 
@@ -81,8 +81,11 @@ def _fit_centres(points: DataFrame, segments: int, scratch: Scratch) -> list[lis
     vectors = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(cells)
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:
-        fitted = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=3e-3).fit(vectors)
-        return fitted.summary.trainingCost, sorted(centre.tolist() for centre in fitted.clusterCenters())
+        # The block solver fails when there are fewer distinct points than segments.
+        k_means = KMeans(k=segments, weightCol="weight", solver="row", maxIter=100, tol=3e-3)
+        fitted = k_means.setSeed(seed).fit(vectors)
+        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+        return fitted.summary.trainingCost, centres
 
     return min(in_parallel(points.sparkSession, fit, range(RESTARTS)))[1]
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmere.functions.values import present
-from eventmere.operators.decoding import screen_lines
+from eventmere.operators.decoding import screen_lines, valid_events
+from eventmere.operators.joins import lookup
 from eventmere.operators.ranking import rank_descending
 from eventmere.results import JobResult, finish, tally
-from eventmere.sources.lines import scan_lines
+from eventmere.sources.lines import read_lines, scan_lines
 from eventmere.sources.locations import dataset_path
 from eventmere.sources.sales_csv import REASONS, read_sales_csv
-from eventmere.sources.scratch import materialize
+from eventmere.sources.scratch import Scratch, materialize
 
 
 def rank_countries(spark: SparkSession, sales: str) -> JobResult:
@@ -52,6 +53,16 @@ def count_country_events(spark: SparkSession, sales: str, source: str) -> JobRes
     return finish("count_country_events", rows, rejected_sales_lines=rejected, **left_out.get)
 
 
+def join_sales_to_events(spark: SparkSession, sales: str, source: str) -> JobResult:
+    """Give each raw event that names a country every total that the sales CSV lists for it."""
+    accepted, rejected = _accepted_sales(spark, sales)
+    lines = read_lines(spark, source, Scratch(spark))
+    events = valid_events(lines, "line_text", ["event", "user_id", "country"])
+    joined = lookup(events, accepted, ["country"], spread_by="line_id")
+    rows = joined.select("line_id", "event", "user_id", "country", "total_amount")
+    return finish("join_sales_to_events", rows, rejected_sales_lines=rejected)
+
+
 def _accepted_sales(spark: SparkSession, location: str) -> tuple[DataFrame, dict[str, int]]:
     lines, rejected = tally(
         read_sales_csv(spark, location),
@@ -61,6 +72,10 @@ def _accepted_sales(spark: SparkSession, location: str) -> tuple[DataFrame, dict
     return accepted, rejected.get
 
 
+def _sales_and_log(data_dir: str) -> tuple[str, str]:
+    return dataset_path(data_dir, "country_sales_csv"), dataset_path(data_dir, "event_lines")
+
+
 def sales_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries of the sales CSV, best-selling first."""
     return rank_countries(spark, dataset_path(data_dir, "country_sales_csv")).rows
@@ -68,5 +83,9 @@ def sales_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_per_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of raw events for each country in the sales CSV."""
-    sales, source = dataset_path(data_dir, "country_sales_csv"), dataset_path(data_dir, "event_lines")
-    return count_country_events(spark, sales, source).rows
+    return count_country_events(spark, *_sales_and_log(data_dir)).rows
+
+
+def join_csv_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw events of the countries in the sales CSV, each beside its country's total."""
+    return join_sales_to_events(spark, *_sales_and_log(data_dir)).rows

@@ -1,4 +1,4 @@
-"""Traffic that operations should know about: unusual hours, and keys that dominate the feed."""
+"""Traffic that operations should know about: unusual hours, dominant keys and late events."""
 
 import math
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmere.functions import utc
+from eventmere.functions.values import money_total, present
 from eventmere.sources.locations import load
 
 BASELINE_DAYS = 7
+ALLOWANCES = (60, 600, 3_600, 6 * 3_600, 86_400, 7 * 86_400)
 
 
 def flag_unusual_hours(events: DataFrame, factor: int = 3) -> DataFrame:
@@ -72,6 +74,29 @@ def find_heavy_hitters(
     )
 
 
+def measure_lateness(events: DataFrame, allowances: tuple[int, ...] = ALLOWANCES) -> DataFrame:
+    """Per event type and allowance in seconds, the events and amount that arrive later than that.
+
+    It shows what a consumer would lose by closing its windows after each allowance.
+    """
+    delay = utc.micros_between("ts", "received_at")
+    exceeded = sum((delay > seconds * utc.SECOND).cast("int") for seconds in allowances)
+    is_late = F.col("exceeded") > F.col("step")
+    return (
+        events.where(present("ts"))
+        .groupBy("event", exceeded.alias("exceeded"))
+        .agg(F.count("*").alias("events"), F.sum("amount").alias("amount"))
+        .select("*", F.posexplode(F.lit(sorted(allowances))).alias("step", "allowance_seconds"))
+        .groupBy("event", "allowance_seconds")
+        .agg(
+            F.sum("events").alias("event_count"),
+            F.sum(F.when(is_late, F.col("events")).otherwise(0)).alias("late_count"),
+            money_total(F.when(is_late, F.col("amount"))).alias("late_amount"),
+        )
+        .withColumn("late_share", F.col("late_count") / F.col("event_count"))
+    )
+
+
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log's hours, each flagged as a spike, a drop or normal."""
     return flag_unusual_hours(load(spark, data_dir, "event_log"))
@@ -80,3 +105,8 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and items with at least half a percent of the event log's rows."""
     return find_heavy_hitters(load(spark, data_dir, "event_log"))
+
+
+def event_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the event log arrives more than a minute, an hour, a day or a week late."""
+    return measure_lateness(load(spark, data_dir, "event_log"))

@@ -12,6 +12,13 @@ from pyspark.sql.types import StructType
 
 CONCURRENT_JOBS = 8
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -26,8 +33,7 @@ def build_session(
     builder = SparkSession.builder.appName("eventmere")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -36,6 +42,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Share a scan that has fewer splits than there are cores, ahead of costly work on each row.
+
+    A large input has splits enough, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty and prunes from joins and unions."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

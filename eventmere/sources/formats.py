@@ -5,6 +5,9 @@ import uuid
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _STANDARD_CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 
+# Spark's default Parquet timestamps carry no statistics, so filters on time could skip nothing.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 WRITE_OPTIONS = {
     "parquet": {},
     "text": {"lineSep": "\n"},
@@ -27,6 +30,8 @@ READ_OPTIONS = {
         "mode": "FAILFAST",
         "multiLine": "true",
         "enforceSchema": "false",
+        # The parser's default for this is the NUL character, which it then drops beside quotes.
+        "charToEscapeQuoteEscaping": '"',
         # An unquoted empty field is always null. A marker that no data holds keeps "" as text.
         "nullValue": uuid.uuid4().hex,
     },

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventmere.operators.joins import lookup
 from eventmere.operators.timeline import Timeline, total_before
 from eventmere.schemas import DATASETS
+from eventmere.session import use_all_cores
 from eventmere.sources import files, locations
 from eventmere.sources.formats import READ_OPTIONS
 from eventmere.sources.scratch import Scratch
@@ -31,19 +32,25 @@ def holds_text(spark: SparkSession, location: str) -> bool:
 def scan_lines(spark: SparkSession, location: str, dataset: str = "event_lines") -> DataFrame:
     """The lines in place, for work that ignores their order. Text files give no ``line_id``."""
     if not holds_text(spark, location):
-        return locations.read_dataset(spark, location, dataset)
+        return use_all_cores(locations.read_dataset(spark, location, dataset))
     source = locations.stream_source(spark, location, dataset)
     options = {**READ_OPTIONS["text"], "recursiveFileLookup": "true"}
     return _with_origin(spark.read.load(source, "text", _TEXT, **options))
 
 
+def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log of a data folder."""
+    return scan_lines(spark, locations.dataset_path(data_dir, "event_lines"))
+
+
 def read_lines(spark: SparkSession, location: str, scratch: Scratch) -> DataFrame:
     """The numbered lines, which stay readable as long as ``scratch`` does."""
-    return number_lines(scan_lines(spark, location), scratch)
+    lines = scan_lines(spark, location)
+    return lines if "line_id" in lines.columns else number_lines(lines, scratch)
 
 
 def stream_lines(spark: SparkSession, location: str, batch_bytes: int) -> DataFrame:
-    """``scan_lines`` as a stream of arriving files; ``number_lines`` completes each batch."""
+    """``scan_lines`` as a stream of arriving files."""
     source = locations.stream_source(spark, location, "event_lines")
     if holds_text(spark, location):
         return _with_origin(locations.open_stream(spark, source, _TEXT, batch_bytes, "text"))
@@ -57,8 +64,6 @@ def number_lines(lines: DataFrame, scratch: Scratch, after: int = 0) -> DataFram
     plus the lines of all earlier splits. Only one row per split is shuffled. Places are stored
     first because they depend on how Spark packs splits into tasks.
     """
-    if "line_id" in lines.columns:
-        return lines
     placed = scratch.keep(lines.withColumn("place", F.monotonically_increasing_id()))
     splits = placed.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.min("place").alias("first"))
     counted = Timeline.of(scratch.keep(splits), [], _SPLIT).annotate(

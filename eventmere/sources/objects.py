@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventmere.results import tally
-from eventmere.session import parallelism
+from eventmere.session import parallelism, use_all_cores
 from eventmere.sources import files, object_tasks
 from eventmere.sources.locations import read_dataset
 from eventmere.sources.object_tasks import DRAFTS, Folder, Row, to_batches
@@ -61,7 +61,7 @@ class FileTable:
 
     def contents(self) -> DataFrame:
         """Each file's ``file_path`` and ``file_bytes``."""
-        return self._rows
+        return use_all_cores(self._rows)
 
     def digests(self, algorithm: str) -> DataFrame:
         """Each file's ``file_path``, ``size_bytes`` and ``digest``, by ``md5`` or ``sha256``."""

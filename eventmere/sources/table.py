@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmere.results import tally
-from eventmere.session import empty_frame
+from eventmere.session import default_settings, empty_frame
 from eventmere.sources import files
 from eventmere.sources.catalog import quoted
-from eventmere.sources.formats import READ_OPTIONS, WRITE_OPTIONS
+from eventmere.sources.formats import READ_OPTIONS, WRITE_OPTIONS, WRITE_SETTINGS
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -92,8 +92,11 @@ class Table:
         return self.version > 0
 
     def read(self, parts: Iterable[Part] | None = None, schema: str | None = None) -> DataFrame:
-        """The accepted rows of ``parts``, by default all. ``schema`` serves a table never written."""
-        return self._scan(ACCEPTED, parts, schema).drop("_origin")
+        """The accepted rows of ``parts``, by default all.
+
+        A table that was never written is an error, or has no rows if its ``schema`` is given.
+        """
+        return self._scan(self.folders(parts), self._schema(ACCEPTED, schema))
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The accepted rows in the folders for ``values``; other folders aren't even listed."""
@@ -104,13 +107,18 @@ class Table:
         self, parts: Iterable[Part] | None = None, schema: str | None = None
     ) -> DataFrame:
         """The stored rows plus the struct ``_origin``: their write, file name and file size."""
-        return self._scan(ACCEPTED, parts, schema)
+        return self._scan(self.folders(parts), self._schema(ACCEPTED, schema), with_origin=True)
+
+    def read_staged(self, write: Write) -> DataFrame:
+        """``read_with_origin`` for a write that isn't committed yet, so that it can be checked."""
+        schema = StructType.fromJson(write.schemas[ACCEPTED])
+        return self._scan(self.folders(write.parts), schema, with_origin=True)
 
     def read_quarantine(
         self, parts: Iterable[Part] | None = None, schema: str | None = None
     ) -> DataFrame:
         """The rows that were set aside, each with its ``reason``."""
-        return self._scan(QUARANTINED, parts, schema).drop("_origin")
+        return self._scan(self.folders(parts, QUARANTINED), self._schema(QUARANTINED, schema))
 
     def folders(self, parts: Iterable[Part] | None = None, verdict: str = ACCEPTED) -> list[str]:
         """Where the data files are, for tools that read them directly."""
@@ -141,43 +149,36 @@ class Table:
         With ``quarantine``, rows whose ``reason`` isn't null are set aside with those columns.
         ``order_by`` sorts the rows within each file.
         """
-        kept = {ACCEPTED: list(dict.fromkeys([*(columns or rows.columns), *self.partition_by]))}
-        verdict = F.lit(ACCEPTED)
-        if quarantine:
-            kept[QUARANTINED] = [*quarantine, "reason"]
-            verdict = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
-        schemas = {name: rows.select(names).schema.jsonValue() for name, names in kept.items()}
-
-        is_rejected = F.col("row_verdict") == QUARANTINED
-        counted, counts = tally(
-            rows.withColumn("row_verdict", verdict),
-            accepted=F.count_if(~is_rejected),
-            quarantined=F.count_if(is_rejected),
+        accepted = list(dict.fromkeys([*(columns or rows.columns), *self.partition_by]))
+        rejected = [*quarantine, "reason"] if quarantine else []
+        schemas = {
+            verdict: rows.select(*map(quoted, names)).schema.jsonValue()
+            for verdict, names in ((ACCEPTED, accepted), (QUARANTINED, rejected))
+            if names
+        }
+        is_rejected = F.col("reason").isNotNull() if quarantine else F.lit(False)
+        rows, counts = tally(
+            rows, accepted=F.count_if(~is_rejected), quarantined=F.count_if(is_rejected)
         )
-        only_for_rejects = [
-            F.when(is_rejected, F.col(name)).alias(name)
-            for name in kept.get(QUARANTINED, ())
-            if name not in kept[ACCEPTED]
-        ]
+
         write_id = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        root = f"{self.location}/data/write_id={write_id}"
+        folder, levels = f"{self.location}/data/write_id={write_id}", self.partition_by
+        stored = [F.col(quoted(name)) for name in accepted]
         if quarantine:
-            folder, folder_columns = root, ["row_verdict", *self.partition_by]
-            stored = [*kept[ACCEPTED], *only_for_rejects, "row_verdict"]
+            rows = rows.withColumn("row_verdict", F.when(is_rejected, QUARANTINED).otherwise(ACCEPTED))
+            levels = ["row_verdict", *levels]
+            extras = [name for name in rejected if name not in accepted]
+            stored += [F.when(is_rejected, F.col(name)).alias(name) for name in extras]
+            stored += [F.col("row_verdict")]
         else:
-            folder, folder_columns = f"{root}/row_verdict={ACCEPTED}", self.partition_by
-            stored = kept[ACCEPTED]
+            folder += f"/row_verdict={ACCEPTED}"
         if order_by:
-            counted = counted.sortWithinPartitions(*folder_columns, *order_by)
-        counted.select(stored).write.save(
-            folder, self.format, partitionBy=folder_columns, **WRITE_OPTIONS[self.format]
-        )
+            rows = rows.sortWithinPartitions(*levels, *order_by)
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            writer = rows.select(stored).write.options(**WRITE_OPTIONS[self.format])
+            writer.save(folder, self.format, partitionBy=levels)
         return Write(self._written_parts(write_id), schemas, **counts.get)
 
-    def read_staged(self, write: Write) -> DataFrame:
-        """``read_with_origin`` for a write that isn't committed yet, so that it can be checked."""
-        return self._load(self.folders(write.parts), StructType.fromJson(write.schemas[ACCEPTED]))
-
     def commit(
         self,
         write: Write | None = None,
@@ -205,6 +206,16 @@ class Table:
         self.version += 1
         self.parts, self.notes, self._schemas = parts, state["notes"], state["schemas"]
 
+    def rewrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, **layout: Any) -> Write:
+        """Like ``replace``, but what the quarantine already holds stays."""
+        write = self.stage(rows, **layout)
+        self.commit(write, [part for part in self.parts if part.verdict == ACCEPTED], notes)
+        return write
+
+    def compact(self) -> None:
+        """Store the same rows in as few, evenly sized files as they need."""
+        self.rewrite(self.read().hint("rebalance", *self.partition_by))
+
     def obsolete_folders(self) -> list[str]:
         """The folders of earlier versions that the current one no longer needs."""
         earlier = {
@@ -214,22 +225,21 @@ class Table:
         }
         return sorted(self._folder(part) for part in earlier.difference(self.parts))
 
-    def _scan(self, verdict: str, parts: Iterable[Part] | None, fallback: str | None) -> DataFrame:
+    def _schema(self, verdict: str, fallback: str | None) -> StructType:
         if verdict in self._schemas:
-            schema = StructType.fromJson(self._schemas[verdict])
-        elif fallback:
-            schema = StructType.fromDDL(fallback)
-        else:
+            return StructType.fromJson(self._schemas[verdict])
+        if fallback is None:
             raise FileNotFoundError(f"No {verdict} rows were ever stored in {self.location}")
-        return self._load(self.folders(parts, verdict), schema)
-
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, schema).withColumn("_origin", F.lit(None).cast(_ORIGIN))
-        options = {**READ_OPTIONS[self.format], "basePath": f"{self.location}/data"}
-        origin = F.struct("write_id", "_metadata.file_name", "_metadata.file_size").alias("_origin")
-        rows = self.spark.read.load(folders, self.format, schema, **options)
-        return rows.select(*map(quoted, schema.names), origin)
+        return StructType.fromDDL(fallback)
+
+    def _scan(self, folders: list[str], schema: StructType, with_origin: bool = False) -> DataFrame:
+        if folders:
+            options = {**READ_OPTIONS[self.format], "basePath": f"{self.location}/data"}
+            rows = self.spark.read.load(folders, self.format, schema, **options)
+            origin = "struct(write_id, _metadata.file_name, _metadata.file_size) AS _origin"
+        else:
+            rows, origin = empty_frame(self.spark, schema), f"CAST(NULL AS {_ORIGIN}) AS _origin"
+        return rows.selectExpr(*map(quoted, schema.names), *([origin] if with_origin else []))
 
     def _written_parts(self, write_id: str) -> tuple[Part, ...]:
         levels = ["row_verdict", *self.partition_by]

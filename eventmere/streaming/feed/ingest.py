@@ -7,6 +7,7 @@ from eventmere.functions import utc
 from eventmere.operators.decoding import screen_lines
 from eventmere.results import JobResult, finish, tally
 from eventmere.schemas import EVENT, EVENT_FIELDS
+from eventmere.session import use_all_cores
 from eventmere.sources.lines import LINE_POSITION, number_lines, stream_lines
 from eventmere.sources.locations import BATCH_BYTES, dataset_path
 from eventmere.sources.scratch import Scratch, new_folder
@@ -29,10 +30,12 @@ def ingest_log(
     def store(arrived: DataFrame, batch: Batch) -> dict[str, int]:
         lines_so_far = events.notes.get("lines", 0)
         with Scratch(spark) as scratch:
+            if "line_id" in arrived.columns:
+                lines = use_all_cores(arrived)
+            else:
+                lines = number_lines(arrived, scratch, after=lines_so_far)
             lines, counts = tally(
-                screen_lines(number_lines(arrived, scratch, after=lines_so_far)),
-                lines=F.count("*"),
-                blank=F.count_if("is_blank"),
+                screen_lines(lines), lines=F.count("*"), blank=F.count_if("is_blank")
             )
             typed = lines.where(~F.col("is_blank")).withColumn("ts", utc.parse_instant(F.col("ts")))
             write = events.stage(typed, [*LINE_POSITION, *EVENT_FIELDS], quarantine=LINE_POSITION)

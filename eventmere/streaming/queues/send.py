@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmere.functions import messages
-from eventmere.operators.decoding import decode_events, screen_lines
+from eventmere.operators.decoding import screen_lines
 from eventmere.results import JobResult, finish, tally
 from eventmere.schemas import MESSAGE_FIELDS
 from eventmere.sources.lines import LINE_POSITION, read_lines
@@ -14,6 +14,8 @@ from eventmere.sources.locations import dataset_path
 from eventmere.sources.scratch import Scratch, new_folder
 from eventmere.sources.table import Table
 
+_RECEIPT_FIELDS = ("event", "user_id", "country")
+
 
 def send_log(spark: SparkSession, source: str, queue: str) -> JobResult:
     """Append one message per event to ``queue``, which is created if needed; return receipts.
@@ -29,17 +31,18 @@ def send_log(spark: SparkSession, source: str, queue: str) -> JobResult:
         "body": F.col("line_text"),
         "attributes": messages.message_attributes(),
         "sent_at": F.current_timestamp(),
+        "origin": F.struct("line_id", *_RECEIPT_FIELDS),
     }
     with Scratch(spark) as scratch:
         lines, counts = tally(
-            screen_lines(read_lines(spark, source, scratch), ["event"]), blank=F.count_if("is_blank")
+            screen_lines(read_lines(spark, source, scratch), _RECEIPT_FIELDS), blank=F.count_if("is_blank")
         )
         write = store.append(
             lines.where(~F.col("is_blank")).withColumns(envelope),
-            columns=[*MESSAGE_FIELDS, "line_id"],
+            columns=[*MESSAGE_FIELDS, "origin"],
             quarantine=LINE_POSITION,
         )
-    receipts = decode_events(store.read(write.parts), "body", ["event", "user_id", "country"]).select(
+    receipts = store.read(write.parts).select("*", "origin.*").select(
         "line_id",
         "message_id",
         "body",

@@ -14,7 +14,7 @@ from eventmere.results import JobResult, finish, tally
 from eventmere.schemas import DATASETS, MESSAGE_FIELDS
 from eventmere.sources.locations import working_copy
 from eventmere.sources.scratch import materialize
-from eventmere.sources.table import ACCEPTED, Table
+from eventmere.sources.table import Table
 
 REDRIVE_ACTIONS = ("expired", "already_queued", "parked", "requeued")
 
@@ -30,8 +30,9 @@ def purge_queue(
     waiting = Table(spark, queue)
     ledgers = [Table(spark, location) for location in (done, dead_letters) if location]
     settled = [ledger.read(schema="message_id string").select("message_id") for ledger in ledgers]
-    write = waiting.stage(waiting.read().join(reduce(DataFrame.union, settled), "message_id", "left_anti"))
-    waiting.commit(write, retire=[part for part in waiting.parts if part.verdict == ACCEPTED])
+    write = waiting.rewrite(
+        waiting.read().join(reduce(DataFrame.union, settled), "message_id", "left_anti")
+    )
     return finish("purge_queue", waiting.read(), waiting=write.accepted)
 
 

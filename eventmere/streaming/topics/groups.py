@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventmere.functions import utc
 from eventmere.operators.joins import lookup
 from eventmere.schemas import DATASETS, PARTITION_KEY
+from eventmere.session import use_all_cores
 from eventmere.sources.locations import BATCH_BYTES, open_stream, read_dataset, stream_source
 from eventmere.sources.table import Part, Table
 from eventmere.streaming.runner import Batch, Handler, drain
@@ -99,7 +100,8 @@ class ConsumerGroup:
         start = self._positions.read([Part(*part) for part in run["start"]], _POSITIONS)
 
         def deliver(records: DataFrame, batch: Batch) -> Mapping[str, int]:
-            counts = handle(_unread(records, start) if run["start"] else records, batch)
+            shared = use_all_cores(records)
+            counts = handle(_unread(shared, start) if run["start"] else shared, batch)
             self._positions.replace(furthest_positions(end_positions(records), self.positions()))
             return counts
 

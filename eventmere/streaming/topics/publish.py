@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmere.functions import messages
 from eventmere.functions.values import present
-from eventmere.operators.decoding import decode_events, screen_lines
+from eventmere.operators.decoding import screen_lines
 from eventmere.operators.joins import lookup
 from eventmere.operators.timeline import Timeline, count_before
 from eventmere.results import JobResult, finish, tally
@@ -16,7 +16,7 @@ from eventmere.sources.scratch import Scratch, new_folder
 from eventmere.sources.table import Table
 from eventmere.streaming.topics.retention import next_offsets
 
-_STORED = (*RECORD_KEY, "record_key", "record_value", "appended_at", "line_id")
+_STORED = (*RECORD_KEY, "record_key", "record_value", "appended_at", "origin")
 
 
 def publish_log(
@@ -35,12 +35,13 @@ def publish_log(
     spread = F.coalesce(F.col("user_id"), F.col("line_id"))
     with Scratch(spark) as scratch:
         lines, counts = tally(
-            screen_lines(read_lines(spark, source, scratch), ["user_id"]), blank=F.count_if("is_blank")
+            screen_lines(read_lines(spark, source, scratch), ["event", "user_id"]), blank=F.count_if("is_blank")
         )
         keyed = scratch.keep(
             lines.where(~F.col("is_blank")).select(
                 *LINE_POSITION,
                 "reason",
+                F.struct("line_id", "event", "user_id").alias("origin"),
                 F.lit(topic).alias("topic"),
                 F.pmod(F.xxhash64(spread), F.lit(partitions)).cast("int").alias("partition_no"),
                 messages.record_key().alias("record_key"),
@@ -72,7 +73,7 @@ def _with_offsets(events: DataFrame, store: Table) -> DataFrame:
 
 
 def _receipts(records: DataFrame) -> DataFrame:
-    return decode_events(records, "record_value", ["event", "user_id"]).select(
+    return records.select("*", "origin.*").select(
         "line_id",
         "partition_no",
         "record_offset",

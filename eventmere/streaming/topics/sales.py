@@ -11,7 +11,7 @@ from eventmere.results import JobResult, finish
 from eventmere.schemas import RECORD_KEY
 from eventmere.sources.locations import BATCH_BYTES, dataset_path, read_dataset
 from eventmere.sources.scratch import Scratch, new_folder
-from eventmere.sources.table import ACCEPTED, Table
+from eventmere.sources.table import Table
 from eventmere.streaming.runner import Batch, unless_in
 from eventmere.streaming.topics.groups import ConsumerGroup
 
@@ -38,9 +38,12 @@ def track_sales(
                 .groupBy("country", "reason", *_SET_ASIDE)
                 .agg(*(F.sum(name).alias(name) for name in ("purchase_count", "total_amount")))
             )
-            write = sales.stage(merged, ["country", "purchase_count", "total_amount"], _SET_ASIDE)
-        old_totals = [part for part in sales.parts if part.verdict == ACCEPTED]
-        sales.commit(write, old_totals, batch.mark())
+            write = sales.rewrite(
+                merged,
+                batch.mark(),
+                columns=["country", "purchase_count", "total_amount"],
+                quarantine=_SET_ASIDE,
+            )
         return {"set_aside": write.quarantined}
 
     consumer = ConsumerGroup(spark, topics, f"{sales.location}/_consumer", "sales")
