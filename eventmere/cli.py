@@ -45,7 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
 
     query = _add_command(commands, "query", _run_query)
-    query.add_argument("name", choices=sorted(registry.queries()), metavar="name", help="%(choices)s")
+    query.add_argument(
+        "name", choices=sorted(registry.queries()), metavar="name", help="%(choices)s"
+    )
     query.add_argument("data_dir", help="the folder that holds <dataset>.parquet")
     query.add_argument("--target", help="store the result as a table here")
     query.add_argument("--format", choices=sorted(WRITE_OPTIONS), default="parquet")

@@ -32,9 +32,9 @@ def parse_instant(text: Column) -> Column:
     length = F.length(text)
     wall_clock = F.concat(F.left(text, length - 6), F.lit("Z")).try_cast("timestamp")
     sign = F.when(text.substr(-6, 1) == "-", -1).otherwise(1)
-    offset = text.substr(-5, 2).try_cast("long") * HOUR + text.substr(-2, 2).try_cast("long") * MINUTE
+    hours, minutes = (text.substr(start, 2).try_cast("bigint") for start in (-5, -2))
     parsed = F.when(text.endswith("Z"), text.try_cast("timestamp")).otherwise(
-        shifted(wall_clock, -sign * offset)
+        shifted(wall_clock, -sign * (hours * HOUR + minutes * MINUTE))
     )
     return F.when(text.rlike(_ISO_TIME), parsed)
 

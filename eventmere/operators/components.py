@@ -51,7 +51,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = _Labels(labels.apply(earlier.rows, "component", spread_by="node"), earlier.most_rows)
+        labels = _Labels(
+            labels.apply(earlier.rows, "component", spread_by="node"), earlier.most_rows
+        )
     return labels.rows
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmere.functions.values import money_total
 from eventmere.results import JobResult, finish, log
-from eventmere.sources import files
+from eventmere.sources import files, jdbc
 from eventmere.sources.catalog import temporary_views
 from eventmere.sources.locations import dataset_path, read_dataset
 from eventmere.sources.scratch import materialize, new_folder
@@ -77,6 +77,20 @@ def load_database(
     return finish("load_database", rows, steps=done, **counts)
 
 
+def load_remote_table(spark: SparkSession, source: str, target: str) -> JobResult:
+    """Create the table ``target``, given as ``jdbc:<url>#<table>``, from the rows at ``source``.
+
+    Each task inserts in a transaction of its own, so the row counts are compared afterwards.
+    """
+    rows = read_dataset(spark, source)
+    jdbc.create_jdbc(rows, target)
+    loaded = read_dataset(spark, target)
+    expected, found = rows.count(), loaded.count()
+    if found != expected:
+        raise RuntimeError(f"The new table holds {found} rows instead of {expected}")
+    return finish("load_remote_table", loaded, rows=found)
+
+
 def _control_totals(spark: SparkSession, table: str, total_amount: Column) -> DataFrame:
     return spark.table(f"events.{table}").agg(
         F.lit(table).alias("table_name"),

@@ -15,7 +15,9 @@ def reconcile_purchases(events: DataFrame, purchases: DataFrame) -> DataFrame:
     Both sides go through one aggregation rather than a join, so null matches null and copies are
     added up before the shuffle. Amounts are compared as decimals.
     """
-    logged = events.where(is_event("purchase")).select(*_IDENTITY, "amount", F.lit(True).alias("in_log"))
+    logged = events.where(is_event("purchase")).select(
+        *_IDENTITY, "amount", F.lit(True).alias("in_log")
+    )
     booked = purchases.select(*_IDENTITY, "amount", F.lit(False).alias("in_log"))
     in_log, amount = F.col("in_log"), F.col("amount")
     status = (
@@ -41,4 +43,6 @@ def reconcile_purchases(events: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differences between the event log's purchases and the purchases table."""
-    return reconcile_purchases(load(spark, data_dir, "event_log"), load(spark, data_dir, "purchases"))
+    return reconcile_purchases(
+        load(spark, data_dir, "event_log"), load(spark, data_dir, "purchases")
+    )

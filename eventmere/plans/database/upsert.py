@@ -24,10 +24,14 @@ def merge_signups(spark: SparkSession, source: str, target: str) -> JobResult:
     stored = users.read(schema=DATASETS["signups"])
     signups = read_dataset(spark, source, "event_log").where(is_event("signup"))
     usable = present("user_id", "ts")
-    set_aside = signups.where(~usable).select("seq", *_COLUMNS, F.lit("no_user_or_ts").alias("reason"))
+    set_aside = signups.where(~usable).select(
+        "seq", *_COLUMNS, F.lit("no_user_or_ts").alias("reason")
+    )
 
     rows, counts = tally(
-        plan_changes(stored, signups.where(usable)).unionByName(set_aside, allowMissingColumns=True),
+        plan_changes(stored, signups.where(usable)).unionByName(
+            set_aside, allowMissingColumns=True
+        ),
         inserted=F.count_if(F.col("action") == "inserted"),
         updated=F.count_if(F.col("action") == "updated"),
     )

@@ -42,7 +42,7 @@ def parse_sales_files(csv_files: DataFrame) -> DataFrame:
     both ``country`` and ``total_amount``.
     """
     text, layout = F.col("text"), F.col("layout")
-    decoded = F.regexp_replace(utf8_text(F.col("file_bytes")), r"\A﻿", "")
+    decoded = F.regexp_replace(utf8_text(F.col("file_bytes")), r"\A\ufeff", "")
     problem = (
         F.when(text.isNull(), "not_utf8")
         .when(text == "", "empty_file")
@@ -53,7 +53,12 @@ def parse_sales_files(csv_files: DataFrame) -> DataFrame:
         csv_files.select("file_path", once(decoded).alias("text"))
         .withColumn("layout", once(_detect_layout(text)))
         .withColumn("problem", problem)
-        .select("file_path", "layout", "problem", F.posexplode_outer(records).alias("record_no", "record"))
+        .select(
+            "file_path",
+            "layout",
+            "problem",
+            F.posexplode_outer(records).alias("record_no", "record"),
+        )
         .where(present("problem") | (F.col("record_no") > 0))
     )
     names = layout["names"]

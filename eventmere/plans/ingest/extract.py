@@ -53,7 +53,9 @@ def extract_events(
 
     rows, report = extracted.read(), counts.get
     arrays = Table(spark, f"{target}/arrays", format="text")
-    arrays.replace(as_array_lines(rows, "payload", "line_id", report["extracted_bytes"], file_bytes))
+    arrays.replace(
+        as_array_lines(rows, "payload", "line_id", report["extracted_bytes"], file_bytes)
+    )
     return finish(
         "extract_events",
         rows,

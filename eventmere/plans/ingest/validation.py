@@ -42,7 +42,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 
 def measure_quality(events: DataFrame) -> DataFrame:
-    """Count, per event type, missing fields, malformed countries, clocks ahead and resent events."""
+    """Count missing fields, malformed countries, clocks ahead and resent events by type."""
     distinct = events.groupBy(*EVENT_FIELDS).agg(
         F.count("*").alias("copies"),
         F.count_if(F.col("ts") > F.col("received_at")).alias("future_ts"),

@@ -34,7 +34,9 @@ def compact_log(
     """
     days = Table(spark, target, format="text", partition_by=["landing_date"])
     with Scratch(spark) as scratch:
-        lines = read_lines(spark, source, scratch).withColumn("landing_date", utc.date_of("landed_at"))
+        lines = read_lines(spark, source, scratch).withColumn(
+            "landing_date", utc.date_of("landed_at")
+        )
         expected = materialize(
             lines.groupBy("landing_date").agg(
                 F.count_distinct("file_name").alias("source_files"),
@@ -43,9 +45,8 @@ def compact_log(
             )
         )
         sizes = expected.collect()
-        write = days.stage(
-            _one_task_per_file(lines, sizes, file_bytes), columns=["line_text"], order_by=["line_id"]
-        )
+        arranged = _one_task_per_file(lines, sizes, file_bytes)
+        write = days.stage(arranged, columns=["line_text"], order_by=["line_id"])
 
     written = materialize(_measure(days, write))
     if differing := _counts(sizes) ^ _counts(written.collect()):
@@ -67,7 +68,8 @@ def _one_task_per_file(lines: DataFrame, sizes: list[Row], file_bytes: int) -> D
         return whole_days
     lines_per_file = max(file_bytes * day.line_count / day.text_bytes for day in large)
     files = min(_MAX_FILES, math.ceil(sum(day.line_count for day in large) / lines_per_file))
-    return lines.where(is_large).repartitionByRange(files, "landing_date", "line_id").union(whole_days)
+    ranges = lines.where(is_large).repartitionByRange(files, "landing_date", "line_id")
+    return ranges.union(whole_days)
 
 
 def _measure(days: Table, write: Write) -> DataFrame:

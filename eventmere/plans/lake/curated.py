@@ -58,7 +58,7 @@ def run_lake(
 
 
 def _run_stage(target: Table, origin: Table | str, build: Callable[[], Write]) -> dict[str, Any]:
-    """Replace ``target`` unless it was built from ``origin``: a table, or a source's fingerprint."""
+    """Replace ``target`` unless it was built from ``origin``: a table, or a fingerprint."""
     from_table = isinstance(origin, Table)
     built_from = f"{origin.location}@{origin.version}" if from_table else origin
     is_current = target.notes.get("built_from") == built_from

@@ -70,7 +70,9 @@ def size_prefixes(objects: DataFrame, small_bytes: int = SMALL_OBJECT_BYTES) ->
     return (
         per_folder.withColumn("depth", F.explode(depths))
         .groupBy(prefix.alias("prefix"), "depth")
-        .agg(*(F.sum(name).alias(name) for name in ("object_count", "total_bytes", "small_objects")))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("object_count", "total_bytes", "small_objects"))
+        )
     )
 
 

@@ -7,11 +7,12 @@ delivered many times nor one that keeps failing can overload a join.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmere.functions import quantiles, utc
+from eventmere.functions import utc
 from eventmere.functions.messages import declared_type
 from eventmere.functions.values import present
 from eventmere.operators.decoding import decode_events
 from eventmere.operators.ranking import top_k
+from eventmere.operators.sketches import estimate_quantiles
 from eventmere.operators.timeline import Timeline, total_before
 from eventmere.policies import MAX_RECEIVES
 from eventmere.sources.locations import load
@@ -57,9 +58,8 @@ def trace_backlog(
     comes first, but never before it was sent.
     """
     failures = receives.where(~present("deleted_at"))
-    last_chance = top_k(failures, ["message_id"], ["received_at"], max_receives, "failure_no").where(
-        F.col("failure_no") == max_receives
-    )
+    first_failures = top_k(failures, ["message_id"], ["received_at"], max_receives, "failure_no")
+    last_chance = first_failures.where(F.col("failure_no") == max_receives)
     exits = (
         receives.where(present("deleted_at"))
         .select("message_id", F.col("deleted_at").alias("left_at"))
@@ -119,24 +119,20 @@ def estimate_latency(messages: DataFrame, receives: DataFrame) -> DataFrame:
         .agg(F.min("deleted_at").alias("done_at"))
     )
     latency = utc.floor_div(utc.micros_between("sent_at", "done_at"), utc.MILLISECOND)
-    estimates = [quantiles.quantile("sketch", q).alias(name) for name, q in LATENCY_QUANTILES.items()]
+    acknowledged = _send_times(messages).join(done, "message_id")
+    dated = acknowledged.withColumn("sent_date", utc.date_of("sent_at"))
     return (
-        _send_times(messages)
-        .join(done, "message_id")
-        .groupBy(utc.date_of("sent_at").alias("sent_date"))
-        .agg(
-            F.count("*").alias("message_count"),
-            quantiles.sketch(latency).alias("sketch"),
-            F.max(latency).alias("max_ms"),
-        )
-        .select("sent_date", "message_count", *estimates, "max_ms")
+        estimate_quantiles(dated, "sent_date", latency, LATENCY_QUANTILES)
+        .select("sent_date", "count", *LATENCY_QUANTILES, "greatest")
+        .withColumnsRenamed({"count": "message_count", "greatest": "max_ms"})
     )
 
 
 def triage_dead_letters(dead_letters: DataFrame) -> DataFrame:
     """Dead letters by error class and declared type, and how many a redrive could even read."""
     letters = decode_events(dead_letters.dropDuplicates(["message_id"]), "body", ["event"])
-    return letters.groupBy(_error_class(), declared_type(F.col("attributes")).alias("event_type")).agg(
+    event_type = declared_type(F.col("attributes")).alias("event_type")
+    return letters.groupBy(_error_class(), event_type).agg(
         F.count("*").alias("messages"),
         F.count_if("is_valid").alias("readable_messages"),
         F.min("dead_at").alias("first_dead_at"),

@@ -33,7 +33,7 @@ def first_records(records: DataFrame, count: int = 5) -> DataFrame:
 
 
 def measure_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """How many records each group has yet to read per partition, and whether it rewound or lost any.
+    """Each group's unread records per partition, and whether it rewound or fell behind retention.
 
     Records are counted rather than offsets subtracted, since offsets have gaps.
     """
@@ -74,7 +74,7 @@ def measure_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def measure_partitions(records: DataFrame) -> DataFrame:
-    """Offset gaps, load and the hottest key of each partition, to judge how well the key spreads."""
+    """Offset gaps, load and the hottest key of each partition, to judge the choice of key."""
     per_key = records.groupBy(*PARTITION_KEY, "record_key").agg(
         F.count("*").alias("records"),
         F.min("record_offset").alias("low"),
@@ -118,7 +118,10 @@ def reconcile_with_log(lines: DataFrame, records: DataFrame) -> DataFrame:
     return (
         valid_events(payloads, "payload", _IDENTITY)
         .groupBy(*_IDENTITY)
-        .agg(F.count_if("in_log").alias("log_count"), F.count_if(~F.col("in_log")).alias("topic_count"))
+        .agg(
+            F.count_if("in_log").alias("log_count"),
+            F.count_if(~F.col("in_log")).alias("topic_count"),
+        )
         .where(log_count != topic_count)
         .withColumn("status", status)
     )
@@ -148,7 +151,9 @@ def topic_peek(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind in each partition."""
-    return measure_lag(load(spark, data_dir, "group_commits"), load(spark, data_dir, "topic_records"))
+    return measure_lag(
+        load(spark, data_dir, "group_commits"), load(spark, data_dir, "topic_records")
+    )
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -46,12 +47,14 @@ def score_propensity(
 
     model = Table(spark, f"{target}/model")
     weights = _fit(_histories(events, utc.shifted(now, -horizon), horizon))
-    model.replace(spark.range(1, numPartitions=1).select(*(F.lit(w).alias(n) for n, w in weights.items())))
+    model.replace(spark.createDataFrame(pa.Table.from_pylist([weights])))
 
     scores = Table(spark, f"{target}/scores")
     score = _probability(model.read().first())
     scores.replace(
-        _histories(events, now, horizon).select("user_id", score.alias("score"), "bought", "recent_events")
+        _histories(events, now, horizon).select(
+            "user_id", score.alias("score"), "bought", "recent_events"
+        )
     )
     rows = scores.read()
     quality = _areas_under_curve(
@@ -75,19 +78,17 @@ def _histories(events: DataFrame, moment: Column, horizon: int) -> DataFrame:
             F.count_if(recent & is_purchase).alias("recent_purchases"),
             F.count_if(latest).alias("latest_events"),
             (F.min(F.when(past, age)) / utc.DAY).alias("idle_days"),
-            F.least(F.max(age), F.lit(2 * horizon)).alias("known_days"),
+            (F.least(F.max(age), F.lit(2 * horizon)) / utc.DAY).alias("known_days"),
             F.bool_or(F.coalesce(~past & is_purchase, F.lit(False))).alias("bought"),
         )
-        .withColumn("known_days", F.col("known_days") / utc.DAY)
         .where(F.col("events") > 0)
     )
 
 
 def _fit(histories: DataFrame) -> dict[str, float]:
     """The intercept and a weight per feature; only the base rate if all outcomes are alike."""
-    examples = histories.select(
-        *(F.log1p(name).alias(name) for name in FEATURES), F.col("bought").cast("double").alias("label")
-    )
+    features = [F.log1p(name).alias(name) for name in FEATURES]
+    examples = histories.select(*features, F.col("bought").cast("double").alias("label"))
     examples, counts = tally(examples, users=F.count("*"), buyers=F.sum("label"))
     with Scratch(histories.sparkSession) as scratch:
         examples = scratch.keep(examples)
@@ -112,10 +113,15 @@ def _areas_under_curve(scores: DataFrame, **rankings: Column) -> dict[str, float
     The running sum is taken over a ranking's distinct values, which must be few.
     """
     levels = (
-        scores.select("bought", *(value.cast("double").alias(name) for name, value in rankings.items()))
+        scores.select(
+            "bought", *(value.cast("double").alias(name) for name, value in rankings.items())
+        )
         .unpivot("bought", list(rankings), "ranking", "level")
         .groupBy("ranking", "level")
-        .agg(F.count_if("bought").cast("double").alias("buyers"), F.count_if(~F.col("bought")).alias("others"))
+        .agg(
+            F.count_if("bought").cast("double").alias("buyers"),
+            F.count_if(~F.col("bought")).alias("others"),
+        )
     )
     up_to_here = F.sum("others").over(Window.partitionBy("ranking").orderBy("level"))
     areas = (

@@ -108,7 +108,9 @@ def _assign(owned: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
 def _charts(items: DataFrame, scratch: Scratch) -> DataFrame:
     """Every item's ``place`` in every taste, from 0."""
     scored = items.select("item_id", F.posexplode("chances").alias("taste", "score"))
-    placed = Timeline.of(scored.withColumn("negated", -F.col("score")), ["taste"], ["negated", "item_id"])
+    placed = Timeline.of(
+        scored.withColumn("negated", -F.col("score")), ["taste"], ["negated", "item_id"]
+    )
     return scratch.keep(placed.annotate(place=count_before()).rows.drop("negated"))
 
 

@@ -28,7 +28,8 @@ def purchases_with_country(events: DataFrame) -> DataFrame:
     )
     columns = ["seq", "user_id", "item_id", "amount", "ts"]
     purchases = events.where(is_event("purchase") & present("user_id")).select(columns)
-    return salted_join(purchases, countries, ["user_id"], spread_by="seq").select(*columns, "country")
+    located = salted_join(purchases, countries, ["user_id"], spread_by="seq")
+    return located.select(*columns, "country")
 
 
 def total_sales(events: DataFrame, order_by: str = "seq") -> DataFrame:
@@ -85,7 +86,8 @@ def purchase_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which countries buy most, straight from the event log."""
-    return total_sales(load(spark, data_dir, "event_log")).orderBy(F.desc("total_amount"), "country")
+    totals = total_sales(load(spark, data_dir, "event_log"))
+    return totals.orderBy(F.desc("total_amount"), "country")
 
 
 def sales_by_country_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ def load_daily_sales(
 
     touched = buyer_days.notes[mark]
     daily.upsert(_per_day(buyer_days.read_partitions(touched)), notes={mark: len(touched)})
-    return finish("load_daily_sales", daily.read(), already_loaded=False, days_replaced=len(touched))
+    return finish(
+        "load_daily_sales", daily.read(), already_loaded=False, days_replaced=len(touched)
+    )
 
 
 def _per_day_and_buyer(events: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Summaries of the purchases table by the country in the signups table."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventmere.functions import quantiles, utc
+from eventmere.functions import utc
 from eventmere.functions.values import money_total, present
 from eventmere.operators.joins import salted_join
 from eventmere.operators.ranking import top_k
+from eventmere.operators.sketches import estimate_quantiles
 from eventmere.plans.sales.by_country import signup_countries
 from eventmere.results import JobResult, finish
 from eventmere.schemas import MONEY
@@ -44,7 +47,9 @@ def roll_up_sales(purchases: DataFrame, signups: DataFrame) -> DataFrame:
     ).select("grain", "country", "week_start", "purchase_count", "buyers", "total_amount")
 
 
-def build_sales_rollup(spark: SparkSession, purchases: str, signups: str, curated: str) -> JobResult:
+def build_sales_rollup(
+    spark: SparkSession, purchases: str, signups: str, curated: str
+) -> JobResult:
     """Replace ``<curated>/sales_rollup`` with sales by country and week, and their subtotals."""
     summary = Table(spark, f"{curated}/sales_rollup")
     write = summary.replace(
@@ -68,23 +73,19 @@ def best_selling_items(purchases: DataFrame, signups: DataFrame, count: int = 10
         .agg(F.sum("amount").alias("total_amount"), F.count("*").alias("buyers"))
     )
     best = top_k(per_item, ["country"], [F.desc("total_amount"), "item_id"], count, "item_rank")
-    return best.select("country", "item_rank", "item_id", F.col("total_amount").cast("double"), "buyers")
+    return best.select(
+        "country", "item_rank", "item_id", F.col("total_amount").cast("double"), "buyers"
+    )
 
 
 def amount_quantiles(purchases: DataFrame, signups: DataFrame) -> DataFrame:
     """The estimated median and high percentiles of purchase amounts per country, null included."""
     priced = purchases.where(present("amount")).select("purchase_id", "user_id", "amount")
+    located = salted_join(priced, signup_countries(signups), ["user_id"], "purchase_id", how="left")
     cents = (F.col("amount") * 100).cast("bigint")
-    sketches = (
-        salted_join(priced, signup_countries(signups), ["user_id"], "purchase_id", how="left")
-        .groupBy("country")
-        .agg(F.count("*").alias("purchase_count"), quantiles.sketch(cents).alias("sketch"))
-    )
-    estimates = [
-        (quantiles.quantile("sketch", fraction).cast("decimal(20,0)") / 100).cast(MONEY).alias(name)
-        for name, fraction in AMOUNT_QUANTILES.items()
-    ]
-    return sketches.select("country", "purchase_count", *estimates)
+    amounts = [(F.col(name) * Decimal("0.01")).cast(MONEY).alias(name) for name in AMOUNT_QUANTILES]
+    estimates = estimate_quantiles(located, "country", cents, AMOUNT_QUANTILES)
+    return estimates.select("country", F.col("count").alias("purchase_count"), *amounts)
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

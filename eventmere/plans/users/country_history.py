@@ -1,4 +1,4 @@
-"""Keep each user's countries as dated versions, so that past sales can be attributed as they were."""
+"""Keep each user's countries as dated versions, to attribute past sales as they were."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -19,9 +19,8 @@ def pair_logins(events: DataFrame) -> DataFrame:
 
     Without either it is still ``open``. Purchases and logouts outside a session are ignored.
     """
-    history = events.where(is_event("login", "purchase", "logout") & present("user_id", "ts")).select(
-        "user_id", "ts", "seq", "event", "amount"
-    )
+    usable = events.where(is_event("login", "purchase", "logout") & present("user_id", "ts"))
+    history = usable.select("user_id", "ts", "seq", "event", "amount")
     marker = F.when(~is_event("purchase"), F.struct("seq", "event"))
     marked = Timeline.of(history, ["user_id"], ["ts", "seq"]).annotate(marker=last_before(marker))
 
@@ -83,11 +82,14 @@ def measure_funnel(events: DataFrame, days: int = 7) -> DataFrame:
 
 def count_transitions(events: DataFrame) -> DataFrame:
     """Which event follows which, how often, as what share, and after how long on average."""
-    history = events.where(present("event", "user_id", "ts")).select("user_id", "ts", "seq", "event")
+    history = events.where(present("event", "user_id", "ts")).select(
+        "user_id", "ts", "seq", "event"
+    )
     steps = Timeline.of(history, ["user_id"], ["ts", "seq"]).annotate(then=next_row("event", "ts"))
     # Gaps of decades, from wrong clocks, would overflow a 64-bit sum of microseconds.
     gap = utc.micros_between("ts", "then.ts").cast("decimal(28,0)")
     transitions = F.col("transitions")
+    share = transitions / F.sum(transitions).over(Window.partitionBy("from_event"))
     return (
         steps.rows.where(present("then"))
         .groupBy(F.col("event").alias("from_event"), F.col("then.event").alias("to_event"))
@@ -96,7 +98,7 @@ def count_transitions(events: DataFrame) -> DataFrame:
             "from_event",
             "to_event",
             transitions,
-            (transitions / F.sum(transitions).over(Window.partitionBy("from_event"))).alias("share"),
+            share.alias("share"),
             (F.col("micros") / transitions / utc.SECOND).alias("mean_gap_seconds"),
         )
     )

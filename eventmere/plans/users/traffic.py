@@ -1,13 +1,14 @@
 """Traffic that operations should know about: unusual hours, dominant keys and late events."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmere.functions import utc
 from eventmere.functions.values import money_total, present
+from eventmere.operators.sketches import find_frequent_values
+from eventmere.results import tally
 from eventmere.sources.locations import load
+from eventmere.sources.scratch import materialize
 
 BASELINE_DAYS = 7
 ALLOWANCES = (60, 600, 3_600, 6 * 3_600, 86_400, 7 * 86_400)
@@ -20,15 +21,15 @@ def flag_unusual_hours(events: DataFrame, factor: int = 3) -> DataFrame:
     hours count as 0, so outages show. After the first aggregation there is one row per hour.
     """
     hour = utc.period_number("received_at", utc.HOUR).alias("hour")
-    counts = events.groupBy(hour).agg(F.count("*").alias("event_count"))
-    all_hours = events.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).select(
-        F.explode(
-            F.sequence(utc.period_number("first", utc.HOUR), utc.period_number("last", utc.HOUR))
-        ).alias("hour")
-    )
-    days_before = (
-        Window.partitionBy(F.pmod("hour", F.lit(24))).orderBy("hour").rowsBetween(-BASELINE_DAYS, -1)
+    counts, extent = tally(
+        events.groupBy(hour).agg(F.count("*").alias("event_count")),
+        first=F.min("hour"),
+        last=F.max("hour"),
     )
+    counts = materialize(counts)
+    all_hours = events.sparkSession.range(extent.get["first"], extent.get["last"] + 1).toDF("hour")
+    same_time_of_day = Window.partitionBy(F.pmod("hour", F.lit(24))).orderBy("hour")
+    days_before = same_time_of_day.rowsBetween(-BASELINE_DAYS, -1)
     count, baseline = F.col("event_count"), F.get(F.sort_array("earlier"), BASELINE_DAYS // 2)
     flag = F.when(count > factor * baseline, "spike").when(baseline > factor * count, "drop")
     return (
@@ -45,33 +46,9 @@ def flag_unusual_hours(events: DataFrame, factor: int = 3) -> DataFrame:
     )
 
 
-def find_heavy_hitters(
-    events: DataFrame, dimensions: tuple[str, ...] = ("user_id", "item_id"), share: float = 0.005
-) -> DataFrame:
-    """The values of each dimension that hold at least ``share`` of its non-null rows.
-
-    One pass fills a frequent-items sketch per task, and only the sketches are shuffled. They are
-    sized so that a count is off by less than a quarter of ``share``. Cutting at three quarters
-    thus misses no value at the full share, and reports none below half of it.
-    """
-    reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("dimension"),
-            F.count(name).alias("total_rows"),
-            F.call_function("approx_top_k", F.col(name), F.lit(reported), F.lit(tracked))
-            .cast("array<struct<key_value: string, estimated_rows: bigint>>")
-            .alias("top"),
-        )
-        for name in dimensions
-    ]
-    is_heavy = F.col("estimated_rows") >= 0.75 * share * F.col("total_rows")
-    return (
-        events.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("dimension", F.inline("top"), "total_rows")
-        .where(F.col("key_value").isNotNull() & is_heavy)
-    )
+def find_heavy_hitters(events: DataFrame, share: float = 0.005) -> DataFrame:
+    """The users and items with at least ``share`` of the events, enough to overload a task."""
+    return find_frequent_values(events, ["user_id", "item_id"], share)
 
 
 def measure_lateness(events: DataFrame, allowances: tuple[int, ...] = ALLOWANCES) -> DataFrame:

@@ -74,7 +74,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run independent Spark jobs side by side. If one fails, the rest finish before it is raised."""
+    """Run independent Spark jobs side by side. A failure is raised once all have finished."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

@@ -28,7 +28,8 @@ def register_table(
     unregister_table(spark, zone, name)
     options = {"path": location, **READ_OPTIONS[format]}
     settings = ", ".join(f"{option} :{option}" for option in options)
-    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    levels = ", ".join(map(quoted, partition_by))
+    partitioning = f"PARTITIONED BY ({levels})" if levels else ""
     spark.sql(
         f"CREATE TABLE {quoted(zone, name)} ({schema}) USING {format} "
         f"OPTIONS ({settings}) {partitioning}",

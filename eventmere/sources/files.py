@@ -32,7 +32,7 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 
 def qualified(spark: SparkSession, location: str) -> str:
-    """``location`` as an absolute URI, with the scheme of the default file system if it has none."""
+    """``location`` as an absolute URI, on the default file system if it names no other."""
     system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 

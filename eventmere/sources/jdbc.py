@@ -25,7 +25,9 @@ def read_jdbc(spark: SparkSession, location: str) -> DataFrame:
     low, high = spark.read.jdbc(url, extremes).first()
     if low is None:
         return whole
-    return spark.read.jdbc(url, table, ids[0], low, high, _connections(spark), properties=properties)
+    return spark.read.jdbc(
+        url, table, ids[0], low, high, _connections(spark), properties=properties
+    )
 
 
 def create_jdbc(rows: DataFrame, location: str) -> None:

@@ -6,6 +6,8 @@ This needs Spark's Kafka connector on the class path.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmere.schemas import PARTITION_KEY, RECORD_KEY
+
 _SCHEME = "kafka://"
 _TYPICAL_RECORD_BYTES = 256
 
@@ -43,4 +45,22 @@ def read_kafka(spark: SparkSession, location: str) -> DataFrame:
 def stream_kafka(spark: SparkSession, location: str, batch_bytes: int) -> DataFrame:
     """The retained records as a stream, in batches of roughly ``batch_bytes``."""
     limit = {"maxOffsetsPerTrigger": str(max(1, batch_bytes // _TYPICAL_RECORD_BYTES))}
-    return as_records(spark.readStream.load(format="kafka", **connection_options(location), **limit))
+    return as_records(
+        spark.readStream.load(format="kafka", **connection_options(location), **limit)
+    )
+
+
+def as_messages(records: DataFrame) -> DataFrame:
+    """Stored records under the connector's column names, each partition's in offset order.
+
+    A broker keeps only the order in which one producer sends, so a partition is one task's work.
+    """
+    in_order = records.repartition(*PARTITION_KEY).sortWithinPartitions(*RECORD_KEY)
+    messages = in_order.select(*PARTITION_KEY, "record_key", "record_value")
+    return messages.toDF("topic", "partition", "key", "value")
+
+
+def write_kafka(records: DataFrame, servers: str) -> None:
+    """Send records at least once, waiting until all replicas have acknowledged them."""
+    options = {"kafka.bootstrap.servers": servers, "kafka.acks": "all"}
+    as_messages(records).write.save(format="kafka", **options)

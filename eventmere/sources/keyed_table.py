@@ -19,14 +19,18 @@ class KeyedTable(Table):
     ``MAX_WRITES`` writes, which keeps both the rewriting and the reading in proportion.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str], order_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, key: Sequence[str], order_by: Sequence[str] = ()
+    ) -> None:
         super().__init__(spark, location)
         self.key = list(key)
         self._order_by = order_by
 
     def read(self, parts: Iterable[Part] | None = None, schema: str | None = None) -> DataFrame:
         """The current row of each key."""
-        return self.newest(self.read_with_origin(parts, schema and f"{schema}, {WITHDRAWN} boolean"))
+        return self.newest(
+            self.read_with_origin(parts, schema and f"{schema}, {WITHDRAWN} boolean")
+        )
 
     def newest(self, stored: DataFrame) -> DataFrame:
         """The current rows among those of ``read_with_origin``, which a caller may narrow first."""

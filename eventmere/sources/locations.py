@@ -106,7 +106,9 @@ def stream_dataset(
 
 def fingerprint(spark: SparkSession, location: str) -> str:
     """A value that changes when a file at ``location`` does. It reads the listing, not the data."""
-    listing = spark.read.load(stream_source(spark, location), "binaryFile", recursiveFileLookup=True)
+    listing = spark.read.load(
+        stream_source(spark, location), "binaryFile", recursiveFileLookup=True
+    )
     combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return str(listing.agg(combined).first()[0])
 

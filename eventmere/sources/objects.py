@@ -46,7 +46,7 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def open_files(spark: SparkSession, location: str, wanted: Column) -> "FileTable | FileTree":
-    """The files whose ``file_path`` is ``wanted``, of a folder or of a ``.parquet`` table of files."""
+    """The files with a ``wanted`` ``file_path``, of a folder or a ``.parquet`` table of files."""
     if location.rstrip("/").endswith(".parquet"):
         return FileTable(read_dataset(spark, location, "staged_files").where(wanted))
     files.require(spark, location, "data folder")

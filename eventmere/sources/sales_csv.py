@@ -31,7 +31,9 @@ def read_sales_csv(spark: SparkSession, location: str) -> DataFrame:
     return with_sale(records, width=F.lit(2), country_at=F.lit(0), amount_at=F.lit(1))
 
 
-def with_sale(records: DataFrame, width: Column, country_at: Column, amount_at: Column) -> DataFrame:
+def with_sale(
+    records: DataFrame, width: Column, country_at: Column, amount_at: Column
+) -> DataFrame:
     """Replace the array ``fields`` with a typed sale, or with the ``reason`` why it isn't one."""
     fields = F.col("fields")
     amount = delimited.field_value(F.get(fields, amount_at))

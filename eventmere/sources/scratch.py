@@ -31,7 +31,7 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them from shared storage, for as long as the caller likes."""
+    """Compute ``rows`` once and return them from the shared folder, where they stay."""
     return Scratch(rows.sparkSession).keep(rows)
 
 

@@ -125,18 +125,34 @@ class Table:
         chosen = self.parts if parts is None else parts
         return [self._folder(part) for part in chosen if part.verdict == verdict]
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, **layout: Any) -> Write:
+    def append(
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, **layout: Any
+    ) -> Write:
         """Add ``rows`` to the table. ``layout`` is passed on to ``stage``."""
         write = self.stage(rows, **layout)
         self.commit(write, notes=notes)
         return write
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, **layout: Any) -> Write:
+    def replace(
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, **layout: Any
+    ) -> Write:
         """Make ``rows`` the table's whole content. They may be derived from the table itself."""
         write = self.stage(rows, **layout)
         self.commit(write, retire=self.parts, notes=notes)
         return write
 
+    def rewrite(
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, **layout: Any
+    ) -> Write:
+        """Like ``replace``, but what the quarantine already holds stays."""
+        write = self.stage(rows, **layout)
+        self.commit(write, [part for part in self.parts if part.verdict == ACCEPTED], notes)
+        return write
+
+    def compact(self) -> None:
+        """Store the same rows in as few, evenly sized files as they need."""
+        self.rewrite(self.read().hint("rebalance", *self.partition_by))
+
     def stage(
         self,
         rows: DataFrame,
@@ -165,7 +181,9 @@ class Table:
         folder, levels = f"{self.location}/data/write_id={write_id}", self.partition_by
         stored = [F.col(quoted(name)) for name in accepted]
         if quarantine:
-            rows = rows.withColumn("row_verdict", F.when(is_rejected, QUARANTINED).otherwise(ACCEPTED))
+            rows = rows.withColumn(
+                "row_verdict", F.when(is_rejected, QUARANTINED).otherwise(ACCEPTED)
+            )
             levels = ["row_verdict", *levels]
             extras = [name for name in rejected if name not in accepted]
             stored += [F.when(is_rejected, F.col(name)).alias(name) for name in extras]
@@ -206,16 +224,6 @@ class Table:
         self.version += 1
         self.parts, self.notes, self._schemas = parts, state["notes"], state["schemas"]
 
-    def rewrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, **layout: Any) -> Write:
-        """Like ``replace``, but what the quarantine already holds stays."""
-        write = self.stage(rows, **layout)
-        self.commit(write, [part for part in self.parts if part.verdict == ACCEPTED], notes)
-        return write
-
-    def compact(self) -> None:
-        """Store the same rows in as few, evenly sized files as they need."""
-        self.rewrite(self.read().hint("rebalance", *self.partition_by))
-
     def obsolete_folders(self) -> list[str]:
         """The folders of earlier versions that the current one no longer needs."""
         earlier = {
@@ -244,8 +252,9 @@ class Table:
     def _written_parts(self, write_id: str) -> tuple[Part, ...]:
         levels = ["row_verdict", *self.partition_by]
         pattern = "/".join(f"{level}=*" for level in levels)
+        folders = files.matches(self.spark, f"{self.location}/data/write_id={write_id}/{pattern}")
         parts = []
-        for folder in files.matches(self.spark, f"{self.location}/data/write_id={write_id}/{pattern}"):
+        for folder in folders:
             verdict, *partition = folder.split("/")[-len(levels) :]
             parts.append(Part(write_id, verdict.removeprefix("row_verdict="), "/".join(partition)))
         return tuple(parts)

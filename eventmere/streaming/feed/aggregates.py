@@ -23,7 +23,7 @@ LATE_AFTER = utc.HOUR
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
-    """Events and amount per UTC hour of ``ts`` and type, and how many came over an hour after it."""
+    """Events and amount per UTC hour of ``ts`` and type, and how many came an hour late."""
     window_start = utc.hour_of("ts")
     is_late = F.col("received_at") > utc.shifted(window_start, utc.HOUR + LATE_AFTER)
     return (
@@ -38,7 +38,7 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
-    """Each user's activity, country, login state and spending, by event time rather than arrival."""
+    """Each user's activity, country, login state and spending, judged by event time."""
 
     def latest(condition: Column, value: Column) -> Column:
         return F.max(F.when(condition, F.struct("ts", "seq", value.alias("value"))))["value"]

@@ -28,10 +28,10 @@ def match_new_user_purchases(
     within_seconds: int = 3_600,
     batch_bytes: int = BATCH_BYTES,
 ) -> JobResult:
-    """Append to ``target`` each signup paired with each purchase less than ``within_seconds`` later.
+    """Append to ``target`` each signup with each purchase less than ``within_seconds`` after it.
 
-    Either side may be late without limit, so both are remembered in a table by event date instead of
-    in join state that could never be evicted. A batch is matched with itself and with the remembered
+    Either side may be late without limit, so both are remembered in a table by event date, not in
+    join state that could never be evicted. A batch is matched with itself and with the remembered
     days near its own.
     """
     pairs = Table(spark, target)
@@ -95,4 +95,5 @@ def _new_pairs(arrived: DataFrame, history: Table, within: int) -> DataFrame:
 
 def stream_new_user_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log's purchases that were made within an hour of a signup."""
-    return match_new_user_purchases(spark, dataset_path(data_dir, "event_log"), new_folder(spark)).rows
+    source = dataset_path(data_dir, "event_log")
+    return match_new_user_purchases(spark, source, new_folder(spark)).rows

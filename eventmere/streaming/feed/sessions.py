@@ -84,7 +84,9 @@ def _nearby_sessions(sessions: KeyedTable, events: DataFrame, gap: int) -> DataF
 
 def _reaches_days_of(events: DataFrame, gap: int) -> Column:
     """A few time ranges that cover the events' days, parted at the longest breaks between them."""
-    days = sorted(day for (day,) in events.select(utc.period_number("ts", utc.DAY)).distinct().collect())
+    days = sorted(
+        day for (day,) in events.select(utc.period_number("ts", utc.DAY)).distinct().collect()
+    )
     longest_first = sorted(pairwise(days), key=lambda pair: pair[0] - pair[1])
     breaks = [day for pair in longest_first[: MAX_TIME_RANGES - 1] for day in pair]
     edges = sorted(days[:1] + breaks + days[-1:])

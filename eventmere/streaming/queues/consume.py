@@ -44,9 +44,13 @@ def consume_queue(
         results.commit(write, notes={"receipts": issued + write.accepted})
         return {"processed": write.accepted, "unreadable": write.quarantined}
 
-    totals = drain_into(results, stream_dataset(spark, queue, "queue_messages", batch_bytes), process)
+    totals = drain_into(
+        results, stream_dataset(spark, queue, "queue_messages", batch_bytes), process
+    )
     rows = results.read(schema=_RESULT).drop("sent_at")
-    return finish("consume_queue", rows, processed=totals["processed"], unreadable=totals["unreadable"])
+    return finish(
+        "consume_queue", rows, processed=totals["processed"], unreadable=totals["unreadable"]
+    )
 
 
 def _render(delivered: DataFrame) -> DataFrame:

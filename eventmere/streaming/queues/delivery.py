@@ -18,6 +18,8 @@ def first_deliveries(messages: DataFrame, earlier: Iterable[DataFrame]) -> DataF
     if not ledgers:
         return distinct
     sent = F.unix_micros("sent_at")
-    span = [F.timestamp_micros(F.lit(end)) for end in messages.agg(F.min(sent), F.max(sent)).first()]
+    span = [
+        F.timestamp_micros(F.lit(end)) for end in messages.agg(F.min(sent), F.max(sent)).first()
+    ]
     seen = reduce(DataFrame.union, ledgers).where(F.col("sent_at").between(*span))
     return distinct.join(seen, "message_id", "left_anti")

@@ -33,7 +33,9 @@ def route_queue(
     chosen = F.when(declared.isin(*EVENT_TYPES), declared).otherwise(OTHER_ROUTE)
 
     def fan_out(delivered: DataFrame, _: Batch) -> dict[str, int]:
-        fresh = first_deliveries(delivered, (table.read() for table in queues.values() if table.exists))
+        fresh = first_deliveries(
+            delivered, (table.read() for table in queues.values() if table.exists)
+        )
         with Scratch(spark) as scratch:
             routed = scratch.keep(fresh.withColumn("route", chosen))
 

@@ -34,9 +34,8 @@ def send_log(spark: SparkSession, source: str, queue: str) -> JobResult:
         "origin": F.struct("line_id", *_RECEIPT_FIELDS),
     }
     with Scratch(spark) as scratch:
-        lines, counts = tally(
-            screen_lines(read_lines(spark, source, scratch), _RECEIPT_FIELDS), blank=F.count_if("is_blank")
-        )
+        lines = screen_lines(read_lines(spark, source, scratch), _RECEIPT_FIELDS)
+        lines, counts = tally(lines, blank=F.count_if("is_blank"))
         write = store.append(
             lines.where(~F.col("is_blank")).withColumns(envelope),
             columns=[*MESSAGE_FIELDS, "origin"],

@@ -30,9 +30,8 @@ def purge_queue(
     waiting = Table(spark, queue)
     ledgers = [Table(spark, location) for location in (done, dead_letters) if location]
     settled = [ledger.read(schema="message_id string").select("message_id") for ledger in ledgers]
-    write = waiting.rewrite(
-        waiting.read().join(reduce(DataFrame.union, settled), "message_id", "left_anti")
-    )
+    held = waiting.read().dropDuplicates(["message_id"])
+    write = waiting.rewrite(held.join(reduce(DataFrame.union, settled), "message_id", "left_anti"))
     return finish("purge_queue", waiting.read(), waiting=write.accepted)
 
 
@@ -50,7 +49,9 @@ def expire_dead_letters(
     store = Table(spark, dead_letters)
     expires_at = _expiry(retention_seconds)
     is_kept = expires_at > utc.instant(as_of)
-    letters, counts = tally(store.read().dropDuplicates(["message_id"]), expired=F.count_if(~is_kept))
+    letters, counts = tally(
+        store.read().dropDuplicates(["message_id"]), expired=F.count_if(~is_kept)
+    )
     write = store.replace(letters.where(is_kept))
     rows = store.read().withColumn("expires_at", expires_at)
     return finish("expire_dead_letters", rows, kept=write.accepted, **counts.get)
@@ -100,7 +101,8 @@ def _expiry(retention_seconds: int) -> Column:
 
 def dead_letter_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dead letters, expire them at the period's end, and return those that are kept."""
-    kept = expire_dead_letters(spark, working_copy(spark, data_dir, "dead_letters"), periods.END).rows
+    store = working_copy(spark, data_dir, "dead_letters")
+    kept = expire_dead_letters(spark, store, periods.END).rows
     return kept.select("message_id", "body", "sent_at", "receive_count", "error_text", "expires_at")
 
 

@@ -27,10 +27,12 @@ def archive_topics(
     archive = Table(spark, f"{raw}/topic", partition_by=_FOLDERS)
 
     def store(records: DataFrame, batch: Batch) -> dict[str, int]:
-        filed = records.withColumns(
-            {"topic_folder": folder_label(F.col("topic")), "append_date": utc.date_of("appended_at")}
+        filed = (
+            records.withColumn("topic_folder", folder_label(F.col("topic")))
+            .withColumn("append_date", utc.date_of("appended_at"))
+            .hint("rebalance", *_FOLDERS)
         )
-        return {"archived": archive.append(filed.hint("rebalance", *_FOLDERS), batch.mark()).accepted}
+        return {"archived": archive.append(filed, batch.mark()).accepted}
 
     consumer = ConsumerGroup(spark, topics, f"{archive.location}/_consumer", "archive")
     totals = consumer.consume(unless_in(archive, store), batch_bytes)

@@ -65,9 +65,8 @@ def consume_topics(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("country", "ts")),
         messages.record_line(F.col("record_offset")).alias("display_line"),
     )
-    return finish(
-        "consume_topics", rows, group=consumer.name, read=totals["read"], quarantined=totals["quarantined"]
-    )
+    counts = {name: totals[name] for name in ("read", "quarantined")}
+    return finish("consume_topics", rows, group=consumer.name, **counts)
 
 
 def consume_as_groups(
@@ -81,7 +80,8 @@ def consume_as_groups(
     names = sorted(row.group_id for row in history.select("group_id").distinct().collect())
 
     def run(name: str) -> int:
-        return consume_topics(spark, topics, home, name, commits, batch_bytes=batch_bytes).report["read"]
+        result = consume_topics(spark, topics, home, name, commits, batch_bytes=batch_bytes)
+        return result.report["read"]
 
     read = dict(zip(names, in_parallel(spark, run, names)))
     outputs = [

@@ -37,7 +37,8 @@ def end_positions(records: DataFrame) -> DataFrame:
 
 def furthest_positions(first: DataFrame, second: DataFrame) -> DataFrame:
     """The greater ``next_offset`` of each partition."""
-    return first.unionByName(second).groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("next_offset"))
+    both = first.unionByName(second)
+    return both.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("next_offset"))
 
 
 class ConsumerGroup:
@@ -66,13 +67,17 @@ class ConsumerGroup:
         if self._positions.exists:
             return
         records = read_dataset(self.spark, self.topics, "topic_records")
-        start = end_positions(records.where(F.col("appended_at") < utc.instant(at)) if at else records)
+        start = end_positions(
+            records.where(F.col("appended_at") < utc.instant(at)) if at else records
+        )
         if commits is not None:
             ends = start.withColumnRenamed("next_offset", "end_offset")
             start = (
                 committed_positions(commits, self.name)
                 .join(ends, list(PARTITION_KEY), "full")
-                .select(*PARTITION_KEY, F.coalesce("next_offset", "end_offset").alias("next_offset"))
+                .select(
+                    *PARTITION_KEY, F.coalesce("next_offset", "end_offset").alias("next_offset")
+                )
             )
         self._positions.replace(start)
 

@@ -10,6 +10,7 @@ from eventmere.operators.joins import lookup
 from eventmere.operators.timeline import Timeline, count_before
 from eventmere.results import JobResult, finish, tally
 from eventmere.schemas import PARTITION_KEY, RECORD_KEY
+from eventmere.sources import kafka
 from eventmere.sources.lines import LINE_POSITION, read_lines
 from eventmere.sources.locations import dataset_path
 from eventmere.sources.scratch import Scratch, new_folder
@@ -20,7 +21,12 @@ _STORED = (*RECORD_KEY, "record_key", "record_value", "appended_at", "origin")
 
 
 def publish_log(
-    spark: SparkSession, source: str, topics: str, topic: str, partitions: int = 1
+    spark: SparkSession,
+    source: str,
+    topics: str,
+    topic: str,
+    partitions: int = 1,
+    broker: str | None = None,
 ) -> JobResult:
     """Append the log's events to ``topic`` in the store ``topics``, and return their receipts.
 
@@ -28,15 +34,16 @@ def publish_log(
     evenly. Offsets continue after the partition's last without gaps, and are assigned in parallel
     even for a single partition. All records are committed together, and the receipts are made from
     the stored ones. Bad lines go to the store's quarantine. Running again appends everything again.
+
+    With ``broker``, a list of Kafka servers, the stored records are then sent there as well.
     """
     if partitions < 1:
         raise ValueError("A topic needs at least one partition")
     store = Table(spark, topics)
     spread = F.coalesce(F.col("user_id"), F.col("line_id"))
     with Scratch(spark) as scratch:
-        lines, counts = tally(
-            screen_lines(read_lines(spark, source, scratch), ["event", "user_id"]), blank=F.count_if("is_blank")
-        )
+        lines = screen_lines(read_lines(spark, source, scratch), ["event", "user_id"])
+        lines, counts = tally(lines, blank=F.count_if("is_blank"))
         keyed = scratch.keep(
             lines.where(~F.col("is_blank")).select(
                 *LINE_POSITION,
@@ -48,17 +55,21 @@ def publish_log(
             )
         )
         records = _with_offsets(keyed.where(~present("reason")), store).withColumns(
-            {"record_value": F.col("line_text").cast("binary"), "appended_at": F.current_timestamp()}
+            {
+                "record_value": F.col("line_text").cast("binary"),
+                "appended_at": F.current_timestamp(),
+            }
         )
         write = store.append(
             records.unionByName(keyed.where(present("reason")), allowMissingColumns=True),
             columns=_STORED,
             quarantine=LINE_POSITION,
         )
-    receipts = _receipts(store.read(write.parts))
-    return finish(
-        "publish_log", receipts, published=write.accepted, quarantined=write.quarantined, **counts.get
-    )
+    stored = store.read(write.parts)
+    if broker:
+        kafka.write_kafka(stored, broker)
+    report = {"published": write.accepted, "quarantined": write.quarantined, **counts.get}
+    return finish("publish_log", _receipts(stored), **report)
 
 
 def _with_offsets(events: DataFrame, store: Table) -> DataFrame:
@@ -85,5 +96,5 @@ def _receipts(records: DataFrame) -> DataFrame:
 
 def topic_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw log to a new topic with one partition, and return the receipts."""
-    published = publish_log(spark, dataset_path(data_dir, "event_lines"), new_folder(spark), "events")
-    return published.rows.drop("partition_no")
+    source = dataset_path(data_dir, "event_lines")
+    return publish_log(spark, source, new_folder(spark), "events").rows.drop("partition_no")

@@ -1,8 +1,9 @@
 """Trim stored topics to a retention period."""
 
+from collections import Counter
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmere import periods
@@ -30,7 +31,8 @@ def trim_topics(
 
     A log is only ever cut at its head, so an old record behind a newer one stays. Only the writes
     that hold expired records are rewritten, and one commit swaps them. The result gives, per
-    partition, what is kept, what expired, and how much of that ``group`` had not read by ``commits``.
+    partition, what is kept, what expired, and how much of that ``group`` had not read according
+    to ``commits``.
     """
     store = Table(spark, topics)
     history = (
@@ -38,32 +40,24 @@ def trim_topics(
         if commits
         else empty_frame(spark, DATASETS["group_commits"])
     )
-    is_fresh = F.col("appended_at") > utc.shifted(utc.instant(as_of), -retention_seconds * utc.SECOND)
-    offset, partition = F.col("record_offset"), list(PARTITION_KEY)
-    trims = _trims(store)
-    planned = trims.append(
-        store.read()
-        .groupBy(partition)
-        .agg(F.min(F.when(is_fresh, offset)).alias("start_offset"), (F.max(offset) + 1).alias("end_offset"))
-        .join(committed_positions(history, group), partition, "left")
-    )
+    cutoff = utc.shifted(utc.instant(as_of), -retention_seconds * utc.SECOND)
+    bounds = _record_bounds(store, cutoff, committed_positions(history, group))
+    records = lookup(store.read_with_origin(), bounds, PARTITION_KEY, spread_by="record_offset")
 
-    records = lookup(store.read_with_origin(), trims.read(planned.parts), partition, "record_offset")
+    offset = F.col("record_offset")
     expires = ~F.coalesce(offset >= F.col("start_offset"), F.lit(False))
     losses = materialize(
-        records.groupBy(*partition, "start_offset", "_origin.write_id").agg(
+        records.groupBy(*PARTITION_KEY, "start_offset", "_origin.write_id").agg(
             F.count_if(expires).alias("expired_records"),
             F.count_if(expires & (offset >= F.col("next_offset"))).alias("expired_unread"),
         )
     )
-    expired = dict(
-        losses.where(F.col("expired_records") > 0).groupBy("write_id").sum("expired_records").collect()
-    )
-    if expired:
-        survivors = records.where(F.col("_origin.write_id").isin(*expired) & ~expires)
-        stale = [part for part in store.parts if part.write_id in expired and part.verdict == ACCEPTED]
-        store.commit(store.stage(survivors, columns=store.read().columns), retire=stale)
-    return finish("trim_topics", _summarise(losses, store.read()), expired=sum(expired.values()))
+    expired = Counter(dict(losses.groupBy("write_id").sum("expired_records").collect()))
+    if stale := [p for p in store.parts if p.verdict == ACCEPTED and expired[p.write_id]]:
+        is_stale = F.col("_origin.write_id").isin([part.write_id for part in stale])
+        survivors = store.stage(records.where(is_stale & ~expires), columns=store.read().columns)
+        store.commit(survivors, retire=stale)
+    return finish("trim_topics", _summarise(losses, store.read()), expired=expired.total())
 
 
 def next_offsets(store: Table) -> DataFrame:
@@ -79,6 +73,16 @@ def _trims(store: Table) -> Table:
     return Table(store.spark, f"{store.location}/_trims")
 
 
+def _record_bounds(store: Table, cutoff: Column, positions: DataFrame) -> DataFrame:
+    """Note where each partition is cut and where it ends, before any record is removed."""
+    offset, trims = F.col("record_offset"), _trims(store)
+    bounds = store.read().groupBy(*PARTITION_KEY).agg(
+        F.min(F.when(F.col("appended_at") > cutoff, offset)).alias("start_offset"),
+        (F.max(offset) + 1).alias("end_offset"),
+    )
+    return trims.read(trims.append(bounds.join(positions, list(PARTITION_KEY), "left")).parts)
+
+
 def _summarise(losses: DataFrame, kept: DataFrame) -> DataFrame:
     partition = list(PARTITION_KEY)
     return (

@@ -48,7 +48,9 @@ def track_sales(
 
     consumer = ConsumerGroup(spark, topics, f"{sales.location}/_consumer", "sales")
     totals = consumer.consume(unless_in(sales, merge), batch_bytes)
-    rows = sales.read(schema=_TOTALS).withColumn("total_amount", F.col("total_amount").cast("double"))
+    rows = sales.read(schema=_TOTALS).withColumn(
+        "total_amount", F.col("total_amount").cast("double")
+    )
     return finish("track_sales", rows, batches=totals["batches"], set_aside=totals["set_aside"])
 
 

@@ -15,7 +15,7 @@ EVENTS = [*["signup", "login", "purchase", "logout"] * 4, "Signup", " login", ""
 USERS = [*[7] * 6, 0, 1, 2, 3, 4, -5, 2**63 - 1, None]
 COUNTRIES = ["AR", "AR", "UY", "NA", "ar", " UY", "", None, "AR\n", 'Isla "Ñ", Sur', "españa"]
 EMAILS = ["a@shop.test", " A@SHOP.TEST ", "ñ@shop.test", "Ñ@shop.test", "", " ", None]
-ITEMS = [*(f"i{number}" for number in range(12)), "", " i1", "é", "😀", "￮", None]
+ITEMS = [*(f"i{number}" for number in range(12)), "", " i1", "é", "😀", "\uffee", None]
 AMOUNTS = [*map(Decimal, ["0.10", "0.20", "850", "-12.50", "0", "9999999999999999.99"]), None]
 TIME_TEXTS = [
     "2025-03-03T10:00:00Z",
@@ -98,15 +98,17 @@ def odd_datasets() -> dict[str, list]:
 
     def message(number: int) -> tuple:
         attributes = [
-            {"name": pick(["event_type", "event_type", "trace", None]), "string_value": pick(EVENTS)}
+            {
+                "name": pick(["event_type", "event_type", "trace", None]),
+                "string_value": pick(EVENTS),
+            }
             for _ in range(pick([0, 1, 2]))
         ]
         return f"m{number}", pick(payloads), pick([attributes, attributes, None]), moment()
 
     payloads = [payload() for _ in range(250)]
-    events = [
-        (*map(pick, (EVENTS, USERS, COUNTRIES, EMAILS, ITEMS, AMOUNTS)), clock()) for _ in range(400)
-    ] + [(None,) * 7] * 5
+    pools = (EVENTS, USERS, COUNTRIES, EMAILS, ITEMS, AMOUNTS)
+    events = [(*map(pick, pools), clock()) for _ in range(400)] + [(None,) * 7] * 5
     sales = [(user, item, amount, ts) for _, user, _, _, item, amount, ts in events]
     partitions = [("web", 0), ("web", 0), ("web", 1), ("Web/ñ=1", 0), ("", 3)]
     values = [*(text.encode() for text in payloads), *[None, b'{"event":"\xff"}'] * 5]
@@ -122,7 +124,9 @@ def odd_datasets() -> dict[str, list]:
         "signups": [(user, pick(COUNTRIES), pick(EMAILS), clock()) for user in range(1, 7)]
         + [(7, "AR", None, at("2025-04-27", seconds=86_399)), (0, "NA", "", None)],
         "purchases": [(number, *pick(sales)) for number in ids[:400]],
-        "country_sales_csv": [(5 + 3 * number, line) for number, line in enumerate(SALES_LINES)][::-1],
+        "country_sales_csv": [
+            (5 + 3 * number, line) for number, line in enumerate(SALES_LINES)
+        ][::-1],
         "staged_files": [(path, moment(), contents[path]) for path in PATHS[1:]],
         "lake_objects": [
             (path, pick([len(content), 2**20]), hashlib.md5(content).hexdigest(), moment())
@@ -140,7 +144,14 @@ def odd_datasets() -> dict[str, list]:
         ],
         "queue_messages": [pick(messages[:70]) for _ in range(150)],
         "queue_receives": [
-            (number, pick(messages)[0], pick("uvw"), moment(), pick([None, None, moment()]), pick(ERRORS))
+            (
+                number,
+                pick(messages)[0],
+                pick("uvw"),
+                moment(),
+                pick([None, None, moment()]),
+                pick(ERRORS),
+            )
             for number in ids[:250]
         ],
         "dead_letters": [pick(letters) for _ in range(120)],

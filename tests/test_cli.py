@@ -12,7 +12,10 @@ from tests.support import write_files, write_rows
 SIGNUPS = {1: "AR", 2: "UY", 3: "CL"}
 SPENT = {1: 1200, 2: 850}
 EVENTS = [
-    *({"event": "signup", "user_id": user, "country": country} for user, country in SIGNUPS.items()),
+    *(
+        {"event": "signup", "user_id": user, "country": country}
+        for user, country in SIGNUPS.items()
+    ),
     *({"event": "login", "user_id": user} for user in SPENT),
     *({"event": "purchase", "user_id": user, "amount": amount} for user, amount in SPENT.items()),
     {"event": "logout", "user_id": 1},
@@ -40,7 +43,12 @@ def run(spark, capsys):
 
 def test_log_to_summary_and_signups(run, log, tmp_path):
     rows, report = run("summarise-log", source=log)
-    assert [rows[0], *sorted(rows[1:3]), rows[3]] == ["signup 3 3", "login 2 2", "purchase 2 2", "logout 1 1"]
+    assert [rows[0], *sorted(rows[1:3]), rows[3]] == [
+        "signup 3 3",
+        "login 2 2",
+        "purchase 2 2",
+        "logout 1 1",
+    ]
     assert report == {"lines": 8, "left_out": 0}
     _, report = run("extract-events", "--strict", source=log, target=tmp_path / "signups")
     assert (report["events"], report["extracted"]) == (8, 3)
@@ -57,13 +65,17 @@ def test_tables_to_sales_export_to_ranking_and_join(run, log, tmp_path):
 
 
 def test_log_through_a_topic(run, log, tmp_path):
-    receipts, _ = run("publish-log", source=log, topics=tmp_path / "topics", topic="web", partitions=1)
+    receipts, _ = run(
+        "publish-log", source=log, topics=tmp_path / "topics", topic="web", partitions=1
+    )
     assert max(receipts).endswith("Publicado: logout user_id=1 (offset=7)")
     places = {"topics": tmp_path / "topics", "home": tmp_path / "groups"}
     assert run("consume-topics", **places)[1]["read"] == 0
     lines, report = run("consume-topics", "--from-beginning", **places)
     assert report["read"] == 8
-    assert sorted(lines)[2].endswith("[offset=2] signup user_id=3, country=CL, ts=2025-03-03T10:00:00Z")
+    assert sorted(lines)[2].endswith(
+        "[offset=2] signup user_id=3, country=CL, ts=2025-03-03T10:00:00Z"
+    )
 
 
 def test_log_through_a_queue(run, log, tmp_path):
@@ -77,7 +89,8 @@ def test_log_through_a_queue(run, log, tmp_path):
 def test_own_sql_and_ready_made_queries(run, log, odd_dir, tmp_path):
     views = json.dumps({"log": f"jsonl:{log}"})
     assert run("run-sql", query="SELECT sum(amount) FROM log", views=views)[0] == ["2050"]
-    assert run("query", "topic_peek", odd_dir, target=tmp_path / "peek", format="csv")[1]["rows"] == 17
+    _, report = run("query", "topic_peek", odd_dir, target=tmp_path / "peek", format="csv")
+    assert report["rows"] == 17
 
 
 def test_a_missing_input_is_a_short_message(run, tmp_path, capsys):

@@ -1,12 +1,21 @@
 """Loading, merging and exporting the signups and purchases tables."""
 
 import shutil
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from eventmere.plans.database.exports import export_sales, export_table
-from eventmere.plans.database.load import STEPS, StepError, database_load_job, load_database
+from eventmere.plans.database.load import (
+    STEPS,
+    StepError,
+    database_load_job,
+    load_database,
+    load_remote_table,
+)
 from eventmere.plans.database.upsert import merge_signups, signups_upsert
+from eventmere.sources import jdbc
 from eventmere.sources.locations import dataset_path, load, read_dataset, working_copy
 from tests.support import Stopped, assert_matches_sql, at, bag, data_files, stopping, write_rows
 
@@ -21,7 +30,9 @@ def test_a_failed_step_is_named_and_a_rerun_completes_the_load(spark, odd_dir, e
     run(empty_dir, "00?_*.sql")
     with pytest.raises(StepError, match="002x_broken.sql"):
         run(odd_dir, "*.sql")
-    assert bag(read_dataset(spark, "catalog:events.signups")) == bag(load(spark, odd_dir, "signups"))
+    assert bag(read_dataset(spark, "catalog:events.signups")) == bag(
+        load(spark, odd_dir, "signups")
+    )
     assert spark.table("events.purchases").count() == 0
 
     assert_matches_sql(run(odd_dir, "00?_*.sql").rows, database_load_job, odd_dir)
@@ -57,3 +68,14 @@ def test_sales_export_accounts_for_all_purchases_and_writes_no_exponents(spark,
     (path,) = data_files(report["folder"])
     assert path.read_bytes().startswith(b"country,total_amount\n")
     assert b"E" not in path.read_bytes()
+
+
+def test_a_remote_load_that_doubled_rows_is_an_error(spark, odd_dir):
+    source, target = dataset_path(odd_dir, "signups"), "jdbc:example://host/shop#signups"
+    rows = read_dataset(spark, source)
+    read_back = patch.object(jdbc, "read_jdbc", side_effect=[rows, rows.union(rows)])
+    with patch.object(DataFrameWriter, "jdbc") as writer, read_back:
+        assert load_remote_table(spark, source, target).report == {"rows": 8}
+        with pytest.raises(RuntimeError, match="16 rows instead of 8"):
+            load_remote_table(spark, source, target)
+    writer.assert_called_with("jdbc:example://host/shop", "signups", mode="errorifexists")

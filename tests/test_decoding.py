@@ -16,13 +16,22 @@ from eventmere.schemas import EVENT_FIELDS
 from tests.support import frame, tuples
 
 HARD_CASES = [
-    *('{"event":"a"}{"event":"b"}', '{"event":"a"},{"event":"b"}', '{"event":"a"}]', "{},1]", "{} x"),
+    *(
+        '{"event":"a"}{"event":"b"}',
+        '{"event":"a"},{"event":"b"}',
+        '{"event":"a"}]',
+        "{},1]",
+        "{} x",
+    ),
     *("{'event':'a'}", "{event:1}", '{"a":1,}', '{"a":[1,]}', '{"a":NaN}', '{"a":-Infinity}'),
     *('{"a":01}', '{"a":+1}', '{"a":.5}', '{"a":1.}', '{"a":"\t"}', r'{"a":"\x"}', "{}/**/"),
-    *("﻿{}", "\x0c{}", "\xa0{}", "{}\x00", " \t{}\r\n", "", "null", '"{}"', "[{}]"),
+    *("\ufeff{}", "\x0c{}", "\xa0{}", "{}\x00", " \t{}\r\n", "", "null", '"{}"', "[{}]"),
     *('{"event":"a","event":"b"}', '{"event":"a","event":1}', '{"country":{"a":1,"a":2},"ts":"t"}'),
     *(r'{"\u0065vent":"\ud83d\ude00"}', '{"Event":"a"}', '{"inner":{"event":"a"}}', '{"":1}'),
-    *(f'{{"user_id":{n}}}' for n in (2**63 - 1, 2**63, -(2**63), "-0", "7.0", "7e0", '"7"', "true")),
+    *(
+        f'{{"user_id":{n}}}'
+        for n in (2**63 - 1, 2**63, -(2**63), "-0", "7.0", "7e0", '"7"', "true")
+    ),
     *(
         f'{{"note":"1 \\" 2","amount":{number}}}'
         for number in (
@@ -79,7 +88,9 @@ def test_randomly_damaged_events(spark):
 
 
 scalars = st.none() | st.booleans() | st.integers() | st.floats() | st.text()
-values = st.recursive(scalars, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner), max_leaves=4)
+values = st.recursive(
+    scalars, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner), max_leaves=4
+)
 events = st.dictionaries(st.sampled_from(EVENT_FIELDS) | st.text(), values)
 
 
@@ -97,8 +108,23 @@ def test_payload_is_parsed_once_whatever_the_filters(spark):
 
 
 def test_only_real_times_are_parsed(spark):
-    days = ["2024-02-29", "2025-02-29", "2025-04-31", "2025-13-01", "0000-01-01", "1582-10-10", "25-1-1"]
-    times = ["T00:00:00", "T23:59:59.999999", "T24:00:00", "T10:00:60", "T10:00:00.1234567", " 10:00:00"]
+    days = [
+        "2024-02-29",
+        "2025-02-29",
+        "2025-04-31",
+        "2025-13-01",
+        "0000-01-01",
+        "1582-10-10",
+        "25-1-1",
+    ]
+    times = [
+        "T00:00:00",
+        "T23:59:59.999999",
+        "T24:00:00",
+        "T10:00:60",
+        "T10:00:00.1234567",
+        " 10:00:00",
+    ]
     zones = ["Z", "z", "", "+00:00", "-03:30", "+23:59", "+24:00", "+01:60", "+0100", "Z\n"]
     texts = [day + time + zone for day in days for time in times for zone in zones] + ["", "Z"]
 

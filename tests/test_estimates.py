@@ -33,7 +33,11 @@ def test_amount_quantiles(spark):
         (draw.choice(buyers[country]), amount) for country in amounts for amount in amounts[country]
     ]
     rows = amount_quantiles(
-        frame(spark, "purchases", [(n, user, None, amount) for n, (user, amount) in enumerate(purchases)]),
+        frame(
+            spark,
+            "purchases",
+            [(n, user, None, amount) for n, (user, amount) in enumerate(purchases)],
+        ),
         frame(spark, "signups", [(1, "AR"), (2, "UY"), (3, ""), (5, "CL")]),
     )
     found = {country: rest for country, *rest in tuples(rows)}
@@ -53,9 +57,13 @@ def test_queue_latency(spark):
             messages += [(message_id, "", None, at(days=day))] * draw.randint(1, 2)
             for deleted_at in (None, at(days=day, microseconds=wait), at(days=9)):
                 receives.append((len(receives), message_id, "w", at(), deleted_at))
-    rows = estimate_latency(frame(spark, "queue_messages", messages), frame(spark, "queue_receives", receives))
+    rows = estimate_latency(
+        frame(spark, "queue_messages", messages), frame(spark, "queue_receives", receives)
+    )
 
-    for day, (sent_date, count, *estimates, longest) in zip(waits, sorted(tuples(rows)), strict=True):
+    for day, (sent_date, count, *estimates, longest) in zip(
+        waits, sorted(tuples(rows)), strict=True
+    ):
         millis = [wait // 1_000 for wait in waits[day]]
         assert (sent_date, count, longest) == (at(days=day).date(), len(millis), max(millis))
         assert_near_quantiles(estimates, LATENCY_QUANTILES.values(), millis)
@@ -64,7 +72,11 @@ def test_queue_latency(spark):
 def test_unique_users(spark, tmp_path):
     draw = random.Random(11)
     events = [
-        (draw.choice(["login"] * 200 + ["", None]), draw.randrange(60_000), at(hours=draw.randrange(240)))
+        (
+            draw.choice(["login"] * 200 + ["", None]),
+            draw.randrange(60_000),
+            at(hours=draw.randrange(240)),
+        )
         for _ in range(120_000)
     ]
     users = defaultdict(list)

@@ -20,7 +20,15 @@ from eventmere.streaming.feed.new_user_purchases import (
 )
 from eventmere.streaming.feed.sessions import stream_activity_sessions, track_sessions
 from tests.odd_rows import odd_datasets
-from tests.support import assert_matches_sql, at, bag, run_despite_stops, tuples, write_files, write_rows
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bag,
+    run_despite_stops,
+    tuples,
+    write_files,
+    write_rows,
+)
 
 
 @pytest.mark.parametrize(
@@ -40,7 +48,9 @@ def test_shuffled_batches_across_stops(spark, odd_dir, tmp_path, job, query):
 
 def test_each_event_is_kept_once_with_the_seq_of_one_of_its_copies(spark, odd_dir, tmp_path):
     source = dataset_path(odd_dir, "event_log")
-    kept = run_despite_stops(lambda: dedupe_events(spark, source, str(tmp_path), batch_bytes=1)).rows
+    kept = run_despite_stops(
+        lambda: dedupe_events(spark, source, str(tmp_path), batch_bytes=1)
+    ).rows
     events = {seq: tuple(event) for seq, *event, _ in odd_datasets()["event_log"]}
     assert bag(kept.drop("seq")) == bag(set(events.values()))
     assert all(events[seq] == tuple(event) for *event, seq in tuples(kept))
@@ -82,5 +92,6 @@ def test_late_events_extend_and_join_sessions_over_many_days(spark, tmp_path):
             expected.append([user, second, second, 1])
     sessions = track_sessions(spark, source, str(tmp_path / "sessions"), batch_bytes=1).rows
     assert bag(sessions) == bag(
-        (user, at(seconds=first), at(seconds=last), count, 0) for user, first, last, count in expected
+        (user, at(seconds=first), at(seconds=last), count, 0)
+        for user, first, last, count in expected
     )

@@ -14,11 +14,23 @@ from eventmere.plans.ingest.extract import BadLineError, extract_events
 from eventmere.plans.ingest.landing import land_events
 from eventmere.plans.ingest.signup_arrays import scan_signup_arrays
 from eventmere.sources.table import Table
-from tests.support import Stopped, at, bag, data_files, frame, stopping, tuples, write_files, write_rows
+from tests.support import (
+    Stopped,
+    at,
+    bag,
+    data_files,
+    frame,
+    stopping,
+    tuples,
+    write_files,
+    write_rows,
+)
 
 
 def log_of(spark, *texts):
-    return frame(spark, "event_lines", [(n, "log", at(days=n), text) for n, text in enumerate(texts)])
+    return frame(
+        spark, "event_lines", [(n, "log", at(days=n), text) for n, text in enumerate(texts)]
+    )
 
 
 def test_landing_happens_once_and_a_stopped_one_does_not_count(spark, tmp_path):
@@ -68,14 +80,23 @@ def test_extraction_fails_before_writing_if_strict_or_without_a_source(spark, tm
 
 def test_discovery_goes_by_spelling_and_takes_the_last_of_a_repeated_key(spark):
     huge = "1" + "0" * 45
-    lines = log_of(spark, f'{{"n":{huge}}}', f'{{"n":{huge}.0}}', '{"n":"1","n":1e0}', "{}", '{"n":01}')
+    lines = log_of(
+        spark, f'{{"n":{huge}}}', f'{{"n":{huge}.0}}', '{"n":"1","n":1e0}', "{}", '{"n":01}'
+    )
     assert bag(discover_fields(lines)) == bag(
         [("n", "integer", 1, 0.25, at(), at()), ("n", "number", 2, 0.5, at(days=1), at(days=2))]
     )
 
 
 def test_inferred_table_has_a_fitting_column_for_every_key(spark):
-    first = {"id": 1, "x": 1, "ok": True, "ts": "2025-03-03T00:00:00Z", "mixed": 1, "a.b": {"c": [1]}}
+    first = {
+        "id": 1,
+        "x": 1,
+        "ok": True,
+        "ts": "2025-03-03T00:00:00Z",
+        "mixed": 1,
+        "a.b": {"c": [1]},
+    }
     second = {"id": 2, "x": 2.5, "ts": None, "mixed": "two", "ID": "upper", "": None}
     lines = log_of(spark, json.dumps(first), "noise", json.dumps(second))
     nulls = dict.fromkeys(["id", "x", "ok", "ts", "mixed", "a.b", "ID_2", "_2"])
@@ -104,10 +125,12 @@ def test_csv_folder_reads_what_a_csv_writer_wrote_in_any_dialect(spark, tmp_path
         writer.writeheader()
         for record_no in range(1, draw.randrange(12)):
             country, amount = draw.choice(texts), draw.choice(list(amounts))
-            writer.writerow({"country": country, "total_amount": amount, "a;b,\nc": draw.choice(texts)})
+            writer.writerow(
+                {"country": country, "total_amount": amount, "a;b,\nc": draw.choice(texts)}
+            )
             if amounts[amount] is not False:
                 expected.append((path, record_no, country or None, amounts[amount]))
-        files[path] = draw.choice(["", "﻿"]) + text.getvalue()
+        files[path] = draw.choice(["", "\ufeff"]) + text.getvalue()
     source = write_files(tmp_path / "in", files)
     assert bag(scan_csv_folder(spark, source, str(tmp_path / "out")).rows) == bag(expected)
 
@@ -138,7 +161,12 @@ def test_csv_folder_says_why_it_skips_files_and_records(spark, tmp_path):
 
 
 def test_only_objects_of_whole_arrays_are_read(spark, tmp_path):
-    signup = {"event": "signup", "user_id": 1, "email": "a@shop.test", "ts": "2025-03-02T21:00:00-03:00"}
+    signup = {
+        "event": "signup",
+        "user_id": 1,
+        "email": "a@shop.test",
+        "ts": "2025-03-02T21:00:00-03:00",
+    }
     elements = [None, signup, [signup], {"user_id": "1", "country": "", "ts": "today"}, 5]
     files = {
         "good.json": json.dumps(elements, indent=2),

@@ -43,14 +43,18 @@ LOG = """\
 
 
 def test_promotion_accounts_for_every_line_and_a_rerun_doubles_nothing(spark, tmp_path):
-    raw, processed = write_files(tmp_path / "raw", {"events.jsonl": LOG}), str(tmp_path / "processed")
+    raw = write_files(tmp_path / "raw", {"events.jsonl": LOG})
+    processed = str(tmp_path / "processed")
     promote_raw(spark, raw, processed)
     result = promote_raw(spark, raw, processed)
 
     assert result.report == {"lines": 9, "blank": 1, "repeats": 1, "quarantined": 5, "kept": 2}
     assert bag(result.rows.select("line_id", "event")) == bag([(1, "signup"), (4, "reset")])
     table = processed_events(spark, processed)
-    assert [Path(folder).name for folder in table.folders()] == ["event_type=other", "event_type=signup"]
+    assert [Path(folder).name for folder in table.folders()] == [
+        "event_type=other",
+        "event_type=signup",
+    ]
     assert sorted(tuples(table.read_quarantine().select("line_id", "reason"))) == [
         (5, "no_user_id"),
         (6, "no_user_id"),
@@ -63,7 +67,9 @@ def test_promotion_accounts_for_every_line_and_a_rerun_doubles_nothing(spark, tm
 
 def test_lake_resumes_without_redoing_finished_stages(spark, odd_dir, tmp_path):
     zones = {zone: str(tmp_path / f"{zone}-bucket") for zone in ("raw", "processed", "curated")}
-    result = run_despite_stops(lambda: run_lake(spark, dataset_path(odd_dir, "event_lines"), **zones))
+    result = run_despite_stops(
+        lambda: run_lake(spark, dataset_path(odd_dir, "event_lines"), **zones)
+    )
     assert_matches_sql(result.rows, raw_to_curated_job, odd_dir)
     assert all(stage["skipped"] for stage in result.report.values())
     assert result.report["processed"]["rows_in"] == result.report["raw"]["rows_out"] == 600
@@ -79,7 +85,9 @@ def test_lake_is_rebuilt_when_its_source_changes(spark, tmp_path):
 
 def test_publishing_a_real_folder_overwrites_and_keeps_other_objects(spark, tmp_path):
     published = {"raw/events.jsonl": b"\xff{", "raw/_e ñ.jsonl": b"", "processed/s.csv": b"new"}
-    left_out = dict.fromkeys(["raw/old/a.jsonl", "raw/a.csv", "processed/S.CSV", "notes.json"], b"x")
+    left_out = dict.fromkeys(
+        ["raw/old/a.jsonl", "raw/a.csv", "processed/S.CSV", "notes.json"], b"x"
+    )
     source = write_files(tmp_path / "data folder", published | left_out)
     lake = write_files(tmp_path / "lake", {"processed/s.csv": b"older", "curated/kept": b"k"})
     result = publish_folder(spark, source, lake)
@@ -109,7 +117,7 @@ def test_compaction_keeps_every_byte_in_order_and_splits_only_large_days(spark,
     lines = [
         (line_id, draw.choice("abc"), at(days=draw.choice([0] * 60 + [1] * 30 + [2])), text)
         for line_id in draw.sample(range(10**12), 4_000)
-        for text in [draw.choice(["", "\t", "﻿é\r", f'{{"n":{line_id}}}'])]
+        for text in [draw.choice(["", "\t", "\ufeffé\r", f'{{"n":{line_id}}}'])]
     ]
     source, target = write_rows(tmp_path / "in", "event_lines", lines), str(tmp_path / "out")
     summary = sorted(tuples(compact_log(spark, source, target, file_bytes=2_000).rows))
@@ -131,12 +139,15 @@ def test_compaction_replaces_only_its_days_and_only_after_checking_them(spark, t
     compact("second", (1, "c"))
     with pytest.raises(CompactionError, match="2025-03-03"):
         compact("third", (0, "one line that\nwould become two"))
-    assert bag(Table(spark, str(tmp_path / "out")).read().select("line_text")) == bag([("a",), ("c",)])
+    lines = Table(spark, str(tmp_path / "out")).read().select("line_text")
+    assert bag(lines) == bag([("a",), ("c",)])
 
 
 def test_catalog_sees_later_folders_and_never_owns_the_files(spark, tmp_path):
     def store(day):
-        store_days(frame(spark, "event_log", [{"seq": day, "received_at": at(days=day)}]), str(tmp_path))
+        store_days(
+            frame(spark, "event_log", [{"seq": day, "received_at": at(days=day)}]), str(tmp_path)
+        )
 
     store(0)
     register_days(spark, str(tmp_path))
@@ -157,10 +168,11 @@ def test_a_managed_table_is_not_dropped(spark):
 
 
 def test_sql_joins_csv_json_and_catalog_tables_and_exports_the_result(spark, tmp_path):
-    folder = write_files(tmp_path, {"log/a.jsonl": LOG, "sales/s.csv": "country,total_amount\nAR,1200.0\n"})
-    catalog.register_table(
-        spark, "curated", "sales", f"{folder}/sales", "country string, total_amount double", format="csv"
+    folder = write_files(
+        tmp_path, {"log/a.jsonl": LOG, "sales/s.csv": "country,total_amount\nAR,1200.0\n"}
     )
+    schema = "country string, total_amount double"
+    catalog.register_table(spark, "curated", "sales", f"{folder}/sales", schema, format="csv")
     query = """
         SELECT s.country, count(e.user_id), max(c.total_amount)
         FROM s JOIN e ON s.country = e.country JOIN curated.sales c ON c.country = s.country

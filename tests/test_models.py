@@ -34,7 +34,9 @@ def test_forecast_equals_least_squares(spark):
     days, expected = np.arange(63), []
     design = np.column_stack([np.eye(7)[days % 7], days])
     for buyer, country in ((1, "AR"), (2, "UY")):
-        totals = [float(sum(a for user, d, a in sales if (user, d) == (buyer, day))) for day in range(56)]
+        totals = [
+            float(sum(a for user, d, a in sales if (user, d) == (buyer, day))) for day in range(56)
+        ]
         fit = np.linalg.lstsq(design[:56], totals)[0]
         expected += [
             (country, at(days=day).date(), pytest.approx(design[day] @ fit), pytest.approx(fit[-1]))
@@ -96,11 +98,19 @@ def best_of_ten_k_means(points) -> float:
 def test_segments_are_a_good_converged_clustering(spark, tmp_path):
     draw = random.Random(15)
     purchases = [
-        (0, user, None, draw.choice([None, Decimal(int(draw.lognormvariate(4, 2)) - 9)]), at(days=day))
+        (
+            0,
+            user,
+            None,
+            draw.choice([None, Decimal(int(draw.lognormvariate(4, 2)) - 9)]),
+            at(days=day),
+        )
         for user in [None, *range(900)]
         for day in [draw.uniform(0, 45) for _ in range(1 + int(draw.expovariate(0.2)))]
     ]
-    result = segment_buyers(spark, write_rows(tmp_path / "in", "purchases", purchases), str(tmp_path), CUTOFF)
+    result = segment_buyers(
+        spark, write_rows(tmp_path / "in", "purchases", purchases), str(tmp_path), CUTOFF
+    )
     rows = sorted(tuples(result.rows))
 
     histories = defaultdict(list)
@@ -119,12 +129,16 @@ def test_segments_are_a_good_converged_clustering(spark, tmp_path):
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
     assert distances[np.arange(len(rows)), segments].sum() <= 1.2 * best_of_ten_k_means(points)
     saved = tuples(read_dataset(spark, f"{tmp_path}/model"))
-    assert np.allclose([row[1:3] for row in saved], np.array([logs.mean(axis=0), logs.std(axis=0)]).T)
+    assert np.allclose(
+        [row[1:3] for row in saved], np.array([logs.mean(axis=0), logs.std(axis=0)]).T
+    )
     assert np.allclose([row[3] for row in saved], means.T, atol=0.1)
 
 
 def test_identical_buyers_share_one_segment(spark, tmp_path):
-    source = write_rows(tmp_path / "in", "purchases", [(0, user, None, None, at()) for user in range(3)])
+    source = write_rows(
+        tmp_path / "in", "purchases", [(0, user, None, None, at()) for user in range(3)]
+    )
     rows = segment_buyers(spark, source, str(tmp_path), CUTOFF).rows
     assert sorted(tuples(rows)) == [(user, 42.0, 1, 0.0, 0) for user in range(3)]
 
@@ -160,7 +174,9 @@ def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, tmp_p
             later[user].add(item)
     best_sellers = sorted(buyers, key=lambda item: (-buyers[item], item))
     hits = [bool(later[user] & dict(offers[user]).keys()) for user in later]
-    baseline = [bool(later[u] & set([i for i in best_sellers if i not in owned[u]][:5])) for u in later]
+    baseline = [
+        bool(later[u] & set([i for i in best_sellers if i not in owned[u]][:5])) for u in later
+    ]
     assert result.report == {
         "judged_buyers": len(later),
         "hit_rate": pytest.approx(np.mean(hits)),
@@ -174,10 +190,20 @@ def test_accounts_are_linked_through_chains_of_emails(spark):
     # The addresses are made up for the test.
     signups = [
         *((5, " Ñ@shop.test "), (9, "ñ@shop.test"), (9, "b@shop.test"), (2, "B@shop.test")),
-        *((3, " "), (4, ""), (6, None), (7, "\tb@shop.test"), (7, "c@shop.test"), (None, "c@shop.test")),
+        *(
+            (3, " "),
+            (4, ""),
+            (6, None),
+            (7, "\tb@shop.test"),
+            (7, "c@shop.test"),
+            (None, "c@shop.test"),
+        ),
         *((user, "desk@shop.test") for user in range(100, 160)),
     ]
-    events = [{"seq": n, "event": "signup", "user_id": u, "email": e} for n, (u, e) in enumerate(signups * 2)]
+    events = [
+        {"seq": n, "event": "signup", "user_id": u, "email": e}
+        for n, (u, e) in enumerate(signups * 2)
+    ]
     events.append({"seq": -1, "event": "login", "user_id": 1, "email": "b@shop.test"})
     assert sorted(tuples(group_accounts(frame(spark, "event_log", events)))) == [
         *((2, 2, 3), (3, 3, 1), (4, 4, 1), (5, 2, 3), (6, 6, 1), (7, 7, 1), (9, 2, 3)),

@@ -29,7 +29,12 @@ def skewed() -> list[tuple]:
     draw = random.Random(3)
     keys = [*["hot"] * 30, *[None] * 10, *map(str, range(50))]
     return [
-        (draw.choice(keys), draw.choice([5, 5, 5, 1, 9]), row_id, draw.choice([None] * 40 + [1, -2, 7]))
+        (
+            draw.choice(keys),
+            draw.choice([5, 5, 5, 1, 9]),
+            row_id,
+            draw.choice([None] * 40 + [1, -2, 7]),
+        )
         for row_id in draw.sample(range(10**15), 3_000)
     ]
 
@@ -61,9 +66,7 @@ def test_timeline_equals_a_walk_through_each_group(spark, skewed, keys):
 
 
 def test_timeline_splits_a_key_whose_rows_all_have_one_time(spark):
-    rows = spark.range(90_000).select(
-        "id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"), F.lit(5).alias("time")
-    )
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key", "5 AS time")
     sizes = Timeline.of(rows, ["key"], ["time", "id"]).placed.groupBy("key", "_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 0.08 * 90_000
 
@@ -90,7 +93,10 @@ def test_salted_join_spreads_a_heavy_key_over_the_tasks(spark):
 def test_top_k_limits_each_task_before_the_shuffle(spark, skewed):
     best = top_k(frame(spark, SCHEMA, skewed), ["key"], ["id"], 2, "place")
     hot = sorted(row[2] for row in skewed if row[0] == "hot")
-    assert sorted(tuples(best.where("key = 'hot'").select("place", "id"))) == [(1, hot[0]), (2, hot[1])]
+    assert sorted(tuples(best.where("key = 'hot'").select("place", "id"))) == [
+        (1, hot[0]),
+        (2, hot[1]),
+    ]
     assert "row_number(), 2, Partial" in best._jdf.queryExecution().executedPlan().toString()
     with pytest.raises(ValueError):
         top_k(best, ["key"], ["id"], 10**6, "place")

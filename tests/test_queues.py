@@ -64,7 +64,9 @@ def test_each_message_is_processed_and_numbered_once_across_stops(spark, tmp_pat
     for share in (messages[:50] * 2, messages[30:70], messages[::-1]):
         queue = write_rows(tmp_path / "queue", "queue_messages", share)
     target = str(tmp_path / "done")
-    rows = tuples(run_despite_stops(lambda: consume_queue(spark, queue, target, batch_bytes=1)).rows)
+    rows = tuples(
+        run_despite_stops(lambda: consume_queue(spark, queue, target, batch_bytes=1)).rows
+    )
 
     assert sorted(row[1] for row in rows) == list(range(1, 76))
     assert {row[0]: row[-1] for row in rows} == {
@@ -98,7 +100,8 @@ def test_a_dead_letter_succeeds_after_a_purge_and_a_redrive(spark, log, tmp_path
     queue, done, dead = (str(tmp_path / name) for name in ("queue", "done", "dead"))
     send_log(spark, log, queue)
     assert work_queue(spark, queue, done, dead, fail_signups, 2).report == {"done": 4, "dead": 1}
-    assert tuples(read_dataset(spark, dead).select("receive_count", "error_text")) == [(2, "Outage")]
+    letters = read_dataset(spark, dead).select("receive_count", "error_text")
+    assert tuples(letters) == [(2, "Outage")]
     assert purge_queue(spark, queue, done, dead).report == {"waiting": 0}
 
     assert redrive_dead_letters(spark, dead, queue, as_of=at()).report["requeued"] == 1
@@ -118,7 +121,8 @@ def test_a_redrive_that_stops_halfway_loses_and_doubles_nothing(spark, odd_dir):
     assert redrive_dead_letters(spark, *smooth, as_of=periods.LAST_TWO_WEEKS).report["requeued"] > 0
     with pytest.raises(Stopped), stopping(lambda table, _: table.location == stopped[0]):
         redrive_dead_letters(spark, *stopped, as_of=periods.LAST_TWO_WEEKS)
-    assert redrive_dead_letters(spark, *stopped, as_of=periods.LAST_TWO_WEEKS).report["requeued"] == 0
+    rerun = redrive_dead_letters(spark, *stopped, as_of=periods.LAST_TWO_WEEKS)
+    assert rerun.report["requeued"] == 0
     assert ids(stopped) == ids(smooth)
 
 

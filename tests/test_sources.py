@@ -3,13 +3,14 @@
 import random
 from decimal import Decimal
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from eventmere.plans.lake.tables import compact_table, show_quarantine
 from eventmere.session import default_settings
-from eventmere.sources import kafka
+from eventmere.sources import jdbc, kafka
 from eventmere.sources.inferred_csv import read_inferred_csv
 from eventmere.sources.keyed_table import KeyedTable
 from eventmere.sources.lines import read_lines
@@ -90,14 +91,22 @@ def test_keyed_table_equals_a_dict_and_stays_compact(spark, tmp_path):
 @pytest.mark.parametrize("format", ["csv", "json"])
 def test_text_formats_lose_nothing(spark, tmp_path, format):
     draw = random.Random(4)
-    pieces = [*',"\\\n\r\t #\x00\x85 ﻿é😀', "\r\n", "null", "NA", '""']
+    pieces = [*',"\\\n\r\t #\x00\x85 \ufeffé😀', "\r\n", "null", "NA", '""']
     texts = [None, "", *pieces, *("".join(draw.choices(pieces, k=3)) for _ in range(3_000))]
-    times = [None, at(microseconds=1), at("1969-12-31T23:59:59.5"), at("1582-10-10"), at("9999-12-30")]
+    times = [
+        None,
+        at(microseconds=1),
+        at("1969-12-31T23:59:59.5"),
+        at("1582-10-10"),
+        at("9999-12-30"),
+    ]
     amounts = [None, Decimal("0.00"), Decimal("-9999999999999999.99")]
     rows = [(text, draw.choice(times), draw.choice(amounts), draw.choice(texts)) for text in texts]
     rows.append((None, None, None, None))
     table = Table(spark, str(tmp_path), format)
-    table.replace(frame(spark, "first string, ts timestamp, amount decimal(18,2), last string", rows))
+    table.replace(
+        frame(spark, "first string, ts timestamp, amount decimal(18,2), last string", rows)
+    )
     assert bag(table.read()) == bag(rows)
     assert all(path.suffix == f".{format}" for path in data_files(table.folders()[0]))
 
@@ -105,8 +114,13 @@ def test_text_formats_lose_nothing(spark, tmp_path, format):
 def test_text_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(3_000)]
     shares = {"a.jsonl": lines[:5], "b/c.jsonl": lines[5:2_900], "d.jsonl": lines[2_900:]}
-    folder = write_files(tmp_path, {name: "\n".join(share) + "\n" for name, share in shares.items()})
-    small_splits = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}
+    folder = write_files(
+        tmp_path, {name: "\n".join(share) + "\n" for name, share in shares.items()}
+    )
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "900",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with default_settings(spark, small_splits), Scratch(spark) as scratch:
         numbered = read_lines(spark, folder, scratch).select("line_id", "line_text")
         assert sorted(tuples(numbered)) == list(enumerate(lines, 1))
@@ -139,10 +153,35 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_broker_rows_get_the_columns_of_a_stored_topic(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    )
     records = kafka.as_records(frame(spark, schema, [(b"7", b"{}", "web", 2, 40, at())]))
     expected = frame(spark, "topic_records", [("web", 2, 40, b"7", b"{}", at())])
     assert (records.dtypes, tuples(records)) == (expected.dtypes, tuples(expected))
 
     options = kafka.connection_options("kafka://a:9092,b:9092/web,app")
-    assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("a:9092,b:9092", "web,app")
+    assert (options["kafka.bootstrap.servers"], options["subscribe"]) == (
+        "a:9092,b:9092",
+        "web,app",
+    )
+
+
+def test_records_go_to_a_broker_in_offset_order(spark):
+    offsets = random.Random(1).sample(range(60), 60)
+    records = [("web", offset % 3, offset, None, bytes([offset])) for offset in offsets]
+    messages = tuples(kafka.as_messages(frame(spark, "topic_records", records)))
+    for partition in range(3):
+        sent = [value[0] for _, number, _, value in messages if number == partition]
+        assert sent == list(range(partition, 60, 3))
+
+
+def test_a_database_scan_is_split_by_the_range_of_its_first_integer_column(spark):
+    table = frame(spark, "country string, user_id bigint", [("AR", 5), ("UY", 900)])
+    extremes = frame(spark, "low bigint, high bigint", [(5, 900)])
+    with patch.object(DataFrameReader, "jdbc", side_effect=[table, extremes, table]) as reader:
+        assert read_dataset(spark, "jdbc:example://host/shop#events.signups") is table
+    expected = ("jdbc:example://host/shop", "events.signups", "user_id", 5, 900, jdbc.CONNECTIONS)
+    assert reader.call_args.args == expected
+    with pytest.raises(ValueError, match="jdbc:<url>#<table>"):
+        read_dataset(spark, "jdbc:example://host/shop")

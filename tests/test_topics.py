@@ -43,7 +43,9 @@ def offsets_of(result):
 
 def test_keys_keep_their_partition_and_order_and_offsets_continue(spark, tmp_path):
     events = [{"user_id": number % 30 if number % 3 else 7} for number in range(300)] + [{}] * 20
-    source = write_files(tmp_path / "log", {"a.jsonl": "\n".join([*map(json.dumps, events), "", "{"])})
+    source = write_files(
+        tmp_path / "log", {"a.jsonl": "\n".join([*map(json.dumps, events), "", "{"])}
+    )
     topics = str(tmp_path / "topics")
     runs = [publish_log(spark, source, topics, "web", partitions=3) for _ in range(2)]
     assert runs[1].report == {"published": 320, "quarantined": 1, "blank": 1}
@@ -63,7 +65,8 @@ def test_keys_keep_their_partition_and_order_and_offsets_continue(spark, tmp_pat
 
 
 def test_offsets_continue_after_trimming_has_emptied_the_topic(spark, tmp_path):
-    source, topics = write_files(tmp_path / "log", {"a.jsonl": "{}\n{}\n"}), str(tmp_path / "topics")
+    source = write_files(tmp_path / "log", {"a.jsonl": "{}\n{}\n"})
+    topics = str(tmp_path / "topics")
     publish_log(spark, source, topics, "web")
     assert trim_topics(spark, topics, as_of="9000-01-01").report == {"expired": 2}
     assert trim_topics(spark, topics, as_of="9000-01-01").report == {"expired": 0}
@@ -109,7 +112,9 @@ def test_trimming_during_a_stop_makes_a_group_read_nothing_twice(spark, tmp_path
     tail_topics(spark, store.location, home, "group")
     store.append(records(spark, [1, 2, 3]))
     untouched = store.append(records(spark, [4, 5])).parts
-    after_output = stopping(lambda table, moment: table.location.endswith("events") and moment == "after")
+    after_output = stopping(
+        lambda table, moment: table.location.endswith("events") and moment == "after"
+    )
     with pytest.raises(Exception, match=Stopped.__name__), after_output:
         consume_topics(spark, store.location, home, "group", batch_bytes=1)
 
