@@ -15,6 +15,8 @@ from eventmere.session import parallelism
 SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 16
 MAX_SLICES = 32_768
+TINY_INPUT_SETTING = "spark.eventmere.tinyInputRows"
+TINY_INPUT = 2_000
 
 
 @dataclass(frozen=True)
@@ -58,11 +60,15 @@ def find_heavy_keys(
 ) -> HeavyKeys | None:
     """Sample ``rows`` for keys that fill more than a slice; ``None`` if there is no such key.
 
-    ``slices`` says into how many slices all rows would fall; by default a few for every task.
+    ``slices`` says into how many slices all rows would fall; by default a few for every task,
+    and none for a tiny input.
     """
     spark = rows.sparkSession
+    row_count = rows.count()
+    if slices is None and row_count <= int(spark.conf.get(TINY_INPUT_SETTING, str(TINY_INPUT))):
+        return None
     slices = min(MAX_SLICES, slices or SLICES_PER_TASK * parallelism(spark))
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
+    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(row_count, 1))
     position = F.struct(*order) if order else F.lit(0)
     every_nth = F.filter("sampled", lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
     heavy = (

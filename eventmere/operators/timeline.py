@@ -108,11 +108,9 @@ class Timeline:
         Without ``keys`` all rows form one group.
         """
         heavy = find_heavy_keys(rows, keys, order)
-        if heavy is None:
-            placed = rows.withColumn("_slice", F.lit(0))
-        else:
-            searched = heavy.with_slice(rows, "_slice", order)
-            placed = searched.withColumn("_slice", once(F.col("_slice")))
+        if heavy is not None:
+            rows = heavy.with_slice(rows, "_slice", order)
+        placed = rows.withColumn("_slice", once(F.lit(0) if heavy is None else F.col("_slice")))
         return cls(placed, tuple(keys), tuple(order), heavy is not None)
 
     @property

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from eventmere.operators.joins import BROADCAST_LIMIT_SETTING
+from eventmere.operators.skew import TINY_INPUT_SETTING
 from eventmere.schemas import DATASETS
 from eventmere.session import build_session, default_settings
 from tests.odd_rows import odd_datasets
@@ -14,7 +15,10 @@ from tests.support import write_rows
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with a half-hour offset and summer time, which no result may show."""
+    """A session in a zone with a half-hour offset and summer time, which no result may show.
+
+    Even tiny inputs are sliced and salted, so that the tests take the paths of large ones.
+    """
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
@@ -23,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
+        TINY_INPUT_SETTING: "0",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventmere.operators.components import connected_components
 from eventmere.operators.joins import lookup, salted_join
 from eventmere.operators.ranking import rank_descending, top_k
+from eventmere.operators.skew import TINY_INPUT_SETTING
 from eventmere.operators.timeline import (
     Timeline,
     count_before,
@@ -132,3 +133,13 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
 def test_components_without_broadcasts(spark):
     edges = [(99, leaf) for leaf in range(40)] + [(39, 200), (200, 201), (300, 301)]
     assert groups_of(spark, edges) == {frozenset([*range(40), 99, 200, 201]), frozenset([300, 301])}
+
+
+def test_a_tiny_input_is_not_sliced(spark):
+    spark.conf.set(TINY_INPUT_SETTING, "100")
+    try:
+        tiny = Timeline.of(spark.range(100), [], ["id"])
+    finally:
+        spark.conf.set(TINY_INPUT_SETTING, "0")
+    assert not tiny.has_heavy_keys
+    assert bag(tiny.annotate(earlier=count_before()).rows) == bag((n, n) for n in range(100))
