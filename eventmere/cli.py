@@ -30,6 +30,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{error}\n")
     if shown:
         result.rows.show(shown, truncate=80)
+        if result.rejected is not None and not result.rejected.isEmpty():
+            print("Rejected:")
+            result.rejected.show(shown, truncate=80)
     print(json.dumps(result.report))
 
 

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmere.operators.joins import join_null_safe
-from eventmere.operators.timeline import Timeline, total_before
+from eventmere.operators.timeline import Timeline, count_before, last_before
 
 
 def top_k(
@@ -24,15 +23,19 @@ def top_k(
     return numbered.where(F.col(name) <= k)
 
 
-def rank_descending(rows: DataFrame, measure: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows with a greater ``measure``; null is less than any number."""
-    tiers = (
-        rows.groupBy(measure)
-        .agg(F.count("*").alias("_rows"))
-        .withColumns({"_is_null": F.col(measure).isNull(), "_negated": -F.col(measure)})
-    )
-    above = Timeline.of(tiers, [], ["_is_null", "_negated"]).annotate(
-        _above=total_before(F.col("_rows"))
+def rank_descending(rows: DataFrame, measure: str, row_id: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater ``measure``; null is less than any number.
+
+    Rows are put in order, and each takes the place of the first row of its tie. The unique column
+    ``row_id`` lets even one very large tie be shared between tasks.
+    """
+    sortable = rows.withColumns({"_is_null": F.col(measure).isNull(), "_negated": -F.col(measure)})
+    place = F.col("_earlier") + 1
+    leads_tie = (place == 1) | ~F.col(measure).eqNullSafe(F.col("_previous")[measure])
+    ranked = (
+        Timeline.of(sortable, [], ["_is_null", "_negated", row_id])
+        .annotate(_earlier=count_before(), _previous=last_before(F.struct(measure)))
+        .annotate(_leader=last_before(F.when(leads_tie, place)))
     )
-    ranks = above.rows.select(measure, (F.col("_above") + 1).alias(name))
-    return join_null_safe(rows, ranks, [measure])
+    rank = F.when(leads_tie, place).otherwise(F.col("_leader"))
+    return ranked.rows.select(*rows.columns, rank.alias(name))

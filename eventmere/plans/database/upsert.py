@@ -28,27 +28,26 @@ def merge_signups(spark: SparkSession, source: str, target: str) -> JobResult:
         "seq", *_COLUMNS, F.lit("no_user_or_ts").alias("reason")
     )
 
-    rows, counts = tally(
-        plan_changes(stored, signups.where(usable)).unionByName(
-            set_aside, allowMissingColumns=True
-        ),
+    planned = plan_changes(stored, signups.where(usable))
+    entries, counts = tally(
+        planned.unionByName(set_aside, allowMissingColumns=True),
         inserted=F.count_if(F.col("action") == "inserted"),
         updated=F.count_if(F.col("action") == "updated"),
     )
     journal = Table(spark, f"{target}/_changes")
-    planned = journal.replace(rows, columns=[*_COLUMNS, "action"], quarantine=["seq", *_COLUMNS])
+    write = journal.replace(entries, columns=[*_COLUMNS, "action"], quarantine=["seq", *_COLUMNS])
     changes = journal.read()
-    merged = users.replace(
-        stored.join(changes, "user_id", "left_anti").unionByName(changes.drop("action"))
-    )
+    if write.accepted or not users.exists:
+        untouched = stored.join(changes, "user_id", "left_anti")
+        users.replace(untouched.unionByName(changes.drop("action")))
 
     actions = users.read().join(changes.select("user_id", "action"), "user_id", "left")
     return finish(
         "merge_signups",
         actions.fillna("unchanged", "action"),
         **counts.get,
-        unchanged=merged.accepted - planned.accepted,
-        set_aside=planned.quarantined,
+        unchanged=stored.count() - counts.get["updated"],
+        set_aside=write.quarantined,
     )
 
 

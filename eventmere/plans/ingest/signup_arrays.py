@@ -7,6 +7,7 @@ from eventmere.functions import utc
 from eventmere.functions.strict_json import MAX_VALUE_BYTES
 from eventmere.functions.values import present
 from eventmere.operators.decoding import event_field, object_type, with_json
+from eventmere.plans.ingest.extract import extract_events
 from eventmere.results import JobResult, finish, tally
 from eventmere.sources.locations import dataset_path
 from eventmere.sources.objects import open_files
@@ -58,3 +59,10 @@ def parse_array_files(array_files: DataFrame) -> DataFrame:
 def signup_arrays_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects in all staged JSON array files."""
     return scan_signup_arrays(spark, dataset_path(data_dir, "staged_files"), new_folder(spark)).rows
+
+
+def json_array_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw log's signups as JSON arrays, and return what a reader of the files gets."""
+    export = extract_events(spark, dataset_path(data_dir, "event_lines"), new_folder(spark))
+    signups = scan_signup_arrays(spark, export.report["folder"], new_folder(spark), suffix=".txt")
+    return signups.rows.select(*_FIELDS)

@@ -1,11 +1,30 @@
-"""Look after the tables that the jobs write."""
+"""Name, inspect and compact the tables of the lake."""
 
 from pyspark.sql import SparkSession
 
 from eventmere.results import JobResult, finish
+from eventmere.sources import catalog
 from eventmere.sources.locations import open_table
 
 
+def register_files(
+    spark: SparkSession,
+    location: str,
+    zone: str,
+    name: str,
+    schema: str,
+    partition_by: str = "",
+    format: str = "parquet",
+) -> JobResult:
+    """Make plain files queryable as ``zone.name``; run it again to pick up new partition folders.
+
+    ``schema`` lists all columns in SQL, and ``partition_by`` those that are folders, by commas.
+    """
+    levels = partition_by.replace(",", " ").split()
+    catalog.register_table(spark, zone, name, location, schema, levels, format)
+    return finish("register_files", spark.table(catalog.quoted(zone, name)), table=f"{zone}.{name}")
+
+
 def show_quarantine(spark: SparkSession, table: str) -> JobResult:
     """Return the rows that a job set aside in ``table``, each with its reason."""
     rejected = open_table(spark, table).read_quarantine()

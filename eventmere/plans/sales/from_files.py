@@ -1,5 +1,7 @@
 """Questions answered straight from the sales export and the raw log, without loading a table."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +16,21 @@ from eventmere.sources.sales_csv import REASONS, read_sales_csv
 from eventmere.sources.scratch import Scratch, materialize
 
 
+class _Sales(NamedTuple):
+    accepted: DataFrame
+    rejected: DataFrame
+    reasons: dict[str, int]
+
+
 def rank_countries(spark: SparkSession, sales: str) -> JobResult:
     """Rank the rows of the sales CSV by total, best first; ties share a rank and null comes last.
 
     A country that is listed twice is ranked twice. The report counts rejected lines by reason.
     """
-    accepted, rejected = _accepted_sales(spark, sales)
-    ranked = rank_descending(accepted, "total_amount", "sales_rank")
+    accepted, rejected, reasons = _screen_sales(spark, sales)
+    ranked = rank_descending(accepted, "total_amount", "line_no", "sales_rank")
     rows = ranked.select("sales_rank", "country", "total_amount").orderBy("sales_rank")
-    return finish("rank_countries", rows, rejected_lines=rejected)
+    return finish("rank_countries", rows, rejected, rejected_lines=reasons)
 
 
 def count_country_events(spark: SparkSession, sales: str, source: str) -> JobResult:
@@ -31,7 +39,7 @@ def count_country_events(spark: SparkSession, sales: str, source: str) -> JobRes
     Both sides are counted per country first and the counts multiplied. That equals counting the
     joined pairs, without making them or sending a large country's events to one task.
     """
-    accepted, rejected = _accepted_sales(spark, sales)
+    accepted, rejected, reasons = _screen_sales(spark, sales)
     listings = accepted.groupBy("country").agg(F.count("*").alias("listings"))
     per_country, left_out = tally(
         screen_lines(scan_lines(spark, source), ["user_id", "country"])
@@ -50,26 +58,32 @@ def count_country_events(spark: SparkSession, sales: str, source: str) -> JobRes
         .select("country", (F.col("events") * F.col("listings")).alias("event_count"))
         .orderBy(F.desc("event_count"))
     )
-    return finish("count_country_events", rows, rejected_sales_lines=rejected, **left_out.get)
+    return finish(
+        "count_country_events", rows, rejected, rejected_sales_lines=reasons, **left_out.get
+    )
 
 
 def join_sales_to_events(spark: SparkSession, sales: str, source: str) -> JobResult:
     """Give each raw event that names a country every total that the sales CSV lists for it."""
-    accepted, rejected = _accepted_sales(spark, sales)
+    accepted, rejected, reasons = _screen_sales(spark, sales)
     lines = read_lines(spark, source, Scratch(spark))
     events = valid_events(lines, "line_text", ["event", "user_id", "country"])
     joined = lookup(events, accepted, ["country"], spread_by="line_id")
     rows = joined.select("line_id", "event", "user_id", "country", "total_amount")
-    return finish("join_sales_to_events", rows, rejected_sales_lines=rejected)
+    return finish("join_sales_to_events", rows, rejected, rejected_sales_lines=reasons)
 
 
-def _accepted_sales(spark: SparkSession, location: str) -> tuple[DataFrame, dict[str, int]]:
-    lines, rejected = tally(
+def _screen_sales(spark: SparkSession, location: str) -> _Sales:
+    lines, reasons = tally(
         read_sales_csv(spark, location),
         **{reason: F.count_if(F.col("reason") == reason) for reason in REASONS},
     )
-    accepted = materialize(lines.where(~present("reason")).select("country", "total_amount"))
-    return accepted, rejected.get
+    lines = materialize(lines)
+    return _Sales(
+        lines.where(~present("reason")).select("line_no", "country", "total_amount"),
+        lines.where(present("reason")).select("line_no", "line_text", "reason"),
+        reasons.get,
+    )
 
 
 def _sales_and_log(data_dir: str) -> tuple[str, str]:

@@ -12,16 +12,22 @@ log = logging.getLogger("eventmere")
 
 @dataclass(frozen=True)
 class JobResult:
-    """The output of a finished job, read lazily from where it was stored, and its report."""
+    """The output of a finished job, read lazily from where it was stored, and its report.
+
+    A job without a target table, and so without a quarantine, returns what it ``rejected`` here.
+    """
 
     rows: DataFrame
     report: dict[str, Any]
+    rejected: DataFrame | None = None
 
 
-def finish(job: str, rows: DataFrame, /, **report: Any) -> JobResult:
+def finish(
+    job: str, rows: DataFrame, rejected: DataFrame | None = None, /, **report: Any
+) -> JobResult:
     """Log a job's report and wrap it up with the job's rows."""
     log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in report.items()))
-    return JobResult(rows, report)
+    return JobResult(rows, report, rejected)
 
 
 def tally(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Observation]:

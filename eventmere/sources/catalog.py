@@ -5,6 +5,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmere.sources import files
 from eventmere.sources.formats import READ_OPTIONS
 
 
@@ -23,7 +24,8 @@ def register_table(
     format: str = "parquet",
 ) -> None:
     """Register the files at ``location`` as ``zone.name``, in place of an earlier registration."""
-    zone_folder = location.rstrip("/").rpartition("/")[0]
+    location = files.qualified(spark, location)
+    zone_folder = location.rpartition("/")[0]
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(zone)} LOCATION ?", [zone_folder])
     unregister_table(spark, zone, name)
     options = {"path": location, **READ_OPTIONS[format]}

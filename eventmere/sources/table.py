@@ -9,7 +9,7 @@ to a new folder, and counts only once a small numbered commit file lists it::
 
 Readers therefore see the old version or the new one, and rejected rows are stored by the same
 pass and the same commit as accepted ones. Nothing is ever deleted: ``obsolete_folders`` names
-what a lifecycle rule may reclaim.
+what a lifecycle rule may reclaim. The commit files must stay.
 """
 
 import json
@@ -67,6 +67,7 @@ class Table:
     """The version of a table that was current when it was opened, plus the commits made since.
 
     ``format`` and ``partition_by`` describe a new table; an existing one keeps its own.
+    ``rewritten_at`` is the last version that dropped any files, or 0 if all were appends.
     """
 
     def __init__(
@@ -78,13 +79,14 @@ class Table:
     ) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
+        self.format, self.partition_by = format, list(partition_by)
+        self.parts: list[Part] = []
+        self.notes: dict[str, Any] = {}
+        self.rewritten_at = 0
+        self._schemas: dict[str, Any] = {}
         self.version = self._latest_version()
-        state = self._read_commit(self.version) if self.version else {}
-        self.format: str = state.get("format", format)
-        self.partition_by: list[str] = state.get("partition_by", list(partition_by))
-        self.parts = [Part(*part) for part in state.get("parts", ())]
-        self.notes: dict[str, Any] = state.get("notes", {})
-        self._schemas: dict[str, Any] = state.get("schemas", {})
+        if self.version:
+            self._adopt(self._read_commit(self.version))
 
     @property
     def exists(self) -> bool:
@@ -209,12 +211,14 @@ class Table:
         """
         retired = set(retire)
         parts = [part for part in self.parts if part not in retired]
+        rewritten_at = self.version + 1 if len(parts) < len(self.parts) else self.rewritten_at
         parts += write.parts if write else ()
         state = {
             "format": self.format,
             "partition_by": self.partition_by,
             "schemas": {**self._schemas, **(write.schemas if write else {})},
             "notes": {**self.notes, **(notes or {})},
+            "rewritten_at": rewritten_at,
             "parts": parts,
         }
         try:
@@ -222,7 +226,7 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.location} changed since it was opened") from error
         self.version += 1
-        self.parts, self.notes, self._schemas = parts, state["notes"], state["schemas"]
+        self._adopt(state)
 
     def obsolete_folders(self) -> list[str]:
         """The folders of earlier versions that the current one no longer needs."""
@@ -233,6 +237,12 @@ class Table:
         }
         return sorted(self._folder(part) for part in earlier.difference(self.parts))
 
+    def _adopt(self, state: Mapping[str, Any]) -> None:
+        self.format, self.partition_by = state["format"], state["partition_by"]
+        self.parts = [Part(*part) for part in state["parts"]]
+        self.notes, self._schemas = state["notes"], state["schemas"]
+        self.rewritten_at = state["rewritten_at"]
+
     def _schema(self, verdict: str, fallback: str | None) -> StructType:
         if verdict in self._schemas:
             return StructType.fromJson(self._schemas[verdict])

@@ -17,7 +17,7 @@ from eventmere.results import JobResult, finish
 from eventmere.sources.keyed_table import KeyedTable
 from eventmere.sources.locations import BATCH_BYTES, dataset_path, stream_dataset
 from eventmere.sources.scratch import new_folder
-from eventmere.streaming.runner import Batch, drain_into
+from eventmere.streaming.runner import Batch, drain_into, require_only_appends
 
 LATE_AFTER = utc.HOUR
 
@@ -65,7 +65,7 @@ def track_hourly_counts(
 ) -> JobResult:
     """Keep the table ``target`` of hourly counts current; a late event corrects its own hour."""
     counts = hourly_counts(stream_dataset(spark, source, "event_log", batch_bytes))
-    return _maintain("track_hourly_counts", counts, target, ["window_start", "event"])
+    return _maintain("track_hourly_counts", counts, source, target, ["window_start", "event"])
 
 
 def track_user_profiles(
@@ -73,11 +73,14 @@ def track_user_profiles(
 ) -> JobResult:
     """Keep the table ``target`` of user profiles current."""
     profiles = user_profiles(stream_dataset(spark, source, "event_log", batch_bytes))
-    return _maintain("track_user_profiles", profiles, target, ["user_id"])
+    return _maintain("track_user_profiles", profiles, source, target, ["user_id"])
 
 
-def _maintain(job: str, aggregates: DataFrame, target: str, key: Sequence[str]) -> JobResult:
+def _maintain(
+    job: str, aggregates: DataFrame, source: str, target: str, key: Sequence[str]
+) -> JobResult:
     table = KeyedTable(aggregates.sparkSession, target, key)
+    require_only_appends(source, table)
 
     def merge(changed: DataFrame, _: Batch) -> dict[str, int]:
         return {"changed_rows": table.upsert(changed).accepted}

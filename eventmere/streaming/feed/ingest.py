@@ -12,7 +12,7 @@ from eventmere.sources.lines import LINE_POSITION, number_lines, stream_lines
 from eventmere.sources.locations import BATCH_BYTES, dataset_path
 from eventmere.sources.scratch import Scratch, new_folder
 from eventmere.sources.table import Table
-from eventmere.streaming.runner import Batch, drain_into, unless_in
+from eventmere.streaming.runner import Batch, drain_into, require_only_appends, unless_in
 
 _COUNTS = ("lines", "blank", "quarantined", "stored")
 
@@ -26,6 +26,7 @@ def ingest_log(
     lines go to the table's quarantine with their file and position; blank ones are only counted.
     """
     events = Table(spark, target)
+    require_only_appends(source, events)
 
     def store(arrived: DataFrame, batch: Batch) -> dict[str, int]:
         lines_so_far = events.notes.get("lines", 0)

@@ -13,7 +13,7 @@ from eventmere.schemas import MONEY
 from eventmere.sources.locations import BATCH_BYTES, dataset_path, stream_dataset
 from eventmere.sources.scratch import new_folder
 from eventmere.sources.table import Table
-from eventmere.streaming.runner import Batch, drain_into
+from eventmere.streaming.runner import Batch, drain_into, require_only_appends
 
 _PAIR = (
     "signup_seq bigint, purchase_seq bigint, user_id bigint, country string, "
@@ -35,6 +35,7 @@ def match_new_user_purchases(
     days near its own.
     """
     pairs = Table(spark, target)
+    require_only_appends(source, pairs)
     history = Table(spark, f"{target}/_history", partition_by=["event_date"])
     within = within_seconds * utc.SECOND
 

@@ -13,7 +13,7 @@ from eventmere.results import JobResult, finish
 from eventmere.sources.keyed_table import WITHDRAWN, KeyedTable
 from eventmere.sources.locations import BATCH_BYTES, dataset_path, stream_dataset
 from eventmere.sources.scratch import new_folder
-from eventmere.streaming.runner import Batch, drain_into, unless_in
+from eventmere.streaming.runner import Batch, drain_into, require_only_appends, unless_in
 
 MAX_TIME_RANGES = 16
 
@@ -38,6 +38,7 @@ def track_sessions(
     so an event extends or joins sessions however late it is.
     """
     sessions = KeyedTable(spark, target, ["user_id", "started_at"], order_by=["started_at"])
+    require_only_appends(source, sessions)
     gap = gap_seconds * utc.SECOND
 
     def merge(arrived: DataFrame, batch: Batch) -> dict[str, int]:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from eventmere.session import default_settings
+from eventmere.sources import files
 from eventmere.sources.table import Table
 
 # State that is never evicted belongs on disk, not on the executors' heaps.
@@ -73,6 +74,22 @@ def drain_into(
     return drain(stream, f"{table.location}/_checkpoint", handle, output_mode)
 
 
+def require_only_appends(source: str, target: Table) -> None:
+    """Refuse a stored ``source`` that was rewritten since ``target`` first streamed from it.
+
+    Its old rows would arrive again under new file names. Topic and queue consumers recognise such
+    rows by offset or id; a job that counts every row cannot.
+    """
+    spark, marker = target.spark, f"{target.location}/_source_rewritten_at"
+    origin = Table(spark, source)
+    if not origin.exists:
+        return
+    if not files.exists(spark, marker):
+        files.create_text(spark, marker, str(origin.rewritten_at))
+    if files.read_text(spark, marker) != str(origin.rewritten_at):
+        raise ValueError(f"{source} was rewritten, so it must be streamed into a new target")
+
+
 def unless_in(table: Table, handle: Handler) -> Handler:
     """``handle``, skipped for a batch whose mark ``table`` already has."""
     return lambda rows, batch: {} if batch.is_in(table) else handle(rows, batch)

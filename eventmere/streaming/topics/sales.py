@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmere.functions.values import is_event, present
 from eventmere.operators.decoding import screen_events
-from eventmere.operators.joins import lookup
+from eventmere.operators.joins import lookup, measure_bytes
 from eventmere.plans.sales.by_country import signup_countries
 from eventmere.results import JobResult, finish
 from eventmere.schemas import RECORD_KEY
@@ -29,11 +29,12 @@ def track_sales(
     """
     sales = Table(spark, f"{curated}/live_sales")
     countries = signup_countries(read_dataset(spark, signups, "signups"))
+    countries_bytes = measure_bytes(countries)
 
     def merge(records: DataFrame, batch: Batch) -> dict[str, int]:
         with Scratch(spark) as scratch:
             merged = (
-                _attribute(records, countries, scratch)
+                _attribute(records, countries, countries_bytes, scratch)
                 .unionByName(sales.read(schema=_TOTALS), allowMissingColumns=True)
                 .groupBy("country", "reason", *_SET_ASIDE)
                 .agg(*(F.sum(name).alias(name) for name in ("purchase_count", "total_amount")))
@@ -54,13 +55,13 @@ def track_sales(
     return finish("track_sales", rows, batches=totals["batches"], set_aside=totals["set_aside"])
 
 
-def _attribute(records: DataFrame, countries: DataFrame, scratch: Scratch) -> DataFrame:
+def _attribute(records: DataFrame, countries: DataFrame, size: int, scratch: Scratch) -> DataFrame:
     """Purchases by country. Only the records set aside keep their identity, and so stay apart."""
     events = screen_events(records, "record_value", ["event", "user_id", "amount"])
     relevant = events.where(is_event("purchase") | present("reason"))
     reason = F.coalesce("reason", F.when(~present("country"), "no_country"))
     return (
-        lookup(relevant, countries, ["user_id"], "record_offset", how="left", scratch=scratch)
+        lookup(relevant, countries, ["user_id"], "record_offset", "left", size, scratch)
         .withColumn("reason", reason)
         .select(
             "country",

@@ -64,6 +64,17 @@ def test_tables_to_sales_export_to_ranking_and_join(run, log, tmp_path):
     assert sorted(run("count-country-events", sales=export, source=log)[0]) == ["AR 1", "UY 1"]
 
 
+def test_ranking_shows_the_lines_that_it_rejected(run, tmp_path):
+    files = {
+        "a.csv": "country,total_amount\r\nAR,5\r\nJP\r\n",
+        "b.csv": "country,total_amount\nUY,5",
+    }
+    rows, report = run("rank-countries", sales=write_files(tmp_path, files))
+    assert sorted(rows[:2]) == ["1 AR 5.0", "1 UY 5.0"]
+    assert rows[-1].startswith("3 JP")
+    assert report["rejected_lines"]["wrong_field_count"] == 1
+
+
 def test_log_through_a_topic(run, log, tmp_path):
     receipts, _ = run(
         "publish-log", source=log, topics=tmp_path / "topics", topic="web", partitions=1

@@ -24,6 +24,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     bag,
+    frame,
     run_despite_stops,
     tuples,
     write_files,
@@ -95,3 +96,15 @@ def test_late_events_extend_and_join_sessions_over_many_days(spark, tmp_path):
         (user, at(seconds=first), at(seconds=last), count, 0)
         for user, first, last, count in expected
     )
+
+
+def test_a_source_that_was_rewritten_is_refused_rather_than_counted_twice(spark, tmp_path):
+    source, target = Table(spark, str(tmp_path / "feed")), str(tmp_path / "counts")
+    for total in (1, 2):
+        source.append(frame(spark, "event_log", [{"ts": at(), "received_at": at()}]))
+        counts = track_hourly_counts(spark, source.location, target).rows
+        assert tuples(counts.select("event_count")) == [(total,)]
+    assert list((tmp_path / "counts").rglob("*.changelog")), "the state is not kept in RocksDB"
+    source.compact()
+    with pytest.raises(ValueError, match="rewritten"):
+        track_hourly_counts(spark, source.location, target)

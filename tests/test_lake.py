@@ -12,6 +12,7 @@ from eventmere.plans.lake.compaction import CompactionError, compact_log
 from eventmere.plans.lake.curated import raw_to_curated_job, run_lake
 from eventmere.plans.lake.processed import processed_events, promote_raw
 from eventmere.plans.lake.publish import is_publishable, publish_folder
+from eventmere.plans.lake.tables import register_files
 from eventmere.sources import catalog
 from eventmere.sources.locations import dataset_path
 from eventmere.sources.objects import open_files
@@ -172,7 +173,7 @@ def test_sql_joins_csv_json_and_catalog_tables_and_exports_the_result(spark, tmp
         tmp_path, {"log/a.jsonl": LOG, "sales/s.csv": "country,total_amount\nAR,1200.0\n"}
     )
     schema = "country string, total_amount double"
-    catalog.register_table(spark, "curated", "sales", f"{folder}/sales", schema, format="csv")
+    register_files(spark, f"{folder}/sales", "curated", "sales", schema, format="csv")
     query = """
         SELECT s.country, count(e.user_id), max(c.total_amount)
         FROM s JOIN e ON s.country = e.country JOIN curated.sales c ON c.country = s.country

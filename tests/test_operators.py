@@ -104,8 +104,9 @@ def test_top_k_limits_each_task_before_the_shuffle(spark, skewed):
 
 
 def test_ranks_are_shared_by_ties_with_null_last(spark):
-    values = [None, None, -0.0, 0.0, *(float(number // 3) for number in range(-60, 60))]
-    ranked = rank_descending(frame(spark, "value double", [(v,) for v in values]), "value", "rank")
+    values = [*[None, -0.0, 0.0] * 40, *(float(number // 3) for number in range(-60, 60))]
+    rows = frame(spark, "id int, value double", enumerate(values))
+    ranked = rank_descending(rows, "value", "id", "rank").drop("id")
     numbers = [value for value in values if value is not None]
     expected = [(v, 1 + sum(v is None or other > v for other in numbers)) for v in values]
     assert bag(ranked) == bag(expected)
