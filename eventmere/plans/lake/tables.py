@@ -1,10 +1,20 @@
-"""Name, inspect and compact the tables of the lake."""
+"""Create, name, inspect and compact the tables of the lake."""
 
 from pyspark.sql import SparkSession
 
 from eventmere.results import JobResult, finish
 from eventmere.sources import catalog
-from eventmere.sources.locations import open_table
+from eventmere.sources.locations import open_table, read_dataset
+from eventmere.sources.table import Table
+
+
+def store_table(spark: SparkSession, source: str, target: str) -> JobResult:
+    """Copy the rows at ``source`` to a new table, which jobs can merge into, trim or expire."""
+    table = Table(spark, target)
+    if table.exists:
+        raise ValueError(f"{target} is a table already")
+    write = table.append(read_dataset(spark, source))
+    return finish("store_table", table.read(), rows=write.accepted)
 
 
 def register_files(

@@ -24,10 +24,11 @@ def forecast_next_week(
     if weeks < 2:
         raise ValueError("A trend needs at least two weeks of history")
     day, amount = F.col("day"), F.col("amount")
+    start = utc.instant(first_day.isoformat())
+    in_history = (F.col("ts") >= start) & (F.col("ts") < utc.shifted(start, 7 * weeks * utc.DAY))
     buyer_days = (
-        purchases.withColumn("day", F.datediff(utc.date_of("ts"), F.lit(first_day)))
-        .where(present("user_id", "amount") & day.between(0, 7 * weeks - 1))
-        .groupBy("user_id", "day")
+        purchases.where(present("user_id", "amount") & in_history)
+        .groupBy("user_id", F.datediff(utc.date_of("ts"), F.lit(first_day)).alias("day"))
         .agg(F.sum(amount).alias("amount"))
     )
     # Twice the distance is a whole number, which keeps the weighted sum an exact decimal.

@@ -32,6 +32,7 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PLAIN_DATA = "{*.parquet,*.csv,*.json,*.jsonl,part-*,*=*}"
 _ORIGIN = "struct<write_id: string, file_name: string, file_size: bigint>"
 
 
@@ -167,6 +168,7 @@ class Table:
         With ``quarantine``, rows whose ``reason`` isn't null are set aside with those columns.
         ``order_by`` sorts the rows within each file.
         """
+        self._refuse_plain_files()
         accepted = list(dict.fromkeys([*(columns or rows.columns), *self.partition_by]))
         rejected = [*quarantine, "reason"] if quarantine else []
         schemas = {
@@ -237,6 +239,11 @@ class Table:
         }
         return sorted(self._folder(part) for part in earlier.difference(self.parts))
 
+    def _refuse_plain_files(self) -> None:
+        """A new table would hide data files that already lie at its location."""
+        if not self.exists and files.matches(self.spark, f"{self.location}/{_PLAIN_DATA}"):
+            raise ValueError(f"{self.location} holds plain files; copy them with store_table first")
+
     def _adopt(self, state: Mapping[str, Any]) -> None:
         self.format, self.partition_by = state["format"], state["partition_by"]
         self.parts = [Part(*part) for part in state["parts"]]

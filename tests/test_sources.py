@@ -8,7 +8,7 @@ from unittest.mock import Mock, patch
 import pytest
 from pyspark.sql import DataFrameReader
 
-from eventmere.plans.lake.tables import compact_table, show_quarantine
+from eventmere.plans.lake.tables import compact_table, show_quarantine, store_table
 from eventmere.session import default_settings
 from eventmere.sources import jdbc, kafka
 from eventmere.sources.inferred_csv import read_inferred_csv
@@ -17,7 +17,7 @@ from eventmere.sources.lines import read_lines
 from eventmere.sources.locations import read_dataset
 from eventmere.sources.scratch import Scratch, shared_folder
 from eventmere.sources.table import ConcurrentCommitError, Table
-from tests.support import at, bag, data_files, frame, tuples, write_files
+from tests.support import at, bag, data_files, frame, tuples, write_files, write_rows
 
 
 def test_a_write_counts_only_once_it_is_committed(spark, tmp_path):
@@ -44,6 +44,15 @@ def test_replacing_deletes_nothing_and_names_what_is_obsolete(spark, tmp_path):
     assert (tmp_path / "unrelated.txt").exists()
 
 
+def test_a_table_is_not_created_on_top_of_plain_files(spark, tmp_path):
+    plain = write_rows(tmp_path / "plain", "id bigint", [(1,)])
+    with pytest.raises(ValueError, match="store_table"):
+        Table(spark, plain).append(spark.range(1))
+    assert tuples(store_table(spark, plain, str(tmp_path / "stored")).rows) == [(1,)]
+    with pytest.raises(ValueError, match="a table already"):
+        store_table(spark, plain, str(tmp_path / "stored"))
+
+
 def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for version in range(1, 20):
