@@ -1,9 +1,8 @@
 """Learn from past purchases the items that each buyer is likely to want next.
 
-Buyers are sorted into a fixed number of tastes, each a probability distribution over items, by
-hard expectation-maximisation. A buyer is then offered the likeliest items of their taste that
-they don't have. Every step is linear in the purchases: no pairs of items or of users and items
-are ever formed.
+A buyer is offered the likeliest items of their taste that they don't have. Tastes are first tried
+on the last days of the history; if they predict these no better than overall popularity does,
+everyone is offered the best sellers instead.
 """
 
 from datetime import datetime
@@ -17,16 +16,14 @@ from eventmere.functions.values import present
 from eventmere.operators.joins import lookup
 from eventmere.operators.ranking import top_k
 from eventmere.operators.timeline import Timeline, count_before
-from eventmere.results import JobResult, finish, tally
+from eventmere.plans.models.tastes import Tastes, blend, fit_tastes, seed_members
+from eventmere.results import JobResult, finish
 from eventmere.sources.locations import dataset_path, read_dataset
 from eventmere.sources.scratch import Scratch, new_folder
 from eventmere.sources.table import Table
 
-# How many buyers' worth of overall popularity each taste starts from.
-PRIOR_WEIGHT = 10.0
-
-# Weights and log-chances are added up as whole millionths, so row order can't decide a tie.
-_UNIT = 1_000_000
+TASTE_WEIGHT = 0.6
+TRIAL_DAYS = 7
 
 
 def recommend_items(
@@ -36,7 +33,6 @@ def recommend_items(
     cutoff: str | datetime,
     count: int = 5,
     tastes: int = 16,
-    passes: int = 2,
 ) -> JobResult:
     """Store ``count`` new items for everyone who bought before ``cutoff``.
 
@@ -45,73 +41,41 @@ def recommend_items(
     """
     usable = read_dataset(spark, purchases, "purchases").where(present("user_id", "item_id", "ts"))
     is_history = F.col("ts") < utc.instant(cutoff)
+    is_trial = F.min("ts") >= utc.shifted(utc.instant(cutoff), -TRIAL_DAYS * utc.DAY)
     stored = Table(spark, f"{curated}/item_recommendations")
     with Scratch(spark) as scratch:
-        owned = scratch.keep(usable.where(is_history).select("user_id", "item_id").distinct())
-        members = _first_members(owned, tastes)
-        for _ in range(passes):
-            members = _assign(owned, _fit_items(owned, members, tastes, scratch), tastes)
-        members = scratch.keep(members)
-        charts = _charts(_fit_items(owned, members, tastes, scratch), scratch)
+        history = usable.where(is_history).groupBy("user_id", "item_id")
+        owned = scratch.keep(history.agg(is_trial.alias("is_trial")))
+        members, taste_weight = _learn_members(owned, tastes, scratch)
+        charts = _charts(fit_tastes(owned, members, tastes, scratch), taste_weight, scratch)
 
         stored.replace(_best_unowned(members, charts, owned, count))
         popular = _best_unowned(members.withColumn("taste", F.lit(tastes)), charts, owned, count)
         report = _hit_rates(usable.where(~is_history), owned, stored.read(), popular)
-    return finish("recommend_items", stored.read(), **report)
-
-
-def _first_members(owned: DataFrame, tastes: int) -> DataFrame:
-    """Start each taste with the buyers of one best seller; other buyers have none yet."""
-    best_sellers = owned.groupBy("item_id").count().orderBy(F.desc("count"), "item_id").take(tastes)
-    seeds = F.lit([row.item_id for row in best_sellers]).cast("array<string>")
-    seed_no = F.nullif(F.array_position(seeds, F.col("item_id")), F.lit(0)) - 1
-    return owned.groupBy("user_id").agg(F.min(seed_no).alias("taste"), F.count("*").alias("items"))
-
-
-def _fit_items(owned: DataFrame, members: DataFrame, tastes: int, scratch: Scratch) -> DataFrame:
-    """Each item's ``chances``: its probability in every taste, and last among all buyers."""
-    # A buyer of very many items, such as a shop counter, says less about each of them.
-    weight = F.floor(_UNIT / F.sqrt("items"))
-    names = [f"taste_{taste}" for taste in range(tastes)]
-    weights = (
-        owned.join(members, "user_id")
-        .groupBy("item_id")
-        .agg(
-            F.count("*").alias("buyers"),
-            *(
-                F.sum(F.when(F.col("taste") == taste, weight).otherwise(0)).alias(name)
-                for taste, name in enumerate(names)
-            ),
-        )
-    )
-    weights, sums = tally(weights, **{name: F.sum(name) for name in ("buyers", *names)})
-    weights, totals = scratch.keep(weights), sums.get
-    popularity = F.col("buyers") / totals["buyers"]
-    prior = PRIOR_WEIGHT * _UNIT
-    chances = [(F.col(name) + prior * popularity) / (totals[name] + prior) for name in names]
-    return weights.select("item_id", F.array(*chances, popularity).alias("chances"))
-
-
-def _assign(owned: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
-    """Move each buyer to the taste under which their items are likeliest."""
-    log_chances = (F.floor(_UNIT * F.log(F.col("chances")[taste])) for taste in range(tastes))
-    fits = F.array(*map(F.sum, log_chances))
-    best = F.array_position("fits", F.array_max("fits")) - 1
-    return (
-        lookup(owned, items, ["item_id"], spread_by="user_id")
-        .groupBy("user_id")
-        .agg(fits.alias("fits"), F.count("*").alias("items"))
-        .select("user_id", best.cast("int").alias("taste"), "items")
-    )
-
-
-def _charts(items: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every item's ``place`` in every taste, from 0."""
-    scored = items.select("item_id", F.posexplode("chances").alias("taste", "score"))
-    placed = Timeline.of(
-        scored.withColumn("negated", -F.col("score")), ["taste"], ["negated", "item_id"]
-    )
-    return scratch.keep(placed.annotate(place=count_before()).rows.drop("negated"))
+    return finish("recommend_items", stored.read(), taste_weight=taste_weight, **report)
+
+
+def _learn_members(owned: DataFrame, count: int, scratch: Scratch) -> tuple[DataFrame, float]:
+    """Every buyer's taste, and the weight that tastes have earned on the trial days."""
+    earlier = owned.where(~F.col("is_trial"))
+    rough = fit_tastes(earlier, seed_members(earlier, count), count, scratch)
+    members = scratch.keep(rough.assign(earlier))
+    refined = fit_tastes(earlier, members, count, scratch)
+
+    # Tastes that are mere noise lower the likelihood, so any gain at all speaks for them.
+    gain = F.log(blend(F.get("chances", "taste"), TASTE_WEIGHT) / F.col("popularity"))
+    trial = refined.with_chances(owned.where("is_trial")).join(members, "user_id")
+    taste_weight = TASTE_WEIGHT if trial.agg(F.sum(gain / F.sqrt("items")) > 0).first()[0] else 0.0
+    return scratch.keep(refined.assign(owned)), taste_weight
+
+
+def _charts(tastes: Tastes, taste_weight: float, scratch: Scratch) -> DataFrame:
+    """Every item's ``place``, from 0, in every taste and in one more for overall popularity."""
+    blended = F.transform("chances", lambda chance: blend(chance, taste_weight))
+    scores = F.posexplode(F.array_append(blended, F.col("popularity"))).alias("taste", "score")
+    scored = tastes.items.select("item_id", scores).withColumn("negated", -F.col("score"))
+    placed = Timeline.of(scored, ["taste"], ["negated", "item_id"]).annotate(place=count_before())
+    return scratch.keep(placed.rows.drop("negated"))
 
 
 def _best_unowned(members: DataFrame, charts: DataFrame, owned: DataFrame, count: int) -> DataFrame:

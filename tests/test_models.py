@@ -9,7 +9,7 @@ import pytest
 
 from eventmere.plans.models.forecast import forecast_next_week
 from eventmere.plans.models.propensity import score_propensity
-from eventmere.plans.models.recommendations import recommend_items
+from eventmere.plans.models.recommendations import TASTE_WEIGHT, recommend_items
 from eventmere.plans.models.segments import segment_buyers
 from eventmere.plans.users.linked_accounts import group_accounts
 from eventmere.sources.locations import read_dataset
@@ -178,6 +178,7 @@ def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, tmp_p
         bool(later[u] & set([i for i in best_sellers if i not in owned[u]][:5])) for u in later
     ]
     assert result.report == {
+        "taste_weight": TASTE_WEIGHT,
         "judged_buyers": len(later),
         "hit_rate": pytest.approx(np.mean(hits)),
         "baseline_hit_rate": pytest.approx(np.mean(baseline)),
@@ -186,6 +187,16 @@ def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, tmp_p
     assert bag(recommend("history", history).rows) == bag(result.rows)
 
 
+def test_buyers_without_tastes_are_offered_the_best_sellers(spark, tmp_path):
+    draw = random.Random(17)
+    items = draw.choices(range(90), [1 / rank for rank in range(1, 91)], k=3_500)
+    purchases = [(0, n % 500, f"i{item}", None, at(days=n % 56)) for n, item in enumerate(items)]
+    source = write_rows(tmp_path / "in", "purchases", purchases)
+    report = recommend_items(spark, source, str(tmp_path), CUTOFF).report
+    assert report["taste_weight"] == 0
+    assert report["hit_rate"] == report["baseline_hit_rate"] > 0
+
+
 def test_accounts_are_linked_through_chains_of_emails(spark):
     # The addresses are made up for the test.
     signups = [
