@@ -20,8 +20,16 @@ _GROUP_PARTITION = ("group_id", *PARTITION_KEY)
 
 
 def first_records(records: DataFrame, count: int = 5) -> DataFrame:
-    """Each topic's first records by offset, then partition, as text where they are UTF-8."""
-    return top_k(records, ["topic"], ["record_offset", "partition_no"], count, "peek_no").select(
+    """Each topic's first records by offset, then partition, as text where they are UTF-8.
+
+    A first pass over the offsets alone finds how far to read, so that Parquet can skip most values.
+    """
+
+    def heads(rows: DataFrame) -> DataFrame:
+        return top_k(rows, ["topic"], ["record_offset", "partition_no"], count, "peek_no")
+
+    furthest = heads(records).agg(F.max("record_offset")).first()[0]
+    return heads(records.where(F.col("record_offset") <= F.lit(furthest))).select(
         "topic",
         "peek_no",
         "partition_no",
