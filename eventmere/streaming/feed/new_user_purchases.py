@@ -13,7 +13,7 @@ from eventmere.schemas import MONEY
 from eventmere.sources.locations import BATCH_BYTES, dataset_path, stream_dataset
 from eventmere.sources.scratch import new_folder
 from eventmere.sources.table import Table
-from eventmere.streaming.runner import Batch, drain_into, require_only_appends
+from eventmere.streaming.runner import Batch, drain_into, require_only_appends, with_cached_batch
 
 _PAIR = (
     "signup_seq bigint, purchase_seq bigint, user_id bigint, country string, "
@@ -53,7 +53,7 @@ def match_new_user_purchases(
         .where(is_event("signup", "purchase") & present("user_id", "ts"))
         .select("seq", "event", "user_id", "ts", "country", "amount")
     )
-    totals = drain_into(pairs, events, match)
+    totals = drain_into(pairs, events, with_cached_batch(match))
     return finish("match_new_user_purchases", pairs.read(schema=_PAIR), pairs=totals["pairs"])
 
 

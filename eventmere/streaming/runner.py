@@ -90,6 +90,18 @@ def require_only_appends(source: str, target: Table) -> None:
         raise ValueError(f"{source} was rewritten, so it must be streamed into a new target")
 
 
+def with_cached_batch(handle: Handler) -> Handler:
+    """``handle`` with its batch read only once, for a handler that goes over it many times."""
+
+    def cached(rows: DataFrame, batch: Batch) -> Mapping[str, int]:
+        try:
+            return handle(rows.persist(), batch)
+        finally:
+            rows.unpersist()
+
+    return cached
+
+
 def unless_in(table: Table, handle: Handler) -> Handler:
     """``handle``, skipped for a batch whose mark ``table`` already has."""
     return lambda rows, batch: {} if batch.is_in(table) else handle(rows, batch)
