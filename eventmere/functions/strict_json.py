@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from eventmere.schemas import MONEY
 
-# The most that one variant can hold.
-MAX_VALUE_BYTES = 128 * 2**20
-
 _SEAL = secrets.randbits(62)
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING_OR_NUMBER = rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*+)'
@@ -50,6 +47,19 @@ def unseal(sealed: Column, as_type: str) -> Column:
     return F.when(intact, F.try_variant_get(sealed, "$[0]", as_type))
 
 
+def parse_sealed_array(payload: Column) -> Column:
+    """``parse_sealed`` for an array too large for one variant: each element gets its own."""
+    sealed = F.concat(F.lit("["), utf8_text(payload), F.lit(f",[{_SEAL}]]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(sealed, "array<array<variant>>", strict)
+
+
+def unseal_array(sealed: Column) -> Column:
+    """The elements inside a ``parse_sealed_array`` result; null unless it was exactly one array."""
+    intact = F.get(F.get(sealed, 1), 0).try_cast("bigint") == _SEAL
+    return F.when(intact, F.get(sealed, 0))
+
+
 def as_text(value: Column) -> Column:
     """A variant's text if it is a JSON string, otherwise null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

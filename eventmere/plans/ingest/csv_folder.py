@@ -39,7 +39,8 @@ def parse_sales_files(csv_files: DataFrame) -> DataFrame:
     """One row per record, and one per unusable file; all but the good records have a ``reason``.
 
     A file's delimiter is the first of comma, semicolon, tab and bar under which its header names
-    both ``country`` and ``total_amount``.
+    both ``country`` and ``total_amount``. A file is split into records by one task. These are then
+    spread, so a large file holds up nothing else.
     """
     text, layout = F.col("text"), F.col("layout")
     decoded = F.regexp_replace(utf8_text(F.col("file_bytes")), r"\A\ufeff", "")
@@ -60,6 +61,7 @@ def parse_sales_files(csv_files: DataFrame) -> DataFrame:
             F.posexplode_outer(records).alias("record_no", "record"),
         )
         .where(present("problem") | (F.col("record_no") > 0))
+        .hint("rebalance")
     )
     names = layout["names"]
     sales = with_sale(

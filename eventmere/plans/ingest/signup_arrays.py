@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmere.functions import utc
-from eventmere.functions.strict_json import MAX_VALUE_BYTES
-from eventmere.functions.values import present
-from eventmere.operators.decoding import event_field, object_type, with_json
+from eventmere.functions import strict_json, utc
+from eventmere.functions.values import once, present
+from eventmere.operators.decoding import event_field, object_type
 from eventmere.plans.ingest.extract import extract_events
 from eventmere.results import JobResult, finish, tally
 from eventmere.sources.locations import dataset_path
@@ -38,19 +37,26 @@ def scan_signup_arrays(
 
 
 def parse_array_files(array_files: DataFrame) -> DataFrame:
-    """One row per element, and one per unreadable file; all but the objects have a ``reason``."""
-    content, element = F.col("file_bytes"), F.col("element")
-    parsed = with_json(array_files, "elements", content, f"array<{object_type(_FIELDS)}>")
-    too_large = F.length(content) > MAX_VALUE_BYTES
-    problem = F.when(too_large, "too_large_or_broken").otherwise("not_one_json_array")
-    elements = parsed.withColumn("problem", F.when(~present("elements"), problem)).select(
-        "file_path", "problem", F.posexplode_outer("elements").alias("index", "element")
+    """One row per element, and one per unreadable file; all but the objects have a ``reason``.
+
+    A file is split by one task. Its elements are then spread, so a large one holds up nothing else.
+    """
+    strict_json.allow_repeated_keys(array_files.sparkSession)
+    sealed = once(strict_json.parse_sealed_array(F.col("file_bytes"))).alias("sealed")
+    elements = (
+        array_files.select("file_path", sealed)
+        .select("file_path", strict_json.unseal_array(F.col("sealed")).alias("elements"))
+        .withColumn("is_array", present("elements"))
+        .select("file_path", "is_array", F.posexplode_outer("elements").alias("index", "element"))
+        .hint("rebalance")
+        .withColumn("document", F.try_variant_get("element", "$", object_type(_FIELDS)))
     )
-    reason = F.coalesce("problem", F.when(element.isNull(), "not_an_object"))
-    typed = elements.where(present("index") | present("problem")).select(
+    document, is_unreadable = F.col("document"), ~F.col("is_array")
+    reason = F.when(is_unreadable, "not_one_json_array").when(document.isNull(), "not_an_object")
+    typed = elements.where(present("index") | is_unreadable).select(
         "file_path",
         (F.col("index").cast("bigint") + 1).alias("element_no"),
-        *(event_field(element, field, content).alias(field) for field in _FIELDS),
+        *(event_field(document, field, F.col("element")).alias(field) for field in _FIELDS),
         reason.alias("reason"),
     )
     return typed.withColumn("ts", utc.parse_instant(F.col("ts")))

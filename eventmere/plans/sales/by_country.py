@@ -1,9 +1,9 @@
 """Attribute purchases to countries. Only signups carry a country, so it comes from the buyer."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmere.functions.values import filled, is_event, money_total, present
+from eventmere.functions.values import filled, is_event, money_total, names_country, present
 from eventmere.operators.joins import salted_join
 from eventmere.operators.timeline import Timeline, last_before
 from eventmere.sources.locations import load
@@ -14,11 +14,6 @@ def signup_countries(signups: DataFrame) -> DataFrame:
     return signups.where(filled("country")).select("user_id", "country")
 
 
-def names_country() -> Column:
-    """Whether an event is a signup that gives a country."""
-    return is_event("signup") & filled("country")
-
-
 def purchases_with_country(events: DataFrame) -> DataFrame:
     """Each purchase with the country of its buyer's last logged signup; others are dropped."""
     countries = (

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmere.functions.values import present
+from eventmere.functions.values import names_country, present
 from eventmere.operators.timeline import Timeline, count_before, last_before, next_row
-from eventmere.plans.sales.by_country import names_country
 from eventmere.results import JobResult, finish
 from eventmere.sources.locations import dataset_path, read_dataset
 from eventmere.sources.scratch import Scratch, new_folder

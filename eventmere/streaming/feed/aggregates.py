@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmere.functions import utc
-from eventmere.functions.values import is_event, money_total, present
-from eventmere.plans.sales.by_country import names_country
+from eventmere.functions.values import is_event, money_total, names_country, present
 from eventmere.results import JobResult, finish
 from eventmere.sources.keyed_table import KeyedTable
 from eventmere.sources.locations import BATCH_BYTES, dataset_path, stream_dataset

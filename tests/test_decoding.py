@@ -3,6 +3,7 @@
 import json
 import random
 import re
+from contextlib import suppress
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from eventmere.functions import utc
 from eventmere.operators.decoding import decode_events
+from eventmere.plans.ingest.signup_arrays import parse_array_files
 from eventmere.schemas import EVENT_FIELDS
-from tests.support import frame, tuples
+from tests.support import bag, frame, tuples
 
+INTACT = '{"event":"purchase","user_id":10,"amount":-1.255e1,"x":[{"y":null},"\\"é"],"ts":"t"}'
 HARD_CASES = [
     *(
         '{"event":"a"}{"event":"b"}',
@@ -75,16 +78,32 @@ def test_hard_cases(spark):
     assert_decoded_alike(spark, [text.encode() for text in HARD_CASES] + not_utf8)
 
 
-def test_randomly_damaged_events(spark):
-    draw = random.Random(1)
-    intact = '{"event":"purchase","user_id":10,"amount":-1.255e1,"x":[{"y":null},"\\"é"],"ts":"t"}'
-    damaged = []
-    for _ in range(5_000):
+def damaged_copies(intact: str, count: int) -> list[bytes]:
+    draw, copies = random.Random(1), []
+    for _ in range(count):
         text = list(intact)
         for _ in range(draw.randint(1, 2)):
             text[draw.randrange(len(text))] = draw.choice([*'{}[]",:\\ 0.-e', "", "},{", '":"'])
-        damaged.append("".join(text).encode())
-    assert_decoded_alike(spark, damaged)
+        copies.append("".join(text).encode())
+    return copies
+
+
+def test_randomly_damaged_events(spark):
+    assert_decoded_alike(spark, damaged_copies(INTACT, 5_000))
+
+
+def test_randomly_damaged_arrays(spark):
+    contents = damaged_copies(f'[{INTACT},\n 7, {{"event":"a","event":"b"}}]', 3_000)
+    expected = []
+    for number, content in enumerate(contents):
+        with suppress(ValueError):
+            elements = enumerate(json.loads(content), 1)
+            expected += [(str(number), n) for n, element in elements if isinstance(element, dict)]
+
+    files = [(str(number), content) for number, content in enumerate(contents)]
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    parsed = parse_array_files(frame(spark, "file_path string, file_bytes binary", files))
+    assert bag(parsed.where("reason IS NULL").select("file_path", "element_no")) == bag(expected)
 
 
 scalars = st.none() | st.booleans() | st.integers() | st.floats() | st.text()

@@ -175,12 +175,21 @@ def test_only_objects_of_whole_arrays_are_read(spark, tmp_path):
         "cut.json": json.dumps([signup])[:-1],
         "two.json": json.dumps([signup]) * 2,
         "object.json": json.dumps(signup),
+        "comma.json": "[{},]",
+        "joined.json": "[{}],[{}]",
+        "quotes.json": "[{'event':'signup'}]",
+        "nan.json": '[{"amount":NaN}]',
+        "escape.json": '[{"event":"a\\q,"x":1}]',
+        "null.json": "null",
+        "latin.json": b'[{"country":"\xd1"}]',
+        "repeated.json": '[{"event":"login","event":"signup"}]',
     }
     result = scan_signup_arrays(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
     assert bag(result.rows) == bag(
         [
             ("good.json", 2, "signup", 1, None, "a@shop.test", at()),
             ("good.json", 4, None, None, "", None, None),
+            ("repeated.json", 1, "signup", None, None, None, None),
         ]
     )
-    assert result.report == {"objects": 2, "unreadable_files": 4, "other_elements": 3}
+    assert result.report == {"objects": 3, "unreadable_files": 11, "other_elements": 3}
