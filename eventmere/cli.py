@@ -48,9 +48,11 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
 
     query = _add_command(commands, "query", _run_query)
-    query.add_argument(
-        "name", choices=sorted(registry.queries()), metavar="name", help="%(choices)s"
+    queries = dict(sorted(registry.queries().items()))
+    query.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {inspect.getdoc(function)}" for name, function in queries.items()
     )
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="the folder that holds <dataset>.parquet")
     query.add_argument("--target", help="store the result as a table here")
     query.add_argument("--format", choices=sorted(WRITE_OPTIONS), default="parquet")

@@ -42,7 +42,11 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 
 def measure_quality(events: DataFrame) -> DataFrame:
-    """Count missing fields, malformed countries, clocks ahead and resent events by type."""
+    """Count missing fields, malformed countries, clocks ahead and resent events by type.
+
+    A signup needs a country and an email, and a purchase an item and an amount. A well-formed
+    country is two capital letters. One row may count under several defects.
+    """
     distinct = events.groupBy(*EVENT_FIELDS).agg(
         F.count("*").alias("copies"),
         F.count_if(F.col("ts") > F.col("received_at")).alias("future_ts"),

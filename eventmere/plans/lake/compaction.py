@@ -29,8 +29,9 @@ def compact_log(
     """Rewrite the log into one folder per UTC landing date, in files of about ``file_bytes``.
 
     A folder's files, in name order, hold the day's lines in their original order. Line and byte
-    counts are checked on the new files before one commit swaps them in. Days that ``source``
-    doesn't have are left as they are. The result has one row per day written.
+    counts are checked on the new files before one commit swaps them in. A day is replaced whole, so
+    ``source`` must hold all of its lines; other days are left as they are. The result has one row
+    per day written.
     """
     days = Table(spark, target, format="text", partition_by=["landing_date"])
     with Scratch(spark) as scratch:
@@ -44,7 +45,7 @@ def compact_log(
                 F.sum(F.octet_length("line_text") + 1).alias("text_bytes"),
             )
         )
-        sizes = expected.collect()
+        sizes = expected.collect()  # one row per day
         arranged = _one_task_per_file(lines, sizes, file_bytes)
         write = days.stage(arranged, columns=["line_text"], order_by=["line_id"])
 

@@ -34,7 +34,10 @@ LIFECYCLE_RULES = (
 def summarise_listing(
     objects: DataFrame, dollars_per_terabyte: float = DOLLARS_PER_TERABYTE
 ) -> DataFrame:
-    """Objects and bytes by zone and file format, with the price of scanning them once."""
+    """Objects and bytes by zone and file format, with the price of scanning them once.
+
+    Folder markers, whose keys end in a slash, are left out. Keys outside the zones are ``other``.
+    """
     key, size = F.col("object_key"), F.col("size_bytes")
     zone = empty_to_null(F.regexp_extract(key, r"\A(raw|processed|curated)/", 1))
     file_format = F.lower(F.regexp_extract(key, r"\.([^./]*+)\z", 1))

@@ -10,6 +10,7 @@ from eventmere.sources.locations import dataset_path, read_dataset
 from eventmere.sources.objects import FileTree, list_files, open_files
 from eventmere.sources.scratch import Scratch, new_folder
 
+_ZONES = ("raw", "processed")
 _PUBLISHABLE = r"\A(?:raw/[^/]*\.jsonl|processed/[^/]*\.(?:csv|json))\z"
 _NAMES_IN_WARNING = 20
 
@@ -38,14 +39,21 @@ def publish_folder(spark: SparkSession, source: str, lake: str) -> JobResult:
 
 
 def _upload(uploads: DataFrame) -> dict[str, int]:
-    is_stored = F.col("is_stored")
-    uploads, counts = tally(uploads, stored=F.count_if(is_stored), missing=F.count_if(~is_stored))
+    is_stored, path = F.col("is_stored"), F.col("file_path")
+    uploads, counts = tally(
+        uploads,
+        missing=F.count_if(~is_stored),
+        **{zone: F.count_if(is_stored & path.startswith(f"{zone}/")) for zone in _ZONES},
+    )
     with Scratch(uploads.sparkSession) as scratch:
-        missing = scratch.keep(uploads.where(~is_stored))
-        if counts.get["missing"]:
-            names = [row.file_path for row in missing.take(_NAMES_IN_WARNING)]
-            log.warning("Skipped %d missing files, among them %s", counts.get["missing"], names)
-    return counts.get
+        vanished, found = scratch.keep(uploads.where(~is_stored)), counts.get
+        if found["missing"]:
+            names = [row.file_path for row in vanished.take(_NAMES_IN_WARNING)]
+            log.warning("Skipped %d missing files, among them %s", found["missing"], names)
+    for zone in _ZONES:
+        if not found[zone]:
+            log.warning("The data folder has nothing to publish in %s/", zone)
+    return {"stored": sum(found[zone] for zone in _ZONES), "missing": found["missing"]}
 
 
 def plan_sync(spark: SparkSession, source: str, listing: str) -> JobResult:

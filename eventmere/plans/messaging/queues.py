@@ -24,7 +24,11 @@ LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 def audit_deliveries(
     messages: DataFrame, receives: DataFrame, max_receives: int = MAX_RECEIVES
 ) -> DataFrame:
-    """The fate of every message, which exposes double processing and breaches of the limit."""
+    """The fate of every message, which exposes double processing and breaches of the limit.
+
+    A message gets the first status that applies, the gravest first. Receives of an id that was
+    never sent are kept, so the receives add up to the workers' whole record.
+    """
     handled = receives.groupBy("message_id").agg(
         F.count("*").alias("receives"),
         F.count("deleted_at").alias("deletes"),

@@ -82,7 +82,11 @@ def measure_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def measure_partitions(records: DataFrame) -> DataFrame:
-    """Offset gaps, load and the hottest key of each partition, to judge the choice of key."""
+    """Offset gaps, load and the hottest key of each partition, to judge the choice of key.
+
+    Keys are compared as bytes, and the least wins a tie. ``load_ratio`` relates a partition's
+    records to the mean of its topic.
+    """
     per_key = records.groupBy(*PARTITION_KEY, "record_key").agg(
         F.count("*").alias("records"),
         F.min("record_offset").alias("low"),

@@ -15,7 +15,11 @@ def signup_countries(signups: DataFrame) -> DataFrame:
 
 
 def purchases_with_country(events: DataFrame) -> DataFrame:
-    """Each purchase with the country of its buyer's last logged signup; others are dropped."""
+    """Each purchase with the country of its buyer's last logged signup; others are dropped.
+
+    That signup may come before or after the purchase. Signups are reduced to one per user first, so
+    signing up twice never doubles a purchase, and a busy buyer's purchases are salted in the join.
+    """
     countries = (
         events.where(names_country())
         .groupBy("user_id")

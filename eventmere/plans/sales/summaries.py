@@ -61,7 +61,10 @@ def build_sales_rollup(
 
 
 def best_selling_items(purchases: DataFrame, signups: DataFrame, count: int = 10) -> DataFrame:
-    """Each country's ``count`` items with the highest total amount; ties go by item id."""
+    """Each country's ``count`` items with the highest total amount; ties go by item id.
+
+    Refunds count against an item. Purchases without an item, an amount or a country are left out.
+    """
     per_buyer = (
         purchases.where(present("user_id", "item_id", "amount"))
         .groupBy("user_id", "item_id")

@@ -13,7 +13,11 @@ from eventmere.sources.locations import load
 
 
 def measure_retention(events: DataFrame) -> DataFrame:
-    """For each week's new users, the share who log in or buy in that week and each later one."""
+    """For each week's new users, the share who log in or buy in that week and each later one.
+
+    A user belongs to the UTC week, from Monday, of their earliest signup. Activity before that week
+    is ignored, and a week without an active member has no row.
+    """
     user_weeks = (
         events.where(is_event("signup", "login", "purchase") & present("user_id", "ts"))
         .groupBy("user_id", utc.week_of("ts").alias("week"))

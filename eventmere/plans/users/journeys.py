@@ -81,7 +81,10 @@ def measure_funnel(events: DataFrame, days: int = 7) -> DataFrame:
 
 
 def count_transitions(events: DataFrame) -> DataFrame:
-    """Which event follows which, how often, as what share, and after how long on average."""
+    """Which event follows which, how often, as what share, and after how long on average.
+
+    A user's events are ordered by time and then by log position, and pair up however far apart.
+    """
     history = events.where(present("event", "user_id", "ts")).select(
         "user_id", "ts", "seq", "event"
     )

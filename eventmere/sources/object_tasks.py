@@ -35,7 +35,8 @@ class Folder:
 
     def entries(self, key: str) -> Iterator[Row]:
         """The objects and folders directly below ``key``, through all pages of the listing."""
-        for info in self._system.get_file_info(fs.FileSelector(self._prefix + key, True)):
+        children = fs.FileSelector(self._prefix + key, allow_not_found=True)
+        for info in self._system.get_file_info(children):
             yield {
                 "file_path": posixpath.join(key, info.base_name),
                 "size_bytes": info.size,

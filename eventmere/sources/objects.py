@@ -73,7 +73,7 @@ class FileTable:
 
     def copy_to(self, target: str) -> DataFrame:
         """A plan that stores each file under its path, yielding ``file_path`` and ``is_stored``."""
-        return _store(self._rows, target, lambda: lambda row: pa.BufferReader(row["file_bytes"]))
+        return _store(self._rows, target)
 
 
 class FileTree:
@@ -109,37 +109,31 @@ class FileTree:
 
     def copy_to(self, target: str) -> DataFrame:
         """A plan that stores each file under its path; one that has vanished is not stored."""
-        uri = self._uri
-
-        def connect() -> Callable[[Row], pa.NativeFile]:
-            folder = Folder(uri)
-            return lambda row: folder.open(row["file_path"])
+        return _store(self._listing, target, self._uri)
 
-        return _store(self._listing, target, connect)
 
-
-def _store(
-    rows: DataFrame, target: str, connect: Callable[[], Callable[[Row], pa.NativeFile]]
-) -> DataFrame:
-    uri = files.qualified(rows.sparkSession, target)
+def _store(rows: DataFrame, target: str, source_uri: str | None = None) -> DataFrame:
+    """Store files whose bytes are streamed from ``source_uri``, or else are in the rows."""
+    target_uri = files.qualified(rows.sparkSession, target)
 
     def store(batch: Iterator[Row]) -> Iterator[Row]:
-        folder, open_content = Folder(uri), connect()
+        source, folder = source_uri and Folder(source_uri), Folder(target_uri)
         for row in batch:
+            path = row["file_path"]
             try:
-                content = open_content(row)
+                content = source.open(path) if source else pa.BufferReader(row["file_bytes"])
             except FileNotFoundError:
-                yield {"file_path": row["file_path"], "is_stored": False}
+                yield {"file_path": path, "is_stored": False}
             else:
-                folder.store(row["file_path"], content)
-                yield {"file_path": row["file_path"], "is_stored": True}
+                folder.store(path, content)
+                yield {"file_path": path, "is_stored": True}
 
     return _map_rows(_spread(rows), store, "file_path string, is_stored boolean")
 
 
 def _spread(rows: DataFrame) -> DataFrame:
-    """Storage latency, not bytes, bounds work on many files, so every core takes a share."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "file_path")
+    """A listing is small however much work it stands for, so it is dealt out to many tasks."""
+    return rows.repartition(parallelism(rows.sparkSession), "file_path")
 
 
 def _map_rows(

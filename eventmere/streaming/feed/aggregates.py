@@ -37,7 +37,11 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
-    """Each user's activity, country, login state and spending, judged by event time."""
+    """Each user's activity, country, login state and spending, judged by event time.
+
+    Country and login state come from the latest event that sets them, by time and then by log
+    position, so an old event that arrives late never overrides a newer one.
+    """
 
     def latest(condition: Column, value: Column) -> Column:
         return F.max(F.when(condition, F.struct("ts", "seq", value.alias("value"))))["value"]

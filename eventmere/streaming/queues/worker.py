@@ -93,6 +93,8 @@ def _receive(
         columns=[name for name in handled.columns if name not in ("body", "attributes", "error")],
         quarantine=[*MESSAGE_FIELDS, "receive_count"],
     )
+    if write.accepted + write.quarantined != pending.count():
+        raise ValueError("A handler must return exactly one row for each message")
     failed = [part for part in write.parts if part.verdict == QUARANTINED]
     finished.commit(write, notes={**batch.mark(f"receive-{number}"), "failed": failed})
     return write.accepted

@@ -37,7 +37,7 @@ def consume_topics(
 
     A new group starts where ``commits``, a history of committed positions, left it, and otherwise
     at the end. ``from_beginning`` instead rereads everything under a separate replay group, whose
-    earlier output it replaces. Values that aren't one JSON object are quarantined and passed. The
+    earlier output it replaces. Values that aren't one JSON object go to the quarantine. The
     result shows all events that the group has read, each with a line for display.
     """
     consumer = ConsumerGroup(spark, topics, home, group + (REPLAY_SUFFIX if from_beginning else ""))

@@ -111,6 +111,8 @@ def test_missing_inputs_are_skipped(spark, tmp_path, caplog):
     (tmp_path / "data" / "raw" / "a.jsonl").unlink()
     outcome = listed.copy_to(str(tmp_path / "lake"))
     assert bag(outcome) == bag([("raw/a.jsonl", False), ("raw/b.jsonl", True)])
+    assert publish_folder(spark, source, str(tmp_path / "lake")).report["stored"] == 1
+    assert "nothing to publish in processed/" in caplog.text
 
 
 def test_compaction_keeps_every_byte_in_order_and_splits_only_large_days(spark, tmp_path):

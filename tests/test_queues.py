@@ -10,7 +10,12 @@ from eventmere.streaming.queues.consume import consume_queue
 from eventmere.streaming.queues.routing import queue_attribute_routing, route_queue
 from eventmere.streaming.queues.send import send_log
 from eventmere.streaming.queues.upkeep import expire_dead_letters, purge_queue, redrive_dead_letters
-from eventmere.streaming.queues.worker import queue_dead_letter_job, recorded_failures, work_queue
+from eventmere.streaming.queues.worker import (
+    check_body,
+    queue_dead_letter_job,
+    recorded_failures,
+    work_queue,
+)
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -85,6 +90,19 @@ def test_every_message_ends_in_exactly_one_place_across_stops(spark, odd_dir, tm
     assert_matches_sql(result.rows, queue_dead_letter_job, odd_dir)
 
 
+def test_a_handler_cannot_lose_messages(spark, log, tmp_path):
+    def forgetful(received):
+        return check_body(received.where(~F.col("body").contains("signup")))
+
+    queue, done, dead = (str(tmp_path / name) for name in ("queue", "done", "dead"))
+    send_log(spark, log, queue)
+    with pytest.raises(Exception, match="one row for each message"):
+        work_queue(spark, queue, done, dead, forgetful)
+    assert work_queue(spark, queue, done, dead).report == {"done": 5, "dead": 0}
+    purge_queue(spark, queue, done)
+    assert work_queue(spark, queue, done, dead).report == {"done": 0, "dead": 0}
+
+
 def test_routing_doubles_nothing_across_stops(spark, odd_dir, tmp_path):
     queue = dataset_path(odd_dir, "queue_messages")
     result = run_despite_stops(lambda: route_queue(spark, queue, str(tmp_path), batch_bytes=1))

@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrameReader
 
 from eventmere.plans.lake.tables import compact_table, show_quarantine, store_table
@@ -53,6 +54,18 @@ def test_a_table_is_not_created_on_top_of_plain_files(spark, tmp_path):
         store_table(spark, plain, str(tmp_path / "stored"))
 
 
+def test_retried_tasks_are_stored_and_counted_once(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost after all its rows were handed on")
+
+    table = Table(spark, str(tmp_path))
+    write = table.append(spark.range(1_000).mapInArrow(fail_first_attempt, "id bigint"))
+    assert write.accepted == 1_000
+    assert bag(table.read()) == bag((n,) for n in range(1_000))
+
+
 def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for version in range(1, 20):
