@@ -5,12 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from eventmere.operators.joins import BROADCAST_LIMIT_SETTING
 from eventmere.operators.skew import TINY_INPUT_SETTING
 from eventmere.schemas import DATASETS
 from eventmere.session import build_session, default_settings
 from tests.odd_rows import odd_datasets
-from tests.support import write_rows
+from tests.support import NO_BROADCAST, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +61,5 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every lookup take the path that it takes for large tables."""
-    settings = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with default_settings(spark, settings):
+    with default_settings(spark, NO_BROADCAST):
         yield

@@ -18,10 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventmere.equivalent_sql import equivalent_sql
+from eventmere.operators.joins import BROADCAST_LIMIT_SETTING
 from eventmere.results import JobResult
 from eventmere.schemas import DATASETS
 from eventmere.sources.table import Table
 
+NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _file_numbers = itertools.count()
 
 

@@ -1,31 +1,48 @@
-"""Every ready-made query against its plain SQL statement."""
+"""Every ready-made query against its plain SQL statement, on three data folders."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
 from eventmere import registry
 from eventmere.equivalent_sql import equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCAST, assert_matches_sql
 
 QUERIES = registry.queries()
-WITH_SQL = sorted(name for name, query in QUERIES.items() if equivalent_sql(query))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_generated_traffic(spark, test_data, name):
-    data_dir = str(test_data / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+class Runs(NamedTuple):
+    kind: str
+    data_dir: str
+    results: dict[str, Future]
+
 
+@pytest.fixture(scope="module", params=["traffic", "odd_rows", "no_rows"])
+def runs(request, spark, test_data, odd_dir, empty_dir) -> Iterator[Runs]:
+    """The selected queries, started side by side as they are too small to keep Spark busy.
 
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), QUERIES[name], odd_dir)
+    The odd rows are run without broadcasts, so that joins take the path of large tables.
+    """
+    kind, session = request.param, spark.newSession()
+    folders = {"traffic": str(test_data / "sf0.001"), "odd_rows": odd_dir, "no_rows": empty_dir}
+    if kind == "odd_rows":
+        for setting in NO_BROADCAST.items():
+            session.conf.set(*setting)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["runs"] == kind]
+    with ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(QUERIES[name], session, folders[kind]) for name in names}
+        yield Runs(kind, folders[kind], results)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_no_rows(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(rows, QUERIES[name], empty_dir)
-    else:
+def test_query(runs, name):
+    rows = runs.results[name].result()
+    if equivalent_sql(QUERIES[name]):
+        assert_matches_sql(rows, QUERIES[name], runs.data_dir)
+    elif runs.kind == "no_rows":
         assert rows.count() == 0
+    elif runs.kind == "traffic":
+        assert rows.count() > 0
