@@ -1,11 +1,11 @@
 WITH counted AS (
     SELECT
         *,
-        count(*) FILTER (event = 'purchase') OVER from_here AS purchases,
-        coalesce(sum(amount) FILTER (event = 'purchase') OVER from_here, 0) AS spent
+        (sum(if(event = 'purchase', 1, 0)) OVER from_here)::BIGINT AS purchases,
+        sum(if(event = 'purchase', coalesce(amount, 0), 0)) OVER from_here AS spent
     FROM event_log
     WHERE event IN ('login', 'purchase', 'logout') AND user_id IS NOT NULL AND ts IS NOT NULL
-    WINDOW from_here AS (PARTITION BY user_id ORDER BY ts DESC, seq DESC)
+    WINDOW from_here AS (PARTITION BY user_id ORDER BY ts DESC, seq DESC ROWS UNBOUNDED PRECEDING)
 )
 SELECT
     seq AS login_seq,

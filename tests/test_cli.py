@@ -1,4 +1,7 @@
-"""A small shop's day from log to report, through the command line."""
+"""A small shop's day from log to report, through the command line.
+
+The shop, and the deliberately broken sales line, are made up for the tests.
+"""
 
 import json
 from decimal import Decimal

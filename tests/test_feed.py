@@ -1,4 +1,7 @@
-"""Streams over the event feed give the batch answer, whatever the batches, order and stops."""
+"""Streams over the event feed give the batch answer, whatever the batches, order and stops.
+
+All events, and the deliberately broken lines among them, are made up for the tests.
+"""
 
 import random
 

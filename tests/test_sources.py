@@ -1,4 +1,7 @@
-"""Stored tables, scratch space and the readers of files, databases and brokers."""
+"""Stored tables, scratch space and the readers of files, databases and brokers.
+
+The garbled texts and the addresses of databases and brokers are made up for the tests.
+"""
 
 import random
 from decimal import Decimal

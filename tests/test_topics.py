@@ -1,4 +1,7 @@
-"""Publishing, consuming and trimming topics, in small batches and across stops."""
+"""Publishing, consuming and trimming topics, in small batches and across stops.
+
+All events, and the deliberately broken lines among them, are made up for the tests.
+"""
 
 import json
 from itertools import groupby
