@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmere.functions.delimited import DELIMITERS
-from eventmere.sources.locations import stream_source
+from eventmere.sources.locations import data_paths
 
 
 def read_inferred_csv(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
@@ -12,9 +12,9 @@ def read_inferred_csv(spark: SparkSession, location: str, multi_line: bool = Fal
     The delimiter is the one that the header uses most. ``multi_line`` allows quoted line breaks,
     at the price that a file can no longer be split between tasks.
     """
-    source = stream_source(spark, location)
-    first_line = spark.read.text(source).first()
+    paths = data_paths(spark, location)
+    first_line = spark.read.text(paths).first()
     delimiter = max(DELIMITERS, key=(first_line.value if first_line else "").count)
     return spark.read.csv(
-        source, sep=delimiter, header=True, inferSchema=True, escape='"', multiLine=multi_line
+        paths, sep=delimiter, header=True, inferSchema=True, escape='"', multiLine=multi_line
     )

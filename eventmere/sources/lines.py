@@ -33,9 +33,9 @@ def scan_lines(spark: SparkSession, location: str, dataset: str = "event_lines")
     """The lines in place, for work that ignores their order. Text files give no ``line_id``."""
     if not holds_text(spark, location):
         return use_all_cores(locations.read_dataset(spark, location, dataset))
-    source = locations.stream_source(spark, location, dataset)
+    paths = locations.data_paths(spark, location, dataset)
     options = {**READ_OPTIONS["text"], "recursiveFileLookup": "true"}
-    return _with_origin(spark.read.load(source, "text", _TEXT, **options))
+    return _with_origin(spark.read.load(paths, "text", _TEXT, **options))
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def read_dataset(spark: SparkSession, location: str, dataset: str | None = None)
     elif (table := open_table(spark, location)).exists:
         rows = table.read()
     else:
-        require_plain_files(spark, location, dataset)
+        _require_plain_files(spark, location, dataset)
         return spark.read.load(location, "parquet", schema)
     return rows.to(schema) if schema else rows
 
@@ -62,6 +62,15 @@ def open_table(spark: SparkSession, location: str) -> Table:
     return KeyedTable(spark, location, table.notes["key"]) if "key" in table.notes else table
 
 
+def data_paths(spark: SparkSession, location: str, dataset: str | None = None) -> list[str]:
+    """Where the files of ``location`` are: a stored table's current folders, or itself."""
+    table = Table(spark, location)
+    if table.exists:
+        return table.folders()
+    _require_plain_files(spark, location, dataset)
+    return [location]
+
+
 def stream_source(spark: SparkSession, location: str, dataset: str | None = None) -> str:
     """What a stream must watch to read ``location``.
 
@@ -74,7 +83,7 @@ def stream_source(spark: SparkSession, location: str, dataset: str | None = None
     if table.exists:
         writes = ",".join(sorted({part.write_id for part in table.parts}))
         return f"{table.location}/data/write_id={{{writes}}}/row_verdict={ACCEPTED}"
-    require_plain_files(spark, location, dataset)
+    _require_plain_files(spark, location, dataset)
     if files.is_file(spark, location):
         folder, _, name = files.qualified(spark, location).rpartition("/")
         return f"{folder}/{{{name}}}"
@@ -106,14 +115,12 @@ def stream_dataset(
 
 def fingerprint(spark: SparkSession, location: str) -> str:
     """A value that changes when a file at ``location`` does. It reads the listing, not the data."""
-    listing = spark.read.load(
-        stream_source(spark, location), "binaryFile", recursiveFileLookup=True
-    )
+    listing = spark.read.load(data_paths(spark, location), "binaryFile", recursiveFileLookup=True)
     combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return str(listing.agg(combined).first()[0])
 
 
-def require_plain_files(spark: SparkSession, location: str, dataset: str | None) -> None:
+def _require_plain_files(spark: SparkSession, location: str, dataset: str | None) -> None:
     """Refuse a location that is missing, or holds only the remains of an uncommitted write."""
     what = f"{dataset} dataset" if dataset else "dataset"
     files.require(spark, location, what)
