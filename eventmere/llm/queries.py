@@ -6,15 +6,28 @@ from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventmere.llm.corpus import load_table
+from eventmere.llm.class_model import fit_class_model, score_texts
+from eventmere.llm.corpus import in_fold, load_table
+from eventmere.llm.decontamination import flag_contaminated
+from eventmere.llm.fingerprints import as_hex
+from eventmere.llm.language import fit_text_model, identify_pages
 from eventmere.llm.main_text import extract_main_text
+from eventmere.llm.near_duplicates import group_near_duplicates
 from eventmere.llm.packing import pack_documents
 from eventmere.llm.token_store import read_tokens, write_tokens
 from eventmere.llm.tokenizing import word_vocabulary
+from eventmere.llm.toxicity import fit_toxicity, score_toxicity
 from eventmere.sources.scratch import new_folder
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and its longest one."""
+    documents = load_table(spark, data_dir, "documents")
+    return flag_contaminated(documents, load_table(spark, data_dir, "benchmark"))
+
+
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, batch and slot of every sequence of every document."""
     return pack_documents(load_table(spark, data_dir, "documents"), word_vocabulary())
@@ -36,6 +49,42 @@ def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tokens(spark, store).mapInArrow(checksums, schema)
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, with the text model learnt from the documents."""
+    model = fit_text_model(load_table(spark, data_dir, "documents"))
+    return identify_pages(load_table(spark, data_dir, "pages"), model)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and toxic spans. The labels of a quarter are held out."""
+    documents, held_out = load_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = fit_toxicity(documents, load_table(spark, data_dir, "labels").where(~held_out))
+    scores = score_toxicity(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and the least id among its near duplicates."""
+    groups = group_near_duplicates(load_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", as_hex("fingerprint"))
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     return extract_main_text(load_table(spark, data_dir, "pages"))
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability and perplexity. A fifth is held out of training."""
+    documents, held_out = load_table(spark, data_dir, "documents"), in_fold(1, 5)
+    model = fit_class_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
