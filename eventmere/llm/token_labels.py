@@ -11,7 +11,8 @@ from eventmere.sources.scratch import Scratch
 
 SNIPPET_WORDS = 16
 
-_STANDARD_ERRORS = 2.0
+_STANDARD_ERRORS = 3.0
+_TIMES_AS_COMMON = 3.5
 
 
 def label_tokens(sample: DataFrame, scratch: Scratch) -> DataFrame:
@@ -37,7 +38,7 @@ def label_tokens(sample: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def telling_words(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``word`` with a stem that surely stands mostly in the ``words`` of ``toxic`` texts.
+    """Each ``word`` with a stem that is surely far commoner in the ``words`` of ``toxic`` texts.
 
     Uses are counted once per distinct pair of neighbours, so copies and repeated lines prove
     nothing. A word takes its surest stem. A stem is then judged again on the words that took it,
@@ -52,19 +53,20 @@ def telling_words(texts: DataFrame, scratch: Scratch) -> DataFrame:
         .groupBy("word")
         .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("uses")),
         toxic=F.sum("toxic"),
-        uses=F.sum("uses"),
+        clean=F.sum(F.col("uses") - F.col("toxic")),
     )
     counts = scratch.keep(counts)
-    halfway = (1 + totals.get["toxic"] / max(totals.get["uses"], 1)) / 2
+    weighted = _TIMES_AS_COMMON * totals.get["toxic"]
+    telling_share = weighted / max(weighted + totals.get["clean"], 1)
     stems = F.array(*(F.left(F.concat("word", F.lit(" ")), F.lit(n)) for n in STEM_LENGTHS))
     return (
         counts.withColumn("stem", F.explode(F.array_distinct(stems)))
         .withColumn("share", _least_toxic_share())
-        .where(F.col("share") > halfway)
+        .where(F.col("share") > telling_share)
         .groupBy("word", "toxic", "uses")
         .agg(F.max_by("stem", F.struct("share", "stem")).alias("stem"))
         .withColumn("share", _least_toxic_share())
-        .where(F.col("share") > halfway)
+        .where(F.col("share") > telling_share)
         .select("word")
     )
 
