@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import os
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -40,22 +41,30 @@ def qualified(spark: SparkSession, location: str) -> str:
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The URIs that a glob pattern matches, in name order."""
     system, path = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+    return _uris(spark, system.globStatus(path))
 
 
-def first_data_file(spark: SparkSession, location: str) -> str | None:
-    """The name of one file at or below ``location`` that Spark's readers would not skip."""
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The URIs directly below a folder, in name order."""
+    system, path = resolve(spark, folder)
+    return _uris(spark, system.listStatus(path))
+
+
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file another name."""
     system, path = resolve(spark, location)
-    for status in system.globStatus(path) or ():
-        if status.isFile():
-            return status.getPath().getName()
-        children = system.listStatusIterator(status.getPath())
-        while children.hasNext():
-            child = children.next().getPath()
-            if not child.getName().startswith(("_", ".")):
-                if name := first_data_file(spark, child.toString()):
-                    return name
-    return None
+    if not system.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {location}")
+
+
+def starts_with(spark: SparkSession, location: str, magic: bytes) -> bool:
+    """Whether a file's first bytes are ``magic``."""
+    system, path = resolve(spark, location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readNBytes(len(magic))) == magic
+    finally:
+        stream.close()
 
 
 def create_folder(spark: SparkSession, location: str) -> None:
@@ -75,7 +84,11 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small file that appears whole or not at all; it must not exist yet."""
+    """Create a small file that appears whole or not at all; it must not exist yet.
+
+    Of two racing calls only one succeeds: on a local disk by a hard link, and on HDFS by a rename,
+    neither of which replaces a file. S3 has no atomic rename, and can't promise this.
+    """
     system, path = resolve(spark, location)
     _, draft = resolve(spark, f"{location}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
@@ -83,5 +96,19 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(location)
+    try:
+        if system.getUri().getScheme() == "file":
+            os.link(*(system.makeQualified(end).toUri().getPath() for end in (draft, path)))
+        elif system.exists(path) or not system.rename(draft, path):
+            raise FileExistsError(location)
+    finally:
+        system.delete(draft, False)
+
+
+def _uris(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """Fetched as one text, since a call into the JVM for each file would be slow."""
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(joined.split("\0"))

@@ -1,20 +1,79 @@
 """Read CSV files of unknown shape."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventmere.functions.delimited import DELIMITERS
+from eventmere.sources.catalog import quoted
+from eventmere.sources.lines import holds_text
 from eventmere.sources.locations import data_paths
 
+_QUOTED_TEXT = re.compile(r'"[^"]*(?:"|\Z)')
+_GLOB_CHARACTER = r"[\\{}\[\]*?]"
+_DATE = r"\A\d{4}-\d\d-\d\d"
+_TIME = rf"{_DATE}[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+
 
-def read_inferred_csv(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
-    """Read files that share a header, detecting the delimiter, column names and types.
+def read_inferred_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Read CSV files, detecting the delimiter and header of each, and the types over all rows.
 
-    The delimiter is the one that the header uses most. ``multi_line`` allows quoted line breaks,
-    at the price that a file can no longer be split between tasks.
+    Files of one layout are read together, and the layouts are united by column name. A file's
+    delimiter is the one that its header uses most outside quotes. Only a file with a quoted line
+    break is read by a single task.
     """
-    paths = data_paths(spark, location)
-    first_line = spark.read.text(paths).first()
-    delimiter = max(DELIMITERS, key=(first_line.value if first_line else "").count)
-    return spark.read.csv(
-        paths, sep=delimiter, header=True, inferSchema=True, escape='"', multiLine=multi_line
+    if not holds_text(spark, location):
+        raise ValueError(f"{location} holds Parquet, not CSV")
+    layouts = [
+        spark.read.csv(paths, sep=_delimiter(header), header=True, escape='"', multiLine=multi_line)
+        for (header, multi_line), paths in _files_by_layout(spark, location).items()
+    ]
+    if not layouts:
+        raise ValueError(f"{location} holds no CSV header")
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layouts)
+    readings = {name: _readings(F.col(quoted(name))) for name in rows.columns}
+    counts = rows.select(*(F.array(*map(F.count, each)) for each in readings.values())).first()
+    # A type fits if it reads as many values as there are. A column without any stays text.
+    chosen = [read.index(read[-1]) if read[-1] else -1 for read in counts]
+    return rows.select(*(readings[name][at].alias(name) for name, at in zip(readings, chosen)))
+
+
+def _files_by_layout(spark: SparkSession, location: str) -> dict[tuple[str, bool], list[str]]:
+    """The files for each header line, apart by whether a line of theirs leaves a quote open."""
+    line = F.col("value")
+    lines = spark.read.text(data_paths(spark, location), recursiveFileLookup=True).select(
+        line,
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    )
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    per_file = (
+        lines.where(line != "")
+        .groupBy("file_path")
+        .agg(F.min_by(line, "place"), F.bool_or(F.regexp_count(line, F.lit('"')) % 2 == 1))
+        .withColumn("file_path", F.regexp_replace(path, _GLOB_CHARACTER, r"\\$0"))
     )
+    layouts = defaultdict(list)
+    for file_path, *layout in sorted(per_file.collect()):  # one row per file, like Spark's listing
+        layouts[tuple(layout)].append(file_path)
+    return layouts
+
+
+def _delimiter(header: str) -> str:
+    return max(DELIMITERS, key=_QUOTED_TEXT.sub("", header).count)
+
+
+def _readings(text: Column) -> list[Column]:
+    """The text as each type that it may have, narrowest first. A time without a zone is UTC."""
+    zoned = F.regexp_replace(text, rf"{_TIME}\z", "$0Z")
+    return [
+        F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("bigint")),
+        F.when(text.rlike(r"\A[+-]?[\d.]+(?:[eE][+-]?\d+)?\z"), text.try_cast("double")),
+        F.when(F.lower(text).isin("true", "false"), text.try_cast("boolean")),
+        F.when(text.rlike(rf"{_DATE}\z"), text.try_cast("date")),
+        F.when(text.rlike(_TIME), zoned.try_cast("timestamp")),
+        text,
+    ]

@@ -1,8 +1,11 @@
-"""Topics on a Kafka broker, named as ``kafka://<servers>/<topic>[,<topic>…]``.
+"""Topics on a Kafka broker, named as ``kafka://<servers>/<topic>[,<topic>…][?start=<position>]``.
 
-This needs Spark's Kafka connector on the class path.
+The position is a time in ISO 8601, or offsets for all partitions like ``{"web": {"0": 120}}``.
+The broker then sends nothing earlier. This needs Spark's Kafka connector on the class path.
 """
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +21,21 @@ def is_kafka(location: str) -> bool:
 
 
 def connection_options(location: str) -> dict[str, str]:
-    """The connector's options for reading all that the topics retain."""
-    servers, _, topics = location.removeprefix(_SCHEME).partition("/")
+    """The connector's options for reading all that the topics retain from the start position on."""
+    address, _, start = location.removeprefix(_SCHEME).partition("?start=")
+    servers, _, topics = address.partition("/")
     if not servers or not topics:
         raise ValueError("A broker location has the form kafka://<servers>/<topics>")
-    return {"kafka.bootstrap.servers": servers, "subscribe": topics, "startingOffsets": "earliest"}
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topics}
+    if not start or start.startswith("{"):
+        return {**options, "startingOffsets": start or "earliest"}
+    moment = datetime.fromisoformat(start)
+    millis = round(moment.replace(tzinfo=moment.tzinfo or timezone.utc).timestamp() * 1000)
+    return {
+        **options,
+        "startingTimestamp": str(millis),
+        "startingOffsetsByTimestampStrategy": "latest",
+    }
 
 
 def as_records(messages: DataFrame) -> DataFrame:

@@ -10,23 +10,23 @@ from eventmere.operators.joins import lookup
 from eventmere.operators.timeline import Timeline, total_before
 from eventmere.schemas import DATASETS
 from eventmere.session import use_all_cores
-from eventmere.sources import files, locations
+from eventmere.sources import locations
 from eventmere.sources.formats import READ_OPTIONS
+from eventmere.sources.plain_files import plain_format
 from eventmere.sources.scratch import Scratch
 from eventmere.sources.table import Table
 
 LINE_POSITION = ("line_id", "file_name", "line_text")
 
 _TEXT = "line_text string"
-_SPLIT = ["file_name", "split_start"]
+_SPLIT = ["file_name", "split_start", "split_length"]
+_LEAST_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def holds_text(spark: SparkSession, location: str) -> bool:
     """Whether the files at ``location`` are lines of text rather than Parquet."""
     table = Table(spark, location)
-    if table.exists:
-        return table.format != "parquet"
-    return not (files.first_data_file(spark, location) or "").endswith(".parquet")
+    return (table.format if table.exists else plain_format(spark, location)) != "parquet"
 
 
 def scan_lines(spark: SparkSession, location: str, dataset: str = "event_lines") -> DataFrame:
@@ -61,25 +61,30 @@ def number_lines(lines: DataFrame, scratch: Scratch, after: int = 0) -> DataFram
     """Number lines of text files from ``after`` + 1, by file name and then position.
 
     A task reads a split of a file from top to bottom, so a line's number is its place in the split
-    plus the lines of all earlier splits. Only one row per split is shuffled. Places are stored
-    first because they depend on how Spark packs splits into tasks.
+    plus the lines of all earlier splits. A first pass only counts each split's lines; no text is
+    stored. Both passes must cut the files alike, so the one setting by which that follows the size
+    of the cluster is fixed for the session. Should they still differ, the job fails.
     """
-    placed = scratch.keep(lines.withColumn("place", F.monotonically_increasing_id()))
-    splits = placed.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.min("place").alias("first"))
+    spark, place = lines.sparkSession, F.col("place")
+    if spark.conf.get(_LEAST_TASKS_SETTING, None) is None:
+        spark.conf.set(_LEAST_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    splits = placed.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.min(place).alias("first"))
     counted = Timeline.of(scratch.keep(splits), [], _SPLIT).annotate(
         earlier=total_before(F.col("size"))
     )
-    shift = F.col("earlier") - F.col("first") + after + 1
-    shifts = scratch.keep(counted.rows.select(*_SPLIT, shift.alias("shift")))
-    return lookup(placed, shifts, _SPLIT, spread_by="place").select(
-        (F.col("place") + F.col("shift")).alias("line_id"), "file_name", "landed_at", "line_text"
-    )
+    within = place - F.col("first")
+    line_id = F.when(within.between(0, F.col("size") - 1), F.col("earlier") + within + after + 1)
+    checked = line_id.otherwise(F.raise_error("The log was split differently while it was read"))
+    numbered = lookup(placed, scratch.keep(counted.rows), _SPLIT, spread_by="place", how="left")
+    return numbered.select(checked.alias("line_id"), "file_name", "landed_at", "line_text")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_length"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         "line_text",
     )

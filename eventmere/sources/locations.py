@@ -56,6 +56,11 @@ def read_dataset(spark: SparkSession, location: str, dataset: str | None = None)
     return rows.to(schema) if schema else rows
 
 
+def is_path(location: str) -> bool:
+    """Whether ``location`` names files, rather than a catalog, a database or a broker."""
+    return not (location.startswith(_CATALOG) or jdbc.is_jdbc(location) or kafka.is_kafka(location))
+
+
 def open_table(spark: SparkSession, location: str) -> Table:
     """Open a stored table as the kind that it was written as."""
     table = Table(spark, location)

@@ -1,11 +1,12 @@
-"""Read a sales export: a CSV whose header is followed by one ``country,total_amount`` per line."""
+"""Read a sales export: a CSV whose header is followed by ``country,total_amount`` records."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmere.functions import delimited
-from eventmere.sources.lines import number_lines, scan_lines
-from eventmere.sources.scratch import Scratch
+from eventmere.operators.timeline import Timeline, count_before
+from eventmere.sources.lines import holds_text
+from eventmere.sources.locations import data_paths, read_dataset
 
 BROKEN_QUOTING = "broken_quoting"
 WRONG_FIELD_COUNT = "wrong_field_count"
@@ -14,20 +15,24 @@ REASONS = (BROKEN_QUOTING, WRONG_FIELD_COUNT, AMOUNT_NOT_DECIMAL)
 
 
 def read_sales_csv(spark: SparkSession, location: str) -> DataFrame:
-    """The lines after each header, with ``country``, ``total_amount`` and a ``reason`` if rejected.
+    """The records after each header: ``country``, ``total_amount`` and a ``reason`` if rejected.
 
     ``location`` holds CSV files, or a Parquet table of one file's ``line_no`` and ``line_text``.
+    Files are numbered by record, so a quoted line break stays inside its ``line_text``.
     """
-    lines = scan_lines(spark, location, "country_sales_csv")
-    if "line_no" in lines.columns:
-        headers = lines.agg(F.min("line_no").alias("line_no"))
+    comma = F.lit(",")
+    if holds_text(spark, location):
+        paths = data_paths(spark, location)
+        texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+        split = F.posexplode(delimited.split_records(F.col("value"), comma))
+        placed = texts.select("_metadata.file_path", split.alias("place", "line_text"))
+        numbered = Timeline.of(placed, [], ["file_path", "place"]).annotate(line_no=count_before())
+        lines = numbered.rows.where(F.col("place") > 0).withColumn("line_no", F.col("line_no") + 1)
     else:
-        lines = number_lines(lines, Scratch(spark)).withColumnRenamed("line_id", "line_no")
-        headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    record = F.regexp_replace("line_text", r"\r\z", "")
-    records = lines.join(headers, "line_no", "left_anti").select(
-        "line_no", "line_text", delimited.split_fields(record, F.lit(",")).alias("fields")
-    )
+        lines = read_dataset(spark, location, "country_sales_csv")
+        lines = lines.join(lines.agg(F.min("line_no").alias("line_no")), "line_no", "left_anti")
+    fields = delimited.split_fields(F.regexp_replace("line_text", r"\r\z", ""), comma)
+    records = lines.select("line_no", "line_text", fields.alias("fields"))
     return with_sale(records, width=F.lit(2), country_at=F.lit(0), amount_at=F.lit(1))
 
 

@@ -9,7 +9,8 @@ to a new folder, and counts only once a small numbered commit file lists it::
 
 Readers therefore see the old version or the new one, and rejected rows are stored by the same
 pass and the same commit as accepted ones. Nothing is ever deleted: ``obsolete_folders`` names
-what a lifecycle rule may reclaim. The commit files must stay.
+what a lifecycle rule may reclaim. The commit files must stay. A commit holds only its own changes;
+now and then one also holds the whole state, so that opening a table reads few of them.
 """
 
 import json
@@ -18,7 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +48,11 @@ class Part(NamedTuple):
     verdict: str
     partition: str
 
+    @property
+    def version(self) -> int:
+        """The version of the table for which the folder was written."""
+        return int(self.write_id.partition("-")[0])
+
     @property
     def value(self) -> str | None:
         """The value of the last partition column, as text."""
@@ -85,9 +91,13 @@ class Table:
         self.notes: dict[str, Any] = {}
         self.rewritten_at = 0
         self._schemas: dict[str, Any] = {}
+        self._snapshot_at = 0
         self.version = self._latest_version()
         if self.version:
-            self._adopt(self._read_commit(self.version))
+            latest = self._read_commit(self.version)
+            for version in range(latest["snapshot_at"], self.version):
+                self._apply(self._read_commit(version))
+            self._apply(latest)
 
     @property
     def exists(self) -> bool:
@@ -112,6 +122,14 @@ class Table:
         """The stored rows plus the struct ``_origin``: their write, file name and file size."""
         return self._scan(self.folders(parts), self._schema(ACCEPTED, schema), with_origin=True)
 
+    def origin_part(self) -> Column:
+        """For the rows of ``read_with_origin``, their ``Part`` as a struct."""
+        levels = [
+            F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+            for name in self.partition_by
+        ]
+        return F.struct("_origin.write_id", F.lit(ACCEPTED), F.concat_ws("/", *levels))
+
     def read_staged(self, write: Write) -> DataFrame:
         """``read_with_origin`` for a write that isn't committed yet, so that it can be checked."""
         schema = StructType.fromJson(write.schemas[ACCEPTED])
@@ -162,11 +180,12 @@ class Table:
         columns: Sequence[str] | None = None,
         quarantine: Sequence[str] = (),
         order_by: Sequence[str] = (),
+        suffix: str | None = None,
     ) -> Write:
         """Write the ``columns`` of ``rows`` to a new folder, which readers don't see yet.
 
         With ``quarantine``, rows whose ``reason`` isn't null are set aside with those columns.
-        ``order_by`` sorts the rows within each file.
+        ``order_by`` sorts the rows within each file. ``suffix`` replaces the files' usual ending.
         """
         self._refuse_plain_files()
         accepted = list(dict.fromkeys([*(columns or rows.columns), *self.partition_by]))
@@ -199,7 +218,11 @@ class Table:
         with default_settings(rows.sparkSession, WRITE_SETTINGS):
             writer = rows.select(stored).write.options(**WRITE_OPTIONS[self.format])
             writer.save(folder, self.format, partitionBy=levels)
-        return Write(self._written_parts(write_id), schemas, **counts.get)
+        parts = self._written_parts(write_id)
+        for written in self.folders(parts) if suffix else ():
+            for path in files.matches(self.spark, f"{written}/part-*"):
+                files.rename(self.spark, path, path.rpartition(".")[0] + suffix)
+        return Write(parts, schemas, **counts.get)
 
     def commit(
         self,
@@ -211,44 +234,54 @@ class Table:
 
         Notes are how jobs remember what a table already holds, such as the last batch.
         """
-        retired = set(retire)
-        parts = [part for part in self.parts if part not in retired]
-        rewritten_at = self.version + 1 if len(parts) < len(self.parts) else self.rewritten_at
-        parts += write.parts if write else ()
-        state = {
+        version, retired = self.version + 1, set(retire).intersection(self.parts)
+        change = {
             "format": self.format,
             "partition_by": self.partition_by,
-            "schemas": {**self._schemas, **(write.schemas if write else {})},
-            "notes": {**self.notes, **(notes or {})},
-            "rewritten_at": rewritten_at,
-            "parts": parts,
+            "schemas": write.schemas if write else {},
+            "notes": notes or {},
+            "added": write.parts if write else (),
+            "retired": sorted(retired),
+            "rewritten_at": version if retired else self.rewritten_at,
+            "rewritten_before": self.rewritten_at,
+            "snapshot_at": self._snapshot_at,
         }
+        # Spacing snapshots by the root of their size balances what is written against what is read.
+        if (version - self._snapshot_at) ** 2 >= len(self.parts) + len(self.notes):
+            earlier = {"parts": self.parts, "notes": self.notes, "schemas": self._schemas}
+            change.update(snapshot_at=version, earlier=earlier)
         try:
-            files.create_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
+            files.create_text(self.spark, self._commit_file(version), json.dumps(change))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.location} changed since it was opened") from error
-        self.version += 1
-        self._adopt(state)
+        self.version = version
+        self._apply(change)
 
     def obsolete_folders(self) -> list[str]:
         """The folders of earlier versions that the current one no longer needs."""
-        earlier = {
-            Part(*part)
-            for version in range(1, self.version)
-            for part in self._read_commit(version)["parts"]
-        }
-        return sorted(self._folder(part) for part in earlier.difference(self.parts))
+        retired, version = [], self.rewritten_at
+        while version:
+            change = self._read_commit(version)
+            retired += change["retired"]
+            version = change["rewritten_before"]
+        return sorted(self._folder(Part(*part)) for part in retired)
 
     def _refuse_plain_files(self) -> None:
         """A new table would hide data files that already lie at its location."""
         if not self.exists and files.matches(self.spark, f"{self.location}/{_PLAIN_DATA}"):
             raise ValueError(f"{self.location} holds plain files; copy them with store_table first")
 
-    def _adopt(self, state: Mapping[str, Any]) -> None:
-        self.format, self.partition_by = state["format"], state["partition_by"]
-        self.parts = [Part(*part) for part in state["parts"]]
-        self.notes, self._schemas = state["notes"], state["schemas"]
-        self.rewritten_at = state["rewritten_at"]
+    def _apply(self, change: Mapping[str, Any]) -> None:
+        if earlier := change.get("earlier"):
+            self.parts = [Part(*part) for part in earlier["parts"]]
+            self.notes, self._schemas = earlier["notes"], earlier["schemas"]
+        retired = {Part(*part) for part in change["retired"]}
+        self.parts = [part for part in self.parts if part not in retired]
+        self.parts += (Part(*part) for part in change["added"])
+        self.notes = {**self.notes, **change["notes"]}
+        self._schemas = {**self._schemas, **change["schemas"]}
+        self.format, self.partition_by = change["format"], change["partition_by"]
+        self.rewritten_at, self._snapshot_at = change["rewritten_at"], change["snapshot_at"]
 
     def _schema(self, verdict: str, fallback: str | None) -> StructType:
         if verdict in self._schemas:
@@ -284,7 +317,11 @@ class Table:
         return f"{self.location}/_commits/{version:08d}.json"
 
     def _read_commit(self, version: int) -> dict[str, Any]:
-        return json.loads(files.read_text(self.spark, self._commit_file(version)))
+        change = json.loads(files.read_text(self.spark, self._commit_file(version)))
+        if "parts" in change:  # the first release wrote the whole state into every commit
+            whole = {"earlier": change, "snapshot_at": version, "rewritten_before": 0}
+            return {**change, **whole, "added": [], "retired": []}
+        return change
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so probing finds the last one without listing them all."""

@@ -4,6 +4,7 @@ The garbled texts and the addresses of databases and brokers are made up for the
 """
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -17,10 +18,10 @@ from eventmere.session import default_settings
 from eventmere.sources import jdbc, kafka
 from eventmere.sources.inferred_csv import read_inferred_csv
 from eventmere.sources.keyed_table import KeyedTable
-from eventmere.sources.lines import read_lines
+from eventmere.sources.lines import read_lines, scan_lines
 from eventmere.sources.locations import read_dataset
 from eventmere.sources.scratch import Scratch, shared_folder
-from eventmere.sources.table import ConcurrentCommitError, Table
+from eventmere.sources.table import ConcurrentCommitError, Part, Table, Write
 from tests.support import at, bag, data_files, frame, tuples, write_files, write_rows
 
 
@@ -84,6 +85,27 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     assert read_dataset(spark, str(tmp_path)).count() == 1
 
 
+def test_only_one_of_racing_commits_wins(spark, tmp_path):
+    for race in range(40):
+        writers = [Table(spark, str(tmp_path)) for _ in range(3)]
+        with ThreadPoolExecutor(3) as pool:
+            tries = [pool.submit(w.commit, notes={str(race): n}) for n, w in enumerate(writers)]
+        (winner,) = (number for number, tried in enumerate(tries) if not tried.exception())
+        assert Table(spark, str(tmp_path)).notes[str(race)] == winner
+
+
+def test_few_commits_list_every_folder(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    parts = [Part(f"{number:08d}-x", "accepted", "") for number in range(200)]
+    for number, part in enumerate(parts):
+        table.commit(Write((part,), {}, 0, 0), retire=parts[:3] if number == 150 else ())
+    reopened = Table(spark, str(tmp_path))
+    assert (reopened.parts, reopened.obsolete_folders()) == (parts[3:], table.folders(parts[:3]))
+    commits = [path.read_text() for path in (tmp_path / "_commits").iterdir()]
+    assert len(commits) == 200
+    assert sum(parts[5].write_id in commit for commit in commits) < 30
+
+
 def test_quarantine_is_kept_apart_and_survives_compaction(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition_by=["day"])
     rows = frame(
@@ -149,6 +171,44 @@ def test_text_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_pat
     with default_settings(spark, small_splits), Scratch(spark) as scratch:
         numbered = read_lines(spark, folder, scratch).select("line_id", "line_text")
         assert sorted(tuples(numbered)) == list(enumerate(lines, 1))
+        stored = [path for path in numbered.inputFiles() if path.endswith(".parquet")]
+        assert "line_text" not in spark.read.parquet(*stored).columns
+
+
+def test_every_file_of_a_log_is_read_as_what_it_is_or_named_in_an_error(spark, tmp_path):
+    table = Path(write_rows(tmp_path / "table", "event_lines", [(7, "a", at(), "{}")]))
+    log = write_files(tmp_path / "log", {"000000_0": next(table.iterdir()).read_bytes()})
+    assert tuples(scan_lines(spark, log).select("line_id", "line_text")) == [(7, "{}")]
+    write_files(tmp_path / "log", {"later/000001_0": "{}"})
+    with pytest.raises(ValueError, match="mixes Parquet and text"):
+        scan_lines(spark, log)
+
+    raw = write_files(tmp_path / "raw", {"events": "{}", "_SUCCESS": ""})
+    assert scan_lines(spark, raw).count() == 1
+    write_files(tmp_path / "raw", {"day/_more.jsonl": "{}"})
+    with pytest.raises(ValueError, match="day/_more.jsonl"):
+        scan_lines(spark, raw)
+
+
+def test_csv_files_of_different_layouts_are_united_by_name(spark, tmp_path):
+    files = {
+        "plain.csv": "country,total_amount\nAR,1200\n",
+        "swapped [1]+%.csv": "\ufefftotal_amount,country\r\n850.5,UY\r\n",
+        "semicolons.csv": "country;total_amount\nCL;7\n",
+        "deep/quoted.csv": '"a,b,c";country;day\n1;PE;2025-03-03\n',
+        "breaks.csv": 'country,total_amount\n"A\nR",\n',
+        "empty.csv": "",
+    }
+    rows = read_inferred_csv(spark, write_files(tmp_path, files))
+    assert bag(rows.select("country", "total_amount", "`a,b,c`", "day")) == bag(
+        [
+            ("AR", 1200.0, None, None),
+            ("UY", 850.5, None, None),
+            ("CL", 7.0, None, None),
+            ("PE", None, 1, at().date()),
+            ("A\nR", None, None, None),
+        ]
+    )
 
 
 def test_csv_delimiter_names_and_types_are_inferred(spark, tmp_path):
@@ -192,6 +252,14 @@ def test_broker_rows_get_the_columns_of_a_stored_topic(spark):
     )
 
 
+def test_a_broker_location_can_name_where_to_start():
+    assert kafka.connection_options("kafka://a/web")["startingOffsets"] == "earliest"
+    offsets = '{"web": {"0": 120}}'
+    assert kafka.connection_options(f"kafka://a/web?start={offsets}")["startingOffsets"] == offsets
+    by_time = kafka.connection_options("kafka://a/web?start=1970-01-01T00:00:02")
+    assert (by_time["subscribe"], by_time["startingTimestamp"]) == ("web", "2000")
+
+
 def test_records_go_to_a_broker_in_offset_order(spark):
     offsets = random.Random(1).sample(range(60), 60)
     records = [("web", offset % 3, offset, None, bytes([offset])) for offset in offsets]
