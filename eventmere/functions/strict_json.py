@@ -41,6 +41,11 @@ def parse_sealed(payload: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), utf8_text(payload), F.lit(f",{_SEAL}]")))
 
 
+def member(sealed: Column, name: str) -> Column:
+    """One member, as a variant, of the object inside a ``parse_sealed`` result."""
+    return F.try_variant_get(sealed, f"$[0].{name}", "variant")
+
+
 def unseal(sealed: Column, as_type: str) -> Column:
     """The value inside a ``parse_sealed`` result; null if it is broken or of another shape."""
     intact = F.try_variant_get(sealed, "$[1]", "bigint") == _SEAL
@@ -105,3 +110,20 @@ def json_type(value: Column) -> Column:
         .when(kind.startswith("ARRAY"), "array")
         .when(kind.isNotNull(), "number")
     )
+
+
+def exceeds_parser_limits(payload: Column) -> Column:
+    """Whether a payload in braces is so large or deep that the parser may refuse it though valid.
+
+    Spark's parser takes 1,000 characters in a number, 50,000 in a key, 1,000 levels, and 16 MB.
+    """
+    text = utf8_text(payload)
+    bare = F.regexp_replace(text, rf'"{_STRING_BODY}"', "")
+    keys = F.regexp_extract_all(text, F.lit(rf'"({_STRING_BODY})"\s*+:|"{_STRING_BODY}"?'), 1)
+    excess = (
+        (F.octet_length(text) > 16_000_000)
+        | bare.rlike(r"(?<![\d.eE+-])[\d.eE+-]{1000}")
+        | (F.regexp_count(bare, F.lit(r"[\[{]")) >= 1000)
+        | F.exists(keys, lambda key: F.length(key) >= 50_000)
+    )
+    return (F.octet_length(payload) > 1000) & text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z") & excess

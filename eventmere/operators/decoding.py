@@ -10,6 +10,7 @@ from eventmere.functions.values import once
 from eventmere.schemas import EVENT_FIELDS
 
 NOT_AN_OBJECT = "not_one_json_object"
+BEYOND_LIMITS = "beyond_parser_limits"
 
 
 def with_json(rows: DataFrame, name: str, payload: Column, as_type: str) -> DataFrame:
@@ -24,14 +25,14 @@ def object_type(fields: Sequence[str]) -> str:
     return "struct<" + ", ".join(f"{field}: variant" for field in fields) + ">"
 
 
-def event_field(document: Column, field: str, payload: Column) -> Column:
-    """One field of a parsed event; null if it is absent, null or of the wrong JSON type."""
+def event_field(value: Column, field: str, payload: Column) -> Column:
+    """The variant ``value`` as an event's field; null if absent, null or of the wrong JSON type."""
     if field == "user_id":
-        return strict_json.as_integer(document[field])
+        return strict_json.as_integer(value)
     if field == "amount":
         spelling = strict_json.number_spelling(payload.cast("string"), field)
-        return strict_json.as_money(document[field], spelling)
-    return strict_json.as_text(document[field])
+        return strict_json.as_money(value, spelling)
+    return strict_json.as_text(value)
 
 
 def decode_events(
@@ -41,14 +42,17 @@ def decode_events(
 
     A payload is valid if it is exactly one strict UTF-8 JSON object. No row is dropped: invalid
     ones get null fields. ``ts`` stays text, since some jobs must show it as it was written.
+    The fields are plain projections, so those that a query doesn't use are never decoded.
     """
-    parsed = with_json(rows, "_document", F.col(payload), object_type(fields))
-    document = F.col("_document")
-    decoded = F.struct(
-        document.isNotNull().alias("is_valid"),
-        *(event_field(document, field, F.col(payload)).alias(field) for field in fields),
-    )
-    return parsed.select("*", F.inline(F.array(decoded))).drop("_document")
+    strict_json.allow_repeated_keys(rows.sparkSession)
+    sealed, text = F.col("_sealed"), F.col(payload)
+    is_object = strict_json.unseal(sealed, "struct<>").isNotNull()
+    parsed = rows.withColumn("_sealed", once(strict_json.parse_sealed(text)))
+    checked = parsed.withColumn("_sealed", once(F.when(is_object, sealed)))
+    typed = [
+        event_field(strict_json.member(sealed, name), name, text).alias(name) for name in fields
+    ]
+    return checked.select("*", sealed.isNotNull().alias("is_valid"), *typed).drop("_sealed")
 
 
 def valid_events(
@@ -63,7 +67,7 @@ def screen_events(
 ) -> DataFrame:
     """``decode_events`` plus the ``reason`` for quarantining each invalid payload."""
     decoded = decode_events(rows, payload, fields)
-    return decoded.withColumn("reason", F.when(~F.col("is_valid"), NOT_AN_OBJECT))
+    return decoded.withColumn("reason", F.when(~F.col("is_valid"), _why_invalid(payload)))
 
 
 def screen_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
@@ -71,5 +75,10 @@ def screen_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> Data
     blank = strict_json.is_blank(F.col("line_text"))
     invalid = ~F.col("is_valid")
     return decode_events(lines, "line_text", fields).withColumns(
-        {"is_blank": invalid & blank, "reason": F.when(invalid & ~blank, NOT_AN_OBJECT)}
+        {"is_blank": invalid & blank, "reason": F.when(invalid & ~blank, _why_invalid("line_text"))}
     )
+
+
+def _why_invalid(payload: str) -> Column:
+    oversized = strict_json.exceeds_parser_limits(F.col(payload))
+    return F.when(oversized, BEYOND_LIMITS).otherwise(NOT_AN_OBJECT)

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from eventmere.functions import strict_json, utc
 from eventmere.functions.values import once, present
 from eventmere.operators.decoding import with_json
-from eventmere.results import tally
-from eventmere.sources.lines import load_lines
+from eventmere.results import JobResult, finish, tally
+from eventmere.sources.lines import load_lines, scan_lines
 from eventmere.sources.scratch import materialize
 
-MAX_COLUMNS = 2_000
-
 _FIELDS = "map<string, variant>"
 
 
+def discover_log(spark: SparkSession, source: str) -> JobResult:
+    """List the keys and JSON types in the log at ``source``, to reveal drift."""
+    return finish("discover_log", discover_fields(scan_lines(spark, source)))
+
+
 def discover_fields(lines: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that occur together, how often, and from when to when."""
     entries = _entries(lines, strict_json.with_short_numbers(F.col("line_text")))
@@ -37,12 +40,12 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_table(lines: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def infer_table(lines: DataFrame) -> DataFrame:
     """The valid lines as a table with one column per key, the commonest first; absent is null.
 
     Types come from all lines, not a sample: ``bigint``, ``double``, ``boolean`` or ``timestamp``
     where every value fits, and otherwise ``string``, with nested values as JSON text. Keys that
-    differ only in case get a numbered suffix. A log with more than ``max_columns`` keys is refused.
+    differ only in case get a numbered suffix.
     """
     value = F.col("value")
     is_instant = utc.parse_instant(strict_json.as_text(value)).isNotNull()
@@ -55,11 +58,8 @@ def infer_table(lines: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
         .groupBy("field_name")
         .agg(F.collect_set("kind").alias("kinds"), F.sum("count").alias("lines"))
         .orderBy(F.desc("lines"), "field_name")
-        .take(max_columns + 1)
+        .collect()  # the schema of the result
     )
-    if len(keys) > max_columns:
-        raise ValueError(f"The log has more than {max_columns} keys; see discover_fields")
-
     columns, taken = [], set()
     for key in keys:
         name = _free_name(key.field_name, taken)

@@ -53,9 +53,8 @@ def extract_events(
 
     rows, report = extracted.read(), counts.get
     arrays = Table(spark, f"{target}/arrays", format="text")
-    arrays.replace(
-        as_array_lines(rows, "payload", "line_id", report["extracted_bytes"], file_bytes)
-    )
+    array_lines = as_array_lines(rows, "payload", "line_id", report["extracted_bytes"], file_bytes)
+    arrays.replace(array_lines, suffix=".json")
     return finish(
         "extract_events",
         rows,

@@ -19,7 +19,8 @@ def land_events(spark: SparkSession, source: str, raw: str) -> JobResult:
     dataset = Table(spark, f"{raw}/events", format="json")
     if dataset.exists:
         return finish("land_events", dataset.read(), already_landed=True, written=0)
-    write = dataset.replace(read_dataset(spark, source, "event_log"), columns=EVENT_FIELDS)
+    events = read_dataset(spark, source, "event_log")
+    write = dataset.replace(events, columns=EVENT_FIELDS, suffix=".jsonl")
     return finish("land_events", dataset.read(), already_landed=False, written=write.accepted)
 
 

@@ -16,15 +16,13 @@ from eventmere.sources.table import Table
 _FIELDS = ("event", "user_id", "country", "email", "ts")
 
 
-def scan_signup_arrays(
-    spark: SparkSession, source: str, target: str, suffix: str = ".json"
-) -> JobResult:
-    """Store the objects in every array file below ``source`` as the table ``target``.
+def scan_signup_arrays(spark: SparkSession, source: str, target: str) -> JobResult:
+    """Store the objects in every ``.json`` file below ``source`` as the table ``target``.
 
     The table's quarantine names the elements that aren't objects and, without an ``element_no``,
     the files that aren't exactly one JSON array. A file that was cut off yields no rows at all.
     """
-    array_files = open_files(spark, source, F.col("file_path").endswith(suffix)).contents()
+    array_files = open_files(spark, source, F.col("file_path").endswith(".json")).contents()
     rows, counts = tally(
         parse_array_files(array_files),
         unreadable_files=F.count_if(~present("element_no")),
@@ -56,7 +54,7 @@ def parse_array_files(array_files: DataFrame) -> DataFrame:
     typed = elements.where(present("index") | is_unreadable).select(
         "file_path",
         (F.col("index").cast("bigint") + 1).alias("element_no"),
-        *(event_field(document, field, F.col("element")).alias(field) for field in _FIELDS),
+        *(event_field(document[name], name, F.col("element")).alias(name) for name in _FIELDS),
         reason.alias("reason"),
     )
     return typed.withColumn("ts", utc.parse_instant(F.col("ts")))
@@ -70,5 +68,5 @@ def signup_arrays_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_array_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw log's signups as JSON arrays, and return what a reader of the files gets."""
     export = extract_events(spark, dataset_path(data_dir, "event_lines"), new_folder(spark))
-    signups = scan_signup_arrays(spark, export.report["folder"], new_folder(spark), suffix=".txt")
+    signups = scan_signup_arrays(spark, export.report["folder"], new_folder(spark))
     return signups.rows.select(*_FIELDS)

@@ -4,12 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmere.functions.values import filled, is_event, present
-from eventmere.operators.decoding import screen_lines
+from eventmere.operators.decoding import BEYOND_LIMITS, screen_lines
 from eventmere.operators.joins import lookup
+from eventmere.results import JobResult, finish, tally
 from eventmere.schemas import EVENT_FIELDS, EVENT_TYPES
-from eventmere.sources.lines import load_lines
+from eventmere.sources.lines import load_lines, read_lines
 from eventmere.sources.locations import load
-from eventmere.sources.scratch import materialize
+from eventmere.sources.scratch import Scratch, materialize
+
+
+def validate_log(spark: SparkSession, source: str) -> JobResult:
+    """Count the blank, good and bad lines of each file at ``source``, and find its first bad one.
+
+    ``oversized_lines`` are the bad lines that may only be too large or deep for the parser.
+    """
+    counted = ("line_count", "bad_lines", "oversized_lines")
+    with Scratch(spark) as scratch:
+        per_file = validate_files(read_lines(spark, source, scratch))
+        per_file, totals = tally(per_file, **{name: F.sum(name) for name in counted})
+        return finish("validate_log", materialize(per_file), **totals.get)
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
@@ -26,6 +39,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
             F.count_if("is_blank").alias("blank_lines"),
             F.count_if("is_valid").alias("event_count"),
             F.count("reason").alias("bad_lines"),
+            F.count_if(F.col("reason") == BEYOND_LIMITS).alias("oversized_lines"),
             F.count_if(F.col("is_valid") & ~present("event")).alias("untyped_events"),
             F.count_if(is_event("signup")).alias("signup_count"),
             F.min(F.when(present("reason"), F.col("line_id"))).alias("first_bad_id"),
@@ -72,7 +86,7 @@ def measure_quality(events: DataFrame) -> DataFrame:
 
 def jsonl_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and the first bad line of every raw log file."""
-    return validate_files(load_lines(spark, data_dir))
+    return validate_files(load_lines(spark, data_dir)).drop("oversized_lines")
 
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

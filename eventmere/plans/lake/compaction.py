@@ -47,7 +47,7 @@ def compact_log(
         )
         sizes = expected.collect()  # one row per day
         arranged = _one_task_per_file(lines, sizes, file_bytes)
-        write = days.stage(arranged, columns=["line_text"], order_by=["line_id"])
+        write = days.stage(arranged, columns=["line_text"], order_by=["line_id"], suffix=".jsonl")
 
     written = materialize(_measure(days, write))
     if differing := _counts(sizes) ^ _counts(written.collect()):

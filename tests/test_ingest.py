@@ -13,6 +13,7 @@ from eventmere.plans.ingest.discovery import discover_fields, infer_table
 from eventmere.plans.ingest.extract import BadLineError, extract_events
 from eventmere.plans.ingest.landing import land_events
 from eventmere.plans.ingest.signup_arrays import scan_signup_arrays
+from eventmere.plans.ingest.validation import validate_log
 from eventmere.sources.table import Table
 from tests.support import (
     Stopped,
@@ -104,8 +105,28 @@ def test_inferred_table_has_a_fitting_column_for_every_key(spark):
         {**nulls, "id": 1, "x": 1.0, "ok": True, "ts": at(), "mixed": "1", "a.b": '{"c":[1]}'},
         {**nulls, "id": 2, "x": 2.5, "mixed": "two", "ID_2": "upper"},
     ]
-    with pytest.raises(ValueError, match="more than 3 keys"):
-        infer_table(lines, max_columns=3)
+
+
+def test_a_very_wide_log_gets_all_its_columns(spark):
+    wide = {f"key{number}": number for number in range(2_000)}
+    table = infer_table(log_of(spark, json.dumps(wide), '{"event":"login"}'))
+    assert set(table.columns) == {"event", *wide}
+    assert bag(table.select("event", "key1999")) == bag([(None, 1999), ("login", None)])
+
+
+def test_real_files_are_validated_and_oversized_lines_counted_apart(spark, tmp_path):
+    oversized = [
+        '{"n":' + "1" * 1_200 + "}",
+        '{"n":' + "[" * 1_100 + "]" * 1_100 + "}",
+        '{"' + "k" * 60_000 + '":1}',
+        '{"note":"' + "x" * 21_000_000 + '"}',
+    ]
+    broken = '{"note":"' + "x" * 60_000 + '",}'
+    logs = {"a.jsonl": f'{{"event":"signup"}}\n\n{broken}\n{{}}', "b.jsonl": "\n".join(oversized)}
+    result = validate_log(spark, write_files(tmp_path, logs))
+    assert result.report == {"line_count": 8, "bad_lines": 5, "oversized_lines": 4}
+    counts = result.rows.select("event_count", "blank_lines", "oversized_lines", "first_bad_line")
+    assert bag(counts) == bag([(2, 1, 0, 3), (0, 0, 4, 1)])
 
 
 def test_csv_folder_reads_what_a_csv_writer_wrote_in_any_dialect(spark, tmp_path):

@@ -32,3 +32,8 @@ def test_scans_are_pruned_and_filtered(spark, odd_dir, capsys, name, columns, pu
     assert pushed_filter in plan
     assert "Cartesian" not in plan
     assert "NestedLoop" not in plan
+
+
+def test_counting_by_event_decodes_one_field(spark, odd_dir, capsys):
+    QUERIES["count_by_event"](spark, odd_dir).explain("formatted")
+    assert set(re.findall(r"\$\[0\]\.(\w+)", capsys.readouterr().out)) == {"event"}
