@@ -1,11 +1,11 @@
-"""Equi-joins whose left side may hold most of its rows under one key."""
+"""Equi-joins in which a side may hold most of its rows under one key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmere.operators.skew import find_heavy_keys
+from eventmere.operators.skew import HeavyKeys, find_heavy_keys
 from eventmere.sources.scratch import Scratch
 
 BROADCAST_LIMIT_SETTING = "spark.eventmere.broadcastLimitBytes"
@@ -33,14 +33,31 @@ def salted_join(
     heavy = find_heavy_keys(facts, keys)
     if heavy is None:
         return facts.join(table, list(keys), how)
-    salts = F.col("_salt")
-    salted_facts = heavy.with_slice_count(facts, "_salt").withColumn(
-        "_salt", F.pmod(F.hash(spread_by), salts)
-    )
-    salted_table = heavy.with_slice_count(table, "_salt").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    facts, table = _salt(facts, table, heavy, spread_by, "_salt")
+    return facts.join(table, [*keys, "_salt"], how).drop("_salt")
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_left: str, spread_right: str
+) -> DataFrame:
+    """An inner join that salts each side by its own heavy keys, whichever of the two has them."""
+    heavy_left, heavy_right = find_heavy_keys(left, keys), find_heavy_keys(right, keys)
+    if heavy_left:
+        left, right = _salt(left, right, heavy_left, spread_left, "_left_salt")
+    if heavy_right:
+        right, left = _salt(right, left, heavy_right, spread_right, "_right_salt")
+    salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
+def _salt(
+    spread: DataFrame, copied: DataFrame, heavy: HeavyKeys, spread_by: str, name: str
+) -> tuple[DataFrame, DataFrame]:
+    one, every = F.pmod(F.hash(spread_by), F.col(name)), F.sequence(F.lit(0), F.col(name) - 1)
+    return (
+        heavy.with_slice_count(spread, name).withColumn(name, one),
+        heavy.with_slice_count(copied, name).withColumn(name, F.explode(every)),
     )
-    return salted_facts.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
 def measure_bytes(table: DataFrame) -> int:

@@ -13,14 +13,15 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in the column ``name``.
 
-    Spark turns this shape into a limit before the shuffle, so each input task sends on at most
-    ``k`` rows of a key. It does so up to a configured ``k``; a larger one is refused.
+    The values in ``order`` ascend, nulls first. Up to a configured ``k``, Spark turns a plain
+    window into a limit before the shuffle. Beyond it, heavy keys are sliced instead.
     """
-    largest = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if not 0 < k <= largest:
-        raise ValueError(f"k must be between 1 and {largest}, not {k}")
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(name) <= k)
+    if k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(name, place).where(F.col(name) <= k)
+    ordered = Timeline.of(rows.withColumn("_order", F.struct(*order)), keys, ["_order"])
+    first = ordered.annotate(_earlier=count_before()).rows.where(F.col("_earlier") < k)
+    return first.select(*rows.columns, (F.col("_earlier") + 1).cast("int").alias(name))
 
 
 def rank_descending(rows: DataFrame, measure: str, row_id: str, name: str) -> DataFrame:

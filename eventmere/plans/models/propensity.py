@@ -6,12 +6,13 @@ from datetime import datetime
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventmere import periods
 from eventmere.functions import utc
 from eventmere.functions.values import is_event, present
+from eventmere.operators.timeline import Timeline, total_before
 from eventmere.results import JobResult, finish, tally
 from eventmere.sources.locations import dataset_path, read_dataset
 from eventmere.sources.scratch import Scratch, new_folder
@@ -29,7 +30,6 @@ FEATURES = (
 REGULARISATION = 0.001
 # Beyond these, the digits of a weight only reflect the order in which floats were added.
 WEIGHT_DECIMALS = 5
-SCORE_DECIMALS = 4
 
 
 def score_propensity(
@@ -57,9 +57,7 @@ def score_propensity(
         )
     )
     rows = scores.read()
-    quality = _areas_under_curve(
-        rows, auc=F.round("score", SCORE_DECIMALS), baseline_auc=F.col("recent_events")
-    )
+    quality = _areas_under_curve(rows, auc=F.col("score"), baseline_auc=F.col("recent_events"))
     return finish("score_propensity", rows.drop("recent_events"), **quality)
 
 
@@ -108,10 +106,7 @@ def _probability(weights: Row) -> Column:
 
 
 def _areas_under_curve(scores: DataFrame, **rankings: Column) -> dict[str, float | None]:
-    """For each ranking, the chance that it puts a buyer above a non-buyer, ties counting half.
-
-    The running sum is taken over a ranking's distinct values, which must be few.
-    """
+    """For each ranking, the chance that it puts a buyer above a non-buyer, ties counting half."""
     levels = (
         scores.select(
             "bought", *(value.cast("double").alias(name) for name, value in rankings.items())
@@ -123,9 +118,11 @@ def _areas_under_curve(scores: DataFrame, **rankings: Column) -> dict[str, float
             F.count_if(~F.col("bought")).alias("others"),
         )
     )
-    up_to_here = F.sum("others").over(Window.partitionBy("ranking").orderBy("level"))
+    ranked = Timeline.of(levels, ["ranking"], ["level"]).annotate(
+        below=total_before(F.col("others"))
+    )
     areas = (
-        levels.withColumn("wins", F.col("buyers") * (up_to_here - F.col("others") / 2))
+        ranked.rows.withColumn("wins", F.col("buyers") * (F.col("below") + F.col("others") / 2))
         .groupBy("ranking")
         .agg(F.try_divide(F.sum("wins"), F.sum("buyers") * F.sum("others")))
     )

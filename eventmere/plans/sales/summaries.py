@@ -71,11 +71,11 @@ def best_selling_items(purchases: DataFrame, signups: DataFrame, count: int = 10
         .agg(F.sum("amount").alias("amount"))
     )
     per_item = (
-        per_buyer.join(signup_countries(signups), "user_id")
+        salted_join(per_buyer, signup_countries(signups), ["user_id"], spread_by="item_id")
         .groupBy("country", "item_id")
         .agg(F.sum("amount").alias("total_amount"), F.count("*").alias("buyers"))
     )
-    best = top_k(per_item, ["country"], [F.desc("total_amount"), "item_id"], count, "item_rank")
+    best = top_k(per_item, ["country"], [-F.col("total_amount"), "item_id"], count, "item_rank")
     return best.select(
         "country", "item_rank", "item_id", F.col("total_amount").cast("double"), "buyers"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmere.functions import utc
 from eventmere.functions.values import is_event, present
-from eventmere.operators.joins import salted_join
+from eventmere.operators.joins import grid_join
 from eventmere.results import JobResult, finish
 from eventmere.schemas import MONEY
 from eventmere.sources.locations import BATCH_BYTES, dataset_path, stream_dataset
@@ -76,7 +76,7 @@ def pair_purchases(signups: DataFrame, purchases: DataFrame, within: int) -> Dat
     )
     delay = utc.micros_between("signup_ts", "ts")
     return (
-        salted_join(ends, starts, ["user_id", "slot"], spread_by="purchase_seq")
+        grid_join(ends, starts, ["user_id", "slot"], "purchase_seq", "signup_seq")
         .where((delay >= 0) & (delay < within))
         .withColumn("delay_seconds", delay / utc.SECOND)
         .select("signup_seq", "purchase_seq", "user_id", "country", "amount", "delay_seconds")

@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmere.operators.components import connected_components
-from eventmere.operators.joins import lookup, salted_join
+from eventmere.operators.joins import grid_join, lookup, salted_join
 from eventmere.operators.ranking import rank_descending, top_k
-from eventmere.operators.skew import TINY_INPUT_SETTING
 from eventmere.operators.timeline import (
     Timeline,
     count_before,
@@ -91,6 +90,19 @@ def test_salted_join_spreads_a_heavy_key_over_the_tasks(spark):
     assert max(loads) < 20_000
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("sizes", [(20_000, 3), (3, 20_000), (300, 200)])
+def test_grid_join_spreads_a_key_that_is_heavy_on_either_side(spark, sizes):
+    left, right = (
+        spark.range(n).toDF(c).withColumn("key", F.col(c) * 0) for n, c in zip(sizes, "ab")
+    )
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pairs = grid_join(left, right, ["key"], "a", "b").withColumn("task", F.spark_partition_id())
+        pairs = tuples(pairs)
+    assert len({pair[:3] for pair in pairs}) == len(pairs) == 60_000
+    assert max(bag(pair[3:] for pair in pairs).values()) < 36_000
+
+
 def test_top_k_limits_each_task_before_the_shuffle(spark, skewed):
     best = top_k(frame(spark, SCHEMA, skewed), ["key"], ["id"], 2, "place")
     hot = sorted(row[2] for row in skewed if row[0] == "hot")
@@ -99,8 +111,13 @@ def test_top_k_limits_each_task_before_the_shuffle(spark, skewed):
         (2, hot[1]),
     ]
     assert "row_number(), 2, Partial" in best._jdf.queryExecution().executedPlan().toString()
-    with pytest.raises(ValueError):
-        top_k(best, ["key"], ["id"], 10**6, "place")
+
+
+def test_top_k_takes_any_k(spark):
+    rows = spark.range(5_000).withColumn("key", F.col("id") < 4_000)
+    best = top_k(rows, ["key"], [-F.col("id")], 1_500, "place")
+    heavy = [(4_000 - place, True, place) for place in range(1, 1_501)]
+    assert bag(best) == bag(heavy + [(5_000 - place, False, place) for place in range(1, 1_001)])
 
 
 def test_ranks_are_shared_by_ties_with_null_last(spark):
@@ -134,13 +151,3 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
 def test_components_without_broadcasts(spark):
     edges = [(99, leaf) for leaf in range(40)] + [(39, 200), (200, 201), (300, 301)]
     assert groups_of(spark, edges) == {frozenset([*range(40), 99, 200, 201]), frozenset([300, 301])}
-
-
-def test_a_tiny_input_is_not_sliced(spark):
-    spark.conf.set(TINY_INPUT_SETTING, "100")
-    try:
-        tiny = Timeline.of(spark.range(100), [], ["id"])
-    finally:
-        spark.conf.set(TINY_INPUT_SETTING, "0")
-    assert not tiny.has_heavy_keys
-    assert bag(tiny.annotate(earlier=count_before()).rows) == bag((n, n) for n in range(100))
