@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping
 from pathlib import Path
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ def run_steps(
 ) -> list[str]:
     """Run the files that match ``pattern`` in name order, and return their names.
 
-    A file is a Spark SQL script: statements that each end in a semicolon and may use the named
+    A file is a Spark SQL script: statements that are parted by semicolons and may use the named
     ``parameters``. The first error stops the run.
     """
     files.require(spark, f"{folder}/{pattern}", "SQL step")
@@ -38,7 +39,7 @@ def run_steps(
     for path in files.matches(spark, f"{folder}/{pattern}"):
         step = path.rpartition("/")[2]
         try:
-            spark.sql(f"BEGIN\n{files.read_text(spark, path)}\nEND", dict(parameters))
+            _run_script(spark, files.read_text(spark, path), dict(parameters))
         except Exception as error:
             raise StepError(step) from error
         log.info("Ran the step %s", step)
@@ -91,6 +92,14 @@ def load_remote_table(spark: SparkSession, source: str, target: str) -> JobResul
     return finish("load_remote_table", loaded, rows=found)
 
 
+def _run_script(spark: SparkSession, script: str, parameters: dict[str, str]) -> None:
+    """A script is parsed whole before it runs, so one that lacks its last ``;`` can be retried."""
+    try:
+        spark.sql(f"BEGIN\n{script}\nEND", parameters)
+    except ParseException:
+        spark.sql(f"BEGIN\n{script}\n;END", parameters)
+
+
 def _control_totals(spark: SparkSession, table: str, total_amount: Column) -> DataFrame:
     return spark.table(f"events.{table}").agg(
         F.lit(table).alias("table_name"),

@@ -13,6 +13,7 @@ from eventmere.plans.database.load import (
     database_load_job,
     load_database,
     load_remote_table,
+    run_steps,
 )
 from eventmere.plans.database.upsert import merge_signups, signups_upsert
 from eventmere.sources import jdbc
@@ -39,6 +40,12 @@ def test_a_failed_step_is_named_and_a_rerun_completes_the_load(spark, odd_dir, e
     assert bag(spark.table("events.purchases")) == bag(load(spark, odd_dir, "purchases"))
 
 
+def test_a_step_needs_no_final_semicolon(spark, tmp_path):
+    (tmp_path / "1.sql").write_text("SELECT 1; SELECT ';' -- the end")
+    (tmp_path / "2.sql").write_text("SELECT 2; -- the end")
+    assert run_steps(spark, str(tmp_path), "*.sql", {}) == ["1.sql", "2.sql"]
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_a_second_changes_nothing(spark, odd_dir):
     source, target = dataset_path(odd_dir, "event_log"), working_copy(spark, odd_dir, "signups")
     with pytest.raises(Stopped), stopping(lambda table, _: table.location == target):
