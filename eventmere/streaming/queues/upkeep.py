@@ -1,7 +1,6 @@
 """Keep queues tidy: remove settled messages, expire dead letters, and give others another try."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +14,25 @@ from eventmere.schemas import DATASETS, MESSAGE_FIELDS
 from eventmere.sources.locations import working_copy
 from eventmere.sources.scratch import materialize
 from eventmere.sources.table import Table
+from eventmere.streaming.queues.dead_letters import EXPIRED, DeadLetters
 
-REDRIVE_ACTIONS = ("expired", "already_queued", "parked", "requeued")
+REDRIVE_ACTIONS = (EXPIRED, "already_queued", "parked", "requeued")
 
 
 def purge_queue(
     spark: SparkSession, queue: str, done: str, dead_letters: str | None = None
 ) -> JobResult:
-    """Remove from a stored queue the messages that are in ``done`` or ``dead_letters``.
+    """Remove from a stored queue the messages that are ``done`` or went to ``dead_letters``.
 
     A consumer skips settled messages anyway; purging is what makes the queue short again. Returns
     the messages that still wait.
     """
     waiting = Table(spark, queue)
-    ledgers = [Table(spark, location) for location in (done, dead_letters) if location]
-    settled = [ledger.read(schema="message_id string").select("message_id") for ledger in ledgers]
+    settled = Table(spark, done).read(schema="message_id string").select("message_id")
+    if dead_letters:
+        settled = settled.union(DeadLetters(spark, dead_letters).settled().select("message_id"))
     held = waiting.read().dropDuplicates(["message_id"])
-    write = waiting.rewrite(held.join(reduce(DataFrame.union, settled), "message_id", "left_anti"))
+    write = waiting.rewrite(held.join(settled, "message_id", "left_anti"))
     return finish("purge_queue", waiting.read(), waiting=write.accepted)
 
 
@@ -46,15 +47,12 @@ def expire_dead_letters(
     Age counts from the original send, not from the move to the store. The kept messages, each once,
     replace the store in a single commit, and are returned with the time at which they expire.
     """
-    store = Table(spark, dead_letters)
-    expires_at = _expiry(retention_seconds)
-    is_kept = expires_at > utc.instant(as_of)
-    letters, counts = tally(
-        store.read().dropDuplicates(["message_id"]), expired=F.count_if(~is_kept)
-    )
-    write = store.replace(letters.where(is_kept))
+    store, expires_at = _existing(spark, dead_letters), _expiry(retention_seconds)
+    reason = F.when(expires_at <= utc.instant(as_of), EXPIRED)
+    letters, counts = tally(store.letters().withColumn("reason", reason), expired=F.count("reason"))
+    kept = store.keep(letters)
     rows = store.read().withColumn("expires_at", expires_at)
-    return finish("expire_dead_letters", rows, kept=write.accepted, **counts.get)
+    return finish("expire_dead_letters", rows, kept=kept, **counts.get)
 
 
 def redrive_dead_letters(
@@ -66,35 +64,43 @@ def redrive_dead_letters(
 ) -> JobResult:
     """Put the dead letters that can still succeed back on ``queue``; keep only the unreadable ones.
 
-    Messages are appended to the queue before they leave the store. After a stop between the two, a
-    rerun finds them ``already_queued`` and only removes them. Returns each message's action.
+    Messages are appended to the queue before they leave the store, and leaving it is what reopens
+    one that a worker had moved there. So a stop between the two loses nothing, and after a rerun
+    each is still delivered once. Returns each message's action.
     """
-    store, target = Table(spark, dead_letters), Table(spark, queue)
+    store, target = _existing(spark, dead_letters), Table(spark, queue)
     queued = target.read(schema=DATASETS["queue_messages"]).select("message_id").distinct()
-    letters = decode_events(store.read().dropDuplicates(["message_id"]), "body", ["event"])
+    letters = decode_events(store.letters(), "body", ["event"])
     decision = (
-        F.when(_expiry(retention_seconds) <= utc.instant(as_of), "expired")
-        .when(F.col("is_queued"), "already_queued")
+        F.when(_expiry(retention_seconds) <= utc.instant(as_of), EXPIRED)
+        .when(F.col("is_queued") & ~F.col("is_moved"), "already_queued")
         .when(~F.col("is_valid"), "parked")
         .otherwise("requeued")
     )
     action = F.col("action")
     plan, counts = tally(
         letters.join(queued.withColumn("is_queued", F.lit(True)), "message_id", "left").select(
-            *store.read().columns, decision.alias("action")
+            *store.letters().columns, decision.alias("action")
         ),
         **{name: F.count_if(action == name) for name in REDRIVE_ACTIONS},
     )
     plan = materialize(plan)
     if counts.get["requeued"]:
         target.append(plan.where(action == "requeued"), columns=MESSAGE_FIELDS)
-    store.replace(plan.where(action == "parked").drop("action"))
+    store.keep(plan.withColumn("reason", F.nullif(action, F.lit("parked"))).drop("action"))
 
     receive_count = F.when(action == "requeued", 0).otherwise(F.col("receive_count"))
     rows = plan.select("message_id", action, receive_count.alias("receive_count"))
     return finish("redrive_dead_letters", rows, **counts.get)
 
 
+def _existing(spark: SparkSession, dead_letters: str) -> DeadLetters:
+    store = DeadLetters(spark, dead_letters)
+    if not store.exists:
+        raise FileNotFoundError(f"The dead-letter store does not exist: {dead_letters}")
+    return store
+
+
 def _expiry(retention_seconds: int) -> Column:
     return utc.shifted("sent_at", retention_seconds * utc.SECOND)
 

@@ -11,9 +11,11 @@ from eventmere.operators.decoding import decode_events
 from eventmere.policies import MAX_RECEIVES
 from eventmere.results import JobResult, finish
 from eventmere.schemas import DATASETS, MESSAGE_FIELDS
+from eventmere.session import empty_frame
 from eventmere.sources.locations import BATCH_BYTES, dataset_path, load, stream_dataset
 from eventmere.sources.scratch import materialize, new_folder
 from eventmere.sources.table import QUARANTINED, Part, Table
+from eventmere.streaming.queues.dead_letters import DeadLetters
 from eventmere.streaming.queues.delivery import first_deliveries
 from eventmere.streaming.runner import Batch, drain_into
 
@@ -59,10 +61,14 @@ def work_queue(
     with their ``receive_count``, and returns them with an ``error`` that is null on success. Those
     that failed are delivered again. Every receive is committed, with its failures in the quarantine
     of ``done``, so successes never wait for failures and a restart resumes at the same receive.
+    A dead letter has left the queue for good: only a redrive makes it deliverable again.
     """
     if max_receives < 1:
         raise ValueError("A message must be received at least once")
-    finished, dead = Table(spark, done), Table(spark, dead_letters)
+    finished, dead = Table(spark, done), DeadLetters(spark, dead_letters)
+    stream = stream_dataset(spark, queue, "queue_messages", batch_bytes)
+    if not dead.exists:
+        dead.append(empty_frame(spark, DATASETS["dead_letters"]))
 
     def last_failures() -> DataFrame:
         return finished.read_quarantine([Part(*part) for part in finished.notes["failed"]])
@@ -71,7 +77,7 @@ def work_queue(
         counts: Counter[str] = Counter()
         for number in range(1, max_receives + 1):
             if not batch.is_in(finished, f"receive-{number}"):
-                settled = (table.read() for table in (finished, dead) if table.exists)
+                settled = [finished.read(schema=_DONE), dead.settled()]
                 pending = first_deliveries(delivered, settled) if number == 1 else last_failures()
                 counts["done"] += _receive(pending, number, handler, finished, batch)
             if not finished.notes["failed"]:
@@ -80,7 +86,7 @@ def work_queue(
             counts["dead"] = dead.append(_as_dead_letters(last_failures()), batch.mark()).accepted
         return counts
 
-    totals = drain_into(finished, stream_dataset(spark, queue, "queue_messages", batch_bytes), work)
+    totals = drain_into(finished, stream, work)
     return finish("work_queue", _outcomes(finished, dead), done=totals["done"], dead=totals["dead"])
 
 
@@ -106,6 +112,7 @@ def _as_dead_letters(failures: DataFrame) -> DataFrame:
         "receive_count",
         F.current_timestamp().alias("dead_at"),
         F.col("reason").alias("error_text"),
+        F.lit(True).alias("is_moved"),
     )
 
 

@@ -7,6 +7,7 @@ from eventmere import periods
 from eventmere.sources.locations import dataset_path, load, read_dataset, working_copy
 from eventmere.sources.table import Table
 from eventmere.streaming.queues.consume import consume_queue
+from eventmere.streaming.queues.recovery import recover_queue
 from eventmere.streaming.queues.routing import queue_attribute_routing, route_queue
 from eventmere.streaming.queues.send import send_log
 from eventmere.streaming.queues.upkeep import expire_dead_letters, purge_queue, redrive_dead_letters
@@ -21,6 +22,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     bag,
+    frame,
     run_despite_stops,
     stopping,
     tuples,
@@ -128,6 +130,63 @@ def test_a_dead_letter_succeeds_after_a_purge_and_a_redrive(spark, log, tmp_path
     assert bag(retried.rows.select("status", "receive_count")) == bag([("done", 1)] * 5)
 
 
+def fail_all(received):
+    return received.withColumn("error", F.lit("Outage"))
+
+
+@pytest.mark.parametrize("stop_in_redrive", [False, True])
+def test_a_redrive_needs_no_purge(spark, log, tmp_path, stop_in_redrive):
+    queue, done, dead = (str(tmp_path / name) for name in ("queue", "done", "dead"))
+    send_log(spark, log, queue)
+    assert work_queue(spark, queue, done, dead, fail_all, 1).report == {"done": 0, "dead": 5}
+    if stop_in_redrive:
+        with pytest.raises(Stopped), stopping(lambda table, _: table.location == dead):
+            redrive_dead_letters(spark, dead, queue, as_of=at())
+        assert work_queue(spark, queue, done, dead).report == {"done": 0, "dead": 0}
+    assert redrive_dead_letters(spark, dead, queue, as_of=at()).report["requeued"] == 5
+    assert work_queue(spark, queue, done, dead).report == {"done": 5, "dead": 0}
+    assert read_dataset(spark, dead).count() == 0
+
+
+def test_expired_dead_letters_are_never_delivered_again(spark, log, tmp_path):
+    queue, done, dead = (str(tmp_path / name) for name in ("queue", "done", "dead"))
+    send_log(spark, log, queue)
+    work_queue(spark, queue, done, dead, fail_all, 1)
+    assert expire_dead_letters(spark, dead, "9000-01-01").report == {"kept": 0, "expired": 5}
+    Table(spark, queue).compact()
+    assert work_queue(spark, queue, done, dead).report == {"done": 0, "dead": 0}
+    assert purge_queue(spark, queue, done, dead).report == {"waiting": 0}
+    assert work_queue(spark, queue, done, dead).report == {"done": 0, "dead": 0}
+
+
+def test_recovery_puts_every_message_in_one_place_across_stops(spark, tmp_path):
+    def fail_unlucky(received):
+        error = F.when(F.col("message_id").startswith("unlucky"), "Outage")
+        return check_body(received).withColumn("error", F.coalesce("error", error))
+
+    old, young = at(), at(seconds=1)
+    queue, done, dead = (str(tmp_path / name) for name in ("queue", "done", "dead"))
+    sent = [("fine", "{}", None, old)] * 2 + [
+        ("unlucky", "{}", None, young),
+        ("unlucky and old", "{}", None, old),
+        ("broken", "{", None, young),
+    ]
+    Table(spark, queue).append(frame(spark, "queue_messages", sent))
+    Table(spark, dead).append(frame(spark, "dead_letters", [("foreign", "{}", None, young, 9)]))
+    result = run_despite_stops(
+        lambda: recover_queue(spark, queue, done, dead, at(days=1), fail_unlucky, max_receives=2)
+    )
+    assert sorted(tuples(result.rows)) == [
+        ("broken", "parked", 2),
+        ("fine", "done", 1),
+        ("foreign", "recovered", 1),
+        ("unlucky", "recovered", 3),
+        ("unlucky and old", "expired", 2),
+    ]
+    assert result.report == {"done": 1, "expired": 1, "recovered": 2, "parked": 1}
+    assert [read_dataset(spark, place).count() for place in (queue, done, dead)] == [0, 3, 1]
+
+
 def test_a_redrive_that_stops_halfway_loses_and_doubles_nothing(spark, odd_dir):
     def stores():
         return [working_copy(spark, odd_dir, name) for name in ("dead_letters", "queue_messages")]
