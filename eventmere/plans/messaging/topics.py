@@ -10,15 +10,21 @@ from eventmere.operators.decoding import valid_events
 from eventmere.operators.joins import lookup
 from eventmere.operators.ranking import top_k
 from eventmere.operators.timeline import Timeline, greatest_before, last_before
+from eventmere.results import JobResult, finish
 from eventmere.schemas import PARTITION_KEY, RECORD_KEY
 from eventmere.session import use_all_cores
-from eventmere.sources.locations import load
+from eventmere.sources.locations import load, read_dataset
 from eventmere.sources.scratch import materialize
 
 _IDENTITY = ("event", "user_id", "item_id", "ts")
 _GROUP_PARTITION = ("group_id", *PARTITION_KEY)
 
 
+def peek_topics(spark: SparkSession, topics: str, count: int = 5) -> JobResult:
+    """Show the first records of each topic, without moving any group."""
+    return finish("peek_topics", first_records(read_dataset(spark, topics, "topic_records"), count))
+
+
 def first_records(records: DataFrame, count: int = 5) -> DataFrame:
     """Each topic's first records by offset, then partition, as text where they are UTF-8.
 
@@ -55,15 +61,27 @@ def measure_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
             F.count_if(position < F.col("previous")).alias("rewinds"),
         )
     )
-    unread = offset >= position
+    # Records are first added up between the groups' positions, so none is repeated per group.
+    cuts = positions.groupBy(*PARTITION_KEY).agg(F.collect_set(position).alias("cuts"))
+    stretches = (
+        lookup(records, cuts, PARTITION_KEY, spread_by="record_offset")
+        .groupBy(*PARTITION_KEY, F.size(F.filter("cuts", lambda cut: cut <= offset)))
+        .agg(
+            F.min(offset).alias("first"),
+            F.max(offset).alias("last"),
+            F.count("*").alias("records"),
+            F.min("appended_at").alias("oldest"),
+        )
+    )
+    unread = F.col("first") >= position
     backlog = (
-        lookup(records, positions, PARTITION_KEY, spread_by="record_offset")
+        stretches.join(positions, list(PARTITION_KEY))
         .groupBy(*_GROUP_PARTITION)
         .agg(
-            (F.max(offset) + 1).alias("end_offset"),
-            F.count_if(unread).alias("lag_records"),
-            F.min(F.when(unread, F.col("appended_at"))).alias("oldest_unread_at"),
-            F.bool_and(offset > position).alias("behind_retention"),
+            (F.max("last") + 1).alias("end_offset"),
+            F.sum(F.when(unread, F.col("records"))).alias("lag_records"),
+            F.min(F.when(unread, F.col("oldest"))).alias("oldest_unread_at"),
+            F.bool_and(F.col("first") > position).alias("behind_retention"),
         )
     )
     return (

@@ -1,7 +1,7 @@
 """Consume topics until they are idle: live, from the beginning, or as several groups at once."""
 
+from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +9,30 @@ from pyspark.sql import functions as F
 from eventmere import periods
 from eventmere.functions import messages
 from eventmere.operators.decoding import screen_events
+from eventmere.plans.messaging.topics import measure_lag
 from eventmere.policies import LIVE_GROUP, REPLAY_SUFFIX
 from eventmere.results import JobResult, finish
 from eventmere.schemas import PARTITION_KEY, RECORD_KEY
-from eventmere.session import empty_frame, in_parallel
+from eventmere.session import in_parallel
+from eventmere.sources import files
 from eventmere.sources.locations import BATCH_BYTES, dataset_path, load, read_dataset
 from eventmere.sources.scratch import new_folder
-from eventmere.sources.table import Table
-from eventmere.streaming.runner import Batch, unless_in
-from eventmere.streaming.topics.groups import ConsumerGroup, committed_positions, with_position
+from eventmere.sources.table import Part, Table
+from eventmere.streaming.runner import Batch, Handler, unless_in
+from eventmere.streaming.topics.groups import (
+    ALL_TOPICS,
+    ConsumerGroup,
+    committed_positions,
+    with_position,
+)
+from eventmere.streaming.topics.store import as_offsets, end_offsets
 
 _FIELDS = ("event", "user_id", "country", "ts")
 _RECORD = "topic string, partition_no int, record_offset bigint, appended_at timestamp"
 _DECODED = f"{_RECORD}, event string, user_id bigint, country string, ts string"
+_SUMMARY = (
+    "group_id string, topic string, event string, record_count bigint, last_appended_at timestamp"
+)
 
 
 def consume_topics(
@@ -32,32 +43,27 @@ def consume_topics(
     commits: str | None = None,
     from_beginning: bool = False,
     batch_bytes: int = BATCH_BYTES,
+    topic: str = ALL_TOPICS,
 ) -> JobResult:
     """Decode the records that ``group`` hasn't read, store them below ``home``, and exit when idle.
 
     A new group starts where ``commits``, a history of committed positions, left it, and otherwise
     at the end. ``from_beginning`` instead rereads everything under a separate replay group, whose
-    earlier output it replaces. Values that aren't one JSON object go to the quarantine. The
-    result shows all events that the group has read, each with a line for display.
+    earlier output it replaces once it has finished. ``topic`` chooses topics by name, with commas
+    between names and ``*`` for any ending. Values that aren't one JSON object go to the quarantine.
+    The result shows all events that the group has read, each with a line for display.
     """
     consumer = ConsumerGroup(spark, topics, home, group + (REPLAY_SUFFIX if from_beginning else ""))
-    output = _output(consumer)
     if from_beginning:
-        consumer.rewind()
-        output.commit(retire=output.parts)
+        consumer.move({})
+        name = f"events-{consumer.moves}"
+        output = Table(spark, f"{consumer.folder}/{name}")
+        totals = consumer.consume(decode_into(output), batch_bytes, topic)
+        consumer.state.commit(notes={"output": name})
     else:
         consumer.subscribe(read_dataset(spark, commits, "group_commits") if commits else None)
-
-    def store(records: DataFrame, batch: Batch) -> dict[str, int]:
-        write = output.append(
-            screen_events(records, "record_value", _FIELDS),
-            batch.mark(),
-            columns=[*RECORD_KEY, "appended_at", *_FIELDS],
-            quarantine=[*RECORD_KEY, "appended_at", "record_key", "record_value"],
-        )
-        return {"read": write.accepted + write.quarantined, "quarantined": write.quarantined}
-
-    totals = consumer.consume(unless_in(output, store), batch_bytes)
+        output = output_of(consumer)
+        totals = consumer.consume(decode_into(output), batch_bytes, topic)
     rows = output.read(schema=_DECODED).select(
         *RECORD_KEY,
         messages.shown_event().alias("event"),
@@ -66,7 +72,7 @@ def consume_topics(
         messages.record_line(F.col("record_offset")).alias("display_line"),
     )
     counts = {name: totals[name] for name in ("read", "quarantined")}
-    return finish("consume_topics", rows, group=consumer.name, **counts)
+    return finish("consume_topics", rows, group=consumer.name, table=output.location, **counts)
 
 
 def consume_as_groups(
@@ -78,22 +84,24 @@ def consume_as_groups(
     """
     history = read_dataset(spark, commits, "group_commits")
     names = sorted(row.group_id for row in history.select("group_id").distinct().collect())
+    ends, summaries = end_offsets(spark, topics), new_folder(spark)
+    files.create_folder(spark, summaries)
+
+    def run(number: int) -> int:
+        consumer = ConsumerGroup(spark, topics, home, names[number])
+        consumer.subscribe(history, ends=ends)
+        output = output_of(consumer)
+        totals = consumer.consume(decode_into(output), batch_bytes)
+        summary = (
+            delivered(output)
+            .groupBy("topic", messages.shown_event().alias("event"))
+            .agg(F.count("*").alias("record_count"), F.max("appended_at").alias("last_appended_at"))
+        )
+        summary.withColumn("group_id", F.lit(consumer.name)).write.parquet(f"{summaries}/{number}")
+        return totals["read"]
 
-    def run(name: str) -> int:
-        result = consume_topics(spark, topics, home, name, commits, batch_bytes=batch_bytes)
-        return result.report["read"]
-
-    read = dict(zip(names, in_parallel(spark, run, names)))
-    outputs = [
-        delivered(ConsumerGroup(spark, topics, home, name)).withColumn("group_id", F.lit(name))
-        for name in names
-    ]
-    nothing = empty_frame(spark, f"{_DECODED}, is_valid boolean, group_id string")
-    rows = (
-        reduce(DataFrame.unionByName, outputs, nothing)
-        .groupBy("group_id", "topic", messages.shown_event().alias("event"))
-        .agg(F.count("*").alias("record_count"), F.max("appended_at").alias("last_appended_at"))
-    )
+    read = dict(zip(names, in_parallel(spark, run, range(len(names)))))
+    rows = spark.read.load(summaries, "parquet", _SUMMARY, recursiveFileLookup=True)
     return finish("consume_as_groups", rows, read=read)
 
 
@@ -109,20 +117,54 @@ def tail_topics(
     return finish("tail_topics", consumer.positions(), group=group)
 
 
-def delivered(consumer: ConsumerGroup) -> DataFrame:
-    """Every record that a group has read, decoded if it ``is_valid``."""
-    output = _output(consumer)
-    decoded = output.read(schema=_DECODED).withColumn("is_valid", F.lit(True))
-    undecodable = output.read_quarantine(schema=_RECORD).select(
+def show_lag(
+    spark: SparkSession,
+    topics: str,
+    home: str | None = None,
+    group: str = LIVE_GROUP,
+    commits: str | None = None,
+) -> JobResult:
+    """Show how far ``group`` below ``home`` is behind, or every group in ``commits``."""
+    if (home is None) == (commits is None):
+        raise ValueError("Give either the groups' home or a history of commits")
+    if commits:
+        history = read_dataset(spark, commits, "group_commits")
+    else:
+        positions = ConsumerGroup(spark, topics, home, group).positions()
+        history = positions.withColumns({"group_id": F.lit(group), "commit_id": F.lit(0)})
+    return finish("show_lag", measure_lag(history, read_dataset(spark, topics, "topic_records")))
+
+
+def output_of(consumer: ConsumerGroup) -> Table:
+    """The table of a group's events; for a replay group, those of its last finished replay."""
+    name = consumer.state.notes.get("output", "events")
+    return Table(consumer.spark, f"{consumer.folder}/{name}")
+
+
+def decode_into(output: Table) -> Handler:
+    """A handler that stores each batch of records as events, once."""
+
+    def store(records: DataFrame, batch: Batch) -> dict[str, int]:
+        write = output.append(
+            screen_events(records, "record_value", _FIELDS),
+            batch.mark(),
+            columns=[*RECORD_KEY, "appended_at", *_FIELDS],
+            quarantine=[*RECORD_KEY, "appended_at", "record_key", "record_value"],
+        )
+        return {"read": write.accepted + write.quarantined, "quarantined": write.quarantined}
+
+    return unless_in(output, store)
+
+
+def delivered(output: Table, parts: Sequence[Part] | None = None) -> DataFrame:
+    """Every record in a group's output, or in some ``parts`` of it, decoded if it ``is_valid``."""
+    decoded = output.read(parts, _DECODED).withColumn("is_valid", F.lit(True))
+    undecodable = output.read_quarantine(parts, _RECORD).select(
         *RECORD_KEY, "appended_at", F.lit(False).alias("is_valid")
     )
     return decoded.unionByName(undecodable, allowMissingColumns=True)
 
 
-def _output(consumer: ConsumerGroup) -> Table:
-    return Table(consumer.spark, f"{consumer.folder}/events")
-
-
 def _topics_and_commits(data_dir: str) -> tuple[str, str]:
     return dataset_path(data_dir, "topic_records"), dataset_path(data_dir, "group_commits")
 
@@ -138,8 +180,8 @@ def topic_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topics, home = dataset_path(data_dir, "topic_records"), new_folder(spark)
     consume_topics(spark, topics, home, from_beginning=True)
     replay = consume_topics(spark, topics, home, from_beginning=True).report["group"]
-    live = committed_positions(load(spark, data_dir, "group_commits"), LIVE_GROUP)
-    records = with_position(delivered(ConsumerGroup(spark, topics, home, replay)), live)
+    live = as_offsets(committed_positions(load(spark, data_dir, "group_commits"), LIVE_GROUP))
+    records = with_position(delivered(output_of(ConsumerGroup(spark, topics, home, replay))), live)
     return records.select(*RECORD_KEY, "is_valid", *_FIELDS, F.col("is_read").alias("seen_live"))
 
 
@@ -151,7 +193,7 @@ def topic_tail_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     consumer, partition = ConsumerGroup(spark, topics, home, group), list(PARTITION_KEY)
     held = load(spark, data_dir, "topic_records").groupBy(partition).count()
-    read = delivered(consumer).groupBy(partition).agg(F.count("*").alias("records_read"))
+    read = delivered(output_of(consumer)).groupBy(partition).agg(F.count("*").alias("records_read"))
     return (
         held.join(start.withColumnRenamed("next_offset", "start_offset"), partition, "left")
         .join(read, partition, "left")

@@ -1,13 +1,17 @@
-"""A consumer group: its position in every partition, and a stream of the records beyond them."""
+"""A consumer group: where it starts in every partition, what it has read, and a stream of the rest.
+
+Files may land in any order and be rewritten, so one position can't say what was read. The group
+keeps a bit for each offset that it has read, 64 to a row, and so gets every record exactly once.
+"""
 
 import hashlib
 import re
-from collections import Counter
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmere.functions import utc
@@ -15,10 +19,22 @@ from eventmere.operators.joins import lookup
 from eventmere.schemas import DATASETS, PARTITION_KEY
 from eventmere.session import use_all_cores
 from eventmere.sources.locations import BATCH_BYTES, open_stream, read_dataset, stream_source
-from eventmere.sources.table import Part, Table
-from eventmere.streaming.runner import Batch, Handler, drain
+from eventmere.sources.scratch import Scratch
+from eventmere.sources.table import Table, Write
+from eventmere.streaming.runner import Batch, Handler, drain, unless_in, with_cached_batch
+from eventmere.streaming.topics.store import (
+    Offsets,
+    as_offsets,
+    as_positions,
+    end_offsets,
+    scan_end_offsets,
+)
+
+ALL_TOPICS = "*"
 
-_POSITIONS = "topic string, partition_no int, next_offset bigint"
+_BLOCK = [*PARTITION_KEY, "block"]
+_READ = "topic string, partition_no int, block bigint, bits bigint, next_offset bigint"
+_WRITES_BETWEEN_COMPACTIONS = 64
 
 
 def committed_positions(commits: DataFrame, group: str) -> DataFrame:
@@ -30,99 +46,165 @@ def committed_positions(commits: DataFrame, group: str) -> DataFrame:
     )
 
 
-def end_positions(records: DataFrame) -> DataFrame:
-    """The ``next_offset`` after the last of each partition's records."""
-    return records.groupBy(*PARTITION_KEY).agg((F.max("record_offset") + 1).alias("next_offset"))
-
-
-def furthest_positions(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The greater ``next_offset`` of each partition."""
-    both = first.unionByName(second)
-    return both.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("next_offset"))
+def is_chosen(topic: str) -> Column:
+    """Whether a row's topic is among names parted by commas, each of which may end in ``*``."""
+    own, names = F.col("topic"), topic.split(",")
+    return _any([own.startswith(name[:-1]) if name[-1:] == "*" else own == name for name in names])
+
+
+def may_be_unread(starts: Offsets) -> Column:
+    """A filter that Parquet can apply: it rules out what lies below all starts of its topic."""
+    by_topic = defaultdict(dict)
+    for (topic, number), start in starts.items():
+        by_topic[topic][number] = start
+    return ~_any(
+        [
+            (F.col("topic") == topic)
+            & F.col("partition_no").isin(list(known))
+            & (F.col("record_offset") < min(known.values()))
+            for topic, known in by_topic.items()
+        ]
+    )
 
 
 class ConsumerGroup:
     """A reader of topics whose state lies in its own folder below ``home``.
 
     Reading removes no record and touches no other group. A partition for which the group has no
-    position, such as one that appeared after it subscribed, is read from its beginning.
+    start, such as one that appeared after it subscribed, is read from its beginning.
     """
 
     def __init__(self, spark: SparkSession, topics: str, home: str, name: str) -> None:
         self.spark, self.topics, self.name = spark, topics, name
         readable = re.sub(r"[^a-z0-9]+", "-", name.lower())[:60]
-        self.folder = f"{home}/{readable}-{hashlib.sha256(name.encode()).hexdigest()[:12]}"
-        self._positions = Table(spark, f"{self.folder}/positions")
+        self.folder = f"{home}/{readable}-{_short_hash(name)}"
+        self.state = Table(spark, f"{self.folder}/offsets")
 
-    def positions(self) -> DataFrame:
-        """The first offset not yet read in each partition."""
-        return self._positions.read(schema=_POSITIONS)
+    @property
+    def moves(self) -> int:
+        """How often the group was moved."""
+        return self.state.notes.get("moves", 0)
 
-    def subscribe(self, commits: DataFrame | None = None, at: str | datetime | None = None) -> None:
+    def starts(self) -> Offsets:
+        """Where the group subscribed, or was last moved to."""
+        return {(topic, number): at for topic, number, at in self.state.notes.get("starts", ())}
+
+    def positions(self) -> DataFrame:
+        """The offset after the furthest that was read in each partition, or else its start."""
+        starts = as_positions(self.spark, self.starts())
+        both = starts.union(self.state.read(schema=_READ).select(starts.columns))
+        return both.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("next_offset"))
+
+    def subscribe(
+        self,
+        commits: DataFrame | None = None,
+        at: str | datetime | None = None,
+        ends: Offsets | None = None,
+    ) -> None:
         """Save where the group starts. Only the first call counts, so a restart skips nothing.
 
         The group starts at its position in the history of ``commits``, and elsewhere at the end of
-        the partition: as it is now, or as it was ``at`` an earlier time.
+        the partition: as it is now, as it was ``at`` an earlier time, or as given in ``ends``.
         """
-        if self._positions.exists:
+        if self.state.exists:
             return
-        records = read_dataset(self.spark, self.topics, "topic_records")
-        start = end_positions(
-            records.where(F.col("appended_at") < utc.instant(at)) if at else records
-        )
-        if commits is not None:
-            ends = start.withColumnRenamed("next_offset", "end_offset")
-            start = (
-                committed_positions(commits, self.name)
-                .join(ends, list(PARTITION_KEY), "full")
-                .select(
-                    *PARTITION_KEY, F.coalesce("next_offset", "end_offset").alias("next_offset")
-                )
-            )
-        self._positions.replace(start)
-
-    def rewind(self) -> None:
-        """Forget all progress, so that the next read starts at the earliest records left."""
-        notes = {"run": None, "rewinds": self._positions.notes.get("rewinds", 0) + 1}
-        self._positions.commit(retire=self._positions.parts, notes=notes)
-
-    def consume(self, handle: Handler, batch_bytes: int = BATCH_BYTES) -> Counter[str]:
-        """Give ``handle`` the unread records batch by batch, committing positions after each.
-
-        A run that was stopped is first finished on the files and positions with which it began.
-        """
-        totals: Counter[str] = Counter()
-        if stopped := self._positions.notes.get("run"):
-            totals.update(self._finish(stopped, handle, batch_bytes))
+        if at:
+            records = read_dataset(self.spark, self.topics, "topic_records")
+            ends = scan_end_offsets(records.where(F.col("appended_at") < utc.instant(at)))
+        elif ends is None:
+            ends = end_offsets(self.spark, self.topics)
+        committed = {} if commits is None else as_offsets(committed_positions(commits, self.name))
+        self.state.commit(notes=_starts_note(ends | committed))
+
+    def move(self, starts: Offsets, topic: str = ALL_TOPICS, **notes: Any) -> None:
+        """Forget what was read of the chosen topics, and go on from ``starts`` there."""
+        elsewhere = self.state.read(schema=_READ).where(~is_chosen(topic))
+        write = self.state.stage(elsewhere) if self.state.parts and topic != ALL_TOPICS else None
+        notes |= {"run": None, "moves": self.moves + 1, **_starts_note(self.starts() | starts)}
+        self.state.commit(write, self.state.parts, notes)
+
+    def consume(
+        self, handle: Handler, batch_bytes: int = BATCH_BYTES, topic: str = ALL_TOPICS
+    ) -> Counter[str]:
+        """Give ``handle`` the unread records of the chosen topics, committing after each batch."""
+        totals = self.resume(handle, batch_bytes)
         source = stream_source(self.spark, self.topics, "topic_records")
-        run = {"source": source, "start": self._positions.parts}
-        self._positions.commit(notes={"run": run})
-        totals.update(self._finish(run, handle, batch_bytes))
+        self.state.commit(notes={"run": {"source": source, "topic": topic}})
+        totals.update(self.resume(handle, batch_bytes))
         return totals
 
-    def _finish(self, run: Mapping[str, Any], handle: Handler, batch_bytes: int) -> Counter[str]:
-        # Files don't arrive in offset order, so a whole run is judged by its starting positions.
-        start = self._positions.read([Part(*part) for part in run["start"]], _POSITIONS)
+    def resume(self, handle: Handler, batch_bytes: int = BATCH_BYTES) -> Counter[str]:
+        """Finish the run that was begun, if there is one, on the files with which it began."""
+        if not (run := self.state.notes.get("run")):
+            return Counter()
+        starts = self.starts()
 
         def deliver(records: DataFrame, batch: Batch) -> Mapping[str, int]:
-            shared = use_all_cores(records)
-            counts = handle(_unread(shared, start) if run["start"] else shared, batch)
-            self._positions.replace(furthest_positions(end_positions(records), self.positions()))
+            write = self.state.stage(_as_bits(records), order_by=_BLOCK)
+            with Scratch(self.spark) as scratch:
+                counts = handle(self._unread(use_all_cores(records), write, scratch), batch)
+            self.state.commit(write, notes=batch.mark())
             return counts
 
         stream = open_stream(self.spark, run["source"], DATASETS["topic_records"], batch_bytes)
-        checkpoint = f"{self.folder}/checkpoint-{self._positions.notes.get('rewinds', 0)}"
-        totals = drain(stream, checkpoint, deliver)
-        self._positions.commit(notes={"run": None})
+        stream = stream.where(is_chosen(run["topic"]) & may_be_unread(starts))
+        if starts:
+            stream = with_position(stream, starts).where(~F.col("is_read")).drop("is_read")
+        checkpoint = f"{self.folder}/checkpoint-{self.moves}-{_short_hash(run['topic'])}"
+        totals = drain(stream, checkpoint, unless_in(self.state, with_cached_batch(deliver)))
+        self.state.commit(notes={"run": None})
+        if len(self.state.parts) > _WRITES_BETWEEN_COMPACTIONS:
+            self.state.rewrite(self.state.read().orderBy(*_BLOCK))
         return totals
 
+    def _unread(self, records: DataFrame, bits: Write, scratch: Scratch) -> DataFrame:
+        """Only the bits that a batch shares with earlier ones meet its records; usually none."""
+        if not self.state.parts:
+            return records
+        arrived = self.state.read_staged(bits)
+        least = F.lit(arrived.agg(F.min("block")).first()[0])
+        earlier = self.state.read().where(F.col("block") >= least).withColumnRenamed("bits", "seen")
+        repeated = scratch.keep(
+            earlier.join(arrived.select(*_BLOCK, "bits"), _BLOCK)
+            .where(F.col("seen").bitwiseAND(F.col("bits")) != 0)
+            .groupBy(_BLOCK)
+            .agg(F.bit_or("seen").alias("seen"))
+        )
+        block, bit = _block_and_bit()
+        placed = records.withColumn("block", block)
+        marked = lookup(placed, repeated, _BLOCK, "record_offset", "left").fillna(0, "seen")
+        return marked.where(F.col("seen").bitwiseAND(bit) == 0).select(records.columns)
 
-def with_position(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add ``is_read``: whether a record lies below the position in its partition."""
-    placed = lookup(records, positions, PARTITION_KEY, spread_by="record_offset", how="left")
+
+def with_position(records: DataFrame, offsets: Offsets) -> DataFrame:
+    """Add ``is_read``: whether a record lies below its partition's entry in ``offsets``."""
+    positions = F.broadcast(as_positions(records.sparkSession, offsets))
     is_read = F.coalesce(F.col("record_offset") < F.col("next_offset"), F.lit(False))
-    return placed.withColumn("is_read", is_read).drop("next_offset")
+    placed = records.join(positions, list(PARTITION_KEY), "left")
+    return placed.select(*records.columns, is_read.alias("is_read"))
+
+
+def _block_and_bit() -> tuple[Column, Column]:
+    return F.shiftright("record_offset", 6), F.expr("shiftleft(1L, int(record_offset & 63))")
+
+
+def _as_bits(records: DataFrame) -> DataFrame:
+    block, bit = _block_and_bit()
+    return records.groupBy(*PARTITION_KEY, block.alias("block")).agg(
+        F.bit_or(bit).alias("bits"), (F.max("record_offset") + 1).alias("next_offset")
+    )
+
+
+def _starts_note(starts: Offsets) -> dict[str, list]:
+    return {"starts": [(*partition, at) for partition, at in sorted(starts.items())]}
+
+
+def _short_hash(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
 
 
-def _unread(records: DataFrame, positions: DataFrame) -> DataFrame:
-    return with_position(records, positions).where(~F.col("is_read")).drop("is_read")
+def _any(conditions: Sequence[Column]) -> Column:
+    """A balanced disjunction, which stays shallow for thousands of topics."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any(conditions[: len(conditions) // 2]) | _any(conditions[len(conditions) // 2 :])

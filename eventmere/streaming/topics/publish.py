@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from eventmere.functions import messages
 from eventmere.functions.values import present
 from eventmere.operators.decoding import screen_lines
-from eventmere.operators.joins import lookup
 from eventmere.operators.timeline import Timeline, count_before
 from eventmere.results import JobResult, finish, tally
-from eventmere.schemas import PARTITION_KEY, RECORD_KEY
+from eventmere.schemas import RECORD_KEY
 from eventmere.sources import kafka
 from eventmere.sources.lines import LINE_POSITION, read_lines
 from eventmere.sources.locations import dataset_path
 from eventmere.sources.scratch import Scratch, new_folder
-from eventmere.sources.table import Table
-from eventmere.streaming.topics.retention import next_offsets
+from eventmere.streaming.topics.store import TopicStore
 
 _STORED = (*RECORD_KEY, "record_key", "record_value", "appended_at", "origin")
 
@@ -25,7 +23,7 @@ def publish_log(
     source: str,
     topics: str,
     topic: str,
-    partitions: int = 1,
+    partitions: int | None = None,
     broker: str | None = None,
 ) -> JobResult:
     """Append the log's events to ``topic`` in the store ``topics``, and return their receipts.
@@ -35,11 +33,13 @@ def publish_log(
     even for a single partition. All records are committed together, and the receipts are made from
     the stored ones. Bad lines go to the store's quarantine. Running again appends everything again.
 
-    With ``broker``, a list of Kafka servers, the stored records are then sent there as well.
+    A new topic gets ``partitions``, by default one, and keeps that number. With ``broker``, a list
+    of Kafka servers, the stored records are then sent there as well; receipts show the store's
+    offsets, not the broker's.
     """
-    if partitions < 1:
-        raise ValueError("A topic needs at least one partition")
-    store = Table(spark, topics)
+    store = TopicStore(spark, topics)
+    partitions, ends = _settle_partitions(store, topic, partitions), store.end_offsets()
+    next_offsets = [ends.get((topic, number), 0) for number in range(partitions)]
     spread = F.coalesce(F.col("user_id"), F.col("line_id"))
     with Scratch(spark) as scratch:
         lines = screen_lines(read_lines(spark, source, scratch), ["event", "user_id"])
@@ -54,16 +54,17 @@ def publish_log(
                 messages.record_key().alias("record_key"),
             )
         )
-        records = _with_offsets(keyed.where(~present("reason")), store).withColumns(
+        records = _with_offsets(keyed.where(~present("reason")), next_offsets).withColumns(
             {
                 "record_value": F.col("line_text").cast("binary"),
                 "appended_at": F.current_timestamp(),
             }
         )
-        write = store.append(
+        write = store.add_records(
             records.unionByName(keyed.where(present("reason")), allowMissingColumns=True),
             columns=_STORED,
             quarantine=LINE_POSITION,
+            partitions={topic: partitions},
         )
     stored = store.read(write.parts)
     if broker:
@@ -72,15 +73,19 @@ def publish_log(
     return finish("publish_log", _receipts(stored), **report)
 
 
-def _with_offsets(events: DataFrame, store: Table) -> DataFrame:
-    ordered = Timeline.of(events, ["partition_no"], ["line_id"])
-    numbered = ordered.annotate(record_offset=count_before()).rows
-    if not store.exists:
-        return numbered
-    continued = lookup(numbered, next_offsets(store), PARTITION_KEY, "line_id", how="left")
-    return continued.withColumn(
-        "record_offset", F.col("record_offset") + F.coalesce("next_offset", F.lit(0))
-    )
+def _settle_partitions(store: TopicStore, topic: str, wanted: int | None) -> int:
+    held = store.partition_count(topic)
+    if wanted is not None and wanted < 1:
+        raise ValueError("A topic needs at least one partition")
+    if held and wanted and held != wanted:
+        raise ValueError(f"{topic} has {held} partitions; another number would break its key order")
+    return held or wanted or 1
+
+
+def _with_offsets(events: DataFrame, next_offsets: list[int]) -> DataFrame:
+    numbered = Timeline.of(events, ["partition_no"], ["line_id"]).annotate(earlier=count_before())
+    first = F.get(F.lit(next_offsets), F.col("partition_no"))
+    return numbered.rows.withColumn("record_offset", F.col("earlier") + first)
 
 
 def _receipts(records: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Trim stored topics to a retention period."""
 
-from collections import Counter
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmere import periods
@@ -13,10 +12,11 @@ from eventmere.policies import LIVE_GROUP, TOPIC_RETENTION_SECONDS
 from eventmere.results import JobResult, finish
 from eventmere.schemas import DATASETS, PARTITION_KEY
 from eventmere.session import empty_frame
-from eventmere.sources.locations import dataset_path, read_dataset, working_copy
-from eventmere.sources.scratch import materialize
-from eventmere.sources.table import ACCEPTED, Table
-from eventmere.streaming.topics.groups import committed_positions, end_positions, furthest_positions
+from eventmere.sources.locations import dataset_path, read_dataset
+from eventmere.sources.scratch import Scratch, materialize, new_folder
+from eventmere.sources.table import Part
+from eventmere.streaming.topics.groups import committed_positions
+from eventmere.streaming.topics.store import TopicStore, store_topics
 
 
 def trim_topics(
@@ -29,58 +29,43 @@ def trim_topics(
 ) -> JobResult:
     """Drop each partition's records before its first one that is still within the retention.
 
-    A log is only ever cut at its head, so an old record behind a newer one stays. Only the writes
-    that hold expired records are rewritten, and one commit swaps them. The result gives, per
-    partition, what is kept, what expired, and how much of that ``group`` had not read according
-    to ``commits``.
+    A log is only ever cut at its head, so an old record behind a newer one stays. Folders that
+    have expired whole are just retired, only those on the boundary are rewritten, and one commit
+    does both. The result gives, per partition, what is kept, what expired, and how much of that
+    ``group`` had not read according to ``commits``.
     """
-    store = Table(spark, topics)
+    store = TopicStore(spark, topics)
     history = (
         read_dataset(spark, commits, "group_commits")
         if commits
         else empty_frame(spark, DATASETS["group_commits"])
     )
     cutoff = utc.shifted(utc.instant(as_of), -retention_seconds * utc.SECOND)
-    bounds = _record_bounds(store, cutoff, committed_positions(history, group))
-    records = lookup(store.read_with_origin(), bounds, PARTITION_KEY, spread_by="record_offset")
-
-    offset = F.col("record_offset")
+    held, offset = store.read_with_origin(), F.col("record_offset")
+    first_kept = F.min(F.when(F.col("appended_at") > cutoff, offset)).alias("start_offset")
     expires = ~F.coalesce(offset >= F.col("start_offset"), F.lit(False))
-    losses = materialize(
-        records.groupBy(*PARTITION_KEY, "start_offset", "_origin.write_id").agg(
-            F.count_if(expires).alias("expired_records"),
-            F.count_if(expires & (offset >= F.col("next_offset"))).alias("expired_unread"),
+    with Scratch(spark) as scratch:
+        bounds = scratch.keep(
+            held.groupBy(*PARTITION_KEY)
+            .agg(first_kept)
+            .join(committed_positions(history, group), list(PARTITION_KEY), "left")
         )
-    )
-    expired = Counter(dict(losses.groupBy("write_id").sum("expired_records").collect()))
-    if stale := [p for p in store.parts if p.verdict == ACCEPTED and expired[p.write_id]]:
-        is_stale = F.col("_origin.write_id").isin([part.write_id for part in stale])
-        survivors = store.stage(records.where(is_stale & ~expires), columns=store.read().columns)
-        store.commit(survivors, retire=stale)
-    return finish("trim_topics", _summarise(losses, store.read()), expired=expired.total())
-
-
-def next_offsets(store: Table) -> DataFrame:
-    """The offset that each partition gives its next record, even if trimming has emptied it."""
-    ends, trims = end_positions(store.read()), _trims(store)
-    if not trims.exists:
-        return ends
-    trimmed = trims.read().select(*PARTITION_KEY, F.col("end_offset").alias("next_offset"))
-    return furthest_positions(ends, trimmed)
-
-
-def _trims(store: Table) -> Table:
-    return Table(store.spark, f"{store.location}/_trims")
-
-
-def _record_bounds(store: Table, cutoff: Column, positions: DataFrame) -> DataFrame:
-    """Note where each partition is cut and where it ends, before any record is removed."""
-    offset, trims = F.col("record_offset"), _trims(store)
-    bounds = store.read().groupBy(*PARTITION_KEY).agg(
-        F.min(F.when(F.col("appended_at") > cutoff, offset)).alias("start_offset"),
-        (F.max(offset) + 1).alias("end_offset"),
-    )
-    return trims.read(trims.append(bounds.join(positions, list(PARTITION_KEY), "left")).parts)
+        losses = materialize(
+            lookup(held, bounds, PARTITION_KEY, spread_by="record_offset")
+            .groupBy(*PARTITION_KEY, "start_offset", store.origin_part().alias("part"))
+            .agg(
+                F.count_if(expires).alias("expired_records"),
+                F.count_if(expires & (offset >= F.col("next_offset"))).alias("expired_unread"),
+                F.count_if(~expires).alias("survivors"),
+            )
+        )
+        folders = losses.groupBy("part").sum("expired_records", "survivors").collect()
+        if stale := {Part(*part): survivors for part, expired, survivors in folders if expired}:
+            boundary = store.read([part for part, survivors in stale.items() if survivors])
+            kept = lookup(boundary, bounds, PARTITION_KEY, "record_offset").where(~expires)
+            store.add_records(kept, boundary.columns, retire=list(stale))
+    expired = sum(expired for _, expired, _ in folders)
+    return finish("trim_topics", _summarise(losses, store.read()), expired=expired)
 
 
 def _summarise(losses: DataFrame, kept: DataFrame) -> DataFrame:
@@ -96,6 +81,7 @@ def _summarise(losses: DataFrame, kept: DataFrame) -> DataFrame:
 
 def topic_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topics, trim them to the period's last week, and show what each partition lost."""
-    topics = working_copy(spark, data_dir, "topic_records")
+    topics = new_folder(spark)
+    store_topics(spark, dataset_path(data_dir, "topic_records"), topics)
     commits = dataset_path(data_dir, "group_commits")
     return trim_topics(spark, topics, periods.END, commits=commits).rows

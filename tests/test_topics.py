@@ -5,8 +5,10 @@ All events, and the deliberately broken lines among them, are made up for the te
 
 import json
 from itertools import groupby
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventmere.sources.locations import dataset_path, load, read_dataset
 from eventmere.sources.table import Table
@@ -15,13 +17,16 @@ from eventmere.streaming.topics.consume import (
     consume_as_groups,
     consume_topics,
     consumer_groups_job,
+    output_of,
     tail_topics,
     topic_consume_job,
 )
-from eventmere.streaming.topics.groups import ConsumerGroup
+from eventmere.streaming.topics.groups import ConsumerGroup, may_be_unread
 from eventmere.streaming.topics.publish import publish_log
 from eventmere.streaming.topics.retention import trim_topics
 from eventmere.streaming.topics.sales import stream_sales_by_country, track_sales
+from eventmere.streaming.topics.seek import seek_topics
+from eventmere.streaming.topics.store import TopicStore
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -35,8 +40,8 @@ from tests.support import (
 )
 
 
-def records(spark, offsets, partition=0):
-    rows = [("web", partition, offset, None, b"{}", at(days=offset)) for offset in offsets]
+def records(spark, offsets, partition=0, topic="web"):
+    rows = [(topic, partition, offset, None, b"{}", at(days=offset)) for offset in offsets]
     return frame(spark, "topic_records", rows).coalesce(1)
 
 
@@ -153,3 +158,74 @@ def test_live_sales_count_no_batch_twice(spark, odd_dir, tmp_path):
     set_aside = tuples(Table(spark, f"{tmp_path}/live_sales").read_quarantine())
     assert len(set_aside) == len(set(set_aside))
     assert {row[-1] for row in set_aside} == {"no_country", "not_one_json_object"}
+
+
+def test_a_topic_keeps_its_partition_count_and_an_append_reads_no_old_record(spark, tmp_path):
+    lines = "".join(f'{{"user_id":{user}}}\n' for user in range(20))
+    source, topics = write_files(tmp_path / "log", {"a.jsonl": lines}), tmp_path / "topics"
+    first = publish_log(spark, source, str(topics), "web", partitions=6).rows
+    homes = bag(first.select("record_key", "partition_no"))
+    for stored in topics.rglob("*.parquet"):
+        stored.write_bytes(b"made unreadable for the test")
+    second = publish_log(spark, source, str(topics), "web").rows
+    assert bag(second.select("record_key", "partition_no")) == homes
+    assert second.where("record_offset = 0").count() == 0
+    with pytest.raises(ValueError, match="has 6 partitions"):
+        publish_log(spark, source, str(topics), "web", partitions=2)
+
+
+def test_a_trim_rewrites_only_the_folders_on_the_boundary(spark, tmp_path):
+    rows = [("web", 0, offset, None, b"{}", at(hours=12 * offset)) for offset in range(6)]
+    store, held = TopicStore(spark, str(tmp_path)), frame(spark, "topic_records", rows)
+    *_, last_day = store.add_records(held, held.columns).parts
+    with patch.object(TopicStore, "read", autospec=True, side_effect=Table.read) as read:
+        result = trim_topics(spark, store.location, as_of=at(hours=25), retention_seconds=0)
+    assert tuples(result.rows) == [("web", 0, 3, 3, 3, 0)]
+    assert [part.value for part in read.call_args_list[0].args[1]] == ["2025-03-04"]
+    kept, rewritten = TopicStore(spark, store.location).parts
+    assert (kept, rewritten.value) == (last_day, "2025-03-04")
+
+
+def test_a_group_pushes_its_least_start_into_the_scan(spark, odd_dir, capsys):
+    load(spark, odd_dir, "topic_records").where(
+        may_be_unread({("web", 0): 70, ("web", 1): 40})
+    ).explain("formatted")
+    assert "GreaterThanOrEqual(record_offset,40)" in capsys.readouterr().out
+
+
+def test_files_that_land_late_or_again_are_archived_once(spark, tmp_path):
+    store = Table(spark, str(tmp_path / "topics"))
+    for offsets in (range(5, 130, 2), range(5), range(130)):
+        store.append(records(spark, offsets).withColumn("appended_at", F.lit(at())))
+        archived = archive_topics(spark, store.location, str(tmp_path / "raw"))
+    assert archived.report == {"archived": 62}
+    assert offsets_of(archived) == [(0, offset) for offset in range(130)]
+
+
+def test_a_failed_replay_keeps_the_last_good_one(spark, tmp_path):
+    store, home = Table(spark, str(tmp_path / "topics")), str(tmp_path / "groups")
+    store.append(records(spark, [0, 1]))
+    group = consume_topics(spark, store.location, home, from_beginning=True).report["group"]
+    with pytest.raises(FileNotFoundError):
+        consume_topics(spark, str(tmp_path / "mistyped"), home, from_beginning=True)
+    assert output_of(ConsumerGroup(spark, store.location, home, group)).read().count() == 2
+
+
+def test_a_seek_moves_only_the_chosen_topics_and_only_once(spark, tmp_path):
+    store, home = Table(spark, str(tmp_path / "topics")), str(tmp_path / "groups")
+    store.append(records(spark, [0, 1, 2]).union(records(spark, [0], topic="app")))
+    tail_topics(spark, store.location, home, "group")
+    store.append(records(spark, [3]).union(records(spark, [1], topic="app")))
+
+    def seek(**position):
+        return seek_topics(spark, store.location, home, "web", "group", **position)
+
+    sought = run_despite_stops(lambda: seek(at=at(days=1)))
+    assert sorted(tuples(sought.rows)) == [
+        ("app", 0, 1, None, 0, 0, 0, 1),
+        ("web", 0, 3, 1, 3, 2, 0, 4),
+    ]
+    assert seek(at=at(days=1)).report["read"] == 0
+    assert seek(offsets={"web": {"0": 2}}).report["read"] == 2
+    assert consume_topics(spark, store.location, home, "group", topic="w*").report["read"] == 0
+    assert consume_topics(spark, store.location, home, "group").report["read"] == 1
