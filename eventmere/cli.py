@@ -11,15 +11,16 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from eventmere import registry
+from eventmere.registry import EVENT_JOBS, Modules, Query
 from eventmere.results import JobResult, finish, log
 from eventmere.session import build_session
 from eventmere.sources.formats import WRITE_OPTIONS
 from eventmere.sources.table import Table
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Modules = EVENT_JOBS) -> None:
     """Run one command, show the first rows of its result, and print its report as JSON."""
-    parser = build_parser()
+    parser = build_parser(modules)
     options = vars(parser.parse_args(arguments))
     job, master, shown = options.pop("job"), options.pop("master"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -36,19 +37,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     print(json.dumps(result.report))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job, and the command ``query``."""
+def build_parser(modules: Modules = EVENT_JOBS) -> argparse.ArgumentParser:
+    """A parser with one command per job in ``modules``, and the command ``query``."""
     parser = argparse.ArgumentParser(prog="eventmere", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, job in sorted(registry.jobs().items()):
+    for name, job in sorted(registry.jobs(modules).items()):
         command = _add_command(commands, name, job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
 
     query = _add_command(commands, "query", _run_query)
-    queries = dict(sorted(registry.queries().items()))
+    queries = dict(sorted(registry.queries(modules).items()))
+    query.set_defaults(queries=queries)
     query.epilog = "queries:\n" + "\n".join(
         f"  {name}\n      {inspect.getdoc(function)}" for name, function in queries.items()
     )
@@ -60,10 +62,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run_query(
-    spark: SparkSession, name: str, data_dir: str, target: str | None, format: str
+    spark: SparkSession,
+    queries: Mapping[str, Query],
+    name: str,
+    data_dir: str,
+    target: str | None,
+    format: str,
 ) -> JobResult:
     """Run a ready-made query over a data folder."""
-    rows = registry.queries()[name](spark, data_dir)
+    rows = queries[name](spark, data_dir)
     if target is None:
         return finish(name, rows)
     table = Table(spark, target, format)
@@ -93,4 +100,5 @@ def _option(parameter: inspect.Parameter) -> dict[str, object]:
         return {"default": default, "type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
     if Mapping in map(typing.get_origin, typing.get_args(kind)):
         return {"type": json.loads, "metavar": "JSON"}
-    return {"default": default, "type": int if kind is int else str, "help": "default: %(default)s"}
+    parse = int if int in (kind, *typing.get_args(kind)) else str
+    return {"default": default, "type": parse, "help": "default: %(default)s"}

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from eventmere import periods
 from eventmere.functions import utc
 from eventmere.functions.values import empty_to_null
-from eventmere.sources.locations import load
+from eventmere.results import JobResult, finish
+from eventmere.sources.locations import load, read_dataset
 
 DOLLARS_PER_TERABYTE = 5.0
 SMALL_OBJECT_BYTES = 2**20
@@ -31,6 +32,11 @@ LIFECYCLE_RULES = (
 )
 
 
+def summarise_lake(spark: SparkSession, listing: str) -> JobResult:
+    """Sum up a lake's ``listing``, as ``list-lake`` stores it, by zone and file format."""
+    return finish("summarise_lake", summarise_listing(read_dataset(spark, listing, "lake_objects")))
+
+
 def summarise_listing(
     objects: DataFrame, dollars_per_terabyte: float = DOLLARS_PER_TERABYTE
 ) -> DataFrame:

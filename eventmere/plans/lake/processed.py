@@ -7,25 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmere.functions import utc
-from eventmere.functions.values import empty_to_null, is_event, present
+from eventmere.functions.values import empty_to_null, folder_label, present
 from eventmere.operators.decoding import screen_lines
 from eventmere.results import JobResult, finish, tally
-from eventmere.schemas import EVENT_FIELDS, EVENT_TYPES
+from eventmere.schemas import EVENT_FIELDS
 from eventmere.sources.lines import LINE_POSITION, read_lines
 from eventmere.sources.locations import dataset_path
 from eventmere.sources.scratch import Scratch, new_folder
 from eventmere.sources.table import Table, Write
 
 TYPE_FOLDER = "event_type"
-OTHER_TYPES = "other"
 
 
 def promote_raw(spark: SparkSession, raw: str, processed: str) -> JobResult:
     """Clean the log at ``raw`` into ``<processed>/events``, replacing earlier output.
 
-    Events are stored in one folder per known type and one for all others, since senders can make
-    up any number of types. Unusable lines go to the table's quarantine with their position, text
-    and reason. The report accounts for every line.
+    Events are stored in one folder per type. Unusable lines go to the table's quarantine with their
+    position, text and reason. The report accounts for every line.
     """
     events = processed_events(spark, processed)
     with Scratch(spark) as scratch:
@@ -48,9 +46,8 @@ def stage_clean_events(lines: DataFrame, events: Table) -> tuple[Write, Mapping[
         blank=F.sum(F.when(F.col("is_blank"), copies)),
         repeats=F.sum(F.when(~F.col("is_blank"), copies - 1)),
     )
-    folder = F.when(is_event(*EVENT_TYPES), F.col("event")).otherwise(OTHER_TYPES)
     write = events.stage(
-        rows.where(~F.col("is_blank")).withColumn(TYPE_FOLDER, folder),
+        rows.where(~F.col("is_blank")).withColumn(TYPE_FOLDER, folder_label(F.col("event"))),
         columns=["line_id", *EVENT_FIELDS, "event_date"],
         quarantine=LINE_POSITION,
     )

@@ -1,17 +1,20 @@
 """Upload a data folder's raw logs and processed exports to the lake."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmere.functions.values import present
+from eventmere.plans.lake.listing import list_lake
 from eventmere.results import JobResult, finish, log, tally
 from eventmere.sources import files
 from eventmere.sources.locations import dataset_path, read_dataset
-from eventmere.sources.objects import FileTree, list_files, open_files
+from eventmere.sources.objects import FileTable, FileTree, is_file_table, open_files
 from eventmere.sources.scratch import Scratch, new_folder
+from eventmere.sources.table import Table
 
 _ZONES = ("raw", "processed")
 _PUBLISHABLE = r"\A(?:raw/[^/]*\.jsonl|processed/[^/]*\.(?:csv|json))\z"
+_EXPORT_PIECE = r"\A(.*)\.part-\d{6}\.\w+\z"
 _NAMES_IN_WARNING = 20
 
 
@@ -23,19 +26,62 @@ def is_publishable(path: str) -> Column:
 def publish_folder(spark: SparkSession, source: str, lake: str) -> JobResult:
     """Store each publishable file byte for byte under its path, and list what the lake holds.
 
-    The lake is created if it is missing, and an object with the same key is overwritten. An input
-    that is missing is skipped with a warning. The listing's hashes are taken from the stored bytes.
+    The current files of an export that a job wrote to ``<zone>/<name>`` are published too, in
+    order, as ``<zone>/<name>.part-000001.csv`` and so on. The lake is created if it is missing, and
+    an object with the same key is overwritten. An input that is missing is skipped with a warning.
+    The listing's hashes are taken from the stored bytes, and kept for objects that stay untouched.
     """
     files.create_folder(spark, lake)
     try:
-        uploads = open_files(spark, source, is_publishable("file_path")).copy_to(lake)
+        chosen = _publishable_files(spark, source)
     except FileNotFoundError as error:
         log.warning("Nothing to publish. %s", error)
         report = {"stored": 0, "missing": 1}
     else:
-        report = _upload(uploads)
-    listing = FileTree(list_files(spark, lake), lake).digests("sha256")
-    return finish("publish_folder", listing.toDF("object_key", "size_bytes", "sha256"), **report)
+        report = _upload(chosen.copy_to(lake))
+        if isinstance(chosen, FileTree):
+            _empty_stale_pieces(chosen.listing, lake)
+    listed = list_lake(spark, lake)
+    rows = listed.rows.select("object_key", "size_bytes", "sha256")
+    return finish("publish_folder", rows, **report, hashed=listed.report["read"])
+
+
+def _publishable_files(spark: SparkSession, source: str) -> FileTable | FileTree:
+    if is_file_table(source):
+        return open_files(spark, source, is_publishable("file_path"))
+    root, path = files.qualified(spark, source), F.col("file_path")
+    commits = files.matches(spark, f"{root}/{{{','.join(_ZONES)}}}/{{*,*/arrays}}/_commits")
+    tables = [Table(spark, found.removesuffix("/_commits")) for found in commits]
+    exports = [
+        folder.removeprefix(f"{root}/")
+        for table in tables
+        if table.format != "parquet"
+        for folder in table.folders()
+    ]
+    is_piece = path.rlike(r"/write_id=.*/part-[^/]*\z")
+    found = open_files(spark, source, is_publishable("file_path") | is_piece, [*_ZONES, *exports])
+
+    export, ending = F.substring_index(path, "/", 2), F.substring_index(path, ".", -1)
+    number = F.row_number().over(Window.partitionBy(export).orderBy(path))
+    piece = F.format_string("%s.part-%06d.%s", export, number, ending)
+    key = F.when(is_piece, piece).otherwise(path)
+    named = found.listing.select(path.alias("source_path"), key.alias("file_path"), "size_bytes")
+    return FileTree(named.where(is_publishable("file_path")), source)
+
+
+def _empty_stale_pieces(published: DataFrame, lake: str) -> None:
+    """An export may have fewer files than before. Its other pieces are overwritten with no rows."""
+    path = F.col("file_path")
+    export, is_piece = F.regexp_extract(path, _EXPORT_PIECE, 1), path.rlike(_EXPORT_PIECE)
+    nothing = F.when(path.endswith(".json"), "[]").otherwise("").cast("binary")
+    stale = (
+        open_files(published.sparkSession, lake, is_piece, _ZONES)
+        .listing.where(F.col("size_bytes") != F.length(nothing))
+        .join(published.select("file_path"), "file_path", "left_anti")
+        .withColumns({"export": export, "file_bytes": nothing})
+        .join(published.where(is_piece).select(export.alias("export")).distinct(), "export")
+    )
+    FileTable(stale).copy_to(lake).write.save(format="noop", mode="append")
 
 
 def _upload(uploads: DataFrame) -> dict[str, int]:
@@ -62,7 +108,7 @@ def plan_sync(spark: SparkSession, source: str, listing: str) -> JobResult:
     Files are compared with the lake's ``listing`` by size and MD5, never by time. An object that
     was uploaded in pieces has no plain MD5, and so counts as changed. Nothing is copied.
     """
-    local = open_files(spark, source, is_publishable("file_path")).digests("md5")
+    local = _publishable_files(spark, source).digests().select("file_path", "size_bytes", "etag")
     remote = read_dataset(spark, listing, "lake_objects").where(is_publishable("object_key"))
     both = local.toDF("object_key", "local_bytes", "md5").join(
         remote.withColumnRenamed("size_bytes", "remote_bytes"), "object_key", "full"

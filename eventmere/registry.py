@@ -3,36 +3,42 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmere import plans, streaming
 from eventmere.results import JobResult
 
+Modules = Sequence[ModuleType]
+Query = Callable[[SparkSession, str], DataFrame]
 
-def jobs() -> dict[str, Callable[..., JobResult]]:
+EVENT_JOBS = (plans, streaming)
+
+
+def jobs(modules: Modules = EVENT_JOBS) -> dict[str, Callable[..., JobResult]]:
     """The entry points that take a session and locations, and return a ``JobResult``."""
     return {
         function.__name__: function
-        for function in _public_functions()
+        for function in _public_functions(modules)
         if inspect.signature(function).return_annotation is JobResult
     }
 
 
-def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def queries(modules: Modules = EVENT_JOBS) -> dict[str, Query]:
     """The functions that take a session and a data folder, and return a DataFrame."""
     return {
         function.__name__: function
-        for function in _public_functions()
+        for function in _public_functions(modules)
         if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
 
 
-def _public_functions() -> Iterator[Callable]:
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
+def _public_functions(modules: Modules) -> Iterator[Callable]:
+    for top in modules:
+        below = pkgutil.walk_packages(getattr(top, "__path__", []), f"{top.__name__}.")
+        for module in (top, *(importlib.import_module(found.name) for found in below)):
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 if function.__module__ == module.__name__ and not name.startswith("_"):
                     yield function

@@ -9,7 +9,7 @@ import hashlib
 import posixpath
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -26,11 +26,13 @@ Row = dict[str, Any]
 class Folder:
     """A folder or bucket prefix, in which objects are named by their relative keys."""
 
-    def __init__(self, uri: str) -> None:
+    def __init__(self, uri: str, s3_options: Mapping[str, Any]) -> None:
         if uri.startswith("file:"):
             self._system, root = fs.LocalFileSystem(), uri.removeprefix("file:")
+        elif uri.startswith(("s3:", "s3a:")):
+            self._system, root = fs.S3FileSystem(**s3_options), uri.partition("://")[2]
         else:
-            self._system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            self._system, root = fs.FileSystem.from_uri(uri)
         self._prefix = root.rstrip("/") + "/"
 
     def entries(self, key: str) -> Iterator[Row]:
@@ -48,13 +50,14 @@ class Folder:
         """The object's bytes as they are, whatever its name suggests."""
         return self._system.open_input_stream(self._prefix + key, compression=None)
 
-    def digest(self, key: str, algorithm: str) -> str:
-        """The object's hash in lower-case hex, computed without holding it in memory."""
-        digest = hashlib.new(algorithm)
+    def digests(self, key: str) -> Row:
+        """The object's MD5, as ``etag``, and its ``sha256``, computed chunk by chunk."""
+        hashes = {"etag": hashlib.md5(usedforsecurity=False), "sha256": hashlib.sha256()}
         with self.open(key) as stream:
             while chunk := stream.read(_CHUNK_BYTES):
-                digest.update(chunk)
-        return digest.hexdigest()
+                for digest in hashes.values():
+                    digest.update(chunk)
+        return {name: digest.hexdigest() for name, digest in hashes.items()}
 
     def store(self, key: str, content: pa.NativeFile) -> None:
         """Store an object. It is written as a draft first, so a lost task leaves no torn one."""
@@ -66,6 +69,11 @@ class Folder:
         self._system.move(draft, path)
 
 
+def source_of(row: Row) -> str:
+    """Where a listed file lies."""
+    return row.get("source_path") or row["file_path"]
+
+
 def to_batches(rows: Iterator[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Pack rows into batches that stay small in both rows and content bytes."""
     pending, size = [], 0

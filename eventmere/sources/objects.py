@@ -1,7 +1,8 @@
 """List, read, hash and store whole files, with the work spread over the executors."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,43 +15,84 @@ from eventmere.results import tally
 from eventmere.session import parallelism, use_all_cores
 from eventmere.sources import files, object_tasks
 from eventmere.sources.locations import read_dataset
-from eventmere.sources.object_tasks import DRAFTS, Folder, Row, to_batches
-from eventmere.sources.scratch import materialize
+from eventmere.sources.object_tasks import DRAFTS, Folder, Row, source_of, to_batches
+from eventmere.sources.scratch import Scratch
 
 cloudpickle.register_pickle_by_value(object_tasks)
 
 _LISTING = "file_path string, size_bytes bigint, modified_at timestamp"
-_DIGESTS = {"md5": F.md5, "sha256": lambda content: F.sha2(content, 256)}
-
+# Hadoop's settings for an S3 store, below "fs.s3a.", by the names of Arrow's options.
+_S3_SETTINGS = {
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+}
+
+
+def address(spark: SparkSession, location: str) -> tuple[str, dict[str, str]]:
+    """What a task needs to open ``location`` as a ``Folder``, on the store that Spark uses."""
+    if not location.startswith(("s3:", "s3a:")):
+        location = files.qualified(spark, location)
+    hadoop, bucket = spark._jsc.hadoopConfiguration(), urlsplit(location).netloc
+
+    def setting(name: str) -> str | None:
+        return hadoop.get(f"fs.s3a.bucket.{bucket}.{name}") or hadoop.get(f"fs.s3a.{name}")
+
+    options = {option: value for option, name in _S3_SETTINGS.items() if (value := setting(name))}
+    if setting("connection.ssl.enabled") == "false":
+        options["scheme"] = "http"
+    return location, options if location.startswith("s3") else {}
+
+
+def list_files(
+    spark: SparkSession,
+    location: str,
+    scratch: Scratch,
+    only: Sequence[str] | None = None,
+    skip: Sequence[str] = (),
+) -> DataFrame:
+    """Every file below ``location``, found level by level with the folders listed in parallel.
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """Every file below ``location``, found level by level with the folders listed in parallel."""
-    uri = files.qualified(spark, location)
+    With ``only``, just the files directly in those folders. The folders in ``skip`` aren't entered.
+    """
+    place = address(spark, location)
 
     def list_folders(rows: Iterator[Row]) -> Iterator[Row]:
-        root = Folder(uri)
+        root = Folder(*place)
         for row in rows:
             yield from root.entries(row["file_path"])
 
-    levels = []
-    folders, folder_count = spark.range(1).select(F.lit("").alias("file_path")), 1
+    levels, roots = [], only or [""]
+    folders, folder_count = spark.createDataFrame(pa.table({"file_path": roots})), len(roots)
     while folder_count:
         spread = folders.repartition(min(folder_count, parallelism(spark)))
         entries = _map_rows(spread, list_folders, f"{_LISTING}, is_folder boolean")
         entries, found = tally(
-            entries.where(F.col("file_path") != DRAFTS), folders=F.count_if("is_folder")
+            entries.where(~F.col("file_path").isin(DRAFTS, *skip)), folders=F.count_if("is_folder")
         )
-        levels.append(materialize(entries))
-        folders, folder_count = levels[-1].where("is_folder"), found.get["folders"]
+        levels.append(scratch.keep(entries))
+        folders, folder_count = levels[-1].where("is_folder"), 0 if only else found.get["folders"]
     return reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder")
 
 
-def open_files(spark: SparkSession, location: str, wanted: Column) -> "FileTable | FileTree":
-    """The files with a ``wanted`` ``file_path``, of a folder or a ``.parquet`` table of files."""
-    if location.rstrip("/").endswith(".parquet"):
+def is_file_table(location: str) -> bool:
+    """Whether ``location`` is a Parquet table of paths and bytes, rather than a real folder."""
+    return location.rstrip("/").endswith(".parquet")
+
+
+def open_files(
+    spark: SparkSession, location: str, wanted: Column, only: Sequence[str] | None = None
+) -> "FileTable | FileTree":
+    """The files with a ``wanted`` ``file_path``, of a folder or a table of files.
+
+    ``only`` names the folders that can directly hold such files, so that no others are listed.
+    """
+    if is_file_table(location):
         return FileTable(read_dataset(spark, location, "staged_files").where(wanted))
     files.require(spark, location, "data folder")
-    return FileTree(list_files(spark, location).where(wanted), location)
+    return FileTree(list_files(spark, location, Scratch(spark), only).where(wanted), location)
 
 
 class FileTable:
@@ -63,72 +105,75 @@ class FileTable:
         """Each file's ``file_path`` and ``file_bytes``."""
         return use_all_cores(self._rows)
 
-    def digests(self, algorithm: str) -> DataFrame:
-        """Each file's ``file_path``, ``size_bytes`` and ``digest``, by ``md5`` or ``sha256``."""
+    def digests(self) -> DataFrame:
+        """Each file's ``file_path``, ``size_bytes``, MD5 as ``etag``, and ``sha256``."""
         return self._rows.select(
             "file_path",
             F.length("file_bytes").cast("bigint").alias("size_bytes"),
-            _DIGESTS[algorithm]("file_bytes").alias("digest"),
+            F.md5("file_bytes").alias("etag"),
+            F.sha2("file_bytes", 256).alias("sha256"),
         )
 
     def copy_to(self, target: str) -> DataFrame:
         """A plan that stores each file under its path, yielding ``file_path`` and ``is_stored``."""
-        return _store(self._rows, target)
+        return _store(self.contents(), target)
 
 
 class FileTree:
-    """Files in a real folder, given by their listing. It offers what ``FileTable`` does."""
+    """Files in a real folder, given by their listing. It offers what ``FileTable`` does.
+
+    Where the listing has a ``source_path``, the file lies there but goes by its ``file_path``.
+    """
 
     def __init__(self, listing: DataFrame, location: str) -> None:
-        self._uri = files.qualified(listing.sparkSession, location)
-        self._listing = listing.select("file_path", "size_bytes")
+        self._place, self.listing = address(listing.sparkSession, location), listing
 
     def contents(self) -> DataFrame:
         """Each file's ``file_path`` and ``file_bytes``."""
-        uri = self._uri
+        place = self._place
 
         def read(rows: Iterator[Row]) -> Iterator[Row]:
-            folder = Folder(uri)
+            folder = Folder(*place)
             for row in rows:
-                with folder.open(row["file_path"]) as stream:
+                with folder.open(source_of(row)) as stream:
                     yield {**row, "file_bytes": stream.read()}
 
-        return _map_rows(_spread(self._listing), read, "file_path string, file_bytes binary")
+        return _map_rows(_spread(self.listing), read, "file_path string, file_bytes binary")
 
-    def digests(self, algorithm: str) -> DataFrame:
-        """Each file's ``file_path``, ``size_bytes`` and ``digest``, by ``md5`` or ``sha256``."""
-        uri = self._uri
+    def digests(self) -> DataFrame:
+        """The listing with each file's MD5, as ``etag``, and its ``sha256``."""
+        place = self._place
 
         def digest(rows: Iterator[Row]) -> Iterator[Row]:
-            folder = Folder(uri)
+            folder = Folder(*place)
             for row in rows:
-                yield {**row, "digest": folder.digest(row["file_path"], algorithm)}
+                yield {**row, **folder.digests(source_of(row))}
 
-        schema = "file_path string, size_bytes bigint, digest string"
-        return _map_rows(_spread(self._listing), digest, schema)
+        schema = f"{self.listing.schema.toDDL()}, etag string, sha256 string"
+        return _map_rows(_spread(self.listing), digest, schema)
 
     def copy_to(self, target: str) -> DataFrame:
         """A plan that stores each file under its path; one that has vanished is not stored."""
-        return _store(self._listing, target, self._uri)
+        return _store(_spread(self.listing), target, self._place)
 
 
-def _store(rows: DataFrame, target: str, source_uri: str | None = None) -> DataFrame:
-    """Store files whose bytes are streamed from ``source_uri``, or else are in the rows."""
-    target_uri = files.qualified(rows.sparkSession, target)
+def _store(rows: DataFrame, target: str, source_place: tuple | None = None) -> DataFrame:
+    """Store files whose bytes are streamed from ``source_place``, or else are in the rows."""
+    target_place = address(rows.sparkSession, target)
 
     def store(batch: Iterator[Row]) -> Iterator[Row]:
-        source, folder = source_uri and Folder(source_uri), Folder(target_uri)
+        source, folder = source_place and Folder(*source_place), Folder(*target_place)
         for row in batch:
-            path = row["file_path"]
+            path, held = row["file_path"], row.get("file_bytes")
             try:
-                content = source.open(path) if source else pa.BufferReader(row["file_bytes"])
+                content = source.open(source_of(row)) if source else pa.BufferReader(held)
             except FileNotFoundError:
                 yield {"file_path": path, "is_stored": False}
             else:
                 folder.store(path, content)
                 yield {"file_path": path, "is_stored": True}
 
-    return _map_rows(_spread(rows), store, "file_path string, is_stored boolean")
+    return _map_rows(rows, store, "file_path string, is_stored boolean")
 
 
 def _spread(rows: DataFrame) -> DataFrame:

@@ -57,14 +57,38 @@ def test_log_to_summary_and_signups(run, log, tmp_path):
     assert (report["events"], report["extracted"]) == (8, 3)
 
 
-def test_tables_to_sales_export_to_ranking_and_join(run, log, tmp_path):
+def test_extract_export_publish_and_query_the_lake(run, log, tmp_path):
     signups = write_rows(tmp_path / "signups", "signups", SIGNUPS.items())
     sales = [(user, user, "item", Decimal(amount)) for user, amount in SPENT.items()]
-    purchases, export = write_rows(tmp_path / "purchases", "purchases", sales), tmp_path / "export"
+    purchases = write_rows(tmp_path / "purchases", "purchases", sales)
+    export, lake = tmp_path / "processed" / "sales", tmp_path / "lake"
+    run("extract-events", source=log, target=tmp_path / "processed" / "signups")
     run("export-sales", purchases=purchases, signups=signups, target=export)
+    assert run("publish-folder", source=tmp_path, lake=lake)[1]["stored"] == 3
 
-    assert run("rank-countries", sales=export)[0] == ["1 AR 1200.0", "2 UY 850.0"]
-    assert sorted(run("count-country-events", sales=export, source=log)[0]) == ["AR 1", "UY 1"]
+    scanned = run("scan-signup-arrays", source=lake / "processed", target=tmp_path / "scanned")
+    assert scanned[1]["objects"] == 3
+    for location in (export, lake / "processed" / "*.csv"):
+        assert run("rank-countries", sales=location)[0] == ["1 AR 1200.0", "2 UY 850.0"]
+    joined, _ = run("count-country-events", sales=export, source=lake / "raw")
+    assert sorted(joined) == ["AR 1", "UY 1"]
+
+
+def test_reports_on_real_folders(run, log, tmp_path_factory, tmp_path):
+    listing = tmp_path_factory.mktemp("listing")
+    assert run("list-lake", lake=tmp_path, listing=listing)[1]["objects"] == 1
+    assert run("summarise-lake", listing=listing)[0][0].startswith("raw jsonl 1 0")
+    assert run("plan-sync", source=tmp_path, listing=listing)[0][0].split()[1] == "skip"
+    assert run("validate-log", source=log)[1]["line_count"] == 8
+    fields = {row.split()[0] for row in run("discover-log", source=log)[0]}
+    assert fields == {"event", "user_id", "country", "amount", "ts"}
+
+
+def test_an_exported_line_break_survives_ranking(run, tmp_path):
+    signups = write_rows(tmp_path / "signups", "signups", [(1, "A\nR")])
+    purchases = write_rows(tmp_path / "purchases", "purchases", [(1, 1, "item", Decimal(5))])
+    run("export-sales", purchases=purchases, signups=signups, target=tmp_path / "sales")
+    assert run("rank-countries", sales=tmp_path / "sales")[0] == [r"1 A\nR 5.0"]
 
 
 def test_ranking_shows_the_lines_that_it_rejected(run, tmp_path):
@@ -90,6 +114,9 @@ def test_log_through_a_topic(run, log, tmp_path):
     assert sorted(lines)[2].endswith(
         "[offset=2] signup user_id=3, country=CL, ts=2025-03-03T10:00:00Z"
     )
+    assert len(run("peek-topics", topics=places["topics"], count=3)[0]) == 3
+    run("publish-log", source=log, topics=places["topics"], topic="web")
+    assert run("show-lag", **places)[0][0].startswith("analytics-group web 0 8 16 8")
 
 
 def test_log_through_a_queue(run, log, tmp_path):

@@ -3,6 +3,7 @@
 import hashlib
 import random
 from pathlib import Path
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -10,20 +11,24 @@ from eventmere.plans.lake.adhoc import run_sql
 from eventmere.plans.lake.catalog_events import register_days, store_days
 from eventmere.plans.lake.compaction import CompactionError, compact_log
 from eventmere.plans.lake.curated import raw_to_curated_job, run_lake
+from eventmere.plans.lake.listing import list_lake
 from eventmere.plans.lake.processed import processed_events, promote_raw
 from eventmere.plans.lake.publish import is_publishable, publish_folder
 from eventmere.plans.lake.tables import register_files
 from eventmere.sources import catalog
-from eventmere.sources.locations import dataset_path
-from eventmere.sources.objects import open_files
+from eventmere.sources.locations import dataset_path, read_dataset
+from eventmere.sources.object_tasks import Folder
+from eventmere.sources.objects import address, open_files
 from eventmere.sources.table import Table
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     at,
     bag,
     data_files,
     frame,
     run_despite_stops,
+    stopping,
     tuples,
     write_files,
     write_rows,
@@ -53,7 +58,7 @@ def test_promotion_accounts_for_every_line_and_a_rerun_doubles_nothing(spark, tm
     assert bag(result.rows.select("line_id", "event")) == bag([(1, "signup"), (4, "reset")])
     table = processed_events(spark, processed)
     assert [Path(folder).name for folder in table.folders()] == [
-        "event_type=other",
+        "event_type=reset",
         "event_type=signup",
     ]
     assert sorted(tuples(table.read_quarantine().select("line_id", "reason"))) == [
@@ -98,7 +103,62 @@ def test_publishing_a_real_folder_overwrites_and_keeps_other_objects(spark, tmp_
         (key, len(content), hashlib.sha256(content).hexdigest()) for key, content in stored.items()
     )
     assert all((tmp_path / "lake" / key).read_bytes() == content for key, content in stored.items())
-    assert result.report == {"stored": 3, "missing": 0}
+    assert result.report == {"stored": 3, "missing": 0, "hashed": 4}
+    again = publish_folder(spark, source, lake)
+    assert (again.report["hashed"], bag(again.rows)) == (3, bag(result.rows))
+
+
+def test_an_export_that_shrinks_leaves_no_old_rows_in_the_lake(spark, tmp_path):
+    export = Table(spark, f"{tmp_path}/data/processed/ids", format="csv")
+    for pieces in (3, 1):
+        export.replace(spark.range(pieces, numPartitions=pieces))
+        publish_folder(spark, f"{tmp_path}/data", f"{tmp_path}/lake")
+    pieces = sorted((tmp_path / "lake" / "processed").iterdir())
+    assert [(piece.name, piece.read_text()) for piece in pieces] == [
+        ("ids.part-000001.csv", "id\n0\n"),
+        ("ids.part-000002.csv", ""),
+        ("ids.part-000003.csv", ""),
+    ]
+
+
+def test_a_refreshed_listing_reads_only_new_and_changed_objects(spark, tmp_path):
+    lake = write_files(tmp_path / "lake", {"a/_same": "", "a/b/grows": "1", "goes": "x"})
+    listing = str(tmp_path / "listing")
+    assert list_lake(spark, lake, listing).report == {"objects": 3, "bytes": 2, "read": 3}
+    (tmp_path / "lake" / "goes").unlink()
+    write_files(tmp_path / "lake", {"a/b/grows": "12", "new one": "n"})
+    with pytest.raises(Stopped), stopping(lambda *_: True):
+        list_lake(spark, lake, listing)
+    assert "goes" in dict(tuples(read_dataset(spark, listing).select("object_key", "etag")))
+
+    refreshed = list_lake(spark, lake, listing)
+    assert refreshed.report == {"objects": 3, "bytes": 3, "read": 2}
+    assert bag(refreshed.rows.select("object_key", "etag", "status")) == bag(
+        [
+            ("a/_same", hashlib.md5(b"").hexdigest(), "unchanged"),
+            ("a/b/grows", hashlib.md5(b"12").hexdigest(), "changed"),
+            ("new one", hashlib.md5(b"n").hexdigest(), "added"),
+        ]
+    )
+
+
+def test_object_tasks_get_the_endpoint_and_credentials_of_spark():
+    # The address and the credentials are made up for the test.
+    settings = {
+        "fs.s3a.endpoint": "store.test:9000",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.access.key": "anyone",
+        "fs.s3a.bucket.lake.access.key": "reader",
+        "fs.s3a.secret.key": "secret",
+    }
+    session = Mock()
+    session._jsc.hadoopConfiguration.return_value = settings
+    with patch("pyarrow.fs.S3FileSystem") as system:
+        Folder(*address(session, "s3a://lake/shop")).open("raw/a.jsonl")
+    system.assert_called_once_with(
+        endpoint_override="store.test:9000", scheme="http", access_key="reader", secret_key="secret"
+    )
+    assert system().open_input_stream.call_args.args == ("lake/shop/raw/a.jsonl",)
 
 
 def test_missing_inputs_are_skipped(spark, tmp_path, caplog):
