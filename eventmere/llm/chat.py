@@ -154,11 +154,12 @@ def _gather_spans(placed: DataFrame, room: Column, stride: Column) -> DataFrame:
         return F.greatest(F.ceil((F.col(position) - room) / stride), F.lit(0))
 
     fits = F.col("start") >= frame("stop") * stride
+    number = F.when(fits, 2 * frame("stop")).otherwise(2 * frame("start") + 1)
     window, block = F.col("window"), F.floor(F.col("window") / _WINDOWS_PER_BLOCK)
     ends_block = (window + 2) % _WINDOWS_PER_BLOCK == 0
     turn = F.struct("position", "start", "stop", "opens", "chars_before", "loss_length", "rendered")
     return (
-        placed.withColumn("window", F.when(fits, 2 * frame("stop")).otherwise(2 * frame("start") + 1))
+        placed.withColumn("window", number)
         .withColumn("block", F.explode(F.sequence(block, block + ends_block.cast("int"))))
         .repartition("conversation", "block")
         .groupBy("conversation", "block", "window", "system_tokens")

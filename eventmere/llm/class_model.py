@@ -20,7 +20,6 @@ from eventmere.llm.batches import text_slices
 from eventmere.llm.corpus import text_or_empty
 from eventmere.llm.exchange import class_bigrams, exchange_classes
 from eventmere.operators.joins import salted_join
-from eventmere.session import use_all_cores
 from eventmere.sources.scratch import materialize
 
 DISCOUNT = 0.5
@@ -48,7 +47,8 @@ class Units:
     def stream(self, words: pa.DictionaryArray, owners: np.ndarray, texts: int) -> np.ndarray:
         """The unit of every token of some texts, each text's end included."""
         own = pc.index_in(words.dictionary, self.words)
-        ending = pc.index_in(pc.utf8_slice_codeunits(words.dictionary, -_ENDING_LENGTH), self.endings)
+        tails = pc.utf8_slice_codeunits(words.dictionary, -_ENDING_LENGTH)
+        ending = pc.index_in(tails, self.endings)
         units = pc.add(pc.coalesce(own, pc.add(ending, len(self.words))), _FIRST_WORD)
         stream = np.full(len(words) + texts, _END)
         stream[np.arange(len(words)) + owners] = units.fill_null(_OTHER).take(words.indices)
@@ -97,7 +97,7 @@ def fit_class_model(
     """
     if classes < 2:
         raise ValueError("The model needs a class for the end of a text and one for words")
-    texts = use_all_cores(documents.select(text_or_empty().alias("text")))
+    texts = documents.select(text_or_empty().alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, count bigint")
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     # N tokens have fewer than sqrt(2N) different counts.
@@ -172,7 +172,7 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
             )
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    partial = use_all_cores(texts).mapInArrow(score_as_if_rare_were_unseen, _PARTIAL_SCORES)
+    partial = texts.mapInArrow(score_as_if_rare_were_unseen, _PARTIAL_SCORES)
     # Row numbers are stored before they are used, so a retried task can't change them.
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     count, uses = F.col("count"), F.col("uses")
@@ -205,7 +205,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
         words, _ = _split(batch["text"])
         yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices)})
-        yield pa.record_batch({"word": pa.array([""], words.dictionary.type), "count": [len(batch)]})
+        end = pa.array([""], words.dictionary.type)
+        yield pa.record_batch({"word": end, "count": [len(batch)]})
 
 
 def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:

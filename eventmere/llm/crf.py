@@ -51,7 +51,7 @@ class Tagger:
 
     @classmethod
     def fit(cls, tokens: Tokens, tags: np.ndarray, penalty: float = 0.1) -> "Tagger":
-        """Maximise the conditional likelihood of ``tags``, with a squared penalty on all weights."""
+        """Maximise the conditional likelihood of ``tags``, less a penalty on squared weights."""
         ids, slots = np.unique(tokens.features.astype(np.int32), return_inverse=True)
         slots = slots.reshape(tokens.features.shape)
         neighbours = np.sum(tags & np.roll(tags, -1) & tokens.continues)

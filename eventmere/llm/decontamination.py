@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from eventmere.llm.corpus import drop_rows, plain_words, row_key, text_or_empty, with_verdicts
 from eventmere.operators.joins import lookup
 from eventmere.results import tally
-from eventmere.session import use_all_cores
 from eventmere.sources.scratch import Scratch, materialize
 
 # The sieve is a Bloom filter with at most this many words of 64 bits, whatever the benchmark.
@@ -30,7 +29,7 @@ class SpacedSeeds:
     the masks are sure to find it. One shorter than every mask is too slight to match anything.
     """
 
-    masks: tuple[str, ...] = ("111111", "1111011", "1101111", "111010101")
+    masks: tuple[str, ...] = ("111111", "1101111", "11110011", "110101011", "111001011")
     window: int = 15
     substitutions: int = 3
 
@@ -93,7 +92,7 @@ def find_overlaps(
     sieve = index.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
     passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
     hits = (
-        _seeds(use_all_cores(documents.select("doc_id", "text")), row_key("text"), seeds)
+        _seeds(documents, row_key("text"), seeds)
         .join(F.broadcast(sieve), passes, "left_semi")
         .select("key", "seed", "position", "size", _context(seeds).alias("context"))
     )
@@ -144,13 +143,13 @@ def _seeds(texts: DataFrame, key: Column, seeds: SpacedSeeds) -> DataFrame:
     """One row per token position and mask. ``tokens`` holds the text's hashes between zeros."""
     hashes = F.transform(plain_words(text_or_empty()), lambda word: F.xxhash64(word))
     zero, size, position = F.lit(0).cast("bigint"), F.col("size"), F.col("position")
-    padded = F.concat(F.array_repeat(zero, seeds.margin), hashes, F.array_repeat(zero, seeds.window))
+    before, after = F.array_repeat(zero, seeds.margin), F.array_repeat(zero, seeds.window)
     masked = [
         F.xxhash64(F.lit(n), *(F.get("tokens", position + (seeds.margin + i)) for i in _ones(mask)))
         for n, mask in enumerate(seeds.masks)
     ]
     return (
-        texts.select(key.alias("key"), padded.alias("tokens"))
+        texts.select(key.alias("key"), F.concat(before, hashes, after).alias("tokens"))
         .withColumn("size", F.size("tokens") - seeds.margin - seeds.window)
         .withColumn("position", F.explode(F.when(size > 0, F.sequence(F.lit(0), size - 1))))
         .select("*", F.posexplode(F.array(*masked)).alias("mask", "seed"))

@@ -63,7 +63,7 @@ def as_hex(value: Column | str) -> Column:
 
 
 def near_pairs(rows: DataFrame, radius: int = 3, pack_size: int = PACK_SIZE) -> DataFrame:
-    """Each pair ``a < b`` of distinct values of ``fingerprint`` within ``radius``, and its distance.
+    """Each pair ``a < b`` of ``fingerprint`` values within ``radius``, and its ``distance``.
 
     Null fingerprints and other columns are ignored. Copies share a value, and are not paired.
     """

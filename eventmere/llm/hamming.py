@@ -68,8 +68,8 @@ def join_on_blocks(
     A crowded bucket is dealt into packs of about ``pack_size``, and every two of its packs form a
     tile of their own, so no task sees the whole bucket and no pair is lost.
     """
-    fronts = F.array(*map(_leading_bits, tables.leading_blocks()))
-    entries = distinct.select(F.struct("*").alias("row"), F.posexplode(fronts).alias("table", "bits"))
+    fronts = F.posexplode(F.array(*map(_leading_bits, tables.leading_blocks())))
+    entries = distinct.select(F.struct("*").alias("row"), fronts.alias("table", "bits"))
     bucket, packs, pack = ["table", "bits"], F.col("packs"), F.col("pack")
     crowded = entries.groupBy(bucket).agg(F.ceil(F.count("*") / pack_size).alias("packs"))
     packed = (
@@ -80,13 +80,11 @@ def join_on_blocks(
         .where((packs > 1) | (F.size("rows") > 1))
     )
     packed = scratch.keep(packed)
-    left = packed.select(*bucket, pack.alias("i"), F.col("rows").alias("left"), "packs")
-    right = packed.select(*bucket, pack.alias("j"), F.col("rows").alias("right"))
-    return (
-        left.withColumn("j", F.explode(F.sequence("i", packs - 1)))
-        .join(right.withColumn("i", F.explode(F.sequence(F.lit(0), "j"))).hint("merge"), [*bucket, "i", "j"])
-        .select("table", (F.col("i") == F.col("j")).alias("mirrored"), "left", "right")
-    )
+    later, earlier = F.explode(F.sequence(pack, packs - 1)), F.explode(F.sequence(F.lit(0), pack))
+    left = packed.select(*bucket, pack.alias("i"), later.alias("j"), packed.rows.alias("left"))
+    right = packed.select(*bucket, earlier.alias("i"), pack.alias("j"), packed.rows.alias("right"))
+    tiles = left.join(right.hint("merge"), [*bucket, "i", "j"])
+    return tiles.select("table", (F.col("i") == F.col("j")).alias("mirrored"), "left", "right")
 
 
 def close_pairs(

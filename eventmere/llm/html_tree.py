@@ -49,7 +49,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The body and all below it. Scripts, controls and hidden elements are marked ``dropped``."""
     builder = _TreeBuilder()
-    builder.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.close()
     builder.end(builder.nodes[0])
     return builder.nodes
@@ -73,9 +73,8 @@ class _TreeBuilder(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         node = self._add(tag, " ".join(given[n] for n in ("class", "id", "role") if n in given))
         node.is_link = tag == "a" and "href" in given
-        node.dropped = (
-            tag in _UNREAD or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
-        )
+        is_hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
+        node.dropped = tag in _UNREAD or is_hidden
         if tag not in _EMPTY:
             self._current = node
             self._open[tag] += 1

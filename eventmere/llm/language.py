@@ -20,7 +20,6 @@ from eventmere.llm.corpus import drop_rows, row_key, text_or_empty
 from eventmere.llm.main_text import main_text
 from eventmere.operators.joins import lookup
 from eventmere.results import tally
-from eventmere.session import use_all_cores
 from eventmere.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -74,7 +73,8 @@ def fit_text_model(
     Rows without a label or a text teach nothing. Labels beyond the ``max_languages`` most frequent
     are taken for noise.
     """
-    labelled = documents.select("doc_id", _primary_tag("lang").alias("lang"), "text").dropna("any", None, "lang")
+    tagged = documents.select("doc_id", _primary_tag("lang").alias("lang"), "text")
+    labelled = tagged.dropna(subset="lang")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
     sizes = dict(sorted(sizes))
     if not sizes:
@@ -150,9 +150,9 @@ def identify_languages(
 
 
 def identify_pages(pages: DataFrame, model: TextModel, trust: Trust = Trust()) -> DataFrame:
-    """``identify_languages`` per ``page_id``, from the article and markup of ``html``, and ``url``."""
+    """``identify_languages`` per ``page_id``, by the article, the markup and the ``url``."""
     found = (F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS)
-    texts = use_all_cores(pages.select("page_id", "url", "html")).select(
+    texts = pages.select(
         "page_id",
         main_text(F.col("html")).alias("text"),
         F.coalesce(*found).alias("declared"),
@@ -175,12 +175,13 @@ def keep_languages(
     if not model.languages:
         return documents
     key = row_key("text", "lang", "source")
-    texts = use_all_cores(documents.select("doc_id", "text", "lang", "source")).select(
+    texts = documents.select(
         key.alias("key"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")
     )
     is_wanted = F.col("language").isin(list(model.languages if wanted is None else wanted))
     judged = identify_languages(texts, model, "key")
-    return drop_rows(documents, judged.where(~is_wanted | (judged.confidence < min_confidence)), key)
+    rejected = judged.where(~is_wanted | (F.col("confidence") < min_confidence))
+    return drop_rows(documents, rejected, key)
 
 
 def _primary_tag(column: str) -> Column:

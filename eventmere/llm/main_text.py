@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from eventmere.llm.batches import map_texts
 from eventmere.llm.html_tree import BLOCKS, CONTAINERS, LISTS, TEXT, Node, parse
-from eventmere.session import use_all_cores
 
 # Tags, and words in a class, id or role, by which authors mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -39,11 +38,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     A page that is null, empty or only furniture has the empty text. Repeated rows stay repeated,
     null ids and addresses stay null, other columns are ignored, and no rows give no rows.
     """
-    return (
-        use_all_cores(pages.select("page_id", "url", "html"))
-        .select("page_id", "url", main_text(F.col("html")).alias("text"))
-        .withColumn("n_chars", F.length("text").cast("bigint"))
-    )
+    extracted = pages.select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def main_text(html: Column) -> Column:

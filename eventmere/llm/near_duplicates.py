@@ -20,7 +20,6 @@ from eventmere.llm.hamming import PACK_SIZE, BlockTables, close_pairs, join_on_b
 from eventmere.operators.components import connected_components
 from eventmere.operators.joins import lookup
 from eventmere.results import tally
-from eventmere.session import use_all_cores
 from eventmere.sources.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 4
@@ -107,12 +106,12 @@ def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
     value = shingle_fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    texts = use_all_cores(documents.select("doc_id", "text"))
-    rows = materialize(texts.select(row_key("text").alias("key"), value))
+    rows = materialize(documents.select(row_key("text").alias("key"), value))
     rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     with Scratch(documents.sparkSession) as scratch:
-        distinct = rows.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("n"))
-        distinct = scratch.keep(distinct)
+        distinct = scratch.keep(
+            rows.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("n"))
+        )
         members, size = tally(
             distinct.join(link_fingerprints(distinct, max_distance, scratch), "fingerprint", "left")
             .where(F.col("component").isNotNull() | (F.col("n") > 1))

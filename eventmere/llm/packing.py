@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from eventmere.llm.batches import offsets_of
 from eventmere.llm.tokenizing import Vocabulary, count_tokens
+from eventmere.operators.joins import join_null_safe
 from eventmere.operators.timeline import Timeline, count_before
-from eventmere.session import use_all_cores
 from eventmere.sources.scratch import materialize
 
 
@@ -19,8 +19,7 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, **limits: int)
     A null or empty text is a sequence of the end id alone.
     """
     n_tokens = count_tokens(documents.sparkSession, F.col("text"), vocabulary)
-    texts = use_all_cores(documents.select("doc_id", "text"))
-    return pack_lengths(texts.select("doc_id", n_tokens.alias("n_tokens")), **limits)
+    return pack_lengths(documents.select("doc_id", n_tokens.alias("n_tokens")), **limits)
 
 
 def pack_lengths(
@@ -102,6 +101,25 @@ def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) ->
     return boundaries[::-1]
 
 
+def collate_batches(packed: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
+    """Fill the batches of ``pack_lengths`` from ``token_ids``, given once for each ``doc_id``.
+
+    One row per batch, which its budget bounds: ``batch_id``, and by slot the ``doc_ids``, the true
+    ``lengths`` and the padded ``input_ids``. A token store provides both inputs.
+    """
+    n_tokens = F.col("n_tokens").cast("int")
+    ids = F.slice("token_ids", F.col("token_start").cast("int") + 1, n_tokens)
+    padding = F.array_repeat(F.lit(pad_id), F.col("padded_length").cast("int") - n_tokens)
+    row = F.struct("slot", "doc_id", "n_tokens", F.concat(ids, padding).alias("ids"))
+    return (
+        join_null_safe(packed, tokens.select("doc_id", "token_ids"), ["doc_id"])
+        .groupBy("batch_id")
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        .select("batch_id", "rows.doc_id", "rows.n_tokens", "rows.ids")
+        .toDF("batch_id", "doc_ids", "lengths", "input_ids")
+    )
+
+
 def padding_report(packed: DataFrame) -> DataFrame:
     """Per bucket of ``pack_lengths``: its sequences, batches, tokens and padding."""
     return packed.groupBy("bucket", "padded_length").agg(

@@ -19,6 +19,7 @@ from eventmere.llm.packing import pack_documents
 from eventmere.llm.token_store import read_tokens, write_tokens
 from eventmere.llm.tokenizing import word_vocabulary
 from eventmere.llm.toxicity import fit_toxicity, score_toxicity
+from eventmere.session import use_all_cores
 from eventmere.sources.scratch import new_folder
 
 
@@ -30,7 +31,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, batch and slot of every sequence of every document."""
-    return pack_documents(load_table(spark, data_dir, "documents"), word_vocabulary())
+    return pack_documents(_spread(spark, data_dir, "documents"), word_vocabulary())
 
 
 def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +53,12 @@ def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page, with the text model learnt from the documents."""
     model = fit_text_model(load_table(spark, data_dir, "documents"))
-    return identify_pages(load_table(spark, data_dir, "pages"), model)
+    return identify_pages(_spread(spark, data_dir, "pages"), model)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and toxic spans. The labels of a quarter are held out."""
-    documents, held_out = load_table(spark, data_dir, "documents"), in_fold(2, 4)
+    documents, held_out = _spread(spark, data_dir, "documents"), in_fold(2, 4)
     model = fit_toxicity(documents, load_table(spark, data_dir, "labels").where(~held_out))
     scores = score_toxicity(documents, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
@@ -65,18 +66,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the least id among its near duplicates."""
-    groups = group_near_duplicates(load_table(spark, data_dir, "documents"))
+    groups = group_near_duplicates(_spread(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
-    return extract_main_text(load_table(spark, data_dir, "pages"))
+    return extract_main_text(_spread(spark, data_dir, "pages"))
 
 
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability and perplexity. A fifth is held out of training."""
-    documents, held_out = load_table(spark, data_dir, "documents"), in_fold(1, 5)
+    documents, held_out = _spread(spark, data_dir, "documents"), in_fold(1, 5)
     model = fit_class_model(documents.where(~held_out))
     return score_texts(documents, model).select(
         "doc_id",
@@ -88,3 +89,7 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def _spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return use_all_cores(load_table(spark, data_dir, name))

@@ -27,11 +27,12 @@ def label_tokens(sample: DataFrame, scratch: Scratch) -> DataFrame:
         "toxic", F.slice("words", F.col("start"), SNIPPET_WORDS).alias("words")
     )
     candidates = snippets.where("toxic").select("words", F.explode("words").alias("word"))
+    tags = F.transform("words", lambda word: F.array_contains("telling", word))
     tagged = (
         lookup(candidates, scratch.keep(telling_words(words, scratch)), ["word"], "words")
         .groupBy("words")
         .agg(F.collect_set("word").alias("telling"))
-        .select("words", F.transform("words", lambda w: F.array_contains("telling", w)).alias("tags"))
+        .select("words", tags.alias("tags"))
     )
     untagged = F.array_repeat(F.lit(False), F.size("words"))
     return tagged.union(snippets.where(~F.col("toxic")).select("words", untagged))

@@ -19,7 +19,7 @@ ENCODE_BYTES = 8 * 2**20
 
 _REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = "A  word,\tor two\n\nwords' 12 é ́x "
+_SPACING_PROBE = "A  word,\tor two\n\nwords' 12 é \u0301x "
 
 
 @dataclass(frozen=True)

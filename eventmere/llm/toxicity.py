@@ -20,6 +20,7 @@ THRESHOLD = 0.3
 
 _TAGS = "struct<n_tokens: bigint, mass: double, spans: array<struct<start: bigint, stop: bigint>>>"
 _CALIBRATION_PENALTY = 0.05
+_FAINT = 0.02
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def fit_tagger(sequences: DataFrame, max_tagged: int = 5000, max_untagged: int =
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``score`` from 0 to 1, ``predicted`` (1 from ``threshold`` on), ``spans``.
+    """Per row: ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from ``threshold``), ``spans``.
 
     A span is the ``start`` and ``stop``, in code points from 0, of a run of words that are likelier
     toxic than not. Only the whole ``text`` decides. A null or empty one has no spans and the score
@@ -86,7 +87,9 @@ def score_toxicity(
     return _score(documents, model).select("key.doc_id", "score", predicted, "tags.spans")
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that ``score_toxicity`` predicts clean, with all their columns."""
     toxic = _score(documents, model).where(F.col("score") >= threshold)
     return drop_rows(documents, toxic, row_key("text"))
@@ -94,11 +97,9 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 def _score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     logit = sum(weight * value for weight, value in zip(model.calibration, _evidence()))
-    return (
-        use_all_cores(documents.select("doc_id", "text"))
-        .select(row_key("text").alias("key"), _tag(F.col("text"), model.tagger).alias("tags"))
-        .withColumn("score", 1 / (1 + F.exp(-logit)))
-    )
+    tags = _tag(F.col("text"), model.tagger).alias("tags")
+    tagged = documents.select(row_key("text").alias("key"), tags)
+    return tagged.withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
 def _draw(rows: DataFrame, is_toxic: Column, toxic: int, clean: int) -> DataFrame:
@@ -109,7 +110,7 @@ def _draw(rows: DataFrame, is_toxic: Column, toxic: int, clean: int) -> DataFram
 
 
 def _tag(text: Column, tagger: Tagger) -> Column:
-    """``mass`` adds up the squared marginals, so that the faint ones of a long text stay faint."""
+    """``mass`` adds up squared marginals, without the faint ones that mere length would pile up."""
 
     def tag(texts: pa.Array) -> pa.Array:
         characters, offsets = folded_characters(texts.to_pylist(), str.isalnum)
@@ -118,15 +119,17 @@ def _tag(text: Column, tagger: Tagger) -> Column:
         owners = np.repeat(np.arange(len(texts)), n_tokens)
         tokens = Tokens.of(characters, starts, owners)
         marginals = tagger.marginals(tokens)
+        evidence = np.where(marginals > _FAINT, marginals**2, 0)
 
         toxic = marginals > 0.5
         goes_on = toxic & np.roll(toxic, -1) & tokens.continues
         first, last = toxic & ~np.roll(goes_on, 1), toxic & ~goes_on
         base = offsets[owners[first]]
-        spans = pa.StructArray.from_arrays([starts[first] - base, stops[last] - base], ["start", "stop"])
+        ends = {"start": starts[first] - base, "stop": stops[last] - base}
+        spans = pa.record_batch(ends).to_struct_array()
         columns = {
             "n_tokens": n_tokens,
-            "mass": np.bincount(owners, marginals**2, len(texts)).astype(float),
+            "mass": np.bincount(owners, evidence, len(texts)).astype(float),
             "spans": pa.ListArray.from_arrays(np.searchsorted(starts[first], offsets), spans),
         }
         return pa.record_batch(columns).to_struct_array()
@@ -140,7 +143,7 @@ def _evidence() -> list[Column]:
 
 
 def _calibrate(seen: np.ndarray, toxic: int, clean: int) -> tuple[float, ...]:
-    """Logistic regression on rows of label and evidence, weighed back to the labels' true shares."""
+    """Logistic regression on rows of label and evidence, weighed back to the true shares."""
     label, evidence = seen[:, 0], seen[:, 1:]
     weight = np.where(label, toxic / max(label.sum(), 1), clean / max((1 - label).sum(), 1))
     weight *= len(seen) / max(toxic + clean, 1)
