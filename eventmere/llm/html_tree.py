@@ -43,7 +43,7 @@ class Node:
         self.block = parent if parent is None or parent.tag in BLOCKS else parent.block
         self.is_link = self.dropped = False
         self.chars = self.tags = self.link_chars = self.link_tags = 0
-        self.density = self.density_sum = 0.0
+        self.density = self.density_sum = self.greatest_sum = 0.0
 
 
 def parse(html: str) -> list[Node]:

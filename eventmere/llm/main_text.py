@@ -9,7 +9,8 @@ furniture is left out first.
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ _FURNITURE_NAMES = _COMMENT_NAMES.union(
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LINK_BOX_SHARE = 0.6
-_FURTHER_PART_SHARE = 0.25
+_FAIR_SHARE = 0.25
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -57,37 +58,77 @@ def main_text(html: Column) -> Column:
 def article_text(html: str) -> str:
     """``main_text`` of one page."""
     nodes = parse(html)
-    _measure(nodes)
+    _count(nodes)
+    page_link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
     _drop_furniture(nodes)
-    _measure(nodes)
-    densest = max(_walk(nodes, nodes[0]), key=lambda node: node.density_sum)
+    kept = _count(nodes)
+    for node in reversed(kept):
+        node.density = _composite_density(node, page_link_share)
+        node.greatest_sum = max(node.greatest_sum, node.density_sum)
+        if parent := node.parent:
+            parent.greatest_sum = max(parent.greatest_sum, node.greatest_sum)
+            parent.density_sum += node.density * (node.tag != TEXT or parent.tag in CONTAINERS)
+
+    densest = max(kept, key=lambda node: node.density_sum)
     path = [node for node in _ancestry(densest) if node.tag in CONTAINERS]
     threshold = min(node.density for node in path)
-    article = next((node for node in path if node.tag == "article"), path[0])
-
-    def is_part(node: Node) -> bool:
-        if node.tag == "h1":
-            return node.parent is article.parent and node.index < article.index
-        alike = (node.tag, node.names) == (article.tag, article.names) != ("div", "")
-        weighty = node.density_sum >= _FURTHER_PART_SHARE * article.density_sum
-        return node is article or (alike and weighty and node.density >= threshold)
-
-    def is_clutter(node: Node) -> bool:
-        if node is article or node.density >= threshold or node.tag in ("article", "main"):
-            return False
-        link_box = node.link_tags > 1 and node.link_chars > _LINK_BOX_SHARE * node.chars
-        if node.tag in CONTAINERS:
-            return link_box or node.parent is article is nodes[0]
-        return link_box and node.tag in LISTS
-
-    pieces, taken = [], 0
-    for part in _walk(nodes, nodes[0]):
-        if part.index >= taken and is_part(part):
-            taken = part.stop
-            pieces.extend(_pieces(nodes, part, is_clutter))
+    parts = _with_other_parts(kept, _whole_article(nodes, path, threshold), threshold)
+    pieces = chain.from_iterable(_pieces(nodes, part, threshold) for part in parts)
     return " ".join("".join(pieces).split())
 
 
+def _whole_article(nodes: list[Node], path: list[Node], threshold: float) -> list[Node]:
+    """The subtree with the greatest sum, ``path[0]``, checked against the one the headline opens.
+
+    That story is the article if the maximum is only one of its sections, or a wrapper around it. A
+    short story just before the maximum is its lead. A story elsewhere wins over a lone note or a
+    thread of boxes, if it reaches the threshold and a fair share of the greatest sum.
+    """
+    best = next((node for node in path if node.tag == "article"), path[0])
+    is_marked, paragraphs = best.tag == "article", _paragraphs(nodes, best)
+    for headline in (node for node in _walk(nodes, nodes[0]) if node.tag == "h1"):
+        holders = (node for node in _ancestry(headline) if node.tag in CONTAINERS)
+        story = next((node for node in holders if node.chars > 2 * headline.chars), nodes[0])
+        between = nodes[headline.stop : best.index]
+        adjoins = not any(_is_link_box(node) and not node.dropped for node in between)
+        is_fair = story.greatest_sum >= _FAIR_SHARE * path[0].greatest_sum
+        if story in path:
+            if adjoins:
+                return [best if is_marked or story is nodes[0] else story]
+        elif best.index < story.index < best.stop:
+            if story.greatest_sum >= max(n.density_sum for n in nodes[best.index + 1 : best.stop]):
+                return [best if is_marked or paragraphs else story]
+        elif adjoins and paragraphs and story.parent is best.parent and story.index < best.index:
+            return [best, story]
+        elif is_fair and story.density >= threshold:
+            is_prose = is_marked or paragraphs > 1
+            return [best, story] if is_prose and story.index < best.index else [story]
+    return [best]
+
+
+def _with_other_parts(kept: list[Node], chosen: list[Node], threshold: float) -> Iterator[Node]:
+    """In page order, also a headline or section beside the article, and dense boxes like it."""
+    article, taken = chosen[0], 0
+    for node in kept:
+        alike = (node.tag, node.names) == (article.tag, article.names)
+        heads = node.tag == "h1" and node.index < article.index
+        beside = node.parent is article.parent and (heads or (alike and node.tag == "section"))
+        dense = node.density >= threshold and node.density_sum >= _FAIR_SHARE * article.density_sum
+        continues = alike and node.names and dense and not node.index < article.index < node.stop
+        if node.index >= taken and (node in chosen or beside or continues):
+            taken = node.stop
+            yield node
+
+
+def _paragraphs(nodes: list[Node], box: Node) -> int:
+    return sum(node.tag == "p" and node.block is box for node in nodes[box.index : box.stop])
+
+
+def _is_link_box(node: Node) -> bool:
+    is_box = node.tag in CONTAINERS or node.tag in LISTS
+    return is_box and node.link_tags > 1 and node.link_chars > _LINK_BOX_SHARE * node.chars
+
+
 def _walk(nodes: list[Node], top: Node) -> Iterator[Node]:
     """The nodes at and below ``top``. Nothing below a dropped node is visited."""
     index = top.index
@@ -102,12 +143,12 @@ def _ancestry(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
-def _measure(nodes: list[Node]) -> None:
-    """Give every node that isn't dropped its counts, its density and its children's sum."""
-    for node in nodes:
-        node.chars = len(node.text.strip())
-        node.tags = node.link_chars = node.link_tags = node.density_sum = 0
+def _count(nodes: list[Node]) -> list[Node]:
+    """Count the characters, tags and links below each node that isn't dropped, and return these."""
     kept = [node for node in _walk(nodes, nodes[0]) if not node.dropped]
+    for node in kept:
+        node.chars = len(node.text.strip())
+        node.tags = node.link_chars = node.link_tags = 0
     for node in reversed(kept[1:]):
         if node.is_link:
             node.link_chars = node.chars
@@ -115,11 +156,7 @@ def _measure(nodes: list[Node]) -> None:
         node.parent.link_chars += node.link_chars
         node.parent.tags += node.tags + (node.tag != TEXT)
         node.parent.link_tags += node.link_tags + node.is_link
-    page_link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
-    for node in kept:
-        node.density = _composite_density(node, page_link_share)
-        if node.parent is not None and (node.tag != TEXT or node.parent.tag in CONTAINERS):
-            node.parent.density_sum += node.density
+    return kept
 
 
 def _composite_density(node: Node, page_link_share: float) -> float:
@@ -159,10 +196,12 @@ def _wrappers(nodes: list[Node], tag: str) -> set[int]:
     return found
 
 
-def _pieces(nodes: list[Node], part: Node, is_clutter: Callable[[Node], bool]) -> Iterator[str]:
+def _pieces(nodes: list[Node], part: Node, threshold: float) -> Iterator[str]:
+    """A part's text. Link boxes, and any box directly in the body, must reach the threshold."""
     block = None
     for node in _walk(nodes, part):
-        node.dropped |= is_clutter(node)
+        if node is not part and node.density < threshold:
+            node.dropped |= _is_link_box(node) or (node.tag == "div" and node.parent is nodes[0])
         if node.tag in BLOCKS or node.tag == "br" or node.block is not block:
             yield " "
         block = node.block

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eventmere.llm.main_text import article_text, extract_main_text
+from tests.llm.page_maker import make_page
 from tests.llm.samples import prose, with_clashing_columns
 from tests.support import bag, frame
 
@@ -40,6 +41,12 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert article_text(LAYOUTS[layout]) == " ".join(["Title", *BLOCKS])
 
 
+@pytest.mark.parametrize(("style", "least"), [("tags", 200), ("names", 196), ("nameless", 180)])
+def test_nearly_all_random_layouts_come_out_exactly(style, least):
+    pages = [make_page(seed, style) for seed in range(1_000, 1_200)]
+    assert sum(article_text(html) == article for html, article in pages) >= least
+
+
 def test_references_are_decoded_once_and_only_blocks_part_words():
     html = "<article><p> un<em>broken</em>\n &amp;lt; &eacute;&#x1F600;</p><ul><li>a<li>b</ul>"
     html += "c<br>d<p>see <a href=x>this</a>."
