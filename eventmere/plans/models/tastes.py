@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmere.operators.joins import lookup
+from eventmere.operators.joins import lookup, salted_join
 from eventmere.results import tally
 from eventmere.sources.scratch import Scratch
 
@@ -56,8 +56,9 @@ def fit_tastes(owned: DataFrame, members: DataFrame, count: int, scratch: Scratc
     """The distributions that describe what the members of each taste own."""
     # A buyer of very many items, such as a shop counter, says less about each of them.
     sums = ", ".join(f"sum(if(taste = {n}, weight, 0))" for n in range(count))
+    weighted = members.withColumn("weight", F.floor(_UNIT / F.sqrt("items")))
     weights, measured = tally(
-        owned.join(members.withColumn("weight", F.floor(_UNIT / F.sqrt("items"))), "user_id")
+        salted_join(owned, weighted, ["user_id"], spread_by="item_id")
         .groupBy("item_id")
         .agg(F.count("*").alias("buyers"), F.expr(f"array({sums})").alias("weights")),
         buyers=F.sum("buyers"),
