@@ -85,6 +85,9 @@ def stream_source(spark: SparkSession, location: str, dataset: str | None = None
     if kafka.is_kafka(location):
         return location
     table = Table(spark, location)
+    if table.partition_by and table.rewritten_at:  # a write may have lost some of its folders
+        folders = (folder.removeprefix(f"{table.location}/data/") for folder in table.folders())
+        return f"{table.location}/data/{{{','.join(folders)}}}"
     if table.exists:
         writes = ",".join(sorted({part.write_id for part in table.parts}))
         return f"{table.location}/data/write_id={{{writes}}}/row_verdict={ACCEPTED}"

@@ -176,7 +176,7 @@ def test_a_topic_keeps_its_partition_count_and_an_append_reads_no_old_record(spa
 
 def test_a_trim_rewrites_only_the_folders_on_the_boundary(spark, tmp_path):
     rows = [("web", 0, offset, None, b"{}", at(hours=12 * offset)) for offset in range(6)]
-    store, held = TopicStore(spark, str(tmp_path)), frame(spark, "topic_records", rows)
+    store, held = TopicStore(spark, f"{tmp_path}/topics"), frame(spark, "topic_records", rows)
     *_, last_day = store.add_records(held, held.columns).parts
     with patch.object(TopicStore, "read", autospec=True, side_effect=Table.read) as read:
         result = trim_topics(spark, store.location, as_of=at(hours=25), retention_seconds=0)
@@ -184,6 +184,10 @@ def test_a_trim_rewrites_only_the_folders_on_the_boundary(spark, tmp_path):
     assert [part.value for part in read.call_args_list[0].args[1]] == ["2025-03-04"]
     kept, rewritten = TopicStore(spark, store.location).parts
     assert (kept, rewritten.value) == (last_day, "2025-03-04")
+    for left in ([(0, 3), (0, 4), (0, 5)], []):
+        replay = consume_topics(spark, store.location, f"{tmp_path}/groups", from_beginning=True)
+        assert offsets_of(replay) == left
+        trim_topics(spark, store.location, as_of="9000-01-01")
 
 
 def test_a_group_pushes_its_least_start_into_the_scan(spark, odd_dir, capsys):
