@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from eventmere.results import JobResult, finish
 from eventmere.sources import catalog
+from eventmere.sources.keyed_table import KeyedTable
 from eventmere.sources.locations import open_table, read_dataset
 from eventmere.sources.table import Table
 
@@ -35,6 +36,18 @@ def register_files(
     return finish("register_files", spark.table(catalog.quoted(zone, name)), table=f"{zone}.{name}")
 
 
+def name_table(spark: SparkSession, table: str, zone: str, name: str) -> JobResult:
+    """Let other tools read a job's output as ``zone.name``, which shows only its current version.
+
+    Reading the table's folder directly would also give the rows of replaced versions.
+    """
+    stored = open_table(spark, table)
+    if isinstance(stored, KeyedTable):
+        raise ValueError(f"{table} holds changes by key; name a copy made with store_table")
+    stored.name_in_catalog(zone, name)
+    return finish("name_table", spark.table(catalog.quoted(zone, name)), table=f"{zone}.{name}")
+
+
 def show_quarantine(spark: SparkSession, table: str) -> JobResult:
     """Return the rows that a job set aside in ``table``, each with its reason."""
     rejected = open_table(spark, table).read_quarantine()

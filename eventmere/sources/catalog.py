@@ -14,6 +14,12 @@ def quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
+def create_zone(spark: SparkSession, zone: str, member: str) -> None:
+    """Create the schema ``zone`` in the folder that holds ``member``, unless it exists."""
+    folder = files.qualified(spark, member).rpartition("/")[0]
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(zone)} LOCATION ?", [folder])
+
+
 def register_table(
     spark: SparkSession,
     zone: str,
@@ -25,8 +31,7 @@ def register_table(
 ) -> None:
     """Register the files at ``location`` as ``zone.name``, in place of an earlier registration."""
     location = files.qualified(spark, location)
-    zone_folder = location.rpartition("/")[0]
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(zone)} LOCATION ?", [zone_folder])
+    create_zone(spark, zone, location)
     unregister_table(spark, zone, name)
     options = {"path": location, **READ_OPTIONS[format]}
     settings = ", ".join(f"{option} :{option}" for option in options)

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from eventmere.results import tally
 from eventmere.session import default_settings, empty_frame
-from eventmere.sources import files
+from eventmere.sources import catalog, files
 from eventmere.sources.catalog import quoted
 from eventmere.sources.formats import READ_OPTIONS, WRITE_OPTIONS, WRITE_SETTINGS
 
@@ -124,11 +124,7 @@ class Table:
 
     def origin_part(self) -> Column:
         """For the rows of ``read_with_origin``, their ``Part`` as a struct."""
-        levels = [
-            F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self.partition_by
-        ]
-        return F.struct("_origin.write_id", F.lit(ACCEPTED), F.concat_ws("/", *levels))
+        return F.struct("_origin.write_id", F.lit(ACCEPTED), F.expr(self._partition_sql()))
 
     def read_staged(self, write: Write) -> DataFrame:
         """``read_with_origin`` for a write that isn't committed yet, so that it can be checked."""
@@ -146,6 +142,10 @@ class Table:
         chosen = self.parts if parts is None else parts
         return [self._folder(part) for part in chosen if part.verdict == verdict]
 
+    def create(self, schema: str) -> None:
+        """Commit a first version that has columns but no rows."""
+        self.commit(Write((), {ACCEPTED: StructType.fromDDL(schema).jsonValue()}, 0, 0))
+
     def append(
         self, rows: DataFrame, notes: Mapping[str, Any] | None = None, **layout: Any
     ) -> Write:
@@ -256,6 +256,18 @@ class Table:
             raise ConcurrentCommitError(f"{self.location} changed since it was opened") from error
         self.version = version
         self._apply(change)
+        if "catalog_name" in self.notes:
+            self._show_in_catalog(*self.notes["catalog_name"])
+
+    def name_in_catalog(self, zone: str, name: str) -> None:
+        """Make the view ``zone.name`` show the current rows, now and after every commit."""
+        columns = f"{self._schema(ACCEPTED, None).toDDL()}, write_id string, row_verdict string"
+        data, levels = f"{self.location}/data", ["write_id", "row_verdict", *self.partition_by]
+        catalog.create_zone(self.spark, zone, self.location)
+        catalog.register_table(
+            self.spark, zone, _files_of(name), data, columns, levels, self.format
+        )
+        self.commit(notes={"catalog_name": [zone, name]})
 
     def obsolete_folders(self) -> list[str]:
         """The folders of earlier versions that the current one no longer needs."""
@@ -266,6 +278,23 @@ class Table:
             version = change["rewritten_before"]
         return sorted(self._folder(Part(*part)) for part in retired)
 
+    def _show_in_catalog(self, zone: str, name: str) -> None:
+        current = ["NULL"] + [f"'{p.write_id}/{p.partition}'" for p in self.parts]
+        catalog.discover_folders(self.spark, zone, _files_of(name))
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {quoted(zone, name)} AS "
+            f"SELECT {', '.join(map(quoted, self._schema(ACCEPTED, None).names))} "
+            f"FROM {quoted(zone, _files_of(name))} WHERE row_verdict = '{ACCEPTED}' "
+            f"AND concat(write_id, '/', {self._partition_sql()}) IN ({', '.join(current)})"
+        )
+
+    def _partition_sql(self) -> str:
+        """A row's ``Part.partition``."""
+        levels = "".join(
+            f", '{name}=' || nvl(string({name}), '{_NULL_PARTITION}')" for name in self.partition_by
+        )
+        return f"concat_ws('/'{levels})"
+
     def _refuse_plain_files(self) -> None:
         """A new table would hide data files that already lie at its location."""
         if not self.exists and files.matches(self.spark, f"{self.location}/{_PLAIN_DATA}"):
@@ -332,3 +361,8 @@ class Table:
             else:
                 step //= 2
         return version
+
+
+def _files_of(name: str) -> str:
+    """The catalog table of all versions' files, from which the view ``name`` selects."""
+    return f"{name}_all_files"

@@ -11,7 +11,6 @@ from eventmere.operators.decoding import decode_events
 from eventmere.policies import MAX_RECEIVES
 from eventmere.results import JobResult, finish
 from eventmere.schemas import DATASETS, MESSAGE_FIELDS
-from eventmere.session import empty_frame
 from eventmere.sources.locations import BATCH_BYTES, dataset_path, load, stream_dataset
 from eventmere.sources.scratch import materialize, new_folder
 from eventmere.sources.table import QUARANTINED, Part, Table
@@ -68,7 +67,7 @@ def work_queue(
     finished, dead = Table(spark, done), DeadLetters(spark, dead_letters)
     stream = stream_dataset(spark, queue, "queue_messages", batch_bytes)
     if not dead.exists:
-        dead.append(empty_frame(spark, DATASETS["dead_letters"]))
+        dead.create(DATASETS["dead_letters"])
 
     def last_failures() -> DataFrame:
         return finished.read_quarantine([Part(*part) for part in finished.notes["failed"]])
@@ -77,7 +76,8 @@ def work_queue(
         counts: Counter[str] = Counter()
         for number in range(1, max_receives + 1):
             if not batch.is_in(finished, f"receive-{number}"):
-                settled = [finished.read(schema=_DONE), dead.settled()]
+                settled = [finished.read()] if finished.exists else []
+                settled += [dead.settled()] if dead.parts else []
                 pending = first_deliveries(delivered, settled) if number == 1 else last_failures()
                 counts["done"] += _receive(pending, number, handler, finished, batch)
             if not finished.notes["failed"]:

@@ -14,7 +14,7 @@ from eventmere.plans.lake.curated import raw_to_curated_job, run_lake
 from eventmere.plans.lake.listing import list_lake
 from eventmere.plans.lake.processed import processed_events, promote_raw
 from eventmere.plans.lake.publish import is_publishable, publish_folder
-from eventmere.plans.lake.tables import register_files
+from eventmere.plans.lake.tables import name_table, register_files
 from eventmere.sources import catalog
 from eventmere.sources.locations import dataset_path, read_dataset
 from eventmere.sources.object_tasks import Folder
@@ -224,6 +224,16 @@ def test_catalog_sees_later_folders_and_never_owns_the_files(spark, tmp_path):
     assert tuples(run_sql(spark, "SELECT count(*) FROM processed.event_log").rows) == [(2,)]
 
 
+def test_a_named_output_shows_only_its_current_version(spark, tmp_path):
+    raw, processed = write_files(tmp_path / "raw", {"a.jsonl": LOG}), str(tmp_path / "processed")
+    promote_raw(spark, raw, processed)
+    name_table(spark, f"{processed}/events", "clean", "events")
+    login = '{"event":"login","user_id":1,"ts":"2025-03-03T11:00:00Z"}'
+    promote_raw(spark, write_files(tmp_path / "raw", {"b.jsonl": login}), processed)
+    named = spark.table("clean.events")
+    assert (named.count(), bag(named)) == (3, bag(processed_events(spark, processed).read()))
+
+
 def test_a_managed_table_is_not_dropped(spark):
     spark.range(1).write.saveAsTable("default.managed")
     with pytest.raises(ValueError, match="not an external table"):
