@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmere.functions.values import once
 from eventmere.llm.corpus import drop_rows, plain_words, row_key, text_or_empty, with_verdicts
 from eventmere.operators.joins import lookup
 from eventmere.results import tally
@@ -19,6 +20,7 @@ from eventmere.sources.scratch import Scratch, materialize
 
 # The sieve is a Bloom filter with at most this many words of 64 bits, whatever the benchmark.
 _SIEVE_WORDS = 2**21
+_PIECE_TOKENS = 2048
 
 
 @dataclass(frozen=True)
@@ -140,25 +142,36 @@ def _ones(mask: str) -> list[int]:
 
 
 def _seeds(texts: DataFrame, key: Column, seeds: SpacedSeeds) -> DataFrame:
-    """One row per token position and mask. ``tokens`` holds the text's hashes between zeros."""
-    hashes = F.transform(plain_words(text_or_empty()), lambda word: F.xxhash64(word))
-    zero, size, position = F.lit(0).cast("bigint"), F.col("size"), F.col("position")
-    before, after = F.array_repeat(zero, seeds.margin), F.array_repeat(zero, seeds.window)
+    """One row per token ``position`` and ``mask``.
+
+    A text, padded with empty words, is cut into overlapping pieces of hashed ``tokens``. So the
+    hits that a task holds at once don't grow with the text.
+    """
+    before, after = (F.array_repeat(F.lit(""), count) for count in (seeds.margin, seeds.window))
+    words = F.concat(before, plain_words(text_or_empty()), after)
+    size, piece, offset = F.col("size"), F.col("piece"), F.col("offset")
+    pieces = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(_PIECE_TOKENS)))
+    own_words = F.slice("words", piece + 1, seeds.margin + _PIECE_TOKENS + seeds.window)
+    offsets = F.sequence(F.lit(0), F.least(size - piece, F.lit(_PIECE_TOKENS)) - 1)
     masked = [
-        F.xxhash64(F.lit(n), *(F.get("tokens", position + (seeds.margin + i)) for i in _ones(mask)))
+        F.xxhash64(F.lit(n), *(F.get("tokens", offset + (seeds.margin + i)) for i in _ones(mask)))
         for n, mask in enumerate(seeds.masks)
     ]
     return (
-        texts.select(key.alias("key"), F.concat(before, hashes, after).alias("tokens"))
-        .withColumn("size", F.size("tokens") - seeds.margin - seeds.window)
-        .withColumn("position", F.explode(F.when(size > 0, F.sequence(F.lit(0), size - 1))))
+        texts.select(key.alias("key"), words.alias("words"))
+        .withColumn("size", F.size("words") - seeds.margin - seeds.window)
+        .withColumn("piece", F.explode(pieces))
+        .select("key", size, piece, once(own_words).alias("words"))
+        .withColumn("tokens", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("offset", F.explode(offsets))
         .select("*", F.posexplode(F.array(*masked)).alias("mask", "seed"))
+        .withColumn("position", piece + offset)
     )
 
 
 def _context(seeds: SpacedSeeds) -> Column:
     """The tokens of all windows that can hold the seed at ``position``."""
-    return F.slice("tokens", F.col("position") + 1, seeds.margin + seeds.window)
+    return F.slice("tokens", F.col("offset") + 1, seeds.margin + seeds.window)
 
 
 def _sieve_place(seed: Column) -> tuple[Column, Column]:
@@ -170,21 +183,27 @@ def _sieve_place(seed: Column) -> tuple[Column, Column]:
 
 
 def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    def agrees(index: int) -> Column:
-        token = F.get("context", index)
-        return F.when((token == F.get("item_context", index)) & (token != 0), 2**index).otherwise(0)
+    """Bit ``i`` of ``agreement`` says whether the two contexts have the same word at ``i``.
+
+    It is folded rather than unrolled: unrolled, it joins the generated loop over all seeds, which
+    then grows too large for the JVM to compile.
+    """
+
+    def agrees(token: Column, other: Column) -> Column:
+        return ((token == other) & (token != F.xxhash64(F.lit("")))).cast("bigint")
 
     def start_if_passing(index: int) -> Column:
         window = F.shiftright("agreement", index).bitwiseAND(2**seeds.window - 1)
         passing = F.bit_count(window) >= F.col("needed")
         return F.when(passing, F.col("position") + (index - seeds.margin))
 
-    flags = (agrees(index).cast("bigint") for index in range(seeds.margin + seeds.window))
+    flags = F.reverse(F.zip_with("context", "item_context", agrees))
+    agreement = F.aggregate(flags, F.lit(0).cast("bigint"), lambda bits, flag: 2 * bits + flag)
     starts, shift = F.array(*map(start_if_passing, range(seeds.margin + 1))), F.col("shift")
     start = F.greatest("first", "shift", F.lit(0))
     stop = F.least(F.col("last") + seeds.window, shift + F.col("item_size"), "size")
     return (
-        hits.withColumn("agreement", reduce(Column.bitwiseOR, flags))
+        hits.withColumn("agreement", agreement)
         .withColumn("shift", F.col("position") - F.col("item_position"))
         .withColumn("start", F.explode(starts))
         .where(F.col("start").isNotNull())

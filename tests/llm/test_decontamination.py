@@ -72,6 +72,13 @@ def test_awkward_rows_are_each_judged_by_their_own_text(spark, capsys):
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_a_passage_is_found_wherever_it_lies_in_a_long_text(spark):
+    item, starts = prose(1, 15), range(2_030, 2_052)
+    docs = documents(spark, [(at, f"{prose(2, at)} {item} {prose(3, 2_100)}") for at in starts])
+    found = find_overlaps(docs, benchmark(spark, [(1, item)])).drop("key")
+    assert bag(found) == bag((at, 1, at, 0, 15) for at in starts)
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, prose(1))])).count() == 0
     assert drop_contaminated(documents(spark, AWKWARD[:3]), benchmark(spark, [])).count() == 3
