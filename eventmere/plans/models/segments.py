@@ -1,5 +1,6 @@
 """Group buyers by how recently, how often and how much they buy."""
 
+import math
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
@@ -19,6 +20,7 @@ from eventmere.sources.table import Table
 MEASURES = ("recency_days", "purchase_count", "total_amount")
 CELLS_PER_DEVIATION = 32
 RESTARTS = 4
+TOLERANCE = 3e-3
 
 _LEAST_DEVIATION = 1e-12
 
@@ -28,9 +30,9 @@ def segment_buyers(
 ) -> JobResult:
     """Cluster buyers by k-means on the standardised logarithms of recency, count and amount.
 
-    Buyers are first merged into the cells of a fine grid, each weighted by its buyers. The restarts
-    and iterations of k-means then cost the same for any number of buyers, and every buyer still
-    counts. ``<target>/model`` keeps the scaling and the centres, one row per measure, and
+    Restarts on a fine grid, whose cells are weighted by their buyers, find good first centres at
+    the same cost for any number of buyers. These are then iterated on the buyers themselves until
+    they settle. ``<target>/model`` keeps the scaling and the centres, one row per measure, and
     ``<target>/segments`` each buyer with the nearest centre.
     """
     model, assigned = Table(spark, f"{target}/model"), Table(spark, f"{target}/segments")
@@ -82,12 +84,22 @@ def _fit_centres(points: DataFrame, segments: int, scratch: Scratch) -> list[lis
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:
         # The block solver fails when there are fewer distinct points than segments.
-        k_means = KMeans(k=segments, weightCol="weight", solver="row", maxIter=100, tol=3e-3)
+        k_means = KMeans(k=segments, weightCol="weight", solver="row", maxIter=100, tol=TOLERANCE)
         fitted = k_means.setSeed(seed).fit(vectors)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
         return fitted.summary.trainingCost, centres
 
-    return min(in_parallel(points.sparkSession, fit, range(RESTARTS)))[1]
+    return _settle(points, min(in_parallel(points.sparkSession, fit, range(RESTARTS)))[1])
+
+
+def _settle(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    while True:
+        nearest = _nearest([F.col(name) for name in MEASURES], centres)
+        means = {row[0]: list(row[1:]) for row in points.groupBy(nearest).avg(*MEASURES).collect()}
+        moved = [means.get(segment, centre) for segment, centre in enumerate(centres)]
+        if max(map(math.dist, centres, moved)) <= TOLERANCE:
+            return moved
+        centres = moved
 
 
 def _describe_model(
