@@ -7,12 +7,10 @@ from pyspark.sql.types import StructType
 from eventmere.results import JobResult, finish, tally
 from eventmere.schemas import DATASETS
 from eventmere.sources import files
-from eventmere.sources.objects import FileTree, list_files
+from eventmere.sources.objects import OWN_LISTING, FileTree, list_files
 from eventmere.sources.scratch import Scratch
 from eventmere.sources.table import Table
 
-OWN_LISTING = "_listing"
-
 _STORED = f"{DATASETS['lake_objects']}, sha256 string, status string"
 
 
@@ -37,7 +35,7 @@ def list_lake(spark: SparkSession, lake: str, listing: str | None = None) -> Job
     )
     is_read = F.col("status") != "unchanged"
     with Scratch(spark) as scratch:
-        found = list_files(spark, lake, scratch, skip=[OWN_LISTING, own])
+        found = list_files(spark, lake, scratch, skip=[own])
         compared = found.join(earlier, "file_path", "left").withColumn("status", status)
         hashed = FileTree(compared.where(is_read).drop("stamp", "etag", "sha256"), lake).digests()
         current = compared.where(~is_read).drop("stamp").unionByName(hashed)

@@ -73,13 +73,14 @@ def _empty_stale_pieces(published: DataFrame, lake: str) -> None:
     """An export may have fewer files than before. Its other pieces are overwritten with no rows."""
     path = F.col("file_path")
     export, is_piece = F.regexp_extract(path, _EXPORT_PIECE, 1), path.rlike(_EXPORT_PIECE)
+    exports = published.where(path != F.col("source_path")).select(export.alias("export"))
     nothing = F.when(path.endswith(".json"), "[]").otherwise("").cast("binary")
     stale = (
         open_files(published.sparkSession, lake, is_piece, _ZONES)
         .listing.where(F.col("size_bytes") != F.length(nothing))
         .join(published.select("file_path"), "file_path", "left_anti")
         .withColumns({"export": export, "file_bytes": nothing})
-        .join(published.where(is_piece).select(export.alias("export")).distinct(), "export")
+        .join(exports.distinct(), "export")
     )
     FileTable(stale).copy_to(lake).write.save(format="noop", mode="append")
 

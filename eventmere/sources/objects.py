@@ -20,6 +20,8 @@ from eventmere.sources.scratch import Scratch
 
 cloudpickle.register_pickle_by_value(object_tasks)
 
+OWN_LISTING = "_listing"
+
 _LISTING = "file_path string, size_bytes bigint, modified_at timestamp"
 # Hadoop's settings for an S3 store, below "fs.s3a.", by the names of Arrow's options.
 _S3_SETTINGS = {
@@ -70,7 +72,8 @@ def list_files(
         spread = folders.repartition(min(folder_count, parallelism(spark)))
         entries = _map_rows(spread, list_folders, f"{_LISTING}, is_folder boolean")
         entries, found = tally(
-            entries.where(~F.col("file_path").isin(DRAFTS, *skip)), folders=F.count_if("is_folder")
+            entries.where(~F.col("file_path").isin(DRAFTS, OWN_LISTING, *skip)),
+            folders=F.count_if("is_folder"),
         )
         levels.append(scratch.keep(entries))
         folders, folder_count = levels[-1].where("is_folder"), 0 if only else found.get["folders"]

@@ -9,8 +9,9 @@ from eventmere.sources import files
 
 _TEXT_NAME = re.compile(r"\.(csv|json|jsonl|log|ndjson|tsv|txt)(\.(bz2|gz|zst))?\Z", re.IGNORECASE)
 # What Spark and this library keep beside data files.
-_BOOKKEEPING = re.compile(
-    r"\..*|_(SUCCESS|metadata|common_metadata|spark_metadata|temporary|commits|checkpoint|drafts)"
+_BOOKKEEPING = frozenset(
+    "_SUCCESS _metadata _common_metadata _spark_metadata _temporary _commits _checkpoint _drafts "
+    "_listing".split()
 )
 _PARQUET_MAGIC = b"PAR1"
 
@@ -18,8 +19,8 @@ _PARQUET_MAGIC = b"PAR1"
 def plain_format(spark: SparkSession, location: str) -> str:
     """``parquet`` or ``text``, judged by every file: by its ending, or else by its first bytes.
 
-    A location is refused if it holds both, or holds a name with a leading underscore, which Spark's
-    readers would skip without a word.
+    A location is refused if it holds both, or holds data under a name that Spark's readers would
+    skip without a word.
     """
     found = dict(_classify(spark, files.matches(spark, location)))
     if len(found) > 1:
@@ -28,11 +29,12 @@ def plain_format(spark: SparkSession, location: str) -> str:
 
 
 def _classify(spark: SparkSession, paths: list[str]) -> Iterator[tuple[str, str]]:
-    named = [(path.rpartition("/")[2], path) for path in paths]
-    named = [(name, path) for name, path in named if not _BOOKKEEPING.fullmatch(name)]
-    if hidden := [path for name, path in named if name.startswith("_") and "=" not in name]:
-        raise ValueError(f"Spark skips names that start with _; rename {', '.join(hidden)}")
-    for name, path in named:
+    for path in paths:
+        name = path.rpartition("/")[2]
+        if name in _BOOKKEEPING or (name.startswith(".") and not _TEXT_NAME.search(name)):
+            continue
+        if name.startswith(".") or (name.startswith("_") and "=" not in name):
+            raise ValueError(f"Spark skips names that start with _ or a dot; rename {path}")
         if name.endswith(".parquet"):
             yield "parquet", path
         elif _TEXT_NAME.search(name):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmere.results import tally
-from eventmere.session import default_settings, empty_frame
+from eventmere.session import default_settings, empty_frame, parallelism
 from eventmere.sources import catalog, files
 from eventmere.sources.catalog import quoted
 from eventmere.sources.formats import READ_OPTIONS, WRITE_OPTIONS, WRITE_SETTINGS
@@ -32,6 +32,7 @@ from eventmere.sources.formats import READ_OPTIONS, WRITE_OPTIONS, WRITE_SETTING
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PLAIN_DATA = "{*.parquet,*.csv,*.json,*.jsonl,part-*,*=*}"
 _ORIGIN = "struct<write_id: string, file_name: string, file_size: bigint>"
@@ -322,7 +323,9 @@ class Table:
     def _scan(self, folders: list[str], schema: StructType, with_origin: bool = False) -> DataFrame:
         if folders:
             options = {**READ_OPTIONS[self.format], "basePath": f"{self.location}/data"}
-            rows = self.spark.read.load(folders, self.format, schema, **options)
+            # Spark would otherwise start one listing task for each folder.
+            with default_settings(self.spark, {_LISTING_TASKS: str(parallelism(self.spark))}):
+                rows = self.spark.read.load(folders, self.format, schema, **options)
             origin = "struct(write_id, _metadata.file_name, _metadata.file_size) AS _origin"
         else:
             rows, origin = empty_frame(self.spark, schema), f"CAST(NULL AS {_ORIGIN}) AS _origin"
