@@ -29,6 +29,7 @@ _FURNITURE_NAMES = _COMMENT_NAMES.union(
     "sponsor sponsored subscribe topbar widget".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MERE_MENTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
 _LINK_BOX_SHARE = 0.6
 _FAIR_SHARE = 0.25
 
@@ -86,17 +87,19 @@ def _whole_article(nodes: list[Node], path: list[Node], threshold: float) -> lis
     """
     best = next((node for node in path if node.tag == "article"), path[0])
     is_marked, paragraphs = best.tag == "article", _paragraphs(nodes, best)
-    for headline in (node for node in _walk(nodes, nodes[0]) if node.tag == "h1"):
+    kept = [node for node in _walk(nodes, nodes[0]) if not node.dropped]
+    last_menu = max((n.index for n in kept if n.stop <= best.index and _is_link_box(n)), default=0)
+    inner_sum = max((node.density_sum for node in nodes[best.index + 1 : best.stop]), default=0)
+    for headline in (node for node in kept if node.tag == "h1"):
         holders = (node for node in _ancestry(headline) if node.tag in CONTAINERS)
         story = next((node for node in holders if node.chars > 2 * headline.chars), nodes[0])
-        between = nodes[headline.stop : best.index]
-        adjoins = not any(_is_link_box(node) and not node.dropped for node in between)
+        adjoins = headline.stop > last_menu
         is_fair = story.greatest_sum >= _FAIR_SHARE * path[0].greatest_sum
         if story in path:
             if adjoins:
                 return [best if is_marked or story is nodes[0] else story]
         elif best.index < story.index < best.stop:
-            if story.greatest_sum >= max(n.density_sum for n in nodes[best.index + 1 : best.stop]):
+            if story.greatest_sum >= inner_sum:
                 return [best if is_marked or paragraphs else story]
         elif adjoins and paragraphs and story.parent is best.parent and story.index < best.index:
             return [best, story]
@@ -174,7 +177,7 @@ def _drop_furniture(nodes: list[Node]) -> None:
     wraps_article, prose = _wrappers(nodes, "article"), nodes[0].chars - nodes[0].link_chars
     article_stop = 0
     for node in _walk(nodes, nodes[0]):
-        names = {word.lower() for word in _NAME_WORDS.findall(node.names)}
+        names = _name_words(node)
         if node.tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES:
             titled, has_article = node.index in wraps_title, node.index in wraps_article
             is_bulk = 2 * (node.chars - node.link_chars) > prose and node.tag != "header"
@@ -187,6 +190,13 @@ def _drop_furniture(nodes: list[Node]) -> None:
             article_stop = max(article_stop, node.stop)
 
 
+def _name_words(node: Node) -> set[str]:
+    """A heading's anchor and the classes of highlighted code say nothing about furniture."""
+    if not node.names or re.fullmatch("h[1-6]", node.tag) or node.block.tag == "pre":
+        return set()
+    return {word.lower() for word in _NAME_WORDS.findall(_MERE_MENTION.sub("", node.names))}
+
+
 def _wrappers(nodes: list[Node], tag: str) -> set[int]:
     """The indexes of the elements that are, or hold, an element ``tag``."""
     found = set()

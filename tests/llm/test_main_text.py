@@ -47,6 +47,11 @@ def test_nearly_all_random_layouts_come_out_exactly(style, least):
     assert sum(article_text(html) == article for html, article in pages) >= least
 
 
+def test_names_that_only_mention_furniture_drop_nothing():
+    html = "<div class='post has-comments'><h2 id=related-work>A</h2><pre>b <i class=comment>c</i>"
+    assert article_text(html) == "A b c"
+
+
 def test_references_are_decoded_once_and_only_blocks_part_words():
     html = "<article><p> un<em>broken</em>\n &amp;lt; &eacute;&#x1F600;</p><ul><li>a<li>b</ul>"
     html += "c<br>d<p>see <a href=x>this</a>."
