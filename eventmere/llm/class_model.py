@@ -2,12 +2,13 @@
 
 P(word | previous word) = P(word's class | previous word's class) · P(word | its class)
 
-Every word of the training texts is counted exactly, in a table that stays distributed. A frequent
-word is clustered by its own neighbours. A rare one has too few for that, so rare words with the
-same ending are clustered as one unit, which also gives unseen words a class.
+Every word of the training texts is counted exactly, in a table that stays distributed. The most
+frequent words form the classes, moving one at a time. Then the other words that are frequent enough
+move, all at once, in a Spark aggregation (after Uszkoreit and Brants, 2008). A rare word has too
+few neighbours to go by, so those with one ending move as a unit, which also places unseen words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,7 @@ UNIGRAM_PRIOR = 0.5
 
 _END, _OTHER, _FIRST_WORD = 0, 1, 2
 _ENDING_LENGTH = 3
+_LEAST_USES_TO_MOVE = 30
 _SLICE_BYTES = 8 * 2**20
 _PARTIAL_SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
@@ -36,7 +38,7 @@ _PARTIAL_SCORES = (
 
 @dataclass(frozen=True)
 class Units:
-    """What is clustered: the end of a text, all other words, each frequent word and each ending."""
+    """What has a class: the end of a text, all other words, each listed word and each ending."""
 
     words: pa.Array
     endings: pa.Array
@@ -44,14 +46,16 @@ class Units:
     def __len__(self) -> int:
         return _FIRST_WORD + len(self.words) + len(self.endings)
 
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The unit of each word."""
+        ending = pc.index_in(pc.utf8_slice_codeunits(words, -_ENDING_LENGTH), self.endings)
+        listed = pc.coalesce(pc.index_in(words, self.words), pc.add(ending, len(self.words)))
+        return pc.add(listed, _FIRST_WORD).fill_null(_OTHER).to_numpy()
+
     def stream(self, words: pa.DictionaryArray, owners: np.ndarray, texts: int) -> np.ndarray:
         """The unit of every token of some texts, each text's end included."""
-        own = pc.index_in(words.dictionary, self.words)
-        tails = pc.utf8_slice_codeunits(words.dictionary, -_ENDING_LENGTH)
-        ending = pc.index_in(tails, self.endings)
-        units = pc.add(pc.coalesce(own, pc.add(ending, len(self.words))), _FIRST_WORD)
         stream = np.full(len(words) + texts, _END)
-        stream[np.arange(len(words)) + owners] = units.fill_null(_OTHER).take(words.indices)
+        stream[np.arange(len(words)) + owners] = self.of(words.dictionary)[words.indices.to_numpy()]
         return stream
 
 
@@ -67,33 +71,22 @@ class ClassModel:
     n_tokens: int
     n_types: int
 
-    def log_steps(self) -> np.ndarray:
-        """log10 of P(class | class before), divided by the weight of all the class's words.
-
-        Transitions are interpolated with the classes' shares (Witten-Bell). A word weighs its
-        count less ``DISCOUNT``; what that frees goes in equal parts to as many unseen words, and
-        one more. The end of a text is alone in its class.
-        """
-        sizes = self.transitions.sum(axis=0)
-        shares = (sizes + 1) / (sizes + 1).sum()
-        variety = np.count_nonzero(self.transitions, axis=1)[:, None] + 1
-        chances = (self.transitions + variety * shares) / (sizes[:, None] + variety)
-        return np.log10(chances / np.append(1, sizes[1:] + DISCOUNT))
-
 
 def fit_class_model(
     documents: DataFrame,
     classes: int = 48,
-    frequent_words: int = 1500,
+    core_words: int = 1500,
     endings: int = 1000,
+    moving_words: int = 2**16,
     sweeps: int = 6,
     common_words: int = 2**18,
 ) -> ClassModel:
     """Count all words and bigrams of every whole ``text``, and cluster them into ``classes``.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text; a
-    null text is only an end. ``frequent_words`` and ``endings`` bound the units. ``common_words``
-    bounds the counts that are sent to every task instead of being joined, and changes no score.
+    null text is only an end. Up to ``core_words`` and ``endings`` form the classes, and up to
+    ``moving_words`` get a class apart from their ending's. ``common_words`` bounds the counts that
+    are sent to every task instead of being joined, and changes no score.
     """
     if classes < 2:
         raise ValueError("The model needs a class for the end of a text and one for words")
@@ -104,26 +97,29 @@ def fit_class_model(
     spectrum = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
     values, types = np.array(spectrum, np.int64).reshape(-1, 2).T
     words, count = counts.where(F.col("word") != ""), F.col("count")
-    # The counts that at most so many words exceed.
-    frequent, common = (
-        int(values[types.cumsum() > most].max(initial=1)) for most in (frequent_words, common_words)
+    is_core, is_moving, is_common = (
+        count > int(values[types.cumsum() > most].max(initial=1))
+        for most in (core_words, moving_words, common_words)
     )
     usual_endings = (
-        words.where(count <= frequent)
+        words.where(~is_core)
         .groupBy(F.right("word", F.lit(_ENDING_LENGTH)).alias("ending"))
         .agg(F.sum("count").alias("count"))
         .orderBy(count.desc(), "ending")
         .limit(endings)
     )
-    units = Units(_fetch(words.where(count > frequent))[0].sort(), _fetch(usual_endings)[0])
-    bigrams = _count_bigrams(texts, units)
-    assigned = exchange_classes(bigrams, classes, sweeps)
+    units = Units(_fetch(words.where(is_core))[0].sort(), _fetch(usual_endings)[0])
+    assigned, transitions = _cluster(texts, units, classes, sweeps)
+    further = _fetch(words.where(is_moving & ~is_core & (count >= _LEAST_USES_TO_MOVE)))[0]
+    if len(further):
+        units, assigned = _move_words(texts, further, units, assigned, transitions)
+        transitions = _count_bigrams(texts, units, assigned, classes)
     return ClassModel(
         units,
         assigned,
-        class_bigrams(bigrams, assigned, classes),
-        common_counts=_fetch(words.where(count > common)),
-        rare_counts=words.where(count <= common),
+        transitions,
+        common_counts=_fetch(words.where(is_common)),
+        rare_counts=words.where(~is_common),
         n_tokens=int(values @ types),
         n_types=int(types.sum()),
     )
@@ -137,7 +133,7 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     and null ids are scored each, other columns are ignored, and no rows give no rows. A model
     fitted to no rows still gives finite scores.
     """
-    units, unit_classes, log_steps = model.units, model.unit_classes, model.log_steps()
+    units, unit_classes, log_steps = model.units, model.unit_classes, _log_steps(model.transitions)
     base_total = model.n_tokens + UNIGRAM_PRIOR * (model.n_types + 1)
     n_ends = model.transitions[_END].sum()
     common = documents.sparkSession.sparkContext.broadcast(model.common_counts)
@@ -209,22 +205,83 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": end, "count": [len(batch)]})
 
 
-def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    size = len(units)
+def _cluster(
+    texts: DataFrame, units: Units, classes: int, sweeps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    bigrams = _count_bigrams(texts, units, np.arange(len(units)), len(units))
+    assigned = exchange_classes(bigrams, classes, sweeps)
+    return assigned, class_bigrams(bigrams, assigned, classes)
+
+
+def _move_words(
+    texts: DataFrame, words: pa.Array, core: Units, assigned: np.ndarray, transitions: np.ndarray
+) -> tuple[Units, np.ndarray]:
+    """Make ``words`` units too, each in the class that explains its neighbours' classes best."""
+    units = Units(pa.concat_arrays([core.words, words]), core.endings)
+    first, classes = _FIRST_WORD + len(core.words), len(transitions)
+    assigned, stop = np.insert(assigned, first, assigned[core.of(words)]), first + len(words)
+
+    def neighbours(stream: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero((stream >= first) & (stream < stop))
+        row = 2 * classes * stream[at]
+        return np.append(row + assigned[stream[at - 1]], row + classes + assigned[stream[at + 1]])
+
+    steps, cell = _log_steps(transitions), F.col("cell")
+    side_and_class = (cell % (2 * classes)).cast("int")
+    fits = [
+        F.sum(F.col("count") * F.get(F.lit(np.append(steps[:, own], steps[own])), side_and_class))
+        for own in range(1, classes)
+    ]
+    moves = _fetch(
+        _count_cells(texts, units, neighbours, 2 * classes * stop)
+        .groupBy(F.floor(cell / (2 * classes)).alias("unit"))
+        .agg(F.array(*fits).alias("fits"))
+        .select("unit", F.array_position("fits", F.array_max("fits")))
+    )
+    assigned[moves[0].to_numpy()] = moves[1].to_numpy()
+    return units, assigned
+
+
+def _log_steps(transitions: np.ndarray) -> np.ndarray:
+    """log10 of P(class | class before), divided by the weight of all the class's words.
+
+    Transitions are interpolated with the classes' shares (Witten-Bell). A word weighs its count
+    less ``DISCOUNT``; what that frees goes in equal parts to as many unseen words, and one more.
+    The end of a text is alone in its class.
+    """
+    sizes = transitions.sum(axis=0)
+    shares = (sizes + 1) / (sizes + 1).sum()
+    variety = np.count_nonzero(transitions, axis=1)[:, None] + 1
+    chances = (transitions + variety * shares) / (sizes[:, None] + variety)
+    return np.log10(chances / np.append(1, sizes[1:] + DISCOUNT))
+
+
+def _count_bigrams(texts: DataFrame, units: Units, groups: np.ndarray, size: int) -> np.ndarray:
+    """The table of how often the ``size`` different ``groups`` of units follow each other."""
+
+    def pairs(stream: np.ndarray) -> np.ndarray:
+        return groups[np.roll(stream, 1)] * size + groups[stream]
+
+    bigrams = np.zeros(size**2)
+    for batch in _count_cells(texts, units, pairs, size**2).toArrow().to_batches():
+        bigrams[batch["cell"].to_numpy()] = batch["count"].to_numpy()
+    return bigrams.reshape(size, size)
+
+
+def _count_cells(
+    texts: DataFrame, units: Units, cells_of: Callable[[np.ndarray], np.ndarray], size: int
+) -> DataFrame:
+    """Count numbers below ``size`` made from all units. Each task adds up before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size**2, np.int64)
+        counts = np.zeros(size, np.int64)
         for batch in text_slices(batches, _SLICE_BYTES):
-            stream = units.stream(*_split(batch["text"]), len(batch))
-            np.add.at(counts, np.roll(stream, 1) * size + stream, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts[cells]})
+            np.add.at(counts, cells_of(units.stream(*_split(batch["text"]), len(batch))), 1)
+        for cells in np.array_split(np.flatnonzero(counts), 16):
+            yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
     partial = texts.mapInArrow(count, "cell bigint, count bigint")
-    bigrams = np.zeros(size**2)
-    for batch in partial.groupBy("cell").sum("count").toArrow().to_batches():
-        bigrams[batch[0].to_numpy()] = batch[1].to_numpy()
-    return bigrams.reshape(size, size)
+    return partial.groupBy("cell").agg(F.sum("count").alias("count"))
 
 
 def _uses_by_text(words: pa.DictionaryArray, owners: np.ndarray, texts: int) -> pa.ListArray:

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventmere.llm.class_model import fit_class_model, score_texts
@@ -82,6 +83,19 @@ def test_classes_learn_word_order_from_other_texts(spark):
     assert fluent.perplexity == pytest.approx(9.3, rel=0.1)
 
 
+def test_words_outside_the_core_leave_the_class_of_their_ending(spark):
+    draw = random.Random(9)
+    forms = ["0", "1", "2", "x-same", "y-same"]
+    texts = [
+        " ".join(kind + draw.choices(forms, [4, 4, 4, 1, 1])[0] for kind in "abc" * 20)
+        for _ in range(60)
+    ]
+    model = fit_class_model(documents(spark, list(enumerate(texts))), classes=8, core_words=9)
+    words = pa.array([kind + form for kind in "abc" for form in forms])
+    a, b, c = map(set, model.unit_classes[model.units.of(words)].reshape(3, 5))
+    assert not (a & b or a & c or b & c)
+
+
 def test_empty_tables(spark):
     model = fit_class_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).count() == 0
