@@ -33,6 +33,7 @@ from eventmere.streaming.topics.store import (
 ALL_TOPICS = "*"
 
 _BLOCK = [*PARTITION_KEY, "block"]
+_POSITIONS = "topic string, partition_no int, next_offset bigint"
 _READ = "topic string, partition_no int, block bigint, bits bigint, next_offset bigint"
 _WRITES_BETWEEN_COMPACTIONS = 64
 
@@ -108,7 +109,9 @@ class ConsumerGroup:
         """
         if self.state.exists:
             return
-        if at:
+        if (earlier := Table(self.spark, f"{self.folder}/positions")).exists:  # the first release
+            ends, commits = as_offsets(earlier.read(schema=_POSITIONS)), None
+        elif at:
             records = read_dataset(self.spark, self.topics, "topic_records")
             ends = scan_end_offsets(records.where(F.col("appended_at") < utc.instant(at)))
         elif ends is None:

@@ -206,6 +206,14 @@ def test_files_that_land_late_or_again_are_archived_once(spark, tmp_path):
     assert offsets_of(archived) == [(0, offset) for offset in range(130)]
 
 
+def test_a_group_goes_on_from_positions_that_the_first_release_stored(spark, tmp_path):
+    store, home = Table(spark, str(tmp_path / "topics")), str(tmp_path / "groups")
+    store.append(records(spark, [0, 1, 2]))
+    positions = frame(spark, "topic string, partition_no int, next_offset bigint", [("web", 0, 2)])
+    Table(spark, f"{ConsumerGroup(spark, '', home, 'old').folder}/positions").append(positions)
+    assert offsets_of(consume_topics(spark, store.location, home, "old")) == [(0, 2)]
+
+
 def test_a_failed_replay_keeps_the_last_good_one(spark, tmp_path):
     store, home = Table(spark, str(tmp_path / "topics")), str(tmp_path / "groups")
     store.append(records(spark, [0, 1]))
