@@ -161,6 +161,11 @@ def identify_pages(pages: DataFrame, model: TextModel, trust: Trust = Trust()) -
     return identify_languages(texts, model, "page_id", trust)
 
 
+def identify_documents(documents: DataFrame, model: TextModel, trust: Trust = Trust()) -> DataFrame:
+    """``identify_languages`` per ``doc_id``; ``lang`` is the declaration, ``source`` the host."""
+    return identify_languages(_as_evidence(documents, F.col("doc_id")), model, "doc_id", trust)
+
+
 def keep_languages(
     documents: DataFrame,
     model: TextModel,
@@ -169,21 +174,23 @@ def keep_languages(
 ) -> DataFrame:
     """The documents, with all their columns, that are likely enough in a ``wanted`` language.
 
-    ``lang`` is the declaration and ``source`` the host. By default every language of the model is
-    wanted. A model that knows no language can't judge, and rejects nothing.
+    They are judged as by ``identify_documents``. By default every language of the model is wanted.
+    A model that knows no language can't judge, and rejects nothing.
     """
     if not model.languages:
         return documents
     key = row_key("text", "lang", "source")
-    texts = documents.select(
-        key.alias("key"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")
-    )
     is_wanted = F.col("language").isin(list(model.languages if wanted is None else wanted))
-    judged = identify_languages(texts, model, "key")
+    judged = identify_languages(_as_evidence(documents, key.alias("key")), model, "key")
     rejected = judged.where(~is_wanted | (F.col("confidence") < min_confidence))
     return drop_rows(documents, rejected, key)
 
 
+def _as_evidence(documents: DataFrame, identity: Column) -> DataFrame:
+    declared, host = F.col("lang").alias("declared"), F.col("source").alias("host")
+    return documents.select(identity, "text", declared, host)
+
+
 def _primary_tag(column: str) -> Column:
     """``en`` of ``EN-us``; null if the column names no language."""
     tag = F.lower(F.regexp_extract(column, r"^\s*([A-Za-z]{2,8})(?![A-Za-z])", 1))

@@ -12,7 +12,7 @@ from eventmere.llm.class_model import fit_class_model, score_texts
 from eventmere.llm.corpus import in_fold, load_table
 from eventmere.llm.decontamination import flag_contaminated
 from eventmere.llm.fingerprints import as_hex
-from eventmere.llm.language import fit_text_model, identify_pages
+from eventmere.llm.language import fit_text_model, identify_documents, identify_pages
 from eventmere.llm.main_text import extract_main_text
 from eventmere.llm.near_duplicates import group_near_duplicates
 from eventmere.llm.packing import pack_documents
@@ -50,10 +50,12 @@ def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tokens(spark, store).mapInArrow(checksums, schema)
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every web page, with the text model learnt from the documents."""
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and web page; a row has a ``doc_id`` or a ``page_id``."""
     model = fit_text_model(load_table(spark, data_dir, "documents"))
-    return identify_pages(_spread(spark, data_dir, "pages"), model)
+    documents = identify_documents(_spread(spark, data_dir, "documents"), model)
+    pages = identify_pages(_spread(spark, data_dir, "pages"), model)
+    return documents.unionByName(pages, allowMissingColumns=True).select("doc_id", *pages.columns)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
