@@ -80,6 +80,9 @@ class ConsumerGroup:
         readable = re.sub(r"[^a-z0-9]+", "-", name.lower())[:60]
         self.folder = f"{home}/{readable}-{_short_hash(name)}"
         self.state = Table(spark, f"{self.folder}/offsets")
+        # The first release kept only positions, from which the group goes on.
+        if not self.state.exists and (old := Table(spark, f"{self.folder}/positions")).exists:
+            self.state.commit(notes=_starts_note(as_offsets(old.read(schema=_POSITIONS))))
 
     @property
     def moves(self) -> int:
@@ -109,9 +112,7 @@ class ConsumerGroup:
         """
         if self.state.exists:
             return
-        if (earlier := Table(self.spark, f"{self.folder}/positions")).exists:  # the first release
-            ends, commits = as_offsets(earlier.read(schema=_POSITIONS)), None
-        elif at:
+        if at:
             records = read_dataset(self.spark, self.topics, "topic_records")
             ends = scan_end_offsets(records.where(F.col("appended_at") < utc.instant(at)))
         elif ends is None:
