@@ -5,6 +5,8 @@ empty texts, repeated rows and empty tables are treated as each operator's docst
 filters return the rows they keep unchanged, with any further columns.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmere.llm.corpus import load_table
@@ -42,7 +44,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every token of every document a place in a batch of sequences of similar length."""
-    return pack_documents(docs, word_vocabulary())
+    # The earlier stages have filled the executors' heaps, which leaves Python little room.
+    return pack_documents(docs, replace(word_vocabulary(), cache_bytes=4 * 2**20))
 
 
 STAGES = [

@@ -5,10 +5,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 8 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session has a size of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -46,6 +55,7 @@ def map_texts(
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[run]) for run in text_runs(texts, limit)])
 
+    bound_batches(SparkSession.active())
     return in_slices(F.coalesce(text, F.lit("")))
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmere.llm.batches import text_slices
+from eventmere.llm.batches import BATCH_BYTES, bound_batches, text_slices
 from eventmere.llm.corpus import text_or_empty
 from eventmere.llm.exchange import class_bigrams, exchange_classes
 from eventmere.operators.joins import salted_join
@@ -29,7 +29,6 @@ UNIGRAM_PRIOR = 0.5
 _END, _OTHER, _FIRST_WORD = 0, 1, 2
 _ENDING_LENGTH = 3
 _LEAST_USES_TO_MOVE = 30
-_SLICE_BYTES = 8 * 2**20
 _PARTIAL_SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
     "rare array<struct<word: string, uses: bigint>>"
@@ -90,6 +89,7 @@ def fit_class_model(
     """
     if classes < 2:
         raise ValueError("The model needs a class for the end of a text and one for words")
+    bound_batches(documents.sparkSession)
     texts = documents.select(text_or_empty().alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, count bigint")
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
@@ -139,7 +139,7 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     common = documents.sparkSession.sparkContext.broadcast(model.common_counts)
 
     def score_as_if_rare_were_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches, BATCH_BYTES):
             (words, owners), size = _split(batch["text"]), len(batch)
             n_tokens = np.bincount(owners, minlength=size) + 1
             stream = unit_classes[units.stream(words, owners, size)]
@@ -198,7 +198,7 @@ def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts, in which the empty word stands for the end of a text."""
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches, BATCH_BYTES):
         words, _ = _split(batch["text"])
         yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices)})
         end = pa.array([""], words.dictionary.type)
@@ -275,7 +275,7 @@ def _count_cells(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches, BATCH_BYTES):
             np.add.at(counts, cells_of(units.stream(*_split(batch["text"]), len(batch))), 1)
         for cells in np.array_split(np.flatnonzero(counts), 16):
             yield pa.record_batch({"cell": cells, "count": counts[cells]})

@@ -15,9 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventmere.llm.batches import text_slices
+from eventmere.llm.batches import bound_batches, text_slices
 from eventmere.llm.corpus import text_or_empty
-from eventmere.llm.tokenizing import ENCODE_BYTES, Vocabulary, encoder_of
+from eventmere.llm.tokenizing import Vocabulary, encoder_of
 from eventmere.sources import files
 
 _TOKENS = "doc_id bigint, shard int, shard_start bigint, shard_stop bigint, token_ids array<int>"
@@ -65,11 +65,13 @@ def write_tokens(
     no rows give an empty store. There is at most one shard per shuffle partition.
     """
     spark = documents.sparkSession
-    options, shared, end_id = layout.options(), vocabulary.share(spark), vocabulary.end_id
+    options, shared = layout.options(), vocabulary.share(spark)
+    end_id, slice_bytes = vocabulary.end_id, vocabulary.slice_bytes
+    bound_batches(spark)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches, ENCODE_BYTES):
+        for batch in text_slices(batches, slice_bytes):
             ids = encoder_of(shared).encode(batch["text"])
             bare = ids.offsets.to_numpy()
             ended = np.insert(ids.values.to_numpy(), bare[1:], end_id)

@@ -15,9 +15,6 @@ from tokenizers import Tokenizer
 
 from eventmere.llm.batches import map_texts, offsets_of
 
-ENCODE_BYTES = 8 * 2**20
-
-_REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = "A  word,\tor two\n\nwords' 12 é \u0301x "
 
@@ -27,21 +24,30 @@ class Vocabulary:
     """A JSON file of the ``tokenizers`` library, and the id that ends each document.
 
     Set ``by_word`` for a tokenizer that drops white space and lets no token cross it. Each distinct
-    word is then encoded once, which gives the same ids several times faster.
+    word is then encoded once, which gives the same ids several times faster. A worker remembers
+    ``cache_bytes`` of words and encodes a quarter as much text at once, which takes about five
+    times that memory in all. The size changes only the speed.
     """
 
     path: str
     end_id: int
     by_word: bool = False
+    cache_bytes: int = 32 * 2**20
+
+    @property
+    def slice_bytes(self) -> int:
+        """How much text to encode at once."""
+        return self.cache_bytes // 4
 
     def share(self, spark: SparkSession) -> Broadcast:
         """Send the file's content to the executors, for ``encoder_of``."""
         definition = Path(self.path).read_text(encoding="utf-8")
         if self.by_word:
-            encoder, probe = _Encoder(definition, by_word=True), pa.array([_SPACING_PROBE])
+            encoder, probe = _Encoder(definition, self.cache_bytes), pa.array([_SPACING_PROBE])
             if encoder.encode(probe) != encoder.encode_whole(probe):
                 raise ValueError(f"White space matters to {self.path}, so by_word can't be used")
-        shared = SimpleNamespace(definition=definition, by_word=self.by_word, encoder=None)
+        cache_bytes = self.cache_bytes if self.by_word else 0
+        shared = SimpleNamespace(definition=definition, cache_bytes=cache_bytes, encoder=None)
         return spark.sparkContext.broadcast(shared)
 
 
@@ -55,7 +61,7 @@ def encoder_of(shared: Broadcast) -> "_Encoder":
     """The worker's encoder. It lives in the broadcast, and so keeps its words from task to task."""
     state = shared.value
     if state.encoder is None:
-        state.encoder = _Encoder(state.definition, state.by_word)
+        state.encoder = _Encoder(state.definition, state.cache_bytes)
     return state.encoder
 
 
@@ -66,23 +72,23 @@ def count_tokens(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> C
     def count(texts: pa.Array) -> pa.Array:
         return pc.add(pc.list_value_length(encoder_of(shared).encode(texts)), 1)
 
-    return map_texts(text, count, "bigint", ENCODE_BYTES)
+    return map_texts(text, count, "bigint", vocabulary.slice_bytes)
 
 
 class _Encoder:
     """A tokenizer, and the ids of the first words it met, among which are all the frequent ones."""
 
-    def __init__(self, definition: str, by_word: bool) -> None:
+    def __init__(self, definition: str, cache_bytes: int) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
+        self._cache_bytes = cache_bytes
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without special tokens."""
-        if not self._by_word:
+        if not self._cache_bytes:
             return self.encode_whole(texts)
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         distinct = words.flatten().dictionary_encode()
@@ -103,7 +109,7 @@ class _Encoder:
         starts = range(0, len(new_words), _WORDS_PER_CALL)
         encoded = (self._encode_words(new_words.slice(at, _WORDS_PER_CALL)) for at in starts)
         ids = pa.concat_arrays(list(chain([self._ids], encoded)))
-        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+        if self._words.nbytes + self._ids.nbytes < self._cache_bytes:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(slots)
 
