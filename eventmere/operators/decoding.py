@@ -42,24 +42,29 @@ def decode_events(
 
     A payload is valid if it is exactly one strict UTF-8 JSON object. No row is dropped: invalid
     ones get null fields. ``ts`` stays text, since some jobs must show it as it was written.
-    The fields are plain projections, so those that a query doesn't use are never decoded.
     """
-    strict_json.allow_repeated_keys(rows.sparkSession)
-    sealed, text = F.col("_sealed"), F.col(payload)
-    is_object = strict_json.unseal(sealed, "struct<>").isNotNull()
-    parsed = rows.withColumn("_sealed", once(strict_json.parse_sealed(text)))
-    checked = parsed.withColumn("_sealed", once(F.when(is_object, sealed)))
-    typed = [
-        event_field(strict_json.member(sealed, name), name, text).alias(name) for name in fields
-    ]
-    return checked.select("*", sealed.isNotNull().alias("is_valid"), *typed).drop("_sealed")
+    parsed = with_json(rows, "_document", F.col(payload), object_type(fields))
+    document = F.col("_document")
+    decoded = F.struct(
+        document.isNotNull().alias("is_valid"),
+        *(event_field(document[name], name, F.col(payload)).alias(name) for name in fields),
+    )
+    return parsed.select("*", F.inline(F.array(decoded))).drop("_document")
 
 
 def valid_events(
     rows: DataFrame, payload: str, fields: Sequence[str] = EVENT_FIELDS
 ) -> DataFrame:
-    """``decode_events``, keeping only the rows with a valid payload."""
-    return decode_events(rows, payload, fields).where("is_valid").drop("is_valid")
+    """The rows that ``decode_events`` finds valid, for callers that may not use all ``fields``.
+
+    Here the fields are plain projections, so those that a query leaves out are never decoded.
+    """
+    strict_json.allow_repeated_keys(rows.sparkSession)
+    sealed, text = F.col("_sealed"), F.col(payload)
+    is_object = strict_json.unseal(sealed, "struct<>").isNotNull()
+    parsed = rows.withColumn("_sealed", once(strict_json.parse_sealed(text))).where(is_object)
+    typed = {name: event_field(strict_json.member(sealed, name), name, text) for name in fields}
+    return parsed.withColumns(typed).drop("_sealed")
 
 
 def screen_events(
