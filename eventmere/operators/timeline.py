@@ -47,6 +47,17 @@ def count_before() -> Measure:
     return total_before(F.lit(1))
 
 
+def group_total(value: Column) -> Measure:
+    """The sum of ``value`` over all rows of the key; null if there is nothing to add."""
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    return Measure(
+        value,
+        over=lambda column, window: F.sum(column).over(window.rowsBetween(*whole)),
+        summarise=lambda column, _: F.sum(column),
+        merge=lambda within, across: F.coalesce(across, within),
+    )
+
+
 def greatest_before(value: Column) -> Measure:
     """The greatest ``value`` among the earlier rows."""
     return Measure(
@@ -142,6 +153,18 @@ class Timeline:
         }
         return replace(self, placed=joined.withColumns(merged).drop("_across"))
 
+    def per_block(self, block: str, step: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+        """Apply a step that works on the rows of one key and one value of ``block`` at a time.
+
+        ``step`` gets rows and the columns to group them by. A light key's blocks already lie in one
+        task, so only the rows of heavy keys are shuffled again.
+        """
+        light = step(self.placed.where(F.col("_slice") == 0), [*self.keys, "_slice", block])
+        if not self.has_heavy_keys:
+            return light.drop("_slice")
+        heavy = self.where(F.col("_slice") > 0).rows.repartition(*self.keys, block)
+        return light.drop("_slice").unionByName(step(heavy, [*self.keys, block]))
+
     def _handover(self, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of a heavy key, so its size is bounded by the number of slices."""
         position = F.struct(*self.order)

@@ -1,6 +1,7 @@
 """The skew-safe operators against plain loops, on rows of which a third share one key."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from eventmere.operators.timeline import (
     count_before,
     first_before,
     greatest_before,
+    group_total,
     last_before,
     next_row,
     total_before,
@@ -49,6 +51,7 @@ def test_timeline_equals_a_walk_through_each_group(spark, skewed, keys):
         first=first_before(value),
         last=last_before(value),
         following=next_row("id"),
+        whole=group_total(value),
     )
     assert annotated.has_heavy_keys
 
@@ -56,11 +59,12 @@ def test_timeline_equals_a_walk_through_each_group(spark, skewed, keys):
     for row in sorted(skewed, key=lambda row: row[1:3]):
         groups.setdefault(row[0] if keys else None, []).append(row)
     for group in groups.values():
-        seen = []
+        seen, values = [], [row[3] for row in group if row[3] is not None]
+        whole = sum(values) if values else None
         for index, row in enumerate(group):
             ends = (max(seen), seen[0], seen[-1]) if seen else (None, None, None)
             following = group[index + 1][2] if index + 1 < len(group) else None
-            expected.append((*row, index, sum(seen), *ends, following))
+            expected.append((*row, index, sum(seen), *ends, following, whole))
             seen += [] if row[3] is None else [row[3]]
     assert bag(annotated.rows.withColumn("following", F.col("following.id"))) == bag(expected)
 
@@ -71,6 +75,24 @@ def test_timeline_splits_a_key_whose_rows_all_have_one_time(spark):
     assert sizes.agg(F.max("count")).first()[0] < 0.08 * 90_000
 
 
+def block_sizes(rows, keys):
+    numbered = Timeline.of(rows, keys, ["id"]).annotate(place=count_before())
+    blocked = numbered.transform(lambda rows: rows.withColumn("block", F.expr("place div 70")))
+    return blocked.per_block("block", lambda rows, group: rows.groupBy(group).count())
+
+
+def test_timeline_gathers_blocks_that_cross_slices(spark, skewed):
+    sizes = Counter(row[0] for row in skewed)
+    expected = Counter((key, place // 70) for key, size in sizes.items() for place in range(size))
+    found = block_sizes(frame(spark, SCHEMA, skewed), ["key"])
+    assert bag(found) == bag((*block, size) for block, size in expected.items())
+
+
+def test_timeline_gathers_the_blocks_of_light_keys_without_a_second_shuffle(spark):
+    found = block_sizes(spark.range(9_000).withColumn("key", F.col("id") % 3_000), ["key"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("join", [salted_join, lookup])
