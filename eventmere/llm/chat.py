@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmere.llm.corpus import text_or_empty
-from eventmere.operators.timeline import Timeline, count_before, first_before, total_before
+from eventmere.operators.timeline import (
+    Timeline,
+    count_before,
+    first_before,
+    group_total,
+    total_before,
+)
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>\n"
 TOKENS_PER_TURN = 4
@@ -50,6 +56,7 @@ def format_conversations(
     and then the last turns of the window before, up to ``history`` tokens. One row per window:
 
     - ``conv_id``, and ``first_turn``: the position, from 0, of its first new turn
+    - ``is_last``: whether the conversation ends in it
     - ``text``, with ``n_repeated`` repeated turns followed by ``n_new`` new ones
     - ``loss_spans``: ``start`` (from 0) and ``length``, in code points, of each new assistant text
     - ``n_tokens``, and ``over_budget``. No turn is cut, so a window exceeds ``budget`` if one turn
@@ -61,20 +68,13 @@ def format_conversations(
     """
     if budget < 4 or not 0 <= 2 * history <= budget:
         raise ValueError("The budget must be at least 4 tokens, and twice the history")
-    turns = _render(conversations, count_tokens)
     room = F.greatest(budget - F.col("system_tokens"), F.lit(budget // 4))
     overlap = F.least(F.lit(history), F.floor(room / 2))
-    spans = _gather_spans(_place(turns), room, stride=room - overlap)
-
-    first, last = F.get("turns", 0), F.element_at("turns", -1)
-    earliest = F.greatest(first["start"] - overlap, last["stop"] - room)
-    before = F.lag("turns", 1).over(Window.partitionBy("conversation", "block").orderBy("window"))
-    recalled = F.filter("before", lambda turn: (turn["start"] >= earliest) & ~turn["opens"])
+    turns = _in_order(conversations).transform(lambda rows: _render(rows, count_tokens))
     windows = (
-        spans.withColumn("before", before)
-        .where(F.col("block") == F.floor(F.col("window") / _WINDOWS_PER_BLOCK))
-        .withColumn("history", F.coalesce(recalled, F.array()))
-        .join(_system_turns(turns, room - overlap), ["conversation", "block"], "left")
+        _place(turns)
+        .transform(lambda rows: _assign_windows(rows, room, stride=room - overlap))
+        .per_block("block", lambda rows, group: _gather_windows(rows, group, room, overlap))
     )
     return _assemble(windows).withColumn("over_budget", F.col("n_tokens") > budget)
 
@@ -97,57 +97,63 @@ def loss_texts(text: Column, loss_spans: Column) -> Column:
     )
 
 
-def _render(conversations: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+def _in_order(conversations: DataFrame) -> Timeline:
     """The id is wrapped in a struct, in which null equals null."""
     role, text = text_or_empty("role"), text_or_empty()
     rank = F.array_position(F.lit(list(_ROLES)), role)
-    return conversations.select(
+    turns = conversations.select(
         F.struct("conv_id").alias("conversation"),
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.when(rank > 0, rank).otherwise(len(_ROLES) + 1).alias("role_rank"),
         F.xxhash64(role, text).alias("tie"),
-        escape(role).alias("role"),
-        escape(text).alias("text"),
-        (count_tokens(escape(text)) + TOKENS_PER_TURN).cast("bigint").alias("tokens"),
-    ).withColumn("rendered", F.concat(F.lit(OPEN), "role", F.lit(SAY), "text", F.lit(CLOSE)))
+        role.alias("role"),
+        text.alias("text"),
+    )
+    return Timeline.of(turns, ["conversation"], _ORDER)
+
 
+def _render(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    escaped = turns.withColumns({name: escape(F.col(name)) for name in ("role", "text")})
+    return escaped.withColumns(
+        {
+            "tokens": (count_tokens(F.col("text")) + TOKENS_PER_TURN).cast("bigint"),
+            "rendered": F.concat(F.lit(OPEN), "role", F.lit(SAY), "text", F.lit(CLOSE)),
+            "is_system": F.col("role") == "system",
+            "loss_length": F.when(F.col("role") == "assistant", F.length("text")),
+        }
+    ).drop("role", "text")
 
-def _place(turns: DataFrame) -> DataFrame:
+
+def _place(turns: Timeline) -> Timeline:
     """Add each turn's position and prefix sums. The opening system turn takes up no room."""
-    tokens, is_system = F.col("tokens"), F.col("role") == "system"
-    narrow = turns.select(
-        "conversation",
-        *_ORDER,
-        "tokens",
-        "rendered",
-        is_system.alias("is_system"),
-        F.when(F.col("role") == "assistant", F.length("text")).alias("loss_length"),
-    )
-    placed = Timeline.of(narrow, ["conversation"], _ORDER).annotate(
+    tokens = F.col("tokens")
+    placed = turns.annotate(
         position=count_before(),
         tokens_before=total_before(tokens),
         chars_before=total_before(F.length("rendered")),
         opening=first_before(F.when(F.col("is_system"), tokens).otherwise(0)),
+        total=group_total(tokens),
     )
     opens = F.col("is_system") & (F.col("position") == 0)
     system_tokens = F.coalesce("opening", F.when(opens, tokens), F.lit(0))
-    return placed.rows.withColumns(
-        {
-            "opens": opens,
-            "system_tokens": system_tokens,
-            "start": F.greatest(F.col("tokens_before") - system_tokens, F.lit(0)),
-            "stop": F.col("tokens_before") + tokens - system_tokens,
-        }
-    )
+    positions = {
+        "opens": opens,
+        "system_tokens": system_tokens,
+        "start": F.greatest(F.col("tokens_before") - system_tokens, F.lit(0)),
+        "stop": F.col("tokens_before") + tokens - system_tokens,
+        "end": F.col("total") - system_tokens,
+    }
+    return placed.transform(lambda rows: rows.withColumns(positions))
 
 
-def _gather_spans(placed: DataFrame, room: Column, stride: Column) -> DataFrame:
-    """One row per window, with its new turns, which hold at most ``room`` tokens or one turn.
+def _assign_windows(placed: DataFrame, room: Column, stride: Column) -> DataFrame:
+    """Add the ``window`` in which a turn is new, and repeat it for each ``block`` that needs it.
 
     Frame ``k`` covers ``room`` tokens from ``k * stride`` on. A turn is new in the first frame that
     holds its end (window ``2k``). If it starts before that frame, it gets an odd window of its own.
-    A block's last frame also goes to the next block, to supply the history there.
+    A block's last frame also goes to the next block, to supply the history there, and the opening
+    system turn goes to all blocks.
     """
 
     def frame(position: str) -> Column:
@@ -155,32 +161,37 @@ def _gather_spans(placed: DataFrame, room: Column, stride: Column) -> DataFrame:
 
     fits = F.col("start") >= frame("stop") * stride
     number = F.when(fits, 2 * frame("stop")).otherwise(2 * frame("start") + 1)
-    window, block = F.col("window"), F.floor(F.col("window") / _WINDOWS_PER_BLOCK)
-    ends_block = (window + 2) % _WINDOWS_PER_BLOCK == 0
+    window = F.col("window")
+    next_frame = F.when(window % 2 == 0, window + 2).otherwise(window)
+    last_use = F.when(F.col("opens"), 2 * frame("end")).otherwise(next_frame)
+    blocks = F.sequence(_block_of(window), _block_of(last_use))
+    return placed.withColumn("window", number).withColumn("block", F.explode(blocks))
+
+
+def _block_of(window: Column) -> Column:
+    return F.floor(window / _WINDOWS_PER_BLOCK)
+
+
+def _gather_windows(turns: DataFrame, block: list[str], room: Column, overlap: Column) -> DataFrame:
+    """One row per window: its new ``turns``, its ``history`` and the opening ``system`` turn.
+
+    The new turns hold at most ``room`` tokens, or are a single turn.
+    """
     turn = F.struct("position", "start", "stop", "opens", "chars_before", "loss_length", "rendered")
+    first, last = F.get("turns", 0), F.element_at("turns", -1)
+    in_block = Window.partitionBy(block).orderBy("window")
+    neighbours = {
+        "before": F.lag("turns").over(in_block),
+        "system": F.first(F.when(first["opens"], first["rendered"])).over(in_block),
+    }
+    earliest = F.greatest(first["start"] - overlap, last["stop"] - room)
+    recalled = F.filter("before", lambda turn: (turn["start"] >= earliest) & ~turn["opens"])
     return (
-        placed.withColumn("window", number)
-        .withColumn("block", F.explode(F.sequence(block, block + ends_block.cast("int"))))
-        .repartition("conversation", "block")
-        .groupBy("conversation", "block", "window", "system_tokens")
+        turns.groupBy(*block, "window", "system_tokens", "end")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    )
-
-
-def _system_turns(turns: DataFrame, stride: Column) -> DataFrame:
-    """The opening system turn, once for each block of a conversation that may need it again."""
-    system = F.when(F.col("role") == "system", F.struct("tokens", "rendered"))
-    openings = (
-        turns.groupBy("conversation")
-        .agg(F.min_by(system, F.struct(*_ORDER)).alias("opening"), F.sum("tokens").alias("total"))
-        .withColumn("system_tokens", F.col("opening.tokens"))
-        .where(F.col("total") - F.col("system_tokens") > stride)
-    )
-    last_block = F.floor(2 * F.ceil(F.col("total") / stride) / _WINDOWS_PER_BLOCK)
-    return openings.select(
-        "conversation",
-        F.explode(F.sequence(F.lit(0), last_block)).alias("block"),
-        F.col("opening.rendered").alias("system"),
+        .withColumns(neighbours)
+        .where(F.col("block") == _block_of(F.col("window")))
+        .withColumn("history", F.coalesce(recalled, F.array()))
     )
 
 
@@ -199,6 +210,7 @@ def _assemble(windows: DataFrame) -> DataFrame:
     return windows.select(
         "conversation.conv_id",
         first["position"].alias("first_turn"),
+        (last["stop"] == F.col("end")).alias("is_last"),
         F.array_join(F.concat("repeated", "turns.rendered"), "").alias("text"),
         F.size("repeated").alias("n_repeated"),
         F.size("turns").alias("n_new"),

@@ -56,6 +56,7 @@ def test_windows_keep_the_budget_repeat_history_and_train_on_each_answer_once(sp
             assert (window["n_tokens"], window["over_budget"]) == (cost(turns), cost(turns) > 100)
             assert not window["over_budget"] or len(new) == 1
             seen, before = seen + new, [turn for turn in new if turn[0] != "system"]
+            assert window["is_last"] == (len(seen) == len(talk))
         assert seen == talk
 
 
@@ -93,6 +94,12 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert (long["over_budget"], targets_in(long)) == (True, ["whole"])
 
 
+def test_short_conversations_are_shuffled_once(spark, capsys):
+    rows = [(conv_id, turn, "user", "hi") for conv_id in range(40) for turn in range(3)]
+    format_conversations(frame(spark, TURNS, rows)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_no_rows_give_no_windows_and_no_python_runs(spark, capsys):
     assert windows_of(spark, []) == []
     format_conversations(frame(spark, TURNS, [(1, 0, "user", "hi")])).explain()
