@@ -37,6 +37,22 @@ def salted_join(
     return facts.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a table of one short row per key, which moves no heavy key.
+
+    The rows of ``table`` for the heavy keys, at most one per slice, are broadcast. Unlike a salt,
+    this also serves a key whose facts are all alike.
+    """
+    heavy = find_heavy_keys(facts, keys)
+    if heavy is None:
+        return facts.join(table, list(keys), how)
+    (heavy_facts, light_facts), (heavy_rows, _) = heavy.split(facts), heavy.split(table)
+    in_place = heavy_facts.join(F.broadcast(heavy_rows), list(keys), how)
+    return in_place.union(light_facts.join(table, list(keys), how))
+
+
 def grid_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], spread_left: str, spread_right: str
 ) -> DataFrame:
@@ -70,7 +86,7 @@ def lookup(
     facts: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: str | None,
     how: str = "inner",
     table_bytes: int | None = None,
     scratch: Scratch | None = None,
@@ -78,9 +94,13 @@ def lookup(
     """Join with a table that may be small: by broadcast if it proves so, otherwise salted.
 
     The table is measured unless the caller knows a bound, ``table_bytes``. Salting samples
-    ``facts`` first, so give ``scratch`` if they are costly to compute again.
+    ``facts`` first, so give ``scratch`` if they are costly to compute again. If no column tells the
+    facts of a key apart, pass ``None`` for ``spread_by`` to get a ``split_join`` instead.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
     if (measure_bytes(table) if table_bytes is None else table_bytes) <= limit:
         return facts.join(F.broadcast(table), list(keys), how)
-    return salted_join(scratch.keep(facts) if scratch else facts, table, keys, spread_by, how)
+    facts = scratch.keep(facts) if scratch else facts
+    if spread_by is None:
+        return split_join(facts, table, keys, how)
+    return salted_join(facts, table, keys, spread_by, how)

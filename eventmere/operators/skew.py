@@ -34,6 +34,11 @@ class HeavyKeys:
         counted = self._attach(rows, name, F.size("cuts") + 1)
         return counted.withColumn(name, F.coalesce(name, F.lit(1)))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the heavy keys, and all others."""
+        counted, is_heavy = self.with_slice_count(rows, "_slices"), F.col("_slices") > 1
+        return counted.where(is_heavy).drop("_slices"), counted.where(~is_heavy).drop("_slices")
+
     def with_slice(self, rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
         """Add each row's slice: 0 for a light key, otherwise from 1 and rising with ``order``."""
         cuts, slice_no = F.col("_cuts"), F.col(name)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmere.operators.components import connected_components
-from eventmere.operators.joins import grid_join, lookup, salted_join
+from eventmere.operators.joins import grid_join, lookup, salted_join, split_join
 from eventmere.operators.ranking import rank_descending, top_k
 from eventmere.operators.timeline import (
     Timeline,
@@ -112,6 +112,23 @@ def test_salted_join_spreads_a_heavy_key_over_the_tasks(spark):
     assert max(loads) < 20_000
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_split_join_equals_a_plain_join(spark, skewed, how):
+    facts = frame(spark, SCHEMA, skewed)
+    table = frame(spark, "key string, label int", [("hot", 1), ("3", 3), (None, 4)])
+    assert bag(split_join(facts, table, ["key"], how)) == bag(facts.join(table, "key", how))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_lookup_leaves_a_crowd_of_equal_rows_in_their_tasks(spark):
+    facts = spark.range(0, 40_000, 1, 4).selectExpr("if(id % 10 = 0, id, 0) AS key")
+    joined = lookup(facts, spark.range(40_000).toDF("key"), ["key"], spread_by=None)
+    loads = [load for _, load in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 40_000
+    assert max(loads) < 10_000
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("sizes", [(20_000, 3), (3, 20_000), (300, 200)])
 def test_grid_join_spreads_a_key_that_is_heavy_on_either_side(spark, sizes):
