@@ -18,6 +18,7 @@ from eventmere.operators.ranking import top_k
 from eventmere.operators.timeline import Timeline, count_before
 from eventmere.plans.models.tastes import Tastes, blend, fit_tastes, seed_members
 from eventmere.results import JobResult, finish
+from eventmere.session import parallelism
 from eventmere.sources.locations import dataset_path, read_dataset
 from eventmere.sources.scratch import Scratch, new_folder
 from eventmere.sources.table import Table
@@ -25,6 +26,8 @@ from eventmere.sources.table import Table
 TASTE_WEIGHT = 0.6
 TRIAL_DAYS = 7
 
+_PLACES_PER_RUN = 1024
+
 
 def recommend_items(
     spark: SparkSession,
@@ -79,9 +82,18 @@ def _charts(tastes: Tastes, taste_weight: float, scratch: Scratch) -> DataFrame:
 
 
 def _best_unowned(members: DataFrame, charts: DataFrame, owned: DataFrame, count: int) -> DataFrame:
-    """A buyer of n items finds the best ``count`` others within the first n + ``count`` places."""
-    places = F.sequence(F.lit(0).cast("bigint"), F.col("items") + count - 1)
-    wanted = members.select("user_id", "taste", F.explode(places).alias("place"))
+    """A buyer of n items finds the best ``count`` others within the first n + ``count`` places.
+
+    These are dealt out in short runs, so that a buyer of the whole catalogue spreads over tasks.
+    """
+    first, last = F.col("first_place"), F.col("items") + count - 1
+    runs = F.sequence(F.lit(0), last, F.lit(_PLACES_PER_RUN))
+    places = F.sequence(first, F.least(first + _PLACES_PER_RUN - 1, last))
+    wanted = (
+        members.withColumn("first_place", F.explode(runs))
+        .repartition(parallelism(members.sparkSession), "user_id", first)
+        .select("user_id", "taste", F.explode(places).alias("place"))
+    )
     offers = lookup(wanted, charts, ["taste", "place"], spread_by="user_id")
     unowned = offers.join(owned, ["user_id", "item_id"], "left_anti")
     best = top_k(unowned, ["user_id"], ["place"], count, "item_rank")

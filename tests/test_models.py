@@ -187,6 +187,14 @@ def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, tmp_p
     assert bag(recommend("history", history).rows) == bag(result.rows)
 
 
+def test_a_buyer_of_nearly_a_whole_large_catalogue_is_offered_the_rest(spark, tmp_path):
+    owners = [(1, range(2_500)), (2, range(2_503))]
+    purchases = [(0, user, f"i{item}", None, at()) for user, items in owners for item in items]
+    source = write_rows(tmp_path / "in", "purchases", purchases)
+    offers = recommend_items(spark, source, str(tmp_path), CUTOFF).rows.drop("score")
+    assert sorted(tuples(offers)) == [(1, 1, "i2500"), (1, 2, "i2501"), (1, 3, "i2502")]
+
+
 def test_buyers_without_tastes_are_offered_the_best_sellers(spark, tmp_path):
     draw = random.Random(17)
     items = draw.choices(range(90), [1 / rank for rank in range(1, 91)], k=3_500)
