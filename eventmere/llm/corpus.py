@@ -37,10 +37,11 @@ def row_key(*columns: str) -> Column:
 def with_verdicts(documents: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
     """Each document as the struct ``row``, beside the row of ``verdicts`` that has its ``key``.
 
-    The texts are shuffled only if the verdicts prove too many to broadcast.
+    The texts are shuffled only if the verdicts prove too many to broadcast, and even then a crowd
+    of rows with one key stays where it is.
     """
     keyed = documents.select(F.struct("*").alias("row"), key.alias("key"))
-    return lookup(keyed, verdicts, ["key"], spread_by="key", how="left")
+    return lookup(keyed, verdicts, ["key"], spread_by=None, how="left")
 
 
 def drop_rows(documents: DataFrame, rejected: DataFrame, key: Column) -> DataFrame:

@@ -108,8 +108,7 @@ def count_neighbours(rows: DataFrame, radius: int = 3, pack_size: int = PACK_SIZ
             .agg(F.sum("near").alias("near"))
         )
     keyed = rows.drop("n_near").select(F.struct("*").alias("row"), "fingerprint")
-    spread = keyed.withColumn("salt", F.xxhash64(F.col("row").cast("string")))
-    joined = lookup(spread, counts, ["fingerprint"], spread_by="salt", how="left")
+    joined = lookup(keyed, counts, ["fingerprint"], spread_by=None, how="left")
     return joined.select("row.*", F.coalesce("near", F.lit(0)).alias("n_near"))
 
 

@@ -122,7 +122,7 @@ def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -
         firsts = members.groupBy("component").agg(F.min("rank")["key"].alias("keeper"))
         keepers = lookup(members, firsts, ["component"], "fingerprint", table_bytes=bound)
         keepers = materialize(keepers.select("fingerprint", "keeper"))
-    joined = lookup(rows, keepers, ["fingerprint"], "key", how="left", table_bytes=bound)
+    joined = lookup(rows, keepers, ["fingerprint"], spread_by=None, how="left", table_bytes=bound)
     return joined.withColumn("keeper", F.coalesce("keeper", "key"))
 
 

@@ -44,11 +44,11 @@ def pack_lengths(
         raise ValueError("Packing needs a bucket, and a max_length from 1 up to batch_tokens")
     total, start = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)), F.col("token_start")
     starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length))
-    sequences = materialize(
-        lengths.select("doc_id", "n_tokens", F.explode(starts).alias("token_start")).select(
-            "doc_id", start, F.least(total - start, F.lit(max_length)).alias("n_tokens")
-        )
+    pieces = lengths.select("doc_id", "n_tokens", F.explode(starts).alias("token_start")).select(
+        "doc_id", start, F.least(total - start, F.lit(max_length)).alias("n_tokens")
     )
+    # A row number lets a crowd of equal rows be sliced. It is stored, so a retry can't change it.
+    sequences = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
     # The histogram covers every sequence, yet has at most max_length rows.
     histogram = sequences.groupBy(F.greatest("n_tokens", F.lit(1))).count().collect()
     seen, counts = np.array(sorted(histogram) or [(max_length, 0)], np.int64).T
@@ -66,10 +66,10 @@ def pack_lengths(
             "draw": F.xxhash64("doc_id", start, "n_tokens", F.lit(seed)),
         }
     )
-    ranked = Timeline.of(bucketed, ["bucket"], ["draw"]).annotate(rank=count_before()).rows
+    ranked = Timeline.of(bucketed, ["bucket"], ["draw", "row"]).annotate(rank=count_before()).rows
     batch = F.call_function("div", F.col("rank"), of_bucket(slots))
     return ranked.select(
-        *sequences.columns,
+        *pieces.columns,
         "bucket",
         of_bucket(padded).alias("padded_length"),
         (of_bucket(first_batch) + batch).alias("batch_id"),
