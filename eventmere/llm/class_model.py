@@ -6,22 +6,26 @@ Every word of the training texts is counted exactly, in a table that stays distr
 frequent words form the classes, moving one at a time. Then the other words that are frequent enough
 move, all at once, in a Spark aggregation (after Uszkoreit and Brants, 2008). A rare word has too
 few neighbours to go by, so those with one ending move as a unit, which also places unseen words.
+
+Tasks are sent the counts and classes of the commonest words. They treat any other word as unseen
+and in the class of its ending, and joins with the remaining counts and classes correct that.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pandas.util import hash_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmere.llm.batches import BATCH_BYTES, bound_batches, text_slices
 from eventmere.llm.corpus import text_or_empty
 from eventmere.llm.exchange import class_bigrams, exchange_classes
 from eventmere.operators.joins import salted_join
-from eventmere.sources.scratch import materialize
+from eventmere.sources.scratch import Scratch, materialize
 
 DISCOUNT = 0.5
 UNIGRAM_PRIOR = 0.5
@@ -29,9 +33,11 @@ UNIGRAM_PRIOR = 0.5
 _END, _OTHER, _FIRST_WORD = 0, 1, 2
 _ENDING_LENGTH = 3
 _LEAST_USES_TO_MOVE = 30
+_SIEVE_BITS = 2**26
+_PLACES = "array<struct<word: string, previous: string, before: int, own: int, after: int>>"
 _PARTIAL_SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
-    "rare array<struct<word: string, uses: bigint>>"
+    f"rare array<struct<word: string, uses: bigint>>, places {_PLACES}"
 )
 
 
@@ -58,15 +64,54 @@ class Units:
         return stream
 
 
+@dataclass(frozen=True)
+class _Sieve:
+    """A Bloom filter that spares a join most of the words that it wouldn't match."""
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "_Sieve":
+        """A sieve that every ``word`` of a table passes."""
+        size = min(64 * (table.count() + 1), _SIEVE_BITS)
+
+        def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch([*cls._hash(batch["word"], size)], ["slot", "bit"])
+
+        marks = table.select("word").mapInArrow(hashes, "slot bigint, bit bigint")
+        filled = _fetch(marks.groupBy("slot").agg(F.bit_or("bit")))
+        bits = np.zeros(size // 64, np.int64)
+        bits[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(bits)
+
+    def passes(self, words: pa.DictionaryArray) -> np.ndarray:
+        """Whether each word may be in the table."""
+        if not self.bits.any():
+            return np.zeros(len(words), bool)
+        slots, bits = self._hash(words.dictionary, 64 * len(self.bits))
+        return (self.bits[slots] & bits != 0)[words.indices.to_numpy()]
+
+    @staticmethod
+    def _hash(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+        spelled = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        places = (hash_array(spelled, categorize=False) % size).astype(np.int64)
+        return places // 64, 1 << places % 64
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. All but ``rare_counts`` has a size that the fit's parameters bound."""
+    """A fitted model. All but the two ``rare_`` tables has a size that the parameters bound.
+
+    ``rare_classes`` has the ``word_class`` of each ``word`` that moved but is not among ``units``.
+    """
 
     units: Units
     unit_classes: np.ndarray
     transitions: np.ndarray
     common_counts: pa.RecordBatch
     rare_counts: DataFrame
+    rare_classes: DataFrame
     n_tokens: int
     n_types: int
 
@@ -76,16 +121,15 @@ def fit_class_model(
     classes: int = 48,
     core_words: int = 1500,
     endings: int = 1000,
-    moving_words: int = 2**16,
     sweeps: int = 6,
     common_words: int = 2**18,
 ) -> ClassModel:
     """Count all words and bigrams of every whole ``text``, and cluster them into ``classes``.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text; a
-    null text is only an end. Up to ``core_words`` and ``endings`` form the classes, and up to
-    ``moving_words`` get a class apart from their ending's. ``common_words`` bounds the counts that
-    are sent to every task instead of being joined, and changes no score.
+    null text is only an end. Up to ``core_words`` and ``endings`` form the classes, and every
+    other word with 30 uses or more is placed by its own bigrams. ``common_words`` bounds the counts
+    and classes that are sent to every task instead of being joined, and changes no score.
     """
     if classes < 2:
         raise ValueError("The model needs a class for the end of a text and one for words")
@@ -97,9 +141,9 @@ def fit_class_model(
     spectrum = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
     values, types = np.array(spectrum, np.int64).reshape(-1, 2).T
     words, count = counts.where(F.col("word") != ""), F.col("count")
-    is_core, is_moving, is_common = (
+    is_core, is_common = (
         count > int(values[types.cumsum() > most].max(initial=1))
-        for most in (core_words, moving_words, common_words)
+        for most in (core_words, common_words)
     )
     usual_endings = (
         words.where(~is_core)
@@ -110,16 +154,19 @@ def fit_class_model(
     )
     units = Units(_fetch(words.where(is_core))[0].sort(), _fetch(usual_endings)[0])
     assigned, transitions = _cluster(texts, units, classes, sweeps)
-    further = _fetch(words.where(is_moving & ~is_core & (count >= _LEAST_USES_TO_MOVE)))[0]
-    if len(further):
-        units, assigned = _move_words(texts, further, units, assigned, transitions)
-        transitions = _count_bigrams(texts, units, assigned, classes)
+    further = words.where(~is_core & (count >= _LEAST_USES_TO_MOVE))
+    moves = materialize(_move_words(texts, further, units, assigned, transitions))
+    listed = _fetch(moves.where(is_common))
+    assigned = np.insert(assigned, _FIRST_WORD + len(units.words), listed["word_class"].to_numpy())
+    units = Units(pa.concat_arrays([units.words, listed["word"]]), units.endings)
+    rare_classes = moves.where(~is_common).drop("count")
     return ClassModel(
         units,
         assigned,
-        transitions,
+        _count_transitions(texts, units, assigned, classes, rare_classes),
         common_counts=_fetch(words.where(is_common)),
         rare_counts=words.where(~is_common),
+        rare_classes=rare_classes,
         n_tokens=int(values @ types),
         n_types=int(types.sum()),
     )
@@ -137,6 +184,7 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     base_total = model.n_tokens + UNIGRAM_PRIOR * (model.n_types + 1)
     n_ends = model.transitions[_END].sum()
     common = documents.sparkSession.sparkContext.broadcast(model.common_counts)
+    sieve = _Sieve.of(model.rare_classes)
 
     def score_as_if_rare_were_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, BATCH_BYTES):
@@ -164,23 +212,30 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
                     "base_score": base + np.log10((n_ends + UNIGRAM_PRIOR) / base_total),
                     "score": emitted + np.add.reduceat(steps, n_tokens.cumsum() - n_tokens),
                     "rare": _uses_by_text(words.filter(is_rare), owners[is_rare], size),
+                    "places": _places(words, owners, size, stream, sieve),
                 }
             )
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     partial = texts.mapInArrow(score_as_if_rare_were_unseen, _PARTIAL_SCORES)
+    scratch = Scratch(documents.sparkSession)
     # Row numbers are stored before they are used, so a retried task can't change them.
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+    partial = scratch.keep(partial.withColumn("row", F.monotonically_increasing_id()))
     count, uses = F.col("count"), F.col("uses")
     corrections = {
         "n_known": uses,
         "base_score": uses * F.log10(count / UNIGRAM_PRIOR + 1),
         "score": uses * F.log10(count / DISCOUNT - 1),
     }
+    rare = salted_join(partial.select("row", F.inline("rare")), model.rare_counts, ["word"], "row")
+    recounted = rare.select("row", *(value.alias(name) for name, value in corrections.items()))
+    step = F.get(_constant(log_steps.ravel()), F.col("cell"))
+    moved = _changed_bigrams(partial, model.rare_classes, len(log_steps), scratch)
+    moved = moved.select("row", (count * step).alias("score"))
     seen = (
-        salted_join(partial.select("row", F.inline("rare")), model.rare_counts, ["word"], "row")
+        recounted.unionByName(moved, allowMissingColumns=True)
         .groupBy("row")
-        .agg(*(F.sum(value).alias(f"more_{name}") for name, value in corrections.items()))
+        .agg(*(F.sum(name).alias(f"more_{name}") for name in corrections))
     )
     totals = [(F.col(n) + F.coalesce(f"more_{n}", F.lit(0))).alias(n) for n in corrections]
     scores = partial.drop("rare").join(seen, "row", "left").select("doc_id", "n_tokens", *totals)
@@ -208,38 +263,49 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cluster(
     texts: DataFrame, units: Units, classes: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    bigrams = _count_bigrams(texts, units, np.arange(len(units)), len(units))
+    bigrams = _count_bigrams(texts, units)
     assigned = exchange_classes(bigrams, classes, sweeps)
     return assigned, class_bigrams(bigrams, assigned, classes)
 
 
 def _move_words(
-    texts: DataFrame, words: pa.Array, core: Units, assigned: np.ndarray, transitions: np.ndarray
-) -> tuple[Units, np.ndarray]:
-    """Make ``words`` units too, each in the class that explains its neighbours' classes best."""
-    units = Units(pa.concat_arrays([core.words, words]), core.endings)
-    first, classes = _FIRST_WORD + len(core.words), len(transitions)
-    assigned, stop = np.insert(assigned, first, assigned[core.of(words)]), first + len(words)
-
-    def neighbours(stream: np.ndarray) -> np.ndarray:
-        at = np.flatnonzero((stream >= first) & (stream < stop))
-        row = 2 * classes * stream[at]
-        return np.append(row + assigned[stream[at - 1]], row + classes + assigned[stream[at + 1]])
+    texts: DataFrame, moving: DataFrame, core: Units, assigned: np.ndarray, transitions: np.ndarray
+) -> DataFrame:
+    """Give each ``word`` of ``moving`` the ``word_class`` that explains its neighbours best."""
+    classes, sieve = len(transitions), _Sieve.of(moving)
 
+    def count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, BATCH_BYTES):
+            words, owners = _split(batch["text"])
+            stream = assigned[core.stream(words, owners, len(batch))]
+            chosen = np.flatnonzero(sieve.passes(words))
+            at = chosen + owners[chosen]
+            row = 2 * classes * words.indices.to_numpy()[chosen].astype(np.int64)
+            cells = np.append(row + stream[at - 1], row + classes + stream[at + 1])
+            cells, uses = np.unique(cells, return_counts=True)
+            seen, starts = np.unique(cells // (2 * classes), return_index=True)
+            columns = [values.astype(np.int32) for values in (cells % (2 * classes), uses)]
+            lists = [pa.ListArray.from_arrays(np.append(starts, len(cells)), c) for c in columns]
+            yield pa.record_batch([words.dictionary.take(seen), *lists], ["word", "cell", "uses"])
+
+    # A cell is a neighbour's side and class.
     steps, cell = _log_steps(transitions), F.col("cell")
-    side_and_class = (cell % (2 * classes)).cast("int")
     fits = [
-        F.sum(F.col("count") * F.get(F.lit(np.append(steps[:, own], steps[own])), side_and_class))
+        F.sum(F.col("uses") * F.get(_constant(np.append(steps[:, own], steps[own])), cell))
         for own in range(1, classes)
     ]
-    moves = _fetch(
-        _count_cells(texts, units, neighbours, 2 * classes * stop)
-        .groupBy(F.floor(cell / (2 * classes)).alias("unit"))
+    # A word has one row per batch of texts however frequent it is, so one shuffle serves both sums.
+    best = (
+        texts.mapInArrow(count_neighbours, "word string, cell array<int>, uses array<int>")
+        .repartition("word")
+        .select("word", F.inline(F.arrays_zip("cell", "uses")))
+        .groupBy("word", "cell")
+        .agg(F.sum("uses").alias("uses"))
+        .groupBy("word")
         .agg(F.array(*fits).alias("fits"))
-        .select("unit", F.array_position("fits", F.array_max("fits")))
+        .withColumn("word_class", F.array_position("fits", F.array_max("fits")).cast("int"))
     )
-    assigned[moves[0].to_numpy()] = moves[1].to_numpy()
-    return units, assigned
+    return moving.join(best.drop("fits"), "word")
 
 
 def _log_steps(transitions: np.ndarray) -> np.ndarray:
@@ -256,32 +322,95 @@ def _log_steps(transitions: np.ndarray) -> np.ndarray:
     return np.log10(chances / np.append(1, sizes[1:] + DISCOUNT))
 
 
-def _count_bigrams(texts: DataFrame, units: Units, groups: np.ndarray, size: int) -> np.ndarray:
-    """The table of how often the ``size`` different ``groups`` of units follow each other."""
+def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
+    """The table of how often units follow each other. Each task adds up before the shuffle."""
+    size = len(units)
 
-    def pairs(stream: np.ndarray) -> np.ndarray:
-        return groups[np.roll(stream, 1)] * size + groups[stream]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size**2, np.int64)
+        for batch in text_slices(batches, BATCH_BYTES):
+            stream = units.stream(*_split(batch["text"]), len(batch))
+            np.add.at(counts, np.roll(stream, 1) * size + stream, 1)
+        for cells in np.array_split(np.flatnonzero(counts), 16):
+            yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
-    bigrams = np.zeros(size**2)
-    for batch in _count_cells(texts, units, pairs, size**2).toArrow().to_batches():
-        bigrams[batch["cell"].to_numpy()] = batch["count"].to_numpy()
-    return bigrams.reshape(size, size)
+    return _add_cells(texts.mapInArrow(count, "cell bigint, count bigint"), size)
 
 
-def _count_cells(
-    texts: DataFrame, units: Units, cells_of: Callable[[np.ndarray], np.ndarray], size: int
-) -> DataFrame:
-    """Count numbers below ``size`` made from all units. Each task adds up before the shuffle."""
+def _count_transitions(
+    texts: DataFrame, units: Units, assigned: np.ndarray, classes: int, rare_classes: DataFrame
+) -> np.ndarray:
+    """The table of how often classes follow each other."""
+    sieve = _Sieve.of(rare_classes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
         for batch in text_slices(batches, BATCH_BYTES):
-            np.add.at(counts, cells_of(units.stream(*_split(batch["text"]), len(batch))), 1)
-        for cells in np.array_split(np.flatnonzero(counts), 16):
-            yield pa.record_batch({"cell": cells, "count": counts[cells]})
+            (words, owners), size = _split(batch["text"]), len(batch)
+            stream = assigned[units.stream(words, owners, size)]
+            counts = np.bincount(np.roll(stream, 1) * classes + stream)
+            # The first text carries the counts of the whole batch.
+            counts = pa.ListArray.from_arrays([0] + [len(counts)] * size, counts)
+            places = _places(words, owners, size, stream, sieve)
+            yield pa.record_batch({"counts": counts, "places": places})
+
+    with Scratch(texts.sparkSession) as scratch:
+        partial = texts.mapInArrow(count, f"counts array<bigint>, places {_PLACES}")
+        partial = scratch.keep(partial.withColumn("row", F.monotonically_increasing_id()))
+        changes = _changed_bigrams(partial, rare_classes, classes, scratch).drop("row")
+        cells = partial.select(F.posexplode("counts").alias("cell", "count"))
+        return _add_cells(cells.union(changes), classes)
+
+
+def _add_cells(cells: DataFrame, size: int) -> np.ndarray:
+    """A square table with the total ``count`` of each ``cell``."""
+    table = np.zeros(size**2)
+    for batch in cells.groupBy("cell").agg(F.sum("count")).toArrow().to_batches():
+        table[batch[0].to_numpy()] = batch[1].to_numpy()
+    return table.reshape(size, size)
+
+
+def _places(
+    words: pa.DictionaryArray, owners: np.ndarray, texts: int, stream: np.ndarray, sieve: _Sieve
+) -> pa.ListArray:
+    """For each text, the tokens that pass ``sieve``, and the classes of ``stream`` around them.
+
+    ``previous`` is the word just before, if that passes too.
+    """
+    chosen = np.flatnonzero(sieve.passes(words))
+    at, spelled = chosen + owners[chosen], words.take(chosen).dictionary_decode()
+    previous = pa.array(np.arange(len(at)) - 1, mask=np.diff(at, prepend=-2) > 1)
+    columns = {"word": spelled, "previous": spelled.take(previous)}
+    for name, shift in (("before", -1), ("own", 0), ("after", 1)):
+        columns[name] = stream[at + shift].astype(np.int32)
+    offsets = np.searchsorted(owners[chosen], np.arange(texts + 1))
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(columns).to_struct_array())
+
+
+def _changed_bigrams(
+    partial: DataFrame, rare_classes: DataFrame, classes: int, scratch: Scratch
+) -> DataFrame:
+    """By what ``count`` a ``row``'s class bigram ``cell`` changes as the words of ``places`` move.
+
+    A bigram's first word moves before its second, so the changes add up also where both do.
+    """
+    places = partial.select("row", F.inline("places"))
+    moved = salted_join(places, rare_classes, ["word"], "row")
+    # Without a previous word the key stays the word itself, as nulls would crowd one task.
+    moved = moved.withColumn("word", F.coalesce("previous", "word"))
+    earlier = rare_classes.withColumnRenamed("word_class", "previous_class")
+    moved = salted_join(scratch.keep(moved), earlier, ["word"], "row", "left")
+    before = F.coalesce(F.when(F.col("previous").isNotNull(), F.col("previous_class")), "before")
+    changes = [
+        F.struct(cell.alias("cell"), F.lit(count).alias("count"))
+        for own, count in ((F.col("own"), -1), (F.col("word_class"), 1))
+        for cell in (before * classes + own, own * classes + F.col("after"))
+    ]
+    return moved.select("row", F.inline(F.array(*changes)))
+
 
-    partial = texts.mapInArrow(count, "cell bigint, count bigint")
-    return partial.groupBy("cell").agg(F.sum("count").alias("count"))
+def _constant(values: np.ndarray) -> Column:
+    """An array of numbers as one literal; ``lit`` would call the JVM for each of them."""
+    return F.split(F.lit(" ".join(map(repr, values.tolist()))), " ").cast("array<double>")
 
 
 def _uses_by_text(words: pa.DictionaryArray, owners: np.ndarray, texts: int) -> pa.ListArray:

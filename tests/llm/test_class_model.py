@@ -40,8 +40,11 @@ def test_scores_equal_those_of_plain_counting(spark, common_words):
     training = [*AWKWARD, *((n, prose(n, 40, "de").title()) for n in range(10, 40))]
     model = fit_class_model(documents(spark, training), 5, 30, 20, common_words=common_words)
     words, endings = model.units.words.to_pylist(), model.units.endings.to_pylist()
+    joined = dict(tuples(model.rare_classes))
 
     def class_of(token):
+        if token in joined:
+            return joined[token]
         if token in words:
             return model.unit_classes[2 + words.index(token)]
         if token[-3:] in endings:
@@ -96,6 +99,28 @@ def test_words_outside_the_core_leave_the_class_of_their_ending(spark):
     assert not (a & b or a & c or b & c)
 
 
+def test_every_word_with_enough_uses_moves_however_many_there_are(spark):
+    def pair(n):
+        return f"{'ab'[n % 2]} {n:x}-ed {'cd'[n % 2]}"
+
+    rows = [(n, " ".join(map(pair, range(n, n + 1_000)))) for n in range(0, 66_000, 1_000)]
+    rows.append((-1, "a x c b y d " * 20_000))
+    training = documents(spark, rows).crossJoin(spark.range(30))
+    model = fit_class_model(training, classes=7, core_words=6)
+    assert len(model.units.words) + model.rare_classes.count() == 66_006
+    found = model.unit_classes[model.units.of(pa.array(f"{n:x}-ed" for n in range(66_000)))]
+    assert not set(found[::2]) & set(found[1::2])
+
+
+def test_joined_classes_give_the_same_model_as_those_sent_to_the_tasks(spark):
+    docs = documents(spark, AWKWARD)
+    sent, joined = (fit_class_model(docs, 5, 10, 20, common_words=n) for n in (10**6, 0))
+    assert sent.rare_classes.count() == 0 and joined.rare_classes.count() > 100
+    assert (sent.transitions == joined.transitions).all()
+    one, other = (sorted(r.score for r in score_texts(docs, m).collect()) for m in (sent, joined))
+    assert one == pytest.approx(other, rel=1e-9)
+
+
 def test_empty_tables(spark):
     model = fit_class_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).count() == 0
