@@ -30,6 +30,7 @@ _FURNITURE_NAMES = _COMMENT_NAMES.union(
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MERE_MENTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
+_HEADING = re.compile("h[1-6]")
 _LINK_BOX_SHARE = 0.6
 _FAIR_SHARE = 0.25
 
@@ -73,7 +74,8 @@ def article_text(html: str) -> str:
     densest = max(kept, key=lambda node: node.density_sum)
     path = [node for node in _ancestry(densest) if node.tag in CONTAINERS]
     threshold = min(node.density for node in path)
-    parts = _with_other_parts(kept, _whole_article(nodes, path, threshold), threshold)
+    chosen = _whole_article(nodes, path, threshold)
+    parts = _with_other_parts(kept, chosen + _sibling_parts(nodes, chosen, threshold), threshold)
     pieces = chain.from_iterable(_pieces(nodes, part, threshold) for part in parts)
     return " ".join("".join(pieces).split())
 
@@ -109,16 +111,50 @@ def _whole_article(nodes: list[Node], path: list[Node], threshold: float) -> lis
     return [best]
 
 
+def _sibling_parts(nodes: list[Node], chosen: list[Node], threshold: float) -> list[Node]:
+    """The boxes beside the article that reach the threshold, whatever their name, tag and size.
+
+    Unmarked furniture is dense too, and is known by its place and shape: it precedes the headline,
+    is a thread of boxes with a link each, or is a lone note outside the article's outermost parts.
+    """
+    article = chosen[0]
+    kept = [node for node in _walk(nodes, article.parent or article) if not node.dropped]
+    start = min((n.index for box in chosen for n in _walk(nodes, box) if n.tag == "h1"), default=0)
+    boxes = [node for node in kept if node.parent is article.parent and node.tag in CONTAINERS]
+    dense = [box for box in boxes if box.density >= threshold and box.stop > start]
+    dense = [box for box in dense if not _is_link_box(box) and not _is_thread(nodes, box)]
+    parts = [box.index for box in chosen + [box for box in dense if _prose_blocks(nodes, box) > 1]]
+    first, last = min(parts), max(parts)
+    return [box for box in dense if first <= box.index <= last]
+
+
+def _prose_blocks(nodes: list[Node], box: Node) -> int:
+    """How many blocks or lines of a box have text that is neither a link nor a heading."""
+    lines, breaks, link_stop = set(), 0, 0
+    for node in _walk(nodes, box):
+        breaks += node.tag == "br"
+        link_stop = max(link_stop, node.stop * node.is_link)
+        if node.text.strip() and node.index >= link_stop and not _HEADING.fullmatch(node.block.tag):
+            lines.add((node.block.index, breaks))
+    return len(lines)
+
+
+def _is_thread(nodes: list[Node], box: Node) -> bool:
+    posts = [n for n in _walk(nodes, box) if n.parent is box and n.tag in CONTAINERS]
+    signed = {n.parent.index for n in _walk(nodes, box) if n.is_link}
+    return bool(posts) and not _paragraphs(nodes, box) and all(n.index in signed for n in posts)
+
+
 def _with_other_parts(kept: list[Node], chosen: list[Node], threshold: float) -> Iterator[Node]:
     """In page order, also a headline or section beside the article, and dense boxes like it."""
-    article, taken = chosen[0], 0
+    article, parts, taken = chosen[0], set(chosen), 0
     for node in kept:
         alike = (node.tag, node.names) == (article.tag, article.names)
         heads = node.tag == "h1" and node.index < article.index
         beside = node.parent is article.parent and (heads or (alike and node.tag == "section"))
         dense = node.density >= threshold and node.density_sum >= _FAIR_SHARE * article.density_sum
         continues = alike and node.names and dense and not node.index < article.index < node.stop
-        if node.index >= taken and (node in chosen or beside or continues):
+        if node.index >= taken and (node in parts or beside or continues):
             taken = node.stop
             yield node
 
@@ -192,7 +228,7 @@ def _drop_furniture(nodes: list[Node]) -> None:
 
 def _name_words(node: Node) -> set[str]:
     """A heading's anchor and the classes of highlighted code say nothing about furniture."""
-    if not node.names or re.fullmatch("h[1-6]", node.tag) or node.block.tag == "pre":
+    if not node.names or _HEADING.fullmatch(node.tag) or node.block.tag == "pre":
         return set()
     return {word.lower() for word in _NAME_WORDS.findall(_MERE_MENTION.sub("", node.names))}
 

@@ -47,6 +47,18 @@ def test_nearly_all_random_layouts_come_out_exactly(style, least):
     assert sum(article_text(html) == article for html, article in pages) >= least
 
 
+@pytest.mark.parametrize("sizes", [(4, 3), (12, 2), (2, 9), (5, 1, 3)])
+@pytest.mark.parametrize("box", ["<div id=part{n}>{text}</div>", "<div>{text}</div>"])
+def test_an_article_split_over_unlike_or_unequal_boxes_stays_whole(box, sizes):
+    parts = [[prose(100 * n + m) for m in range(size)] for n, size in enumerate(sizes)]
+    boxes = "".join(
+        box.format(n=n, text="<h1>Title</h1>" * (n == 0) + "".join(f"<p>{p}</p>" for p in part))
+        for n, part in enumerate(parts)
+    )
+    html = f"<div>{LINKS}</div>{boxes}<div class=sidebar>{BODY}</div><div>{NOISE}</div>"
+    assert article_text(html) == " ".join(["Title", *map(" ".join, parts)])
+
+
 def test_names_that_only_mention_furniture_drop_nothing():
     html = "<div class='post has-comments'><h2 id=related-work>A</h2><pre>b <i class=comment>c</i>"
     assert article_text(html) == "A b c"
