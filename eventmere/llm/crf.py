@@ -1,11 +1,11 @@
 """A linear-chain conditional random field with two tags, over many token sequences at once.
 
 A tagging scores the weights of its tagged tokens' features, plus a coupling for every two tagged
-neighbours; with two tags that is all a transition matrix can add. Features are a word's stems and
-the words beside it.
+neighbours; with two tags that is all a transition matrix can add. Features are the whole word, its
+stems, the n-grams at each of its letters, and the whole words beside it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import isqrt
 from typing import NamedTuple
 
@@ -13,6 +13,8 @@ import numpy as np
 
 # A stem is the first letters of a word; for a shorter word it includes the word's end.
 STEM_LENGTHS = range(3, 9)
+# An n-gram starts at any letter; one that reaches past the last letter is the word's ending.
+GRAM_LENGTHS = range(2, 6)
 
 _FEATURE_BITS = 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -21,25 +23,45 @@ _PRIOR = -5.0
 
 
 class Tokens(NamedTuple):
-    """Sequences laid end to end: a row of ids per feature, and which tokens have a successor."""
+    """Sequences laid end to end, and which of their tokens have a successor.
+
+    ``features`` has a column of ids per token, and ``grams`` one per letter of token ``holders``.
+    """
 
     features: np.ndarray
+    grams: np.ndarray
+    holders: np.ndarray
     continues: np.ndarray
 
     @classmethod
     def of(cls, characters: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> "Tokens":
         """The words at ``starts`` in code points, where a 0 ends a word, by their sequences."""
-        word, inside, rows = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool), []
-        for length in range(1, STEM_LENGTHS.stop):
-            letter = characters.take(starts + (length - 1), mode="clip")
-            inside &= letter != 0
-            word = (word + letter * inside + np.uint64(1)) * _MIX
-            if length in STEM_LENGTHS:
-                rows.append(word)
+        ends = np.flatnonzero(characters == 0)
+        sizes = ends[np.searchsorted(ends, starts)] - starts
+        holders = np.repeat(np.arange(len(starts)), sizes)
+        depths = np.arange(len(holders)) - (sizes.cumsum() - sizes)[holders]
+        places = starts[holders] + depths
+        letters = (characters[places] + (depths.astype(np.uint64) << np.uint64(21))) * _MIX
+        word = np.zeros(len(starts), np.uint64)
+        np.add.at(word, holders, (letters ^ letters >> np.uint64(29)) * _MIX)
+
         continues = np.diff(owners, append=-1) == 0
-        rows.append((np.roll(word * continues, 1) + np.uint64(1)) * _MIX)
-        rows.append((np.roll(word, -1) * continues + np.uint64(2)) * _MIX)
-        return cls((np.stack(rows) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64), continues)
+        before = (np.roll(word * continues, 1) + np.uint64(1)) * _MIX
+        after = (np.roll(word, -1) * continues + np.uint64(2)) * _MIX
+        rows = [*_run_ids(characters, starts, STEM_LENGTHS, 0), *map(_ids, (word, before, after))]
+        grams = [*_run_ids(characters, places, GRAM_LENGTHS, 2**32)]
+        return cls(np.stack(rows), np.stack(grams), holders, continues)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """For each token, the total weight of its ids."""
+        inner = sum(weights[row] for row in self.grams)
+        outer = weights[self.features].sum(axis=0, dtype=float)
+        return outer + np.bincount(self.holders, inner, len(outer))
+
+    def totals(self, values: np.ndarray, size: int) -> np.ndarray:
+        """For each of ``size`` ids, the total value of the tokens that have it."""
+        kinds = (self.features, values), (self.grams, values[self.holders])
+        return sum(np.bincount(row, weights, size) for rows, weights in kinds for row in rows)
 
 
 class Tagger:
@@ -52,15 +74,17 @@ class Tagger:
     @classmethod
     def fit(cls, tokens: Tokens, tags: np.ndarray, penalty: float = 0.1) -> "Tagger":
         """Maximise the conditional likelihood of ``tags``, less a penalty on squared weights."""
-        ids, slots = np.unique(tokens.features.astype(np.int32), return_inverse=True)
-        slots = slots.reshape(tokens.features.shape)
+        ids = np.union1d(np.unique(tokens.features), np.unique(tokens.grams))
+        slots = np.zeros(2**_FEATURE_BITS, np.int32)
+        slots[ids] = np.arange(len(ids))
+        tokens = tokens._replace(features=slots[tokens.features], grams=slots[tokens.grams])
         neighbours = np.sum(tags & np.roll(tags, -1) & tokens.continues)
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-            scores = point[slots].sum(axis=0) + point[-2] + _PRIOR
+            scores = tokens.scores(point) + point[-2] + _PRIOR
             chain = forward_backward(scores, point[-1], tokens.continues)
             excess = chain.marginals - tags
-            slope = sum(np.bincount(row, excess, len(ids)) for row in slots)
+            slope = tokens.totals(excess, len(ids))
             slope = np.append(slope, [excess.sum(), chain.neighbours - neighbours])
             value = chain.log_partition - scores[tags].sum() - point[-1] * neighbours
             return value + penalty / 2 * _dot(point, point), slope + penalty * point
@@ -73,7 +97,7 @@ class Tagger:
         if self._table is None:
             self._table = np.zeros(2**_FEATURE_BITS, np.float32)
             self._table[self.ids] = self.weights
-        scores = self._table[tokens.features].sum(axis=0, dtype=float) + self.bias
+        scores = tokens.scores(self._table) + self.bias
         return forward_backward(scores, self.coupling, tokens.continues).marginals
 
 
@@ -121,6 +145,23 @@ def minimise(
     return point
 
 
+def _ids(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
+
+
+def _run_ids(
+    characters: np.ndarray, starts: np.ndarray, lengths: range, seed: int
+) -> Iterator[np.ndarray]:
+    """For each of ``lengths``, the ids of so many letters from ``starts``, up to a word's end."""
+    run, inside = np.full(len(starts), seed, np.uint64), np.ones(len(starts), bool)
+    for length in range(1, lengths.stop):
+        letter = characters.take(starts + (length - 1), mode="clip")
+        inside &= letter != 0
+        run = (run + letter * inside + np.uint64(1)) * _MIX
+        if length in lengths:
+            yield _ids(run)
+
+
 def _dot(a: np.ndarray, b: np.ndarray) -> float:
     return np.einsum("i,i", a, b)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmere.llm.corpus import plain_words
-from eventmere.llm.crf import STEM_LENGTHS
+from eventmere.llm.crf import GRAM_LENGTHS, STEM_LENGTHS
 from eventmere.operators.joins import lookup
 from eventmere.results import tally
 from eventmere.sources.scratch import Scratch
@@ -39,11 +39,12 @@ def label_tokens(sample: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def telling_words(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``word`` with a stem that is surely far commoner in the ``words`` of ``toxic`` texts.
+    """Each ``word`` with a piece that is surely far commoner in the ``words`` of ``toxic`` texts.
 
-    Uses are counted once per distinct pair of neighbours, so copies and repeated lines prove
-    nothing. A word takes its surest stem. A stem is then judged again on the words that took it,
-    so that a short one can't ride on a longer one.
+    A piece is the whole word, a stem, an ending or an inner n-gram. Uses are counted once per
+    distinct pair of neighbours, so copies and repeated lines prove nothing. A word takes its surest
+    piece. A piece is then judged again on the words that took it, so that a short one can't ride on
+    a longer one.
     """
     at = F.col("at")
     neighbours = F.xxhash64(F.get("words", at - 1), F.lit(0), F.get("words", at + 1))
@@ -59,21 +60,29 @@ def telling_words(texts: DataFrame, scratch: Scratch) -> DataFrame:
     counts = scratch.keep(counts)
     weighted = _TIMES_AS_COMMON * totals.get["toxic"]
     telling_share = weighted / max(weighted + totals.get["clean"], 1)
-    stems = F.array(*(F.left(F.concat("word", F.lit(" ")), F.lit(n)) for n in STEM_LENGTHS))
     return (
-        counts.withColumn("stem", F.explode(F.array_distinct(stems)))
+        counts.withColumn("piece", F.explode(_pieces(F.col("word"))))
         .withColumn("share", _least_toxic_share())
         .where(F.col("share") > telling_share)
         .groupBy("word", "toxic", "uses")
-        .agg(F.max_by("stem", F.struct("share", "stem")).alias("stem"))
+        .agg(F.max_by("piece", F.struct("share", "piece")).alias("piece"))
         .withColumn("share", _least_toxic_share())
         .where(F.col("share") > telling_share)
         .select("word")
     )
 
 
+def _pieces(word: Column) -> Column:
+    """The distinct pieces of a word, in which a space marks its start or end."""
+    ended = F.concat(word, F.lit(" "))
+    marked = F.concat(F.lit(" "), ended)
+    grams = (F.regexp_extract_all(ended, F.lit(f"(?=(.{{{n}}}))."), 1) for n in GRAM_LENGTHS)
+    stems = F.array(marked, *(F.left(marked, F.lit(n + 1)) for n in STEM_LENGTHS))
+    return F.array_distinct(F.concat(stems, *grams))
+
+
 def _least_toxic_share() -> Column:
-    """The lower end of Wilson's interval for the share of a stem's uses that are in toxic texts."""
-    toxic, uses = (F.sum(name).over(Window.partitionBy("stem")) for name in ("toxic", "uses"))
+    """The lower end of Wilson's interval for the share of a piece's uses in toxic texts."""
+    toxic, uses = (F.sum(name).over(Window.partitionBy("piece")) for name in ("toxic", "uses"))
     z = _STANDARD_ERRORS
     return (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / uses) + z**2 / 4)) / (uses + z**2)

@@ -78,6 +78,20 @@ def test_marked_tokens_teach_phrases_that_depend_on_their_neighbours(spark):
     assert [text[span["start"] : span["stop"]] for span in spans] == ["wet sock"]
 
 
+def test_an_insult_is_seen_anywhere_in_a_long_word(spark):
+    # The compounds and the insult in them are made up.
+    def text(n):
+        core = "blork" if n % 5 == 0 else prose(-n, 1)
+        compounds = (f"thingamajig{prose(n + k, 1)}{core}{prose(n - k, 1)}" for k in (7, 8, 9))
+        return " ".join(f"{prose(3 * n + k, 9)} {word}" for k, word in enumerate(compounds))
+
+    labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(300)])
+    model = fit_toxicity(documents(spark, [(n, text(n)) for n in range(300)]), labels)
+    held_out = documents(spark, [(n, text(n)) for n in range(1_000, 1_100)])
+    found = score_toxicity(held_out, model).select("doc_id", "predicted")
+    assert bag(found) == bag((n, int(n % 5 == 0)) for n in range(1_000, 1_100))
+
+
 def test_awkward_rows_are_clean_and_only_toxic_ones_go(spark, model):
     docs = documents(spark, [*AWKWARD, (1, insulting(1, "a")), (None, insulting(2, "b"))])
     scores = [score for _, score, *_ in tuples(score_toxicity(docs, model))]
