@@ -43,7 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every document a place in a batch of sequences of similar length."""
+    """Put every token of every document into a padded batch of sequences of similar length."""
     # The earlier stages have filled the executors' heaps, which leaves Python little room.
     return pack_documents(docs, replace(word_vocabulary(), cache_bytes=4 * 2**20))
 

@@ -1,32 +1,74 @@
 """Batches of similar length: optimal length buckets, and a token budget for each batch."""
 
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmere.llm.batches import offsets_of
-from eventmere.llm.tokenizing import Vocabulary, count_tokens
-from eventmere.operators.joins import join_null_safe
+from eventmere.llm.batches import bound_batches, offsets_of, text_slices
+from eventmere.llm.corpus import text_or_empty
+from eventmere.llm.tokenizing import Vocabulary, encoder_of
+from eventmere.operators.joins import join_null_safe, lookup
 from eventmere.operators.timeline import Timeline, count_before
 from eventmere.sources.scratch import materialize
 
+MAX_LENGTH, BUCKETS, BATCH_TOKENS = 4096, 16, 65_536
 
-def pack_documents(documents: DataFrame, vocabulary: Vocabulary, **limits: int) -> DataFrame:
-    """Count the ids of each whole ``text`` and place them with ``pack_lengths``.
+_SEQUENCE = "token_start bigint, n_tokens bigint, ids array<int>"
 
-    A null or empty text is a sequence of the end id alone.
+
+def pack_documents(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    batch_tokens: int = BATCH_TOKENS,
+    seed: int = 0,
+    pad_id: int = 0,
+) -> DataFrame:
+    """Encode each whole ``text``, place it as ``pack_lengths`` does, and fill the batches.
+
+    The rows are those of ``pack_lengths`` plus the padded ``input_ids``. A batch's rows lie
+    together in one partition, by slot. A null or empty text is a sequence of the end id alone.
     """
-    n_tokens = count_tokens(documents.sparkSession, F.col("text"), vocabulary)
-    return pack_lengths(documents.select("doc_id", n_tokens.alias("n_tokens")), **limits)
+    _check_limits(max_length, buckets, batch_tokens)
+    bound_batches(documents.sparkSession)
+    shared = vocabulary.share(documents.sparkSession)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, vocabulary.slice_bytes):
+            lists = encoder_of(shared).encode(batch["text"])
+            totals = np.diff(lists.offsets.to_numpy()) + 1
+            ids = np.insert(lists.flatten().to_numpy(), np.cumsum(totals - 1), vocabulary.end_id)
+            cuts = -(-totals // max_length)
+            owners = np.repeat(np.arange(len(batch)), cuts)
+            starts = (np.arange(len(owners)) - offsets_of(cuts)[owners]) * max_length
+            sizes = np.minimum(totals[owners] - starts, max_length)
+            pieces = pa.ListArray.from_arrays(offsets_of(sizes), ids)
+            columns = [batch["doc_id"].take(owners), starts, sizes, pieces]
+            yield pa.record_batch(columns, ["doc_id", "token_start", "n_tokens", "ids"])
+
+    texts = documents.select("doc_id", text_or_empty().alias("text"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    sequences = _numbered(texts.mapInArrow(encode, f"doc_id {id_type}, {_SEQUENCE}"))
+    places = _place(sequences.drop("ids"), max_length, buckets, batch_tokens, seed)
+    padding = F.array_repeat(F.lit(pad_id), F.col("padded_length").cast("int") - F.size("ids"))
+    return (
+        lookup(sequences.select("row", "ids"), materialize(places), ["row"], "row")
+        .repartition("batch_id")
+        .sortWithinPartitions("batch_id", "slot")
+        .select(*places.drop("row").columns, F.concat("ids", padding).alias("input_ids"))
+    )
 
 
 def pack_lengths(
     lengths: DataFrame,
-    max_length: int = 4096,
-    buckets: int = 16,
-    batch_tokens: int = 65_536,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    batch_tokens: int = BATCH_TOKENS,
     seed: int = 0,
 ) -> DataFrame:
     """Place documents, given by ``doc_id`` and ``n_tokens``, in batches with the least padding.
@@ -40,15 +82,28 @@ def pack_lengths(
     A null or negative length counts as 0 and still takes a slot. Repeated rows and null ids take a
     slot each. Other columns are ignored, and no rows give no rows.
     """
-    if not 1 <= max_length <= batch_tokens or buckets < 1:
-        raise ValueError("Packing needs a bucket, and a max_length from 1 up to batch_tokens")
+    _check_limits(max_length, buckets, batch_tokens)
     total, start = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)), F.col("token_start")
     starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length))
     pieces = lengths.select("doc_id", "n_tokens", F.explode(starts).alias("token_start")).select(
         "doc_id", start, F.least(total - start, F.lit(max_length)).alias("n_tokens")
     )
+    return _place(_numbered(pieces), max_length, buckets, batch_tokens, seed).drop("row")
+
+
+def _check_limits(max_length: int, buckets: int, batch_tokens: int) -> None:
+    if not 1 <= max_length <= batch_tokens or buckets < 1:
+        raise ValueError("Packing needs a bucket, and a max_length from 1 up to batch_tokens")
+
+
+def _numbered(pieces: DataFrame) -> DataFrame:
     # A row number lets a crowd of equal rows be sliced. It is stored, so a retry can't change it.
-    sequences = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
+    return materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _place(
+    sequences: DataFrame, max_length: int, buckets: int, batch_tokens: int, seed: int
+) -> DataFrame:
     # The histogram covers every sequence, yet has at most max_length rows.
     histogram = sequences.groupBy(F.greatest("n_tokens", F.lit(1))).count().collect()
     seen, counts = np.array(sorted(histogram) or [(max_length, 0)], np.int64).T
@@ -63,13 +118,13 @@ def pack_lengths(
     bucketed = sequences.withColumns(
         {
             "bucket": F.size(F.filter(F.lit(padded), lambda length: length < F.col("n_tokens"))),
-            "draw": F.xxhash64("doc_id", start, "n_tokens", F.lit(seed)),
+            "draw": F.xxhash64("doc_id", "token_start", "n_tokens", F.lit(seed)),
         }
     )
     ranked = Timeline.of(bucketed, ["bucket"], ["draw", "row"]).annotate(rank=count_before()).rows
     batch = F.call_function("div", F.col("rank"), of_bucket(slots))
     return ranked.select(
-        *pieces.columns,
+        *sequences.columns,
         "bucket",
         of_bucket(padded).alias("padded_length"),
         (of_bucket(first_batch) + batch).alias("batch_id"),

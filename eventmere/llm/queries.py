@@ -30,7 +30,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket, batch and slot of every sequence of every document."""
+    """The bucket, batch, slot and padded ids of every sequence of every document."""
     return pack_documents(_spread(spark, data_dir, "documents"), word_vocabulary())
 
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 from hypothesis import given, settings
@@ -75,6 +75,21 @@ def test_collated_batches_hold_every_id_once(spark):
     ]
 
 
+def test_packed_documents_carry_their_own_ids_batch_by_batch(spark):
+    vocabulary = word_vocabulary()
+    encode, expected = Tokenizer.from_file(vocabulary.path).encode, []
+    for doc_id, text, *_ in AWKWARD:
+        ids = [*encode(text or "", add_special_tokens=False).ids, vocabulary.end_id]
+        expected += [(doc_id, at, *ids[at : at + 64]) for at in range(0, len(ids), 64)]
+    limits = {"max_length": 64, "buckets": 2, "batch_tokens": 256}
+    rows = pack_documents(documents(spark, AWKWARD), vocabulary, pad_id=-1, **limits).collect()
+    assert bag((r.doc_id, r.token_start, *r.input_ids[: r.n_tokens]) for r in rows) == bag(expected)
+    assert all(r.input_ids[r.n_tokens :] == [-1] * (r.padded_length - r.n_tokens) for r in rows)
+    assert all(
+        b.slot == 0 or (b.batch_id, b.slot) == (a.batch_id, a.slot + 1) for a, b in pairwise(rows)
+    )
+
+
 def test_awkward_documents_are_packed_whole(spark):
     vocabulary = word_vocabulary()
     encode = Tokenizer.from_file(vocabulary.path).encode
