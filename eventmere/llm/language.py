@@ -65,18 +65,15 @@ class Trust:
     prior_rows: float = 10.0
 
 
-def fit_text_model(
-    documents: DataFrame, sample_per_language: int = 2000, max_languages: int = 256
-) -> TextModel:
+def fit_text_model(documents: DataFrame, sample_per_language: int = 2000) -> TextModel:
     """Count letter trigrams in about ``sample_per_language`` texts of each value of ``lang``.
 
-    Rows without a label or a text teach nothing. Labels beyond the ``max_languages`` most frequent
-    are taken for noise.
+    Rows without a label or a text teach nothing. Every other label is learnt, however many there
+    are, and takes 256 KB of the model.
     """
     tagged = documents.select("doc_id", _primary_tag("lang").alias("lang"), "text")
     labelled = tagged.dropna(subset="lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
-    sizes = dict(sorted(sizes))
+    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
     if not sizes:
         return TextModel((), np.zeros((0, 2**_BUCKET_BITS), np.float32))
     language = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
@@ -86,8 +83,8 @@ def fit_text_model(
         for batch in text_slices(batches, SLICE_BYTES):
             buckets, offsets = _trigrams(batch["text"])
             owners = np.repeat(batch["language"].to_numpy(), np.diff(offsets))
-            uses = np.bincount((owners << _BUCKET_BITS) + buckets)
-            yield pa.record_batch({"cell": np.flatnonzero(uses), "uses": uses[uses > 0]})
+            cell = (owners.astype(np.int64) << _BUCKET_BITS) + buckets
+            yield pa.record_batch([*np.unique(cell, return_counts=True)], ["cell", "uses"])
 
     cells = (
         labelled.where(draw < sample_per_language)

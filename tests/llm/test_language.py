@@ -1,5 +1,7 @@
 """Language identification on held-out texts, and each kind of evidence on its own."""
 
+from itertools import product
+
 import pytest
 
 from eventmere.llm.language import (
@@ -80,6 +82,19 @@ def test_the_filter_rejects_only_what_is_in_no_wanted_language(spark, model):
     assert tuples(keep_languages(docs, model, wanted=["de"]).select("doc_id")) == [(11,)]
 
 
+def test_no_language_is_dropped_for_being_one_of_many(spark):
+    # Made-up languages, each written in four letters of its own.
+    names = ["".join(letters) for letters in product("abcdefghijklmnopq", repeat=2)][:260]
+    rows = [
+        (n, "".join(chr(0x4E00 + 4 * n + k) for k in range(4)) * 10, name)
+        for n, name in enumerate(names)
+    ]
+    docs = documents(spark, rows)
+    model = fit_text_model(docs)
+    assert model.languages == tuple(names)
+    assert bag(keep_languages(docs, model, names[-4:]).select("lang")) == bag(zip(names[-4:]))
+
+
 def test_empty_tables(spark, model):
     assert languages_of(spark, model, []) == []
     untaught = fit_text_model(documents(spark, [(1, "words", None), (2, None, "en")]))
