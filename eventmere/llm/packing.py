@@ -1,23 +1,29 @@
 """Batches of similar length: optimal length buckets, and a token budget for each batch."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from eventmere.llm.batches import bound_batches, offsets_of, text_slices
+from eventmere.llm.batches import bound_batches, bounded_runs, offsets_of, text_slices
 from eventmere.llm.corpus import text_or_empty
 from eventmere.llm.tokenizing import Vocabulary, encoder_of
-from eventmere.operators.joins import join_null_safe, lookup
+from eventmere.operators.joins import join_null_safe
+from eventmere.operators.skew import MAX_SLICES, cut_at
 from eventmere.operators.timeline import Timeline, count_before
 from eventmere.sources.scratch import materialize
 
 MAX_LENGTH, BUCKETS, BATCH_TOKENS = 4096, 16, 65_536
 
-_SEQUENCE = "token_start bigint, n_tokens bigint, ids array<int>"
+_SEQUENCE = "token_start bigint, n_tokens bigint"
+_PLACE = "bucket int, padded_length bigint, batch_id bigint, slot bigint"
+_ORDER = ("draw", "row")
+_PADDED_AT_ONCE = 2**20
 
 
 def pack_documents(
@@ -37,31 +43,38 @@ def pack_documents(
     _check_limits(max_length, buckets, batch_tokens)
     bound_batches(documents.sparkSession)
     shared = vocabulary.share(documents.sparkSession)
+    # Until they are padded the ids travel as bytes, which Spark copies whole and not id by id.
+    id_type = vocabulary.id_type()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, vocabulary.slice_bytes):
             lists = encoder_of(shared).encode(batch["text"])
             totals = np.diff(lists.offsets.to_numpy()) + 1
-            ids = np.insert(lists.flatten().to_numpy(), np.cumsum(totals - 1), vocabulary.end_id)
+            bare = lists.flatten().to_numpy().astype(id_type)
+            ids = np.insert(bare, np.cumsum(totals - 1), vocabulary.end_id)
             cuts = -(-totals // max_length)
             owners = np.repeat(np.arange(len(batch)), cuts)
             starts = (np.arange(len(owners)) - offsets_of(cuts)[owners]) * max_length
             sizes = np.minimum(totals[owners] - starts, max_length)
-            pieces = pa.ListArray.from_arrays(offsets_of(sizes), ids)
+            buffers = [None, pa.py_buffer(offsets_of(sizes) * id_type.itemsize), pa.py_buffer(ids)]
+            pieces = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
             columns = [batch["doc_id"].take(owners), starts, sizes, pieces]
             yield pa.record_batch(columns, ["doc_id", "token_start", "n_tokens", "ids"])
 
+    def pad(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["padded_length"].to_numpy()
+            for run in bounded_runs(lengths, _PADDED_AT_ONCE):
+                input_ids = _padded(batch["ids"][run], id_type, lengths[run], pad_id)
+                yield batch[run].drop_columns("ids").append_column("input_ids", input_ids)
+
     texts = documents.select("doc_id", text_or_empty().alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    sequences = _numbered(texts.mapInArrow(encode, f"doc_id {id_type}, {_SEQUENCE}"))
-    places = _place(sequences.drop("ids"), max_length, buckets, batch_tokens, seed)
-    padding = F.array_repeat(F.lit(pad_id), F.col("padded_length").cast("int") - F.size("ids"))
-    return (
-        lookup(sequences.select("row", "ids"), materialize(places), ["row"], "row")
-        .repartition("batch_id")
-        .sortWithinPartitions("batch_id", "slot")
-        .select(*places.drop("row").columns, F.concat("ids", padding).alias("input_ids"))
-    )
+    sequence = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_SEQUENCE}"
+    sequences = _numbered(texts.mapInArrow(encode, f"{sequence}, ids binary"))
+    plan = _Buckets.of(sequences, max_length, buckets, batch_tokens)
+    ranked = _ranked_in_batches(plan.assign(sequences, seed), plan)
+    placed, ids = StructType.fromDDL(f"{sequence}, {_PLACE}"), ArrayType(IntegerType(), False)
+    return plan.place(ranked, "ids").mapInArrow(pad, placed.add("input_ids", ids))
 
 
 def pack_lengths(
@@ -88,7 +101,9 @@ def pack_lengths(
     pieces = lengths.select("doc_id", "n_tokens", F.explode(starts).alias("token_start")).select(
         "doc_id", start, F.least(total - start, F.lit(max_length)).alias("n_tokens")
     )
-    return _place(_numbered(pieces), max_length, buckets, batch_tokens, seed).drop("row")
+    sequences = _numbered(pieces)
+    plan = _Buckets.of(sequences, max_length, buckets, batch_tokens)
+    return plan.place(_ranked(plan.assign(sequences, seed)))
 
 
 def _check_limits(max_length: int, buckets: int, batch_tokens: int) -> None:
@@ -101,35 +116,78 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     return materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _place(
-    sequences: DataFrame, max_length: int, buckets: int, batch_tokens: int, seed: int
-) -> DataFrame:
-    # The histogram covers every sequence, yet has at most max_length rows.
-    histogram = sequences.groupBy(F.greatest("n_tokens", F.lit(1))).count().collect()
-    seen, counts = np.array(sorted(histogram) or [(max_length, 0)], np.int64).T
-    padded = optimal_boundaries(seen, counts, buckets)
-    members = np.diff(offsets_of(counts)[np.searchsorted(seen, [0, *padded], "right")])
-    slots = [batch_tokens // length for length in padded]
-    first_batch = [0, *accumulate(-(-int(n) // size) for n, size in zip(members, slots))]
-
-    def of_bucket(values: list[int]) -> Column:
-        return F.get(F.lit(values), F.col("bucket")).cast("bigint")
-
-    bucketed = sequences.withColumns(
-        {
-            "bucket": F.size(F.filter(F.lit(padded), lambda length: length < F.col("n_tokens"))),
-            "draw": F.xxhash64("doc_id", "token_start", "n_tokens", F.lit(seed)),
-        }
-    )
-    ranked = Timeline.of(bucketed, ["bucket"], ["draw", "row"]).annotate(rank=count_before()).rows
-    batch = F.call_function("div", F.col("rank"), of_bucket(slots))
-    return ranked.select(
-        *sequences.columns,
-        "bucket",
-        of_bucket(padded).alias("padded_length"),
-        (of_bucket(first_batch) + batch).alias("batch_id"),
-        (F.col("rank") % of_bucket(slots)).alias("slot"),
-    )
+@dataclass(frozen=True)
+class _Buckets:
+    """Each bucket's padded length, slots per batch and first batch; lastly the count of batches."""
+
+    padded: list[int]
+    slots: list[int]
+    first_batch: list[int]
+
+    @classmethod
+    def of(
+        cls, sequences: DataFrame, max_length: int, buckets: int, batch_tokens: int
+    ) -> "_Buckets":
+        # The histogram covers every sequence, yet has at most max_length rows.
+        histogram = sequences.groupBy(F.greatest("n_tokens", F.lit(1))).count().collect()
+        seen, counts = np.array(sorted(histogram) or [(max_length, 0)], np.int64).T
+        padded = optimal_boundaries(seen, counts, buckets)
+        members = np.diff(offsets_of(counts)[np.searchsorted(seen, [0, *padded], "right")])
+        slots = [batch_tokens // length for length in padded]
+        first_batch = [0, *accumulate(-(-int(n) // size) for n, size in zip(members, slots))]
+        return cls(padded, slots, first_batch)
+
+    def assign(self, sequences: DataFrame, seed: int) -> DataFrame:
+        """Add each sequence's ``bucket``, and the ``draw`` that orders it there."""
+        shorter = F.filter(F.lit(self.padded), lambda length: length < F.col("n_tokens"))
+        draw = F.xxhash64("doc_id", "token_start", "n_tokens", F.lit(seed))
+        return sequences.withColumns({"bucket": F.size(shorter), "draw": draw})
+
+    def place(self, ranked: DataFrame, *carried: str) -> DataFrame:
+        """Turn each sequence's ``rank`` in its bucket into its batch and slot."""
+        batch = F.call_function("div", F.col("rank"), _of_bucket(self.slots))
+        return ranked.select(
+            "doc_id",
+            "token_start",
+            "n_tokens",
+            "bucket",
+            _of_bucket(self.padded).alias("padded_length"),
+            (_of_bucket(self.first_batch) + batch).alias("batch_id"),
+            (F.col("rank") % _of_bucket(self.slots)).alias("slot"),
+            *carried,
+        )
+
+
+def _of_bucket(values: list[int]) -> Column:
+    return F.get(F.lit(values), F.col("bucket")).cast("bigint")
+
+
+def _ranked(bucketed: DataFrame) -> DataFrame:
+    return Timeline.of(bucketed, ["bucket"], _ORDER).annotate(rank=count_before()).rows
+
+
+def _ranked_in_batches(bucketed: DataFrame, plan: _Buckets) -> DataFrame:
+    """As ``_ranked``, with each batch's rows together and in order after one shuffle of the ids.
+
+    The rows are first ranked without their ids, to find where each run of whole batches starts.
+    Runs get longer as the corpus grows, so the number of starts to broadcast is bounded.
+    """
+    run_rows = _of_bucket(plan.slots) * (plan.first_batch[-1] // MAX_SLICES + 1)
+    starts = _ranked(bucketed.select("bucket", *_ORDER)).where(F.col("rank") % run_rows == 0)
+    sliced = cut_at(starts, ["bucket"], _ORDER).with_slice(bucketed, "run", _ORDER)
+    in_run = F.row_number().over(Window.partitionBy("bucket", "run").orderBy(*_ORDER)) - 1
+    # Slice 1 ends before a bucket's first row, so its first run is slice 2.
+    return sliced.withColumn("rank", (F.col("run") - 2) * run_rows + in_run)
+
+
+def _padded(pieces: pa.Array, id_type: np.dtype, lengths: np.ndarray, pad_id: int) -> pa.ListArray:
+    """The ids in each piece of bytes, padded to its length."""
+    offsets = offsets_of(lengths)
+    filled = np.full(offsets[-1], pad_id, np.int32)
+    for start, piece in zip(offsets.tolist(), pieces.to_pylist()):
+        ids = np.frombuffer(piece, id_type)
+        filled[start : start + len(ids)] = ids
+    return pa.ListArray.from_arrays(offsets, filled)
 
 
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:

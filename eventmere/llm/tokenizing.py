@@ -1,8 +1,11 @@
 """Encode texts with a published tokenizer file."""
 
 import os
+import re
+import string
+import unicodedata
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +19,12 @@ from tokenizers import Tokenizer
 from eventmere.llm.batches import map_texts, offsets_of
 
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = "A  word,\tor two\n\nwords' 12 é \u0301x "
+_UNSPELLED = "\0"
+# An apostrophe may start a contraction, and special tokens are written with the other three.
+_MARKS = "".join(mark for mark in string.punctuation if mark not in "'<|>")
+_CLOSED_WORD = rf"[\p{{Ll}}A-Z][{re.escape(_MARKS)}]+$"
+_MARK_PROBE = " ".join(f"word{mark} é{mark} SO{mark}." for mark in _MARKS)
+_SPACING_PROBE = "A  word ,\tor two\n\nwords' 12 é \u0301x "
 
 
 @dataclass(frozen=True)
@@ -27,41 +35,53 @@ class Vocabulary:
     word is then encoded once, which gives the same ids several times faster. A worker remembers
     ``cache_bytes`` of words and encodes a quarter as much text at once, which takes about five
     times that memory in all. The size changes only the speed.
+
+    Also set ``letter_runs`` if it hands each run of letters to its model as one piece, rewritten
+    letter by letter and apart from the punctuation after it. A word is then not encoded anew for
+    each mark that closes it, and each letter is normalised once and not in every word.
     """
 
     path: str
     end_id: int
     by_word: bool = False
     cache_bytes: int = 32 * 2**20
+    letter_runs: bool = False
 
     @property
     def slice_bytes(self) -> int:
         """How much text to encode at once."""
         return self.cache_bytes // 4
 
+    def id_type(self) -> np.dtype:
+        """Two bytes if they can hold every id, the end id included, and otherwise four."""
+        ids = [self.end_id, *Tokenizer.from_file(str(self.path)).get_vocab().values()]
+        return np.dtype("<u2" if min(ids) >= 0 and max(ids) < 2**16 else "<i4")
+
     def share(self, spark: SparkSession) -> Broadcast:
         """Send the file's content to the executors, for ``encoder_of``."""
         definition = Path(self.path).read_text(encoding="utf-8")
+        settings = definition, self.cache_bytes if self.by_word else 0, self.letter_runs
         if self.by_word:
-            encoder, probe = _Encoder(definition, self.cache_bytes), pa.array([_SPACING_PROBE])
-            if encoder.encode(probe) != encoder.encode_whole(probe):
+            encoder = _Encoder(*settings)
+            spacing, marks = pa.array([_SPACING_PROBE]), pa.array([_MARK_PROBE])
+            if encoder.encode(spacing) != encoder.encode_whole(spacing):
                 raise ValueError(f"White space matters to {self.path}, so by_word can't be used")
-        cache_bytes = self.cache_bytes if self.by_word else 0
-        shared = SimpleNamespace(definition=definition, cache_bytes=cache_bytes, encoder=None)
-        return spark.sparkContext.broadcast(shared)
+            if encoder.encode(marks) != encoder.encode_whole(marks):
+                raise ValueError(f"{self.path} joins marks to words, so letter_runs can't be used")
+        return spark.sparkContext.broadcast(SimpleNamespace(settings=settings, encoder=None))
 
 
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
     """The 49k word-end BPE vocabulary in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return Vocabulary(path, end_id=2, by_word=True)
+    return Vocabulary(path, end_id=2, by_word=True, letter_runs=True)
 
 
 def encoder_of(shared: Broadcast) -> "_Encoder":
     """The worker's encoder. It lives in the broadcast, and so keeps its words from task to task."""
     state = shared.value
     if state.encoder is None:
-        state.encoder = _Encoder(state.definition, state.cache_bytes)
+        state.encoder = _Encoder(*state.settings)
     return state.encoder
 
 
@@ -78,11 +98,13 @@ def count_tokens(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> C
 class _Encoder:
     """A tokenizer, and the ids of the first words it met, among which are all the frequent ones."""
 
-    def __init__(self, definition: str, cache_bytes: int) -> None:
+    def __init__(self, definition: str, cache_bytes: int, letter_runs: bool) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache_bytes = cache_bytes
+        self._letter_runs = letter_runs
+        self._spellings = _Spellings(self._tokenizer)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -91,9 +113,7 @@ class _Encoder:
         if not self._cache_bytes:
             return self.encode_whole(texts)
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        distinct = words.flatten().dictionary_encode()
-        ids = self._recall(distinct.dictionary).take(distinct.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        return _encode_parts(words, self._recall_marked if self._letter_runs else self._recall)
 
     def encode_whole(self, texts: pa.Array) -> pa.ListArray:
         """The same ids, from one call of the tokenizer per text."""
@@ -101,20 +121,87 @@ class _Encoder:
         ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
         return pa.array([np.array(each, np.int32) for each in ids], pa.list_(pa.int32()))
 
+    def _recall_marked(self, words: pa.Array) -> pa.ListArray:
+        return _encode_parts(_split_off_marks(words), self._recall)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        slots = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = slots < 0
-        new_words = words.filter(is_new)
-        slots[is_new] = len(self._words) + np.arange(len(new_words))
-        starts = range(0, len(new_words), _WORDS_PER_CALL)
-        encoded = (self._encode_words(new_words.slice(at, _WORDS_PER_CALL)) for at in starts)
-        ids = pa.concat_arrays(list(chain([self._ids], encoded)))
+        # The hash table is built of the distinct words at hand, the smaller side of the lookup.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        slots = np.full(len(words), -1)
+        slots[places[known]] = known
+        new = np.flatnonzero(slots < 0)
+        is_plain = np.asarray(pc.utf8_is_alpha(words.take(new))) & self._letter_runs
+        plain, others = new[is_plain], new[~is_plain]
+        new = np.concatenate([plain, others])
+        slots[new] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays(
+            [
+                self._ids,
+                *map(self._encode_plain_words, _per_call(words.take(plain))),
+                *map(self._encode_words, _per_call(words.take(others))),
+            ]
+        )
         if self._words.nbytes + self._ids.nbytes < self._cache_bytes:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
         return ids.take(slots)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(listed))
+    def _encode_plain_words(self, words: list[str]) -> pa.ListArray:
+        """Hand words of letters straight to the model, unless some letters combine or part."""
+        text = " ".join(words)
+        spelled = text.translate(self._spellings)
+        if _UNSPELLED in spelled or not unicodedata.is_normalized("NFC", text):
+            return self._encode_words(words)
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, spelled.split(" ")):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.int32))
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return pa.ListArray.from_arrays(offsets_of(sizes), np.array(encoding.ids, np.int32))
+
+
+class _Spellings(dict):
+    """A table for ``str.translate``: what the tokenizer makes of each letter inside a word.
+
+    A letter is ``_UNSPELLED`` if it splits the word, or may begin an added token there.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        firsts = "".join(token[0] for token in added if token.isalpha())
+        super().__init__(dict.fromkeys(map(ord, firsts + firsts.swapcase()), _UNSPELLED))
+        self[ord(" ")] = " "
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, point: int) -> str:
+        word = f"a{chr(point)}a"
+        word = word if self._normalizer is None else self._normalizer.normalize_str(word)
+        (piece, _), *others = self._splitter.pre_tokenize_str(word)
+        self[point] = _UNSPELLED if others or piece[0] + piece[-1] != "aa" else piece[1:-1]
+        return self[point]
+
+
+def _encode_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each list of parts, end to end. ``encode`` sees each distinct part once."""
+    distinct = parts.flatten().dictionary_encode()
+    ids = encode(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+
+def _split_off_marks(words: pa.Array) -> pa.ListArray:
+    """Each word of an unsliced array as one part, or as two if marks follow its last letter."""
+    marked = np.asarray(pc.match_substring_regex(words, _CLOSED_WORD))
+    bounds, at = offsets_of(pc.binary_length(words).to_numpy()), np.flatnonzero(marked)
+    bare = pc.binary_length(pc.ascii_rtrim(words.take(at), _MARKS)).to_numpy()
+    cuts = np.insert(bounds, at + 1, bounds[at] + bare).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), words.buffers()[2])
+    return pa.ListArray.from_arrays(offsets_of(marked + 1), parts)
+
+
+def _per_call(words: pa.Array) -> Iterator[list[str]]:
+    for at in range(0, len(words), _WORDS_PER_CALL):
+        yield words.slice(at, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()

@@ -87,5 +87,19 @@ def find_heavy_keys(
     return HeavyKeys(tuple(keys), spark.createDataFrame(fixed, heavy.schema), most_cuts)
 
 
+def cut_at(starts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HeavyKeys:
+    """Cuts chosen by the caller: a new slice begins at each row of ``starts``.
+
+    They are collected and broadcast, so there should be about ``MAX_SLICES`` of them at most.
+    """
+    table = starts.groupBy(_key_hash(keys).alias("_key_hash")).agg(
+        F.sort_array(F.collect_list(F.struct(*order))).alias("cuts")
+    )
+    fixed = table.toArrow()
+    most_cuts = max((len(cuts) for cuts in fixed["cuts"]), default=0)
+    table = starts.sparkSession.createDataFrame(fixed, table.schema)
+    return HeavyKeys(tuple(keys), table, most_cuts)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)

@@ -1,12 +1,15 @@
 """Length buckets against trying every set of boundaries."""
 
 import random
+import re
 from collections import defaultdict
+from dataclasses import replace
 from itertools import combinations, pairwise
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventmere.llm.packing import (
@@ -17,7 +20,8 @@ from eventmere.llm.packing import (
     padding_report,
 )
 from eventmere.llm.tokenizing import word_vocabulary
-from tests.llm.samples import AWKWARD, documents, with_clashing_columns
+from eventmere.session import default_settings
+from tests.llm.samples import AWKWARD, documents, prose, with_clashing_columns
 from tests.support import bag, frame, tuples
 
 
@@ -101,3 +105,28 @@ def test_awkward_documents_are_packed_whole(spark):
         for start in range(0, total, 4096)
     )
     assert pack_documents(documents(spark, []), vocabulary).count() == 0
+
+
+def test_ids_are_shuffled_once_also_when_the_corpus_is_large(spark, no_broadcast, capsys):
+    rows = documents(spark, [(number, prose(number)) for number in range(20)])
+    pack_documents(rows, word_vocabulary()).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("ids#" in columns for columns in shuffled) == 1
+
+
+def test_runs_of_several_batches_keep_the_places_and_wide_ids(spark, monkeypatch):
+    monkeypatch.setattr("eventmere.llm.packing.MAX_SLICES", 20)
+    vocabulary = replace(word_vocabulary(), end_id=70_000)
+    encode = Tokenizer.from_file(vocabulary.path).encode
+    rows = [(number, prose(number, number % 40)) for number in [*range(200), *[7] * 100]]
+    ids = {n: [*encode(text, add_special_tokens=False).ids, 70_000] for n, text in rows}
+    lengths = frame(spark, "doc_id bigint, n_tokens bigint", [(n, len(ids[n])) for n, _ in rows])
+    limits = {"max_length": 64, "buckets": 3, "batch_tokens": 128}
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        packed = pack_documents(documents(spark, rows), vocabulary, **limits)
+        found = packed.withColumn("task", F.spark_partition_id()).collect()
+
+    assert bag(row[:7] for row in found) == bag(pack_lengths(lengths, **limits))
+    assert all(r.input_ids[: r.n_tokens] == ids[r.doc_id][r.token_start :][:64] for r in found)
+    assert len({(r.batch_id, r.task) for r in found}) == len({r.batch_id for r in found})
+    assert len({r.task for r in found}) > 1
