@@ -122,7 +122,13 @@ class _Encoder:
         return pa.array([np.array(each, np.int32) for each in ids], pa.list_(pa.int32()))
 
     def _recall_marked(self, words: pa.Array) -> pa.ListArray:
-        return _encode_parts(_split_off_marks(words), self._recall)
+        parts = _split_off_marks(words)
+        # If the tokenizer lowers A to Z itself, a word's capitalised forms share its entry.
+        if string.ascii_letters.translate(self._spellings) == string.ascii_lowercase * 2:
+            each = parts.values
+            lowered = pc.if_else(pc.utf8_is_alpha(each), pc.ascii_lower(each), each)
+            parts = pa.ListArray.from_arrays(parts.offsets, lowered)
+        return _encode_parts(parts, self._recall)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         # The hash table is built of the distinct words at hand, the smaller side of the lookup.

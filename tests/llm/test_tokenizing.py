@@ -32,6 +32,14 @@ def test_a_word_is_encoded_once_whatever_mark_closes_it(spark):
     assert [call.args[0] for call in spy.model.tokenize.call_args_list] == words
 
 
+def test_a_word_is_encoded_once_whatever_its_case(spark):
+    texts = ["thing Thing THING, <|ENDOFTEXT|> J\u030c j\u030c"]
+    encoder = encoder_of(word_vocabulary().share(spark))
+    spy = encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(texts)
+    spy.model.tokenize.assert_called_once_with("thing")
+
+
 def test_words_of_any_letters_keep_their_ids(spark):
     letters = "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
     texts = [letters[at : at + 8] for at in range(0, len(letters), 8)]
