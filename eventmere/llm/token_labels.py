op7 toxicity scores: sum word pieces before shuffling them

Symptom: Fitting the toxicity model shuffled 379 MB for 0.10 GB of documents, and 498 MB for 0.51 GB.
Evidence: A window by piece moved every word once for each of its stems and n-grams: 13.6 million rows and 348 MB, nearly all of them filtered out right after.
Fix: Sum the pieces with a partial aggregate, keep the telling ones, and look those up from the words. They are broadcast only after being measured as small, and joined with a salt otherwise.
Effect: at 0.6 GB of input CPU 599 -> 597 s, shuffle 0.47 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 168 -> 76 MB; at 6 GB of input CPU 3013 -> 2707 s, shuffle 0.51 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 12.23 -> 12.23 GB, longest task 63 -> 52 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 398 -> 391 s, shuffle 0.20 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 84 -> 68 MB.

@@ -60,13 +60,20 @@ def telling_words(texts: DataFrame, scratch: Scratch) -> DataFrame:
     counts = scratch.keep(counts)
     weighted = _TIMES_AS_COMMON * totals.get["toxic"]
     telling_share = weighted / max(weighted + totals.get["clean"], 1)
-    return (
-        counts.withColumn("piece", F.explode(_pieces(F.col("word"))))
-        .withColumn("share", _least_toxic_share())
+    pieces = counts.withColumn("piece", F.explode(_pieces(F.col("word"))))
+    # A word has dozens of pieces and few are telling, so only the pieces' sums are shuffled.
+    sums = F.sum("toxic"), F.sum("uses")
+    telling_pieces = scratch.keep(
+        pieces.groupBy("piece")
+        .agg(_least_toxic_share(*sums).alias("share"))
         .where(F.col("share") > telling_share)
+    )
+    among_takers = (total.over(Window.partitionBy("piece")) for total in sums)
+    return (
+        lookup(pieces, telling_pieces, ["piece"], spread_by="word")
         .groupBy("word", "toxic", "uses")
         .agg(F.max_by("piece", F.struct("share", "piece")).alias("piece"))
-        .withColumn("share", _least_toxic_share())
+        .withColumn("share", _least_toxic_share(*among_takers))
         .where(F.col("share") > telling_share)
         .select("word")
     )
@@ -81,8 +88,7 @@ def _pieces(word: Column) -> Column:
     return F.array_distinct(F.concat(stems, *grams))
 
 
-def _least_toxic_share() -> Column:
+def _least_toxic_share(toxic: Column, uses: Column) -> Column:
     """The lower end of Wilson's interval for the share of a piece's uses in toxic texts."""
-    toxic, uses = (F.sum(name).over(Window.partitionBy("piece")) for name in ("toxic", "uses"))
     z = _STANDARD_ERRORS
     return (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / uses) + z**2 / 4)) / (uses + z**2)
