@@ -1,5 +1,6 @@
 """Consume topics until they are idle: live, from the beginning, or as several groups at once."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -25,7 +26,7 @@ from eventmere.streaming.topics.groups import (
     committed_positions,
     with_position,
 )
-from eventmere.streaming.topics.store import as_offsets, end_offsets
+from eventmere.streaming.topics.store import Offsets, as_offsets, end_offsets
 
 _FIELDS = ("event", "user_id", "country", "ts")
 _RECORD = "topic string, partition_no int, record_offset bigint, appended_at timestamp"
@@ -82,14 +83,14 @@ def consume_as_groups(
 
     A group that fails doesn't stop the others; its error is raised once they have finished.
     """
-    history = read_dataset(spark, commits, "group_commits")
-    names = sorted(row.group_id for row in history.select("group_id").distinct().collect())
+    committed = _offsets_by_group(read_dataset(spark, commits, "group_commits"))
+    names = sorted(committed)
     ends, summaries = end_offsets(spark, topics), new_folder(spark)
     files.create_folder(spark, summaries)
 
     def run(number: int) -> int:
         consumer = ConsumerGroup(spark, topics, home, names[number])
-        consumer.subscribe(history, ends=ends)
+        consumer.subscribe(ends=ends | committed[consumer.name])
         output = output_of(consumer)
         totals = consumer.consume(decode_into(output), batch_bytes)
         summary = (
@@ -165,6 +166,14 @@ def delivered(output: Table, parts: Sequence[Part] | None = None) -> DataFrame:
     return decoded.unionByName(undecodable, allowMissingColumns=True)
 
 
+def _offsets_by_group(commits: DataFrame) -> dict[str, Offsets]:
+    """One offset per group and partition, from a single pass over a history of any length."""
+    offsets = defaultdict(dict)
+    for group, topic, number, offset in committed_positions(commits).collect():
+        offsets[group][topic, number] = offset
+    return offsets
+
+
 def _topics_and_commits(data_dir: str) -> tuple[str, str]:
     return dataset_path(data_dir, "topic_records"), dataset_path(data_dir, "group_commits")
 

@@ -38,13 +38,15 @@ _READ = "topic string, partition_no int, block bigint, bits bigint, next_offset
 _WRITES_BETWEEN_COMPACTIONS = 64
 
 
-def committed_positions(commits: DataFrame, group: str) -> DataFrame:
-    """The ``next_offset`` of a group's last commit in each partition, even if it was a rewind."""
-    return (
-        commits.where(F.col("group_id") == group)
-        .groupBy(*PARTITION_KEY)
-        .agg(F.max_by("next_offset", "commit_id").alias("next_offset"))
-    )
+def committed_positions(commits: DataFrame, group: str | None = None) -> DataFrame:
+    """The ``next_offset`` of a group's last commit in each partition, even if it was a rewind.
+
+    Without a ``group`` these are the positions of all groups, each led by its ``group_id``.
+    """
+    last = F.max_by("next_offset", "commit_id").alias("next_offset")
+    if group is None:
+        return commits.groupBy("group_id", *PARTITION_KEY).agg(last)
+    return commits.where(F.col("group_id") == group).groupBy(*PARTITION_KEY).agg(last)
 
 
 def is_chosen(topic: str) -> Column:

@@ -37,6 +37,7 @@ from tests.support import (
     stopping,
     tuples,
     write_files,
+    write_rows,
 )
 
 
@@ -49,6 +50,12 @@ def offsets_of(result):
     return sorted(tuples(result.rows.select("partition_no", "record_offset")))
 
 
+def history(folder, commits):
+    """Store commits of group, topic, partition and offset, each later than the one before."""
+    rows = [(number, *commit, at()) for number, commit in enumerate(commits)]
+    return write_rows(folder / "commits", "group_commits", rows)
+
+
 def test_keys_keep_their_partition_and_order_and_offsets_continue(spark, tmp_path):
     events = [{"user_id": number % 30 if number % 3 else 7} for number in range(300)] + [{}] * 20
     source = write_files(
@@ -145,6 +152,34 @@ def test_a_failing_group_holds_up_no_other(spark, odd_dir, tmp_path):
     assert_matches_sql(result.rows, consumer_groups_job, odd_dir)
 
 
+def test_all_groups_get_their_positions_from_one_pass_over_the_commits(spark, tmp_path):
+    store = Table(spark, str(tmp_path / "topics"))
+    store.append(records(spark, [0, 1, 2]))
+    commits = history(tmp_path, [("a", "web", 0, 0), ("b", "web", 0, 1), ("c", "web", 0, 2)])
+    frames = type(store.read())
+    with patch.object(frames, "collect", autospec=True, side_effect=frames.collect) as collect:
+        result = consume_as_groups(spark, store.location, f"{tmp_path}/groups", commits)
+    assert result.report["read"] == {"a": 3, "b": 2, "c": 1}
+    scanned = [path for call in collect.call_args_list for path in call.args[0].inputFiles()]
+    assert sum(commits in path for path in scanned) == 1
+
+
+def test_groups_cope_with_rewinds_repeated_rows_and_undecodable_values(spark, tmp_path):
+    values = [b'{"event":"login"}', None, b"", b"\xff", b'{"event":"login"}']
+    rows = [("web", p, n, None, v, at(days=n)) for p in (0, 1) for n, v in enumerate(values)]
+    moves = [("a", "web", 0, 5), ("a", "web", 0, 1), ("A", "web", 1, 4), ("", "gone", 0, 0)]
+    for _ in range(2):
+        topics = write_rows(tmp_path / "topics", "topic_records", rows)
+        commits = history(tmp_path, moves)
+    result = consume_as_groups(spark, topics, f"{tmp_path}/groups", commits)
+    assert result.report["read"] == {"": 0, "A": 2, "a": 8}
+    assert sorted(tuples(result.rows)) == [
+        ("A", "web", "login", 2, at(days=4)),
+        ("a", "web", "?", 6, at(days=3)),
+        ("a", "web", "login", 2, at(days=4)),
+    ]
+
+
 def test_archive_holds_every_record_once_across_stops(spark, odd_dir, tmp_path):
     topics = dataset_path(odd_dir, "topic_records")
     result = run_despite_stops(lambda: archive_topics(spark, topics, str(tmp_path), batch_bytes=1))
