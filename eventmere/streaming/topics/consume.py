@@ -1,6 +1,6 @@
 """Consume topics until they are idle: live, from the beginning, or as several groups at once."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -81,6 +81,7 @@ def consume_as_groups(
 ) -> JobResult:
     """Run every group in ``commits`` as a stream of its own, and count what each has read.
 
+    A group that starts at the end of every partition needs no stream until more records arrive.
     A group that fails doesn't stop the others; its error is raised once they have finished.
     """
     committed = _offsets_by_group(read_dataset(spark, commits, "group_commits"))
@@ -92,7 +93,8 @@ def consume_as_groups(
         consumer = ConsumerGroup(spark, topics, home, names[number])
         consumer.subscribe(ends=ends | committed[consumer.name])
         output = output_of(consumer)
-        totals = consumer.consume(decode_into(output), batch_bytes)
+        is_idle = consumer.is_idle(ends)
+        totals = Counter() if is_idle else consumer.consume(decode_into(output), batch_bytes)
         summary = (
             delivered(output)
             .groupBy("topic", messages.shown_event().alias("event"))

@@ -18,7 +18,14 @@ from eventmere.functions import utc
 from eventmere.operators.joins import lookup
 from eventmere.schemas import DATASETS, PARTITION_KEY
 from eventmere.session import use_all_cores
-from eventmere.sources.locations import BATCH_BYTES, open_stream, read_dataset, stream_source
+from eventmere.sources import files
+from eventmere.sources.locations import (
+    BATCH_BYTES,
+    is_path,
+    open_stream,
+    read_dataset,
+    stream_source,
+)
 from eventmere.sources.scratch import Scratch
 from eventmere.sources.table import Table, Write
 from eventmere.streaming.runner import Batch, Handler, drain, unless_in, with_cached_batch
@@ -101,6 +108,17 @@ class ConsumerGroup:
         both = starts.union(self.state.read(schema=_READ).select(starts.columns))
         return both.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("next_offset"))
 
+    def is_idle(self, ends: Offsets) -> bool:
+        """Whether the topics' current ``ends`` prove that a stream would deliver nothing."""
+        starts = self.starts()
+        spans = [(starts.get(partition), end) for partition, end in ends.items()]
+        is_behind = any(start is None or end is None or start < end for start, end in spans)
+        if is_behind or self.state.notes.get("run"):
+            return False
+        # A stream also finds plain files in subfolders, of which the ends say nothing.
+        is_plain = is_path(self.topics) and not Table(self.spark, self.topics).exists
+        return not (is_plain and files.matches(self.spark, f"{self.topics}/*/*"))
+
     def subscribe(
         self,
         commits: DataFrame | None = None,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventmere.sources.locations import dataset_path, load, read_dataset
 from eventmere.sources.table import Table
+from eventmere.streaming.runner import drain
 from eventmere.streaming.topics.archive import archive_topics
 from eventmere.streaming.topics.consume import (
     consume_as_groups,
@@ -164,6 +165,31 @@ def test_all_groups_get_their_positions_from_one_pass_over_the_commits(spark, tm
     assert sum(commits in path for path in scanned) == 1
 
 
+def test_a_group_at_the_end_starts_no_stream_until_more_arrives(spark, tmp_path):
+    store = Table(spark, str(tmp_path / "topics"))
+    store.append(records(spark, [0, 1]))
+    commits = history(tmp_path, [("level", "web", 0, 2), ("ahead", "web", 0, 9)])
+
+    def read_and_streams():
+        with patch("eventmere.streaming.topics.groups.drain", wraps=drain) as streams:
+            result = consume_as_groups(spark, store.location, f"{tmp_path}/groups", commits)
+        return result.report["read"], streams.call_count
+
+    assert read_and_streams() == ({"level": 0, "ahead": 0}, 0)
+    store.append(records(spark, [2]))
+    assert read_and_streams() == ({"level": 1, "ahead": 0}, 1)
+    store.append(records(spark, [0], partition=1))
+    assert read_and_streams() == ({"level": 1, "ahead": 1}, 2)
+
+
+def test_a_group_at_the_end_of_a_folder_still_reads_its_subfolders(spark, tmp_path):
+    topics = write_rows(tmp_path / "topics", "topic_records", tuples(records(spark, [0])))
+    write_rows(tmp_path / "topics" / "later", "topic_records", tuples(records(spark, [1])))
+    commits = history(tmp_path, [("a", "web", 0, 1)])
+    result = consume_as_groups(spark, topics, f"{tmp_path}/groups", commits)
+    assert result.report["read"] == {"a": 1}
+
+
 def test_groups_cope_with_rewinds_repeated_rows_and_undecodable_values(spark, tmp_path):
     values = [b'{"event":"login"}', None, b"", b"\xff", b'{"event":"login"}']
     rows = [("web", p, n, None, v, at(days=n)) for p in (0, 1) for n, v in enumerate(values)]
