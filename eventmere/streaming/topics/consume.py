@@ -1,8 +1,9 @@
 """Consume topics until they are idle: live, from the beginning, or as several groups at once."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,9 @@ from eventmere.plans.messaging.topics import measure_lag
 from eventmere.policies import LIVE_GROUP, REPLAY_SUFFIX
 from eventmere.results import JobResult, finish
 from eventmere.schemas import PARTITION_KEY, RECORD_KEY
-from eventmere.session import in_parallel
-from eventmere.sources import files
+from eventmere.session import empty_frame, in_parallel
 from eventmere.sources.locations import BATCH_BYTES, dataset_path, load, read_dataset
-from eventmere.sources.scratch import new_folder
+from eventmere.sources.scratch import materialize, new_folder
 from eventmere.sources.table import Part, Table
 from eventmere.streaming.runner import Batch, Handler, unless_in
 from eventmere.streaming.topics.groups import (
@@ -31,9 +31,7 @@ from eventmere.streaming.topics.store import Offsets, as_offsets, end_offsets
 _FIELDS = ("event", "user_id", "country", "ts")
 _RECORD = "topic string, partition_no int, record_offset bigint, appended_at timestamp"
 _DECODED = f"{_RECORD}, event string, user_id bigint, country string, ts string"
-_SUMMARY = (
-    "group_id string, topic string, event string, record_count bigint, last_appended_at timestamp"
-)
+_GROUP_EVENT = "group_id string, topic string, event string, appended_at timestamp"
 
 
 def consume_topics(
@@ -85,27 +83,26 @@ def consume_as_groups(
     A group that fails doesn't stop the others; its error is raised once they have finished.
     """
     committed = _offsets_by_group(read_dataset(spark, commits, "group_commits"))
-    names = sorted(committed)
-    ends, summaries = end_offsets(spark, topics), new_folder(spark)
-    files.create_folder(spark, summaries)
-
-    def run(number: int) -> int:
-        consumer = ConsumerGroup(spark, topics, home, names[number])
-        consumer.subscribe(ends=ends | committed[consumer.name])
-        output = output_of(consumer)
-        is_idle = consumer.is_idle(ends)
-        totals = Counter() if is_idle else consumer.consume(decode_into(output), batch_bytes)
-        summary = (
-            delivered(output)
-            .groupBy("topic", messages.shown_event().alias("event"))
-            .agg(F.count("*").alias("record_count"), F.max("appended_at").alias("last_appended_at"))
-        )
-        summary.withColumn("group_id", F.lit(consumer.name)).write.parquet(f"{summaries}/{number}")
-        return totals["read"]
-
-    read = dict(zip(names, in_parallel(spark, run, range(len(names)))))
-    rows = spark.read.load(summaries, "parquet", _SUMMARY, recursiveFileLookup=True)
-    return finish("consume_as_groups", rows, read=read)
+    names, ends = sorted(committed), end_offsets(spark, topics)
+
+    def run(name: str) -> int:
+        consumer = ConsumerGroup(spark, topics, home, name)
+        consumer.subscribe(ends=ends | committed[name])
+        if consumer.is_idle(ends):
+            return 0
+        return consumer.consume(decode_into(output_of(consumer)), batch_bytes)["read"]
+
+    def events_of(name: str) -> DataFrame:
+        events = delivered(output_of(ConsumerGroup(spark, topics, home, name)))
+        return events.select(F.lit(name), "topic", messages.shown_event(), "appended_at")
+
+    read = dict(zip(names, in_parallel(spark, run, names)))
+    summary = (
+        reduce(DataFrame.union, map(events_of, names), empty_frame(spark, _GROUP_EVENT))
+        .groupBy("group_id", "topic", "event")
+        .agg(F.count("*").alias("record_count"), F.max("appended_at").alias("last_appended_at"))
+    )
+    return finish("consume_as_groups", materialize(summary), read=read)
 
 
 def tail_topics(

@@ -8,6 +8,7 @@ from itertools import groupby
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from eventmere.sources.locations import dataset_path, load, read_dataset
@@ -165,6 +166,17 @@ def test_all_groups_get_their_positions_from_one_pass_over_the_commits(spark, tm
     assert sum(commits in path for path in scanned) == 1
 
 
+def test_all_groups_are_summed_up_in_one_write(spark, tmp_path):
+    store = Table(spark, str(tmp_path / "topics"))
+    store.append(records(spark, [0, 1]))
+    commits = history(tmp_path, [("a", "web", 0, 0), ("b", "web", 0, 1), ("c", "web", 0, 2)])
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        result = consume_as_groups(spark, store.location, f"{tmp_path}/groups", commits)
+    assert sorted(tuples(result.rows.select("group_id", "record_count"))) == [("a", 2), ("b", 1)]
+    assert writes.call_count == 1
+
+
 def test_a_group_at_the_end_starts_no_stream_until_more_arrives(spark, tmp_path):
     store = Table(spark, str(tmp_path / "topics"))
     store.append(records(spark, [0, 1]))
